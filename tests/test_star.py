@@ -1,0 +1,27 @@
+"""Star-schema builders and the flagship report against their reference SQL."""
+
+import pytest
+
+from starweave import jobs
+from starweave.plans import reference_sql as ref
+from tests.compare import assert_same_rows, data_dir, duckdb_rows
+
+CASES = [
+    ("build_dim_customer", ref.BUILD_DIM_CUSTOMER_SQL),
+    ("build_dim_product", ref.BUILD_DIM_PRODUCT_SQL),
+    ("build_fact_order", ref.BUILD_FACT_ORDER_SQL),
+    ("build_fact_order_detail", ref.BUILD_FACT_ORDER_DETAIL_SQL),
+    ("build_fact_exchange_rate", ref.BUILD_FACT_EXCHANGE_RATE_SQL),
+    ("order_days", ref.ORDER_DAYS_SQL),
+    ("monthly_revenue_usd_cad", ref.MONTHLY_REVENUE_USD_CAD_SQL),
+    ("daily_revenue_cad", ref.DAILY_REVENUE_CAD_SQL),
+]
+
+
+@pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
+def test_matches_reference_sql(spark, name, sql):
+    folder = data_dir("sf0.001")
+    df = getattr(jobs, name)(spark, folder)
+    cols, want = duckdb_rows(sql, folder)
+    assert df.columns == cols
+    assert_same_rows(df.collect(), want, name)
