@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starweave import __version__
 from starweave.plans import load as load_plans
-from starweave.plans import reports, star
+from starweave.plans import quality, reports, star
 from starweave.session import scratch_path
 from starweave.sources.tables import read_table
 from starweave.sources.warehouse import Warehouse
@@ -105,3 +105,226 @@ def daily_revenue_cad(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, USD revenue, rate and CAD revenue per order day of the loaded warehouse."""
     wh = loaded_warehouse(spark, data_dir)
     return reports.daily_revenue(wh.read("fact_order"), wh.read("fact_exchange_rate"))
+
+
+def revenue_by_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and USD revenue by weekday and hour of the written order time."""
+    return reports.revenue_by_weekday_hour(loaded_warehouse(spark, data_dir).read("fact_order"))
+
+
+def rolling_7day_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily USD revenue with a trailing seven-day total, days without orders included."""
+    return reports.rolling_7day_revenue(loaded_warehouse(spark, data_dir).read("fact_order"))
+
+
+def top_customers_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hundred customers with the most USD revenue."""
+    return reports.top_customers_by_revenue(loaded_warehouse(spark, data_dir).read("fact_order"))
+
+
+def top_products_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hundred products with the most line revenue."""
+    return reports.top_products_by_revenue(
+        loaded_warehouse(spark, data_dir).read("fact_order_detail"))
+
+
+def product_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines and line revenue per product and month."""
+    return reports.product_monthly_sales(
+        loaded_warehouse(spark, data_dir).read("fact_order_detail"))
+
+
+def average_selling_price_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average, lowest and highest selling price per product and month."""
+    return reports.average_selling_price_monthly(
+        loaded_warehouse(spark, data_dir).read("fact_order_detail"))
+
+
+def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each price a product sold at, with its first and last date key."""
+    return reports.product_price_history(
+        loaded_warehouse(spark, data_dir).read("fact_order_detail"))
+
+
+def basket_size_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many orders have each number of stored lines."""
+    wh = loaded_warehouse(spark, data_dir)
+    return reports.basket_size_histogram(wh.read("fact_order"), wh.read("fact_order_detail"))
+
+
+def customer_lifetime_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer: first and last order, orders, revenue and distinct products."""
+    wh = loaded_warehouse(spark, data_dir)
+    return reports.customer_lifetime_summary(wh.read("fact_order"), wh.read("fact_order_detail"))
+
+
+def customer_rfm(spark: SparkSession, data_dir: str, as_of: str = "2023-01-02") -> DataFrame:
+    """Recency, frequency and monetary value of every customer as of ``as_of``."""
+    return reports.customer_rfm(loaded_warehouse(spark, data_dir).read("fact_order"), as_of)
+
+
+def new_vs_returning_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue of first-time versus returning customers."""
+    return reports.new_vs_returning_revenue(loaded_warehouse(spark, data_dir).read("fact_order"))
+
+
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly first-order cohorts and their activity in later months."""
+    return reports.customer_cohort_retention(loaded_warehouse(spark, data_dir).read("fact_order"))
+
+
+def orphan_fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows pointing at a missing customer, product, order or rate."""
+    wh = loaded_warehouse(spark, data_dir)
+    return reports.orphan_fact_rows(wh.read("dim_customer"), wh.read("dim_product"),
+                                    wh.read("fact_exchange_rate"), wh.read("fact_order"),
+                                    wh.read("fact_order_detail"))
+
+
+def order_totals_in_currencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored order total converted into each quoted currency at its day's rate."""
+    from starweave.functions.times import date_from_key
+    from starweave.operators.asof import asof_rates_all_symbols
+    from starweave.operators.sizing import bounded_broadcast
+    from pyspark.sql import functions as F
+
+    fact_order = loaded_warehouse(spark, data_dir).read("fact_order")
+    days = fact_order.select(date_from_key(F.col("date_key")).alias("order_date"))
+    day_rates = asof_rates_all_symbols(days, _quotes(spark, data_dir))
+    return reports.order_totals_in_currencies(fact_order, bounded_broadcast(day_rates))
+
+
+# --- documents, offered rows and what a load would do ---------------------------------
+
+def flatten_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per order document with parsed time, date key and currency key."""
+    from starweave.operators.reshape import flatten_orders as flatten
+    return flatten(_docs(spark, data_dir))
+
+
+def explode_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per order line with its order's id, total, time and keys."""
+    from starweave.operators.reshape import explode_line_items as explode
+    return explode(_docs(spark, data_dir))
+
+
+def parse_order_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct order-time text with its wall-clock time, day and date key."""
+    return quality.parse_order_times(_docs(spark, data_dir))
+
+
+def preview_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First two rows of each offered star-schema table in load-key order."""
+    docs, quotes = _docs(spark, data_dir), _quotes(spark, data_dir)
+    return quality.preview_tables({
+        "dim_customer": (star.build_dim_customer(docs), "customer_id"),
+        "dim_product": (star.build_dim_product(docs), "product_id"),
+        "fact_exchange_rate": (star.build_fact_exchange_rate(docs, quotes), "date_key"),
+        "fact_order": (star.build_fact_order(docs), "order_id"),
+        "fact_order_detail": (star.build_fact_order_detail(docs), "order_id"),
+    })
+
+
+def rate_request_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rate-service request url of every distinct order day."""
+    from pyspark.sql import functions as F
+    from starweave.functions.rates import rate_request_url
+    days = star.order_days(_docs(spark, data_dir)).select("order_date").distinct()
+    return days.select("order_date", rate_request_url(F.col("order_date")).alias("request_url"))
+
+
+def rates_asof(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order day, the latest USD to CAD quote on or before it, with the quote's date."""
+    from starweave.operators.asof import asof_rates
+    return asof_rates(star.order_days(_docs(spark, data_dir)), _quotes(spark, data_dir))
+
+
+def rates_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order day, the USD to CAD quote of exactly that day, or null."""
+    from starweave.operators.asof import exact_rates
+    return exact_rates(star.order_days(_docs(spark, data_dir)), _quotes(spark, data_dir))
+
+
+def weekend_rate_carry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order days without their own quote, with the earlier quote they borrow."""
+    return quality.weekend_rate_carry(_docs(spark, data_dir), _quotes(spark, data_dir))
+
+
+def late_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents delivered two or more weekly batches after their order week."""
+    return quality.late_documents(_docs(spark, data_dir))
+
+
+def utc_day_shift_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders whose written day differs from their day in UTC."""
+    return quality.utc_day_shift_orders(_docs(spark, data_dir))
+
+
+def orders_without_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, documents without lines, split into absent and empty lists."""
+    return quality.orders_without_lines(_docs(spark, data_dir))
+
+
+def order_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct document's total against the sum of its line prices."""
+    return quality.order_total_reconciliation(_docs(spark, data_dir))
+
+
+def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders delivered more than once, with copies, versions and batches."""
+    return quality.duplicate_documents(_docs(spark, data_dir))
+
+
+def sku_shared_by_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SKUs that several product ids carry."""
+    return quality.sku_shared_by_products(_docs(spark, data_dir))
+
+
+def customer_email_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers with several email texts, before and after normalizing."""
+    return quality.customer_email_versions(_docs(spark, data_dir))
+
+
+def product_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every name a product carried, with first and last sighting."""
+    return quality.product_name_history(_docs(spark, data_dir))
+
+
+def validate_order_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents and lines breaking each input rule."""
+    return quality.validate_order_batch(_docs(spark, data_dir))
+
+
+def ignored_customer_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offered customer versions the load ignores because the id is stored."""
+    return quality.ignored_customer_changes(_docs(spark, data_dir),
+                                            read_table(spark, data_dir, "dw_customer"))
+
+
+def ignored_product_renames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offered product versions the load ignores because the id is stored."""
+    return quality.ignored_product_renames(_docs(spark, data_dir),
+                                           read_table(spark, data_dir, "dw_product"))
+
+
+def order_versions_in_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order ids offered in several versions and whether all would be stored."""
+    return quality.order_versions_in_batch(_docs(spark, data_dir),
+                                           read_table(spark, data_dir, "dw_order"))
+
+
+def lost_detail_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New lines dropped because their (order, product) pair is already stored."""
+    return quality.lost_detail_lines(_docs(spark, data_dir),
+                                     read_table(spark, data_dir, "dw_order_detail"))
+
+
+def rate_revision_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored rates that differ from what the quote feed now gives."""
+    return quality.rate_revision_report(read_table(spark, data_dir, "dw_exchange_rate"),
+                                        _quotes(spark, data_dir))
+
+
+def rate_feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekdays on which the quote feed has no rate for a pair."""
+    return quality.rate_feed_gaps(_quotes(spark, data_dir))

@@ -69,13 +69,14 @@ def flatten_orders(docs: DataFrame, strict: bool = True,
 
 
 def explode_line_items(docs: DataFrame, strict: bool = True,
-                       currency_key: int = DEFAULT_CURRENCY_KEY) -> DataFrame:
+                       currency_key: int = DEFAULT_CURRENCY_KEY,
+                       keep_batch: bool = False) -> DataFrame:
     """One row per order line, carrying its order's id, total, time and keys.
 
     Documents whose ``line_items`` is null or empty produce no row (``explode``, not
-    ``explode_outer``).
+    ``explode_outer``). ``keep_batch`` also carries the document's ``batch_no``.
     """
-    extra = [F.col("batch_no")] if "batch_no" in docs.columns else []
+    extra = [F.col("batch_no")] if keep_batch and "batch_no" in docs.columns else []
     lines = docs.select(
         F.col("id").alias("order_id"), "total_price", "created_at", *extra,
         F.explode("line_items").alias("line"))

@@ -153,3 +153,384 @@ BUILD_FACT_ORDER_SQL = OFFERED_CTES + "\nSELECT * FROM off_order"
 BUILD_FACT_ORDER_DETAIL_SQL = OFFERED_CTES + "\nSELECT * FROM off_detail"
 BUILD_FACT_EXCHANGE_RATE_SQL = OFFERED_CTES + "\nSELECT * FROM off_rate"
 ORDER_DAYS_SQL = OFFERED_CTES + "\nSELECT * FROM off_days"
+
+REVENUE_BY_WEEKDAY_HOUR_SQL = LOADED_WAREHOUSE_CTES + """
+SELECT CAST(isodow(order_datetime) AS INTEGER) AS weekday, CAST(hour(order_datetime) AS INTEGER) AS hour,
+       CAST(count(*) AS BIGINT) AS orders, CAST(sum(total_price) AS DECIMAL(38,2)) AS revenue_usd
+FROM fact_order GROUP BY 1, 2
+"""
+
+ROLLING_7DAY_REVENUE_SQL = LOADED_WAREHOUSE_CTES + """,
+daily AS (
+  SELECT CAST(order_datetime AS DATE) AS day, sum(total_price) AS revenue FROM fact_order GROUP BY 1
+),
+cal AS (
+  SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM daily
+),
+series AS (
+  SELECT cal.day, coalesce(daily.revenue, 0) AS revenue FROM cal LEFT JOIN daily USING (day)
+)
+SELECT a.day, CAST(a.revenue AS DECIMAL(38,2)) AS revenue_usd,
+       CAST((SELECT sum(b.revenue) FROM series b WHERE b.day BETWEEN a.day - 6 AND a.day)
+            AS DECIMAL(38,2)) AS revenue_7d
+FROM series a
+"""
+
+TOP_CUSTOMERS_BY_REVENUE_SQL = LOADED_WAREHOUSE_CTES + """,
+per AS (
+  SELECT customer_id, count(*) AS orders, CAST(sum(total_price) AS DECIMAL(38,2)) AS revenue_usd
+  FROM fact_order WHERE customer_id IS NOT NULL GROUP BY 1
+),
+ranked AS (
+  SELECT CAST(row_number() OVER (ORDER BY revenue_usd DESC NULLS LAST, customer_id) AS INTEGER) AS rank,
+         customer_id, CAST(orders AS BIGINT) AS orders, revenue_usd FROM per
+)
+SELECT * FROM ranked WHERE rank <= 100
+"""
+
+TOP_PRODUCTS_BY_REVENUE_SQL = LOADED_WAREHOUSE_CTES + """,
+per AS (
+  SELECT product_id, count(*) AS lines, CAST(sum(sale_price) AS DECIMAL(38,2)) AS revenue_usd
+  FROM fact_order_detail WHERE product_id IS NOT NULL GROUP BY 1
+),
+ranked AS (
+  SELECT CAST(row_number() OVER (ORDER BY revenue_usd DESC NULLS LAST, product_id) AS INTEGER) AS rank,
+         product_id, CAST(lines AS BIGINT) AS lines, revenue_usd FROM per
+)
+SELECT * FROM ranked WHERE rank <= 100
+"""
+
+PRODUCT_MONTHLY_SALES_SQL = LOADED_WAREHOUSE_CTES + """
+SELECT product_id, CAST(date_key // 100 AS INTEGER) AS month, CAST(count(*) AS BIGINT) AS lines,
+       CAST(sum(sale_price) AS DECIMAL(38,2)) AS revenue_usd
+FROM fact_order_detail GROUP BY 1, 2
+"""
+
+AVERAGE_SELLING_PRICE_MONTHLY_SQL = LOADED_WAREHOUSE_CTES + """
+SELECT product_id, CAST(date_key // 100 AS INTEGER) AS month, CAST(count(*) AS BIGINT) AS lines,
+       CAST(CAST(sign(sum(sale_price)) * ((2 * abs(sum(CAST(sale_price * 100 AS HUGEINT))) + count(*))
+                 // (2 * count(*))) AS DECIMAL(18,0)) * 0.01 AS DECIMAL(18,2)) AS avg_price,
+       min(sale_price) AS min_price, max(sale_price) AS max_price
+FROM fact_order_detail WHERE product_id IS NOT NULL AND sale_price IS NOT NULL GROUP BY 1, 2
+"""
+
+PRODUCT_PRICE_HISTORY_SQL = LOADED_WAREHOUSE_CTES + """
+SELECT product_id, sale_price, min(date_key) AS first_date_key, max(date_key) AS last_date_key,
+       CAST(count(*) AS BIGINT) AS lines
+FROM fact_order_detail WHERE product_id IS NOT NULL AND sale_price IS NOT NULL GROUP BY 1, 2
+"""
+
+BASKET_SIZE_HISTOGRAM_SQL = LOADED_WAREHOUSE_CTES + """,
+ids AS (SELECT DISTINCT order_id FROM fact_order WHERE order_id IS NOT NULL),
+sized AS (
+  SELECT i.order_id, (SELECT count(*) FROM fact_order_detail d WHERE d.order_id = i.order_id) AS lines
+  FROM ids i
+)
+SELECT CAST(lines AS INTEGER) AS lines, CAST(count(*) AS BIGINT) AS orders FROM sized GROUP BY 1
+"""
+
+CUSTOMER_LIFETIME_SUMMARY_SQL = LOADED_WAREHOUSE_CTES + """,
+base AS (
+  SELECT customer_id, min(order_datetime) AS first_order_at, max(order_datetime) AS last_order_at,
+         CAST(count(DISTINCT order_id) AS BIGINT) AS orders,
+         CAST(sum(total_price) AS DECIMAL(38,2)) AS revenue_usd
+  FROM fact_order WHERE customer_id IS NOT NULL GROUP BY 1
+),
+prods AS (
+  SELECT o.customer_id, count(DISTINCT d.product_id) AS n
+  FROM (SELECT DISTINCT customer_id, order_id FROM fact_order WHERE customer_id IS NOT NULL) o
+  JOIN fact_order_detail d ON d.order_id = o.order_id
+  GROUP BY 1
+)
+SELECT b.*, CAST(coalesce(p.n, 0) AS BIGINT) AS distinct_products
+FROM base b LEFT JOIN prods p USING (customer_id)
+"""
+
+CUSTOMER_RFM_SQL = LOADED_WAREHOUSE_CTES + """
+SELECT customer_id, CAST(max(order_datetime) AS DATE) AS last_order_date,
+       CAST(DATE '2023-01-02' - CAST(max(order_datetime) AS DATE) AS INTEGER) AS recency_days,
+       CAST(count(DISTINCT order_id) AS BIGINT) AS frequency,
+       CAST(sum(total_price) AS DECIMAL(38,2)) AS monetary
+FROM fact_order WHERE customer_id IS NOT NULL GROUP BY 1
+"""
+
+NEW_VS_RETURNING_REVENUE_SQL = LOADED_WAREHOUSE_CTES + """,
+rows AS (SELECT customer_id, date_key // 100 AS month, total_price FROM fact_order
+         WHERE customer_id IS NOT NULL),
+firsts AS (SELECT customer_id, min(month) AS first_month FROM rows GROUP BY 1)
+SELECT CAST(month AS INTEGER) AS month,
+       CAST(count(DISTINCT CASE WHEN month = first_month THEN customer_id END) AS BIGINT) AS new_customers,
+       CAST(sum(CASE WHEN month = first_month THEN total_price END) AS DECIMAL(38,2)) AS new_revenue,
+       CAST(count(DISTINCT CASE WHEN month <> first_month THEN customer_id END) AS BIGINT)
+         AS returning_customers,
+       CAST(sum(CASE WHEN month <> first_month THEN total_price END) AS DECIMAL(38,2)) AS returning_revenue
+FROM rows JOIN firsts USING (customer_id) GROUP BY 1
+"""
+
+CUSTOMER_COHORT_RETENTION_SQL = LOADED_WAREHOUSE_CTES + """,
+active AS (SELECT DISTINCT customer_id, date_key // 100 AS month FROM fact_order
+           WHERE customer_id IS NOT NULL),
+firsts AS (SELECT customer_id, min(month) AS cohort_month FROM active GROUP BY 1),
+sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM firsts GROUP BY 1)
+SELECT CAST(f.cohort_month AS INTEGER) AS cohort_month,
+       CAST((a.month // 100 * 12 + a.month % 100) - (f.cohort_month // 100 * 12 + f.cohort_month % 100)
+            AS INTEGER) AS months_since,
+       CAST(s.cohort_size AS BIGINT) AS cohort_size, CAST(count(*) AS BIGINT) AS active
+FROM active a JOIN firsts f USING (customer_id) JOIN sizes s USING (cohort_month)
+GROUP BY 1, 2, 3
+"""
+
+ORPHAN_FACT_ROWS_SQL = LOADED_WAREHOUSE_CTES + """
+SELECT 'order_customer' AS check_name, CAST(count(*) AS BIGINT) AS rows FROM fact_order o
+WHERE o.customer_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM dim_customer c WHERE c.customer_id = o.customer_id)
+UNION ALL
+SELECT 'detail_product', count(*) FROM fact_order_detail d
+WHERE d.product_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM dim_product p WHERE p.product_id = d.product_id)
+UNION ALL
+SELECT 'detail_order', count(*) FROM fact_order_detail d
+WHERE NOT EXISTS (SELECT 1 FROM fact_order o WHERE o.order_id = d.order_id)
+UNION ALL
+SELECT 'order_rate', count(*) FROM fact_order o
+WHERE NOT EXISTS (SELECT 1 FROM fact_exchange_rate r
+                  WHERE r.date_key = o.date_key AND r.currency_key = o.currency_key)
+"""
+
+ORDER_TOTALS_IN_CURRENCIES_SQL = LOADED_WAREHOUSE_CTES + """,
+orders AS (
+  SELECT DISTINCT order_id, date_key, total_price,
+         make_date(date_key // 10000, date_key // 100 % 100, date_key % 100) AS day
+  FROM fact_order
+),
+syms AS (SELECT DISTINCT symbol FROM rate_quotes WHERE base = 'USD'),
+q AS (SELECT DISTINCT symbol, rate_date, rate FROM rate_quotes WHERE base = 'USD')
+SELECT o.order_id, o.date_key, o.total_price, s.symbol,
+       CAST(round(o.total_price * (SELECT q.rate FROM q WHERE q.symbol = s.symbol AND q.rate_date <= o.day
+                                   ORDER BY q.rate_date DESC LIMIT 1), 2) AS DECIMAL(38,2))
+         AS total_converted
+FROM orders o CROSS JOIN syms s
+"""
+
+_DOCS_ONLY = "WITH " + _PARSED_DOCS
+
+FLATTEN_ORDERS_SQL = _DOCS_ONLY + """
+SELECT id AS order_id, customer.id AS customer_id, customer.name AS customer_name,
+       customer.email AS customer_email, total_price, created_at, order_datetime, date_key,
+       2 AS currency_key, batch_no
+FROM timed
+"""
+
+EXPLODE_LINE_ITEMS_SQL = _DOCS_ONLY + """
+SELECT order_id, total_price, created_at, li.id AS line_id, li.product_id AS product_id,
+       li.product_sku AS product_sku, li.product_name AS product_name, li.price AS price,
+       order_datetime, date_key, 2 AS currency_key
+FROM (SELECT id AS order_id, total_price, created_at, order_datetime, date_key,
+             unnest(line_items) AS li FROM timed) x
+"""
+
+PARSE_ORDER_TIMES_SQL = _DOCS_ONLY + """
+SELECT DISTINCT created_at, order_datetime, order_date, date_key FROM timed
+WHERE created_at IS NOT NULL
+"""
+
+PREVIEW_TABLES_SQL = OFFERED_CTES + """,
+p AS (
+  SELECT 'dim_customer' AS table_name, customer_id AS key_value,
+         row_number() OVER (ORDER BY customer_id NULLS LAST, customer_name NULLS LAST,
+                            customer_email NULLS LAST) AS position FROM off_customer
+  UNION ALL
+  SELECT 'dim_product', product_id, row_number() OVER (ORDER BY product_id NULLS LAST,
+         product_sku NULLS LAST, product_name NULLS LAST) FROM off_product
+  UNION ALL
+  SELECT 'fact_exchange_rate', date_key, row_number() OVER (ORDER BY date_key NULLS LAST,
+         currency_key NULLS LAST, order_date NULLS LAST, exchange_rate NULLS LAST) FROM off_rate
+  UNION ALL
+  SELECT 'fact_order', order_id, row_number() OVER (ORDER BY order_id NULLS LAST,
+         customer_id NULLS LAST, total_price NULLS LAST, order_datetime NULLS LAST,
+         date_key NULLS LAST, currency_key NULLS LAST) FROM off_order
+  UNION ALL
+  SELECT 'fact_order_detail', order_id, row_number() OVER (ORDER BY order_id NULLS LAST,
+         product_order_id NULLS LAST, product_id NULLS LAST, sale_price NULLS LAST,
+         date_key NULLS LAST, currency_key NULLS LAST) FROM off_detail
+)
+SELECT table_name, CAST(position AS INTEGER) AS position, CAST(key_value AS BIGINT) AS key_value
+FROM p WHERE position <= 2
+"""
+
+RATE_REQUEST_URLS_SQL = _DOCS_ONLY + """
+SELECT DISTINCT order_date,
+       'https://fx.ratesvc.example/api/' || strftime(order_date, '%Y-%m-%d') || '?symbols=CAD&base=USD'
+         AS request_url
+FROM timed
+"""
+
+RATES_ASOF_SQL = OFFERED_CTES + """
+SELECT d.order_date,
+       (SELECT max(q.rate_date) FROM cad_quotes q WHERE q.rate_date <= d.order_date) AS rate_date,
+       d.exchange_rate
+FROM off_rate d
+"""
+
+RATES_EXACT_SQL = OFFERED_CTES + """
+SELECT d.order_date, q.rate AS exchange_rate
+FROM off_days d LEFT JOIN cad_quotes q ON q.rate_date = d.order_date
+"""
+
+WEEKEND_RATE_CARRY_SQL = OFFERED_CTES + """,
+per_day AS (SELECT order_date, count(*) AS documents FROM timed GROUP BY 1)
+SELECT p.order_date,
+       (SELECT max(q.rate_date) FROM cad_quotes q WHERE q.rate_date < p.order_date) AS rate_date,
+       CAST(p.order_date - (SELECT max(q.rate_date) FROM cad_quotes q WHERE q.rate_date < p.order_date)
+            AS INTEGER) AS days_carried,
+       CAST(p.documents AS BIGINT) AS documents
+FROM per_day p
+WHERE NOT EXISTS (SELECT 1 FROM cad_quotes q WHERE q.rate_date = p.order_date)
+"""
+
+LATE_DOCUMENTS_SQL = _DOCS_ONLY + """,
+w AS (
+  SELECT DISTINCT id AS order_id, created_at, batch_no,
+         CAST(floor((order_date - DATE '2019-01-07') / 7) + 1 AS INTEGER) AS order_week
+  FROM timed
+)
+SELECT order_id, created_at, batch_no, order_week, CAST(batch_no - order_week AS INTEGER) AS weeks_late
+FROM w WHERE batch_no - order_week >= 2
+"""
+
+UTC_DAY_SHIFT_ORDERS_SQL = _DOCS_ONLY + """,
+o AS (
+  SELECT DISTINCT id AS order_id, created_at, order_datetime,
+         regexp_extract(created_at, '([+-])(\\d{2}):(\\d{2})$', 1) AS sgn,
+         CAST(regexp_extract(created_at, '([+-])(\\d{2}):(\\d{2})$', 2) AS INTEGER) AS hh,
+         CAST(regexp_extract(created_at, '([+-])(\\d{2}):(\\d{2})$', 3) AS INTEGER) AS mm
+  FROM timed WHERE regexp_matches(created_at, '[+-]\\d{2}:\\d{2}$')
+),
+u AS (
+  SELECT order_id, created_at, CAST(order_datetime AS DATE) AS written_date,
+         CAST(order_datetime - (CASE WHEN sgn = '-' THEN -1 ELSE 1 END) * (hh * 60 + mm)
+              * INTERVAL 1 MINUTE AS DATE) AS utc_date
+  FROM o
+)
+SELECT * FROM u WHERE written_date <> utc_date
+"""
+
+ORDERS_WITHOUT_LINES_SQL = _DOCS_ONLY + """
+SELECT CAST(date_key // 100 AS INTEGER) AS month, CAST(count(*) AS BIGINT) AS documents,
+       CAST(count(*) FILTER (WHERE line_items IS NULL) AS BIGINT) AS null_lines,
+       CAST(count(*) FILTER (WHERE len(line_items) = 0) AS BIGINT) AS empty_lines
+FROM timed GROUP BY 1
+"""
+
+ORDER_TOTAL_RECONCILIATION_SQL = """
+WITH d AS (
+  SELECT DISTINCT id, customer, total_price, created_at, line_items FROM order_docs
+  WHERE id IS NOT NULL
+)
+SELECT id AS order_id, total_price, CAST(coalesce(len(line_items), 0) AS INTEGER) AS lines,
+       CAST(coalesce((SELECT sum(x.price) FROM (SELECT unnest(line_items) AS x) t), 0)
+            AS DECIMAL(38,2)) AS line_total,
+       CAST(total_price - coalesce((SELECT sum(x.price) FROM (SELECT unnest(line_items) AS x) t), 0)
+            AS DECIMAL(38,2)) AS difference
+FROM d
+"""
+
+DUPLICATE_DOCUMENTS_SQL = """
+WITH d AS (
+  SELECT id, batch_no, row(customer, total_price, created_at, line_items) AS doc FROM order_docs
+  WHERE id IS NOT NULL
+)
+SELECT id AS order_id, CAST(count(*) AS BIGINT) AS copies,
+       CAST(count(DISTINCT doc) AS BIGINT) AS versions,
+       CAST(count(DISTINCT batch_no) AS BIGINT) AS batches,
+       min(batch_no) AS first_batch, max(batch_no) AS last_batch
+FROM d GROUP BY id HAVING count(*) > 1
+"""
+
+SKU_SHARED_BY_PRODUCTS_SQL = """
+WITH l AS (SELECT unnest(line_items) AS li FROM order_docs)
+SELECT li.product_sku AS product_sku, CAST(count(DISTINCT li.product_id) AS BIGINT) AS product_ids,
+       CAST(count(*) AS BIGINT) AS lines
+FROM l WHERE li.product_sku IS NOT NULL GROUP BY 1 HAVING count(DISTINCT li.product_id) >= 2
+"""
+
+CUSTOMER_EMAIL_VERSIONS_SQL = """
+WITH r AS (
+  SELECT customer.id AS customer_id, customer.email AS email FROM order_docs
+  WHERE customer.id IS NOT NULL AND customer.email IS NOT NULL
+)
+SELECT customer_id, CAST(count(DISTINCT email) AS BIGINT) AS exact_emails,
+       CAST(count(DISTINCT lower(regexp_replace(email, '^\\s+|\\s+$', '', 'g'))) AS BIGINT)
+         AS normalized_emails
+FROM r GROUP BY 1 HAVING count(DISTINCT email) >= 2
+"""
+
+PRODUCT_NAME_HISTORY_SQL = _DOCS_ONLY + """,
+l AS (SELECT order_datetime, unnest(line_items) AS li FROM timed)
+SELECT li.product_id AS product_id, li.product_name AS product_name,
+       min(order_datetime) AS first_seen, max(order_datetime) AS last_seen,
+       CAST(count(*) AS BIGINT) AS lines
+FROM l WHERE li.product_id IS NOT NULL AND li.product_name IS NOT NULL GROUP BY 1, 2
+"""
+
+IGNORED_CUSTOMER_CHANGES_SQL = OFFERED_CTES + """
+SELECT o.customer_id, o.customer_name AS offered_name, o.customer_email AS offered_email,
+       CAST((SELECT count(*) FROM dw_customer s WHERE s.customer_id = o.customer_id) AS BIGINT)
+         AS stored_versions
+FROM off_customer o
+WHERE o.customer_id IS NOT NULL
+  AND EXISTS (SELECT 1 FROM dw_customer s WHERE s.customer_id = o.customer_id)
+  AND NOT EXISTS (SELECT 1 FROM dw_customer s WHERE s.customer_id = o.customer_id
+                  AND s.customer_name IS NOT DISTINCT FROM o.customer_name
+                  AND s.customer_email IS NOT DISTINCT FROM o.customer_email)
+"""
+
+IGNORED_PRODUCT_RENAMES_SQL = OFFERED_CTES + """
+SELECT o.product_id, o.product_sku AS offered_sku, o.product_name AS offered_name
+FROM off_product o
+WHERE o.product_id IS NOT NULL
+  AND EXISTS (SELECT 1 FROM dw_product s WHERE s.product_id = o.product_id)
+  AND NOT EXISTS (SELECT 1 FROM dw_product s WHERE s.product_id = o.product_id
+                  AND s.product_sku IS NOT DISTINCT FROM o.product_sku
+                  AND s.product_name IS NOT DISTINCT FROM o.product_name)
+"""
+
+ORDER_VERSIONS_IN_BATCH_SQL = OFFERED_CTES + """
+SELECT order_id, CAST(count(*) AS BIGINT) AS versions,
+       NOT EXISTS (SELECT 1 FROM dw_order s WHERE s.order_id = o.order_id) AS all_inserted
+FROM off_order o WHERE order_id IS NOT NULL GROUP BY order_id HAVING count(*) >= 2
+"""
+
+LOST_DETAIL_LINES_SQL = OFFERED_CTES + """
+SELECT o.product_order_id, o.order_id, o.product_id, o.sale_price
+FROM off_detail o
+WHERE NOT EXISTS (SELECT 1 FROM dw_order_detail s WHERE s.product_order_id = o.product_order_id)
+  AND EXISTS (SELECT 1 FROM dw_order_detail s
+              WHERE s.order_id = o.order_id AND s.product_id = o.product_id)
+"""
+
+RATE_REVISION_REPORT_SQL = """
+WITH q AS (SELECT DISTINCT rate_date, rate FROM rate_quotes WHERE base = 'USD' AND symbol = 'CAD'),
+s AS (
+  SELECT date_key, exchange_rate AS stored_rate,
+         (SELECT q.rate FROM q WHERE q.rate_date <= r.order_date ORDER BY q.rate_date DESC LIMIT 1)
+           AS quoted_rate
+  FROM dw_exchange_rate r WHERE currency_key = 2
+)
+SELECT date_key, stored_rate, quoted_rate,
+       CAST(stored_rate - quoted_rate AS DECIMAL(19,10)) AS difference
+FROM s WHERE quoted_rate IS NULL OR stored_rate <> quoted_rate
+"""
+
+RATE_FEED_GAPS_SQL = """
+WITH spans AS (SELECT base, symbol, min(rate_date) AS lo, max(rate_date) AS hi FROM rate_quotes
+               GROUP BY 1, 2),
+cal AS (
+  SELECT base, symbol, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS missing_date
+  FROM spans
+)
+SELECT c.base, c.symbol, c.missing_date FROM cal c
+WHERE isodow(c.missing_date) <= 5
+  AND NOT EXISTS (SELECT 1 FROM rate_quotes q WHERE q.base = c.base AND q.symbol = c.symbol
+                  AND q.rate_date = c.missing_date)
+"""
