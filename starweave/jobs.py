@@ -328,3 +328,86 @@ def rate_revision_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def rate_feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekdays on which the quote feed has no rate for a pair."""
     return quality.rate_feed_gaps(_quotes(spark, data_dir))
+
+
+# --- loads ------------------------------------------------------------------------------
+
+def _load_one(spark: SparkSession, data_dir: str, table: str, **kw) -> DataFrame:
+    wh = fresh_warehouse(spark, data_dir, f"load-{table}")
+    docs = _docs(spark, data_dir)
+    load_plans.validate_documents(docs)
+    return load_plans.load_one_table(
+        spark, docs, wh, "load", table,
+        rate_lookup=load_plans.rates_from_quotes(_quotes(spark, data_dir)), **kw)
+
+
+def load_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append offered customers whose id the dimension lacks; return the appended rows."""
+    return _load_one(spark, data_dir, "dim_customer")
+
+
+def load_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append offered products whose id the dimension lacks; return the appended rows."""
+    return _load_one(spark, data_dir, "dim_product")
+
+
+def load_exchange_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append rates for order days the rate fact lacks; return the appended rows."""
+    return _load_one(spark, data_dir, "fact_exchange_rate")
+
+
+def load_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append offered orders whose id the fact lacks; return the appended rows."""
+    return _load_one(spark, data_dir, "fact_order")
+
+
+_DETAIL_OUT = ["order_detail_id", "product_order_id", "order_id", "product_id", "sale_price",
+               "date_key", "currency_key"]
+
+
+def load_order_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append lines whose (order, product) pair is not stored, with new detail ids."""
+    return _load_one(spark, data_dir, "fact_order_detail").select(*_DETAIL_OUT)
+
+
+def load_order_details_by_line_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append lines whose own line id is not stored, with new detail ids."""
+    return _load_one(spark, data_dir, "fact_order_detail",
+                     detail_keys=("product_order_id",)).select(*_DETAIL_OUT)
+
+
+def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One whole run over all documents; rows offered and inserted per table."""
+    wh = fresh_warehouse(spark, data_dir, "load-warehouse")
+    return load_plans.load_warehouse(spark, _docs(spark, data_dir), wh, "load",
+                                     load_plans.rates_from_quotes(_quotes(spark, data_dir)))
+
+
+def reload_same_batch_noop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all documents twice; the second run appends only rows with null keys."""
+    from pyspark.sql import functions as F
+    wh = fresh_warehouse(spark, data_dir, "reload")
+    docs, rates = _docs(spark, data_dir), load_plans.rates_from_quotes(_quotes(spark, data_dir))
+    load_plans.load_warehouse(spark, docs, wh, "first", rates)
+    second = load_plans.load_warehouse(spark, docs, wh, "second", rates)
+    return second.select("table_name", F.col("inserted").alias("second_inserted"))
+
+
+def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stop a run right after the rate fact is appended, rerun it, report the final rows."""
+    wh = fresh_warehouse(spark, data_dir, "resume")
+    docs, rates = _docs(spark, data_dir), load_plans.rates_from_quotes(_quotes(spark, data_dir))
+    try:
+        load_plans.load_warehouse(spark, docs, wh, "resumed", rates, stop_after="fact_exchange_rate")
+    except load_plans.LoadStopped:
+        pass
+    load_plans.load_warehouse(spark, docs, wh, "resumed", rates)
+    counts = [(name, wh.read(name).count()) for name in load_plans.LOAD_ORDER]
+    return spark.createDataFrame(counts, "table_name string, final_rows bigint")
+
+
+def load_batches_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every delivery batch in ascending order; rows each batch's run appended."""
+    wh = fresh_warehouse(spark, data_dir, "replay")
+    return load_plans.replay_batches(spark, _docs(spark, data_dir), wh, "replay",
+                                     load_plans.rates_from_quotes(_quotes(spark, data_dir)))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -25,42 +25,55 @@ def anti_join(batch: DataFrame, existing: DataFrame, keys) -> DataFrame:
     return batch.join(existing.select(*keys), keys, "left_anti")
 
 
-def flag_new(offered: DataFrame, existing_keys: DataFrame, keys, flag: str = "_new") -> DataFrame:
-    """All offered rows with a boolean ``flag``: true when the key is not stored.
+def flag_new(offered: DataFrame, existing_keys: DataFrame, keys, flag: str = "_new",
+             batch_col: str | None = None) -> DataFrame:
+    """All offered rows with a boolean ``flag``: true when the load appends the row.
 
-    One pass yields both the offered count and the new rows. Stored keys are reduced to
-    their distinct non-null values first; that aggregate shuffles on the key, which is
-    exactly the distribution the join needs, so no further exchange is planned.
+    Without ``batch_col`` a row is new when its key is null or not stored. With
+    ``batch_col`` the offered rows span several delivery batches loaded one after the
+    other: a non-null key is new only in the first batch that offers it, since from then
+    on it is stored. That is exactly what sequential insert-only runs append, computed in
+    one pass.
+
+    Stored keys are reduced to their distinct non-null values first; that aggregate
+    shuffles on the key, the distribution the join needs, so no further exchange is
+    planned. The first-batch aggregate is keyed the same way.
     """
     keys = list(keys)
     hits = (existing_keys.select(*keys).where(all_not_null(keys)).distinct()
             .withColumn("_stored", F.lit(True)))
-    return (offered.join(hits, keys, "left")
-            .withColumn(flag, F.col("_stored").isNull())
-            .drop("_stored")
-            .select(*offered.columns, flag))
+    flagged = offered.join(hits, keys, "left")
+    is_new = F.col("_stored").isNull()
+    if batch_col is not None:
+        firsts = (offered.where(all_not_null(keys)).groupBy(*keys)
+                  .agg(F.min(batch_col).alias("_first_batch")))
+        flagged = flagged.join(firsts, keys, "left")
+        is_new = (~all_not_null(keys)) | (is_new & (F.col(batch_col) == F.col("_first_batch")))
+    return flagged.withColumn(flag, is_new).select(*offered.columns, flag)
 
 
-def assign_surrogate_keys(rows: DataFrame, column: str, start: Column | int) -> DataFrame:
+def assign_surrogate_keys(rows: DataFrame, column: str, start: int,
+                          order_col: str | None = None) -> DataFrame:
     """Give every row a distinct ``column`` value: ``start``, ``start + 1``, ...
 
     ``rows`` must be a materialised (staged) table, so its partitioning is stable between
-    the two passes: the first counts rows per input partition (one small row per
-    partition reaches the driver), the second numbers rows as partition offset plus
-    position within the partition. No global sort and no single-task window.
+    the two passes: the first counts rows per input partition (and per ``order_col``
+    value, whose ranges are then numbered in ascending order), the second numbers rows
+    as range offset plus position. The offsets come from a window over the small table
+    of counts (one row per partition and order value), broadcast back; there is no
+    global sort of the rows and no single-task window over them.
     """
-    spark = rows.sparkSession
-    tagged = (rows.withColumn("_pid", F.spark_partition_id())
-              .withColumn("_pos", F.monotonically_increasing_id()
-                          - F.shiftleft(F.spark_partition_id().cast("long"), 33)))
-    counts = sorted((r["_pid"], r["n"]) for r in
-                    tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("n")).collect())
-    offsets, running = [], 0
-    for pid, n in counts:
-        offsets.append((pid, running))
-        running += n
-    offset_df = spark.createDataFrame(offsets or [(0, 0)], "_pid int, _offset long")
-    start_col = start if isinstance(start, Column) else F.lit(int(start))
-    return (tagged.join(F.broadcast(offset_df), "_pid")
-            .withColumn(column, (start_col + F.col("_offset") + F.col("_pos")).cast("long"))
+    group = ([order_col] if order_col else []) + ["_pid"]
+    tagged = rows.withColumn("_pid", F.spark_partition_id())
+    if order_col:
+        w_part = Window.partitionBy("_pid", order_col).orderBy(F.monotonically_increasing_id())
+        tagged = tagged.withColumn("_pos", F.row_number().over(w_part) - 1)
+    else:
+        tagged = tagged.withColumn("_pos", F.monotonically_increasing_id()
+                                   - F.shiftleft(F.col("_pid").cast("long"), 33))
+    counts = tagged.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
+    w = Window.orderBy(*group).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*group, F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))
+    return (tagged.join(F.broadcast(offsets), group)
+            .withColumn(column, (F.lit(int(start)) + F.col("_offset") + F.col("_pos")).cast("long"))
             .drop("_pid", "_pos", "_offset"))

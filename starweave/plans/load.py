@@ -33,8 +33,7 @@ from starweave.functions.times import order_time
 from starweave.operators.asof import asof_rates
 from starweave.operators.keys import assign_surrogate_keys, flag_new
 from starweave.plans.star import (
-    build_dim_customer, build_dim_product, build_fact_order, build_fact_order_detail,
-    fact_rates_for_days, order_days,
+    build_dim_customer, build_dim_product, build_fact_order, build_fact_order_detail, order_days,
 )
 from starweave.schemas import DEFAULT_CURRENCY_KEY
 from starweave.sources.files import committed, read_text, remove_own, write_text
@@ -44,6 +43,7 @@ LOAD_ORDER = ("dim_customer", "dim_product", "fact_exchange_rate", "fact_order",
               "fact_order_detail")
 
 SUMMARY_SCHEMA = "table_name string, offered bigint, inserted bigint"
+BATCH_SUMMARY_SCHEMA = "batch_no int, table_name string, inserted bigint"
 
 
 class LoadStopped(RuntimeError):
@@ -70,14 +70,18 @@ def validate_documents(docs: DataFrame, sample: int = 5) -> None:
 
 
 def rates_from_quotes(quotes: DataFrame, base: str = "USD", symbol: str = "CAD"):
-    """Rate source over a quote table: latest quote on or before each new day."""
+    """Rate source over a quote table: latest quote on or before each new day.
+
+    A rate source maps distinct days (``order_date``) to ``order_date, exchange_rate``
+    and fails when a day has no rate.
+    """
     def lookup(new_days: DataFrame) -> DataFrame:
-        rates = asof_rates(new_days, quotes, base, symbol)
-        return fact_rates_for_days(new_days, rates)
+        return asof_rates(new_days, quotes, base, symbol).select("order_date", "exchange_rate")
     return lookup
 
 
-def _stage_table(spark: SparkSession, wh: Warehouse, run_id: str, load: TableLoad) -> None:
+def _stage_table(spark: SparkSession, wh: Warehouse, run_id: str, load: TableLoad,
+                 batch_col: str | None) -> None:
     """Stage the offered rows (flagged) and the completed new rows of one table."""
     table = wh.table(load.name)
     offered_path = wh.staging_path(run_id, load.name, "offered")
@@ -85,7 +89,8 @@ def _stage_table(spark: SparkSession, wh: Warehouse, run_id: str, load: TableLoa
     if committed(spark, new_path):
         return
     if not committed(spark, offered_path):
-        flagged = flag_new(load.offered, table.read_keys(load.keys), load.keys)
+        flagged = flag_new(load.offered, table.read_keys(load.keys), load.keys,
+                           batch_col=batch_col)
         flagged.write.mode("overwrite").partitionBy("_new").parquet(offered_path)
     staged = _read_offered(spark, offered_path, load.offered.schema)
     new_rows = staged.where(F.col("_new")).drop("_new")
@@ -99,30 +104,40 @@ def _read_offered(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     return spark.read.schema(full).parquet(path)
 
 
-def _detail_ids(wh: Warehouse, column: str = "order_detail_id"):
-    """Completion step for order lines: ids above the stored maximum, dense and distinct."""
+def _detail_ids(wh: Warehouse, column: str = "order_detail_id", order_col: str | None = None):
+    """Completion step for order lines: ids above the stored maximum, dense and distinct.
+
+    With ``order_col`` (a batch number) later batches get higher ids.
+    """
     def complete(new_rows: DataFrame, path: str) -> DataFrame:
         spark = new_rows.sparkSession
         stored_max = wh.read("fact_order_detail").agg(F.max(column)).first()[0] or 0
         # Number a materialised copy so the per-partition counts and the numbering see
         # the same partitions.
-        new_rows.write.mode("overwrite").parquet(path)
+        out = new_rows.repartitionByRange(order_col) if order_col else new_rows
+        out.write.mode("overwrite").parquet(path)
         raw = spark.read.schema(new_rows.schema).parquet(path)
-        return assign_surrogate_keys(raw, column, stored_max + 1)
+        return assign_surrogate_keys(raw, column, stored_max + 1, order_col=order_col)
     return complete
 
 
 def run_loads(spark: SparkSession, wh: Warehouse, run_id: str, loads: list[TableLoad],
-              stop_after: str | None = None) -> DataFrame:
-    """Stage every table, then append in the given order; return offered and inserted counts."""
+              stop_after: str | None = None, batch_col: str | None = None) -> DataFrame:
+    """Stage every table, then append in the given order; return offered and inserted counts.
+
+    With ``batch_col`` the offered rows carry a delivery batch number and the run stands
+    for the batches loaded one after another (see :func:`flag_new`); counts are then
+    reported per batch and the appended rows are written partitioned by batch.
+    """
     summary_path = wh.run_summary_path(run_id)
+    schema = SUMMARY_SCHEMA if batch_col is None else BATCH_SUMMARY_SCHEMA
     done = read_text(spark, summary_path)
     if done is not None:
-        return spark.createDataFrame([tuple(r) for r in json.loads(done)], SUMMARY_SCHEMA)
+        return spark.createDataFrame([tuple(r) for r in json.loads(done)], schema)
 
     for load in loads:
         if not wh.table(load.name).has_run(run_id):
-            _stage_table(spark, wh, run_id, load)
+            _stage_table(spark, wh, run_id, load, batch_col)
 
     results = []
     for load in loads:
@@ -130,38 +145,52 @@ def run_loads(spark: SparkSession, wh: Warehouse, run_id: str, loads: list[Table
         offered_path = wh.staging_path(run_id, load.name, "offered")
         new_path = wh.staging_path(run_id, load.name, "new")
         if not table.has_run(run_id):
-            staged_new = spark.read.parquet(new_path)
-            table.append(staged_new, run_id)
-        offered = _read_offered(spark, offered_path, load.offered.schema).count()
-        inserted = table.read_run(run_id).count()
-        results.append((load.name, offered, inserted))
+            table.append(spark.read.parquet(new_path), run_id, partition_by=batch_col)
+        staged = _read_offered(spark, offered_path, load.offered.schema)
+        if batch_col is None:
+            counts = staged.agg(F.count(F.lit(1)).alias("offered"),
+                                F.count(F.when(F.col("_new"), 1)).alias("inserted")).first()
+            results.append((load.name, counts["offered"], counts["inserted"]))
+        else:
+            per_batch = staged.groupBy(batch_col).agg(
+                F.count(F.when(F.col("_new"), 1)).alias("inserted")).collect()
+            results.extend((r[batch_col], load.name, r["inserted"]) for r in per_batch)
         if stop_after == load.name:
             raise LoadStopped(f"run {run_id} stopped after appending {load.name}")
 
     write_text(spark, summary_path, json.dumps(results))
     remove_own(spark, wh.staging_root(run_id))
-    return spark.createDataFrame(results, SUMMARY_SCHEMA)
+    return spark.createDataFrame(results, schema)
 
 
 def warehouse_loads(docs: DataFrame, wh: Warehouse, rate_lookup: Callable[[DataFrame], DataFrame],
                     currency_key: int = DEFAULT_CURRENCY_KEY,
                     detail_keys: tuple[str, ...] = ("order_id", "product_id"),
-                    tables: tuple[str, ...] = LOAD_ORDER) -> list[TableLoad]:
-    """The five table loads of one batch of documents, in load order."""
+                    tables: tuple[str, ...] = LOAD_ORDER,
+                    batch_col: str | None = None) -> list[TableLoad]:
+    """The table loads of one batch of documents (or of several, with ``batch_col``)."""
+    keep = (batch_col,) if batch_col else ()
+
     def rate_rows(new_days: DataFrame, _scratch: str) -> DataFrame:
-        return rate_lookup(new_days)
+        rates = rate_lookup(new_days.drop(*keep).distinct())
+        return new_days.join(rates.select("order_date", "exchange_rate"), "order_date").select(
+            "date_key", "currency_key", "order_date", "exchange_rate", *keep)
 
     plans = {
-        "dim_customer": TableLoad("dim_customer", build_dim_customer(docs), ("customer_id",)),
-        "dim_product": TableLoad("dim_product", build_dim_product(docs), ("product_id",)),
-        "fact_exchange_rate": TableLoad("fact_exchange_rate", order_days(docs, currency_key),
-                                        ("date_key", "currency_key"), rate_rows),
-        "fact_order": TableLoad("fact_order", build_fact_order(docs, currency_key), ("order_id",)),
-        "fact_order_detail": TableLoad("fact_order_detail",
-                                       build_fact_order_detail(docs, currency_key),
-                                       tuple(detail_keys), _detail_ids(wh)),
+        "dim_customer": lambda: TableLoad(
+            "dim_customer", build_dim_customer(docs, keep), ("customer_id",)),
+        "dim_product": lambda: TableLoad(
+            "dim_product", build_dim_product(docs, keep), ("product_id",)),
+        "fact_exchange_rate": lambda: TableLoad(
+            "fact_exchange_rate", order_days(docs, currency_key, keep),
+            ("date_key", "currency_key"), rate_rows),
+        "fact_order": lambda: TableLoad(
+            "fact_order", build_fact_order(docs, currency_key, keep), ("order_id",)),
+        "fact_order_detail": lambda: TableLoad(
+            "fact_order_detail", build_fact_order_detail(docs, currency_key, keep),
+            tuple(detail_keys), _detail_ids(wh, order_col=batch_col)),
     }
-    return [plans[t] for t in tables]
+    return [plans[t]() for t in tables]
 
 
 def load_warehouse(spark: SparkSession, docs: DataFrame, wh: Warehouse, run_id: str,
@@ -189,3 +218,27 @@ def load_one_table(spark: SparkSession, docs: DataFrame, wh: Warehouse, run_id:
                             detail_keys=detail_keys, tables=(table,))
     run_loads(spark, wh, run_id, loads)
     return wh.table(table).read_run(run_id)
+
+
+def replay_batches(spark: SparkSession, docs: DataFrame, wh: Warehouse, run_id: str,
+                   rate_lookup: Callable[[DataFrame], DataFrame], batch_col: str = "batch_no",
+                   currency_key: int = DEFAULT_CURRENCY_KEY) -> DataFrame:
+    """Load every delivery batch in ascending order, each on what earlier ones left.
+
+    Because loads are insert-only, a key is stored before batch ``b`` exactly when the
+    warehouse held it or an earlier batch offered it. So instead of one full run per
+    batch (each re-reading every target key), one pass flags for every batch the rows
+    its run appends: null keys always, other keys only in the first batch offering them.
+    All documents are validated first; a missing rate fails before any append. Rows
+    are appended partitioned by batch, detail ids rising with the batch. Returns
+    ``batch_no, table_name, inserted`` for every batch present and every table.
+    """
+    validate_documents(docs)
+    loads = warehouse_loads(docs, wh, rate_lookup, currency_key, batch_col=batch_col)
+    counts = run_loads(spark, wh, run_id, loads, batch_col=batch_col)
+    batches = docs.select(F.col(batch_col).alias("batch_no")).distinct()
+    grid = batches.select("batch_no", F.explode(F.array(*[F.lit(t) for t in LOAD_ORDER]))
+                          .alias("table_name"))
+    return grid.join(counts, ["batch_no", "table_name"], "left").select(
+        F.col("batch_no").cast("int"), "table_name",
+        F.coalesce(F.col("inserted"), F.lit(0)).cast("bigint").alias("inserted"))

@@ -534,3 +534,86 @@ WHERE isodow(c.missing_date) <= 5
   AND NOT EXISTS (SELECT 1 FROM rate_quotes q WHERE q.base = c.base AND q.symbol = c.symbol
                   AND q.rate_date = c.missing_date)
 """
+
+LOAD_CUSTOMERS_SQL = LOADED_WAREHOUSE_CTES + "\nSELECT * FROM new_customer"
+LOAD_PRODUCTS_SQL = LOADED_WAREHOUSE_CTES + "\nSELECT * FROM new_product"
+LOAD_EXCHANGE_RATES_SQL = LOADED_WAREHOUSE_CTES + "\nSELECT * FROM new_rate"
+LOAD_ORDERS_SQL = LOADED_WAREHOUSE_CTES + "\nSELECT * FROM new_order"
+
+LOAD_WAREHOUSE_SQL = LOADED_WAREHOUSE_CTES + """
+SELECT 'dim_customer' AS table_name, CAST((SELECT count(*) FROM off_customer) AS BIGINT) AS offered,
+       CAST((SELECT count(*) FROM new_customer) AS BIGINT) AS inserted
+UNION ALL SELECT 'dim_product', (SELECT count(*) FROM off_product), (SELECT count(*) FROM new_product)
+UNION ALL SELECT 'fact_exchange_rate', (SELECT count(*) FROM off_rate), (SELECT count(*) FROM new_rate)
+UNION ALL SELECT 'fact_order', (SELECT count(*) FROM off_order), (SELECT count(*) FROM new_order)
+UNION ALL SELECT 'fact_order_detail', (SELECT count(*) FROM off_detail), (SELECT count(*) FROM new_detail)
+"""
+
+RELOAD_SAME_BATCH_NOOP_SQL = OFFERED_CTES + """
+SELECT 'dim_customer' AS table_name,
+       CAST((SELECT count(*) FROM off_customer WHERE customer_id IS NULL) AS BIGINT) AS second_inserted
+UNION ALL SELECT 'dim_product', (SELECT count(*) FROM off_product WHERE product_id IS NULL)
+UNION ALL SELECT 'fact_exchange_rate',
+          (SELECT count(*) FROM off_rate WHERE date_key IS NULL OR currency_key IS NULL)
+UNION ALL SELECT 'fact_order', (SELECT count(*) FROM off_order WHERE order_id IS NULL)
+UNION ALL SELECT 'fact_order_detail',
+          (SELECT count(*) FROM off_detail WHERE order_id IS NULL OR product_id IS NULL)
+"""
+
+RESUME_INTERRUPTED_LOAD_SQL = LOADED_WAREHOUSE_CTES + """
+SELECT 'dim_customer' AS table_name, CAST((SELECT count(*) FROM dim_customer) AS BIGINT) AS final_rows
+UNION ALL SELECT 'dim_product', (SELECT count(*) FROM dim_product)
+UNION ALL SELECT 'fact_exchange_rate', (SELECT count(*) FROM fact_exchange_rate)
+UNION ALL SELECT 'fact_order', (SELECT count(*) FROM fact_order)
+UNION ALL SELECT 'fact_order_detail', (SELECT count(*) FROM fact_order_detail)
+"""
+
+LOAD_BATCHES_IN_ORDER_SQL = "WITH " + _PARSED_DOCS + """,
+b_customer AS (SELECT DISTINCT customer.id AS k1, NULL AS k2, customer.name, customer.email, batch_no
+               FROM order_docs),
+b_product AS (SELECT DISTINCT li.product_id AS k1, NULL AS k2, li.product_sku, li.product_name, batch_no
+              FROM (SELECT batch_no, unnest(line_items) AS li FROM order_docs) x),
+b_rate AS (SELECT DISTINCT date_key AS k1, 2 AS k2, order_date, batch_no FROM timed),
+b_order AS (SELECT DISTINCT id AS k1, NULL AS k2, customer.id, total_price, order_datetime,
+                            date_key, batch_no FROM timed),
+b_detail AS (SELECT DISTINCT order_id AS k1, li.product_id AS k2, li.id, li.price, date_key, batch_no
+             FROM (SELECT id AS order_id, date_key, batch_no, unnest(line_items) AS li FROM timed) x),
+flags AS (
+  SELECT 'dim_customer' AS table_name, batch_no,
+         k1 IS NULL OR (NOT EXISTS (SELECT 1 FROM dw_customer s WHERE s.customer_id = b.k1)
+                        AND batch_no = (SELECT min(c.batch_no) FROM b_customer c WHERE c.k1 = b.k1)) AS ins
+  FROM b_customer b
+  UNION ALL
+  SELECT 'dim_product', batch_no,
+         k1 IS NULL OR (NOT EXISTS (SELECT 1 FROM dw_product s WHERE s.product_id = b.k1)
+                        AND batch_no = (SELECT min(c.batch_no) FROM b_product c WHERE c.k1 = b.k1))
+  FROM b_product b
+  UNION ALL
+  SELECT 'fact_exchange_rate', batch_no,
+         k1 IS NULL OR (NOT EXISTS (SELECT 1 FROM dw_exchange_rate s
+                                    WHERE s.date_key = b.k1 AND s.currency_key = b.k2)
+                        AND batch_no = (SELECT min(c.batch_no) FROM b_rate c WHERE c.k1 = b.k1))
+  FROM b_rate b
+  UNION ALL
+  SELECT 'fact_order', batch_no,
+         k1 IS NULL OR (NOT EXISTS (SELECT 1 FROM dw_order s WHERE s.order_id = b.k1)
+                        AND batch_no = (SELECT min(c.batch_no) FROM b_order c WHERE c.k1 = b.k1))
+  FROM b_order b
+  UNION ALL
+  SELECT 'fact_order_detail', batch_no,
+         k1 IS NULL OR k2 IS NULL
+         OR (NOT EXISTS (SELECT 1 FROM dw_order_detail s WHERE s.order_id = b.k1 AND s.product_id = b.k2)
+             AND batch_no = (SELECT min(c.batch_no) FROM b_detail c WHERE c.k1 = b.k1 AND c.k2 = b.k2))
+  FROM b_detail b
+),
+grid AS (
+  SELECT b.batch_no, t.table_name
+  FROM (SELECT DISTINCT batch_no FROM order_docs) b,
+       (VALUES ('dim_customer'), ('dim_product'), ('fact_exchange_rate'), ('fact_order'),
+               ('fact_order_detail')) t(table_name)
+)
+SELECT CAST(g.batch_no AS INTEGER) AS batch_no, g.table_name,
+       CAST((SELECT count(*) FROM flags f WHERE f.table_name = g.table_name AND f.batch_no = g.batch_no
+             AND f.ins) AS BIGINT) AS inserted
+FROM grid g
+"""

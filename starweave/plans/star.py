@@ -17,45 +17,56 @@ from starweave.operators.reshape import explode_line_items, flatten_orders, with
 from starweave.schemas import DEFAULT_CURRENCY_KEY
 
 
-def build_dim_customer(docs: DataFrame) -> DataFrame:
-    """Distinct customers embedded in the orders; a missing customer gives an all-null row."""
+def build_dim_customer(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Distinct customers embedded in the orders; a missing customer gives an all-null row.
+
+    ``keep`` names document columns (such as ``batch_no``) carried into the distinct.
+    """
     return docs.select(
         F.col("customer.id").alias("customer_id"),
         F.col("customer.name").alias("customer_name"),
         F.col("customer.email").alias("customer_email"),
+        *keep,
     ).distinct()
 
 
-def build_dim_product(docs: DataFrame) -> DataFrame:
+def build_dim_product(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Distinct products embedded in the order lines; a renamed product gives one row per name."""
-    lines = docs.select(F.explode("line_items").alias("line"))
+    lines = docs.select(F.explode("line_items").alias("line"), *keep)
     return lines.select(
         F.col("line.product_id").alias("product_id"),
         F.col("line.product_sku").alias("product_sku"),
         F.col("line.product_name").alias("product_name"),
+        *keep,
     ).distinct()
 
 
-def build_fact_order(docs: DataFrame, currency_key: int = DEFAULT_CURRENCY_KEY) -> DataFrame:
+def build_fact_order(docs: DataFrame, currency_key: int = DEFAULT_CURRENCY_KEY,
+                     keep: tuple[str, ...] = ()) -> DataFrame:
     """Distinct order headers; the total is copied as delivered, never recomputed."""
     return flatten_orders(docs, currency_key=currency_key).select(
         "order_id", "customer_id", "total_price", "order_datetime", "date_key", "currency_key",
+        *keep,
     ).distinct()
 
 
-def build_fact_order_detail(docs: DataFrame, currency_key: int = DEFAULT_CURRENCY_KEY) -> DataFrame:
+def build_fact_order_detail(docs: DataFrame, currency_key: int = DEFAULT_CURRENCY_KEY,
+                            keep: tuple[str, ...] = ()) -> DataFrame:
     """Distinct order lines with their order's date key; the line id keeps repeat buys apart."""
-    return explode_line_items(docs, currency_key=currency_key).select(
+    return explode_line_items(docs, currency_key=currency_key,
+                              keep_batch="batch_no" in keep).select(
         F.col("line_id").alias("product_order_id"), "order_id", "product_id",
-        F.col("price").alias("sale_price"), "date_key", "currency_key",
+        F.col("price").alias("sale_price"), "date_key", "currency_key", *keep,
     ).distinct()
 
 
-def order_days(docs: DataFrame, currency_key: int = DEFAULT_CURRENCY_KEY) -> DataFrame:
+def order_days(docs: DataFrame, currency_key: int = DEFAULT_CURRENCY_KEY,
+               keep: tuple[str, ...] = ()) -> DataFrame:
     """The distinct order days that need a rate: ``date_key, currency_key, order_date``."""
-    timed = with_order_time(docs.select("created_at"), currency_key=currency_key)
+    timed = with_order_time(docs.select("created_at", *keep), currency_key=currency_key)
     return timed.select(
         "date_key", "currency_key", F.col("order_datetime").cast("date").alias("order_date"),
+        *keep,
     ).distinct()
 
 

@@ -53,13 +53,23 @@ class ParquetTable:
         """Only the load-key columns, so the scan reads nothing else."""
         return self.read().select(*(keys or self.keys))
 
-    def append(self, rows: DataFrame, run_id: str) -> None:
-        """Append ``rows`` as run ``run_id``; repeating the call replaces, never duplicates."""
-        out = rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
-        out.write.mode("overwrite").parquet(self.run_path(run_id))
+    def append(self, rows: DataFrame, run_id: str, partition_by: str | None = None) -> None:
+        """Append ``rows`` as run ``run_id``; repeating the call replaces, never duplicates.
+
+        ``partition_by`` keeps one extra column as sub-folders of the run (for instance the
+        delivery batch of a replay); readers ignore it.
+        """
+        cols = [F.col(f.name).cast(f.dataType) for f in self.schema.fields]
+        if partition_by:
+            out = rows.select(*cols, partition_by).write.partitionBy(partition_by)
+        else:
+            out = rows.select(*cols).write
+        out.mode("overwrite").parquet(self.run_path(run_id))
 
     def read_run(self, run_id: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.run_path(run_id))
+        """The rows run ``run_id`` appended."""
+        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", "true")
+        return reader.parquet(self.run_path(run_id)).select(*self.schema.names)
 
 
 class Warehouse:
