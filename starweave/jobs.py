@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starweave import __version__
 from starweave.plans import load as load_plans
-from starweave.plans import quality, reports, star
+from starweave.plans import history, quality, reports, star
 from starweave.session import scratch_path
 from starweave.sources.tables import read_table
 from starweave.sources.warehouse import Warehouse
@@ -411,3 +411,96 @@ def load_batches_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = fresh_warehouse(spark, data_dir, "replay")
     return load_plans.replay_batches(spark, _docs(spark, data_dir), wh, "replay",
                                      load_plans.rates_from_quotes(_quotes(spark, data_dir)))
+
+
+# --- rate service ------------------------------------------------------------------------
+
+def extract_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The CAD rate and quote date read out of every rate-service response."""
+    from pyspark.sql import functions as F
+    from starweave.functions.rates import extract_rate, quote_date
+    responses = read_table(spark, data_dir, "rate_responses")
+    return responses.select("request_url", "attempt", "status",
+                            extract_rate(F.col("body")).alias("rate"),
+                            quote_date(F.col("body")).alias("quote_date"))
+
+
+def rates_from_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """USD to CAD rate of each order day from the rate service's recorded answers."""
+    from starweave.sources.rate_service import rates_from_responses
+    days = star.order_days(_docs(spark, data_dir))
+    lookup = rates_from_responses(read_table(spark, data_dir, "rate_responses"))
+    # Stage the answers so later actions on the result never ask the service again.
+    rates = lookup(days).checkpoint(eager=True)
+    return days.join(rates, "order_date").select("date_key", "currency_key", "order_date",
+                                                 "exchange_rate")
+
+
+def load_warehouse_from_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole run with rates from the rate service's answers for new days only."""
+    from starweave.sources.rate_service import rates_from_responses
+    wh = fresh_warehouse(spark, data_dir, "load-from-service")
+    return load_plans.load_warehouse(
+        spark, _docs(spark, data_dir), wh, "load",
+        rates_from_responses(read_table(spark, data_dir, "rate_responses")))
+
+
+# --- histories and merges ------------------------------------------------------------------
+
+def upsert_customers_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer dimension rewritten with each id's latest delivered name and email."""
+    merged = history.upsert_customers_latest(_docs(spark, data_dir),
+                                             read_table(spark, data_dir, "dw_customer"))
+    return _rewrite(spark, merged, "dim_customer")
+
+
+def upsert_products_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product dimension rewritten with each id's latest delivered SKU and name."""
+    merged = history.upsert_products_latest(_docs(spark, data_dir),
+                                            read_table(spark, data_dir, "dw_product"))
+    return _rewrite(spark, merged, "dim_product")
+
+
+def upsert_orders_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order fact rewritten with each order's latest delivered header."""
+    merged = history.upsert_orders_latest(_docs(spark, data_dir),
+                                          read_table(spark, data_dir, "dw_order"))
+    return _rewrite(spark, merged, "fact_order")
+
+
+def customer_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validity-dated history of each customer's name and email, written as a table."""
+    return _rewrite(spark, history.customer_history_scd2(_docs(spark, data_dir)),
+                    "customer_history")
+
+
+def customer_order_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's orders numbered in time with days since the previous one."""
+    return history.customer_order_sequence(loaded_warehouse(spark, data_dir).read("fact_order"))
+
+
+def _rewrite(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
+    """Write ``rows`` as a new version of table ``name`` and return what was written."""
+    from starweave.sources.snapshots import write_snapshot
+    root = scratch_path(spark, "rewritten", unique=True)
+    return write_snapshot(spark, rows, root, name)
+
+
+# --- raw JSON ---------------------------------------------------------------------------
+
+def ingest_order_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Good order documents of the raw JSON Lines files."""
+    from starweave.sources.json_documents import read_json_lines
+    return read_json_lines(read_table(spark, data_dir, "order_json_text"))
+
+
+def quarantine_order_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw JSON lines that cannot be read, with place and reason."""
+    from starweave.sources.json_documents import quarantine_json_lines
+    return quarantine_json_lines(read_table(spark, data_dir, "order_json_text"))
+
+
+def ingest_fetched_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order documents from each url's latest complete export page."""
+    from starweave.sources.json_documents import documents_from_pages
+    return documents_from_pages(read_table(spark, data_dir, "doc_fetches"))
