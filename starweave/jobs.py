@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starweave import __version__
 from starweave.plans import load as load_plans
-from starweave.plans import history, quality, reports, star
+from starweave.plans import graphs, history, quality, reports, sketches, star
 from starweave.session import scratch_path
 from starweave.sources.tables import read_table
 from starweave.sources.warehouse import Warehouse
@@ -504,3 +504,53 @@ def ingest_fetched_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order documents from each url's latest complete export page."""
     from starweave.sources.json_documents import documents_from_pages
     return documents_from_pages(read_table(spark, data_dir, "doc_fetches"))
+
+
+def backfill_exchange_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append missing rates for order days already stored; return the appended rows."""
+    wh = fresh_warehouse(spark, data_dir, "backfill")
+    return load_plans.backfill_exchange_rates(
+        spark, wh, "backfill", load_plans.rates_from_quotes(_quotes(spark, data_dir)))
+
+
+def export_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the loaded fact tables month-partitioned; rows written per table and month."""
+    from starweave.plans.export import export_facts
+    wh = loaded_warehouse(spark, data_dir)
+    return export_facts(spark, wh, scratch_path(spark, "exports", _digest(data_dir.rstrip("/"))))
+
+
+# --- graphs and sketches ----------------------------------------------------------------
+
+def customer_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer ids linked through shared emails, grouped into one person."""
+    return graphs.customer_identity_resolution(_docs(spark, data_dir),
+                                               read_table(spark, data_dir, "dw_customer"))
+
+
+def frequent_product_pairs(spark: SparkSession, data_dir: str, min_support: int = 5) -> DataFrame:
+    """Product pairs bought together in at least ``min_support`` orders."""
+    return graphs.frequent_product_pairs(
+        loaded_warehouse(spark, data_dir).read("fact_order_detail"), min_support)
+
+
+def product_copurchase_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Communities of products bought together, from the stored order lines."""
+    return graphs.product_copurchase_communities(
+        loaded_warehouse(spark, data_dir).read("fact_order_detail"))
+
+
+def approx_distinct_customers_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct customers per month from mergeable sketches."""
+    return sketches.approx_distinct_customers_monthly(
+        loaded_warehouse(spark, data_dir).read("fact_order"))
+
+
+def approx_order_total_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of order totals per month."""
+    return sketches.approx_order_total_quantiles(loaded_warehouse(spark, data_dir).read("fact_order"))
+
+
+def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty products with the most order lines."""
+    return sketches.approx_top_products(loaded_warehouse(spark, data_dir).read("fact_order_detail"))

@@ -163,6 +163,15 @@ def run_loads(spark: SparkSession, wh: Warehouse, run_id: str, loads: list[Table
     return spark.createDataFrame(results, schema)
 
 
+def rate_completion(rate_lookup: Callable[[DataFrame], DataFrame], keep: tuple[str, ...] = ()):
+    """Completion step for rate rows: look up a rate for each new day (once per day)."""
+    def complete(new_days: DataFrame, _scratch: str) -> DataFrame:
+        rates = rate_lookup(new_days.select("order_date").distinct())
+        return new_days.join(rates.select("order_date", "exchange_rate"), "order_date").select(
+            "date_key", "currency_key", "order_date", "exchange_rate", *keep)
+    return complete
+
+
 def warehouse_loads(docs: DataFrame, wh: Warehouse, rate_lookup: Callable[[DataFrame], DataFrame],
                     currency_key: int = DEFAULT_CURRENCY_KEY,
                     detail_keys: tuple[str, ...] = ("order_id", "product_id"),
@@ -170,11 +179,7 @@ def warehouse_loads(docs: DataFrame, wh: Warehouse, rate_lookup: Callable[[DataF
                     batch_col: str | None = None) -> list[TableLoad]:
     """The table loads of one batch of documents (or of several, with ``batch_col``)."""
     keep = (batch_col,) if batch_col else ()
-
-    def rate_rows(new_days: DataFrame, _scratch: str) -> DataFrame:
-        rates = rate_lookup(new_days.drop(*keep).distinct())
-        return new_days.join(rates.select("order_date", "exchange_rate"), "order_date").select(
-            "date_key", "currency_key", "order_date", "exchange_rate", *keep)
+    rate_rows = rate_completion(rate_lookup, keep)
 
     plans = {
         "dim_customer": lambda: TableLoad(
@@ -242,3 +247,25 @@ def replay_batches(spark: SparkSession, docs: DataFrame, wh: Warehouse, run_id:
     return grid.join(counts, ["batch_no", "table_name"], "left").select(
         F.col("batch_no").cast("int"), "table_name",
         F.coalesce(F.col("inserted"), F.lit(0)).cast("bigint").alias("inserted"))
+
+
+def backfill_exchange_rates(spark: SparkSession, wh: Warehouse, run_id: str,
+                            rate_lookup: Callable[[DataFrame], DataFrame],
+                            currency_key: int = DEFAULT_CURRENCY_KEY) -> DataFrame:
+    """Append the missing rates of days that stored orders and lines already use.
+
+    Needed days are the distinct ``(date_key, currency_key)`` of the order and line
+    facts for the pair; those the rate fact lacks get a rate and are appended. Returns
+    the appended rows.
+    """
+    from starweave.functions.times import date_from_key
+
+    used = (wh.read("fact_order").select("date_key", "currency_key")
+            .unionByName(wh.read("fact_order_detail").select("date_key", "currency_key"))
+            .where(F.col("currency_key") == currency_key).distinct())
+    needed = used.select("date_key", "currency_key",
+                         date_from_key(F.col("date_key")).alias("order_date"))
+    load = TableLoad("fact_exchange_rate", needed, ("date_key", "currency_key"),
+                     rate_completion(rate_lookup))
+    run_loads(spark, wh, run_id, [load])
+    return wh.table("fact_exchange_rate").read_run(run_id)

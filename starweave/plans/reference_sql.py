@@ -14,7 +14,7 @@ _ISO = r"'^(\d{4}-\d{2}-\d{2})[T ](\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,9}))?(Z|[+-]
 _PARSED_DOCS = f"""
 parsed AS (
   SELECT d.*,
-    CAST(regexp_extract(created_at, {_ISO}, 1) || ' ' || regexp_extract(created_at, {_ISO}, 2)
+    TRY_CAST(regexp_extract(created_at, {_ISO}, 1) || ' ' || regexp_extract(created_at, {_ISO}, 2)
          || ':' || regexp_extract(created_at, {_ISO}, 3) || ':' || regexp_extract(created_at, {_ISO}, 4)
          || '.' || rpad(substr(regexp_extract(created_at, {_ISO}, 5), 1, 6), 6, '0') AS TIMESTAMP)
       AS order_datetime
@@ -617,3 +617,198 @@ SELECT CAST(g.batch_no AS INTEGER) AS batch_no, g.table_name,
              AND f.ins) AS BIGINT) AS inserted
 FROM grid g
 """
+
+_ANSWERS = """
+answers AS (
+  SELECT request_url, arg_max(body, attempt) AS body FROM rate_responses GROUP BY 1
+),
+answered AS (
+  SELECT request_url,
+         CASE WHEN json_valid(body)
+                   AND json_type(body, '$.rates') = 'OBJECT'
+                   AND json_type(body, '$.rates.CAD') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+              THEN CAST(json_extract_string(body, '$.rates.CAD') AS DECIMAL(18,10)) END AS rate
+  FROM answers
+)"""
+
+EXTRACT_RATES_SQL = """
+SELECT request_url, attempt, status,
+       CASE WHEN json_valid(body) AND json_type(body, '$.rates') = 'OBJECT'
+                 AND json_type(body, '$.rates.CAD') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+            THEN CAST(json_extract_string(body, '$.rates.CAD') AS DECIMAL(18,10)) END AS rate,
+       CASE WHEN json_valid(body) AND json_type(body, '$.date') = 'VARCHAR'
+            THEN TRY_CAST(json_extract_string(body, '$.date') AS DATE) END AS quote_date
+FROM rate_responses
+"""
+
+RATES_FROM_SERVICE_SQL = OFFERED_CTES + "," + _ANSWERS + """
+SELECT d.date_key, d.currency_key, d.order_date, a.rate AS exchange_rate
+FROM off_days d
+LEFT JOIN answered a
+  ON a.request_url = 'https://fx.ratesvc.example/api/' || strftime(d.order_date, '%Y-%m-%d')
+                     || '?symbols=CAD&base=USD'
+"""
+
+LOAD_WAREHOUSE_FROM_SERVICE_SQL = LOAD_WAREHOUSE_SQL
+
+UPSERT_CUSTOMERS_LATEST_SQL = _DOCS_ONLY + """,
+v AS (
+  SELECT customer_id, customer_name, customer_email, 0 AS batch_no,
+         CAST(NULL AS TIMESTAMP) AS order_datetime FROM dw_customer
+  UNION ALL
+  SELECT customer.id, customer.name, customer.email, batch_no, order_datetime FROM timed
+),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY batch_no DESC,
+             order_datetime DESC NULLS LAST, customer_email DESC NULLS FIRST,
+             customer_name DESC NULLS FIRST) AS rn
+  FROM v WHERE customer_id IS NOT NULL
+)
+SELECT customer_id, customer_name, customer_email FROM r WHERE rn = 1
+"""
+
+UPSERT_PRODUCTS_LATEST_SQL = _DOCS_ONLY + """,
+v AS (
+  SELECT product_id, product_sku, product_name, 0 AS batch_no,
+         CAST(NULL AS TIMESTAMP) AS order_datetime FROM dw_product
+  UNION ALL
+  SELECT li.product_id, li.product_sku, li.product_name, batch_no, order_datetime
+  FROM (SELECT batch_no, order_datetime, unnest(line_items) AS li FROM timed) x
+),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY batch_no DESC,
+             order_datetime DESC NULLS LAST, product_name DESC NULLS FIRST,
+             product_sku DESC NULLS FIRST) AS rn
+  FROM v WHERE product_id IS NOT NULL
+)
+SELECT product_id, product_sku, product_name FROM r WHERE rn = 1
+"""
+
+UPSERT_ORDERS_LATEST_SQL = _DOCS_ONLY + """,
+v AS (
+  SELECT order_id, customer_id, total_price, order_datetime, date_key, currency_key, 0 AS batch_no
+  FROM dw_order
+  UNION ALL
+  SELECT DISTINCT id, customer.id, total_price, order_datetime, date_key, 2, batch_no FROM timed
+),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY batch_no DESC,
+             total_price DESC NULLS FIRST, order_datetime DESC NULLS LAST,
+             customer_id DESC NULLS LAST) AS rn
+  FROM v WHERE order_id IS NOT NULL
+)
+SELECT order_id, customer_id, total_price, order_datetime, date_key, currency_key FROM r WHERE rn = 1
+"""
+
+CUSTOMER_HISTORY_SCD2_SQL = _DOCS_ONLY + """,
+o AS (
+  SELECT customer.id AS customer_id, customer.name AS customer_name,
+         customer.email AS customer_email, order_datetime, batch_no,
+         lag(customer.name) OVER w AS prev_name, lag(customer.email) OVER w AS prev_email,
+         row_number() OVER w AS rn
+  FROM timed WHERE customer.id IS NOT NULL
+  WINDOW w AS (PARTITION BY customer.id ORDER BY order_datetime, batch_no,
+               customer.name NULLS FIRST, customer.email NULLS FIRST)
+),
+s AS (
+  SELECT customer_id, customer_name, customer_email, order_datetime AS valid_from, batch_no
+  FROM o
+  WHERE rn = 1 OR prev_name IS DISTINCT FROM customer_name OR prev_email IS DISTINCT FROM customer_email
+)
+SELECT customer_id, customer_name, customer_email, valid_from,
+       lead(valid_from) OVER w2 AS valid_to, lead(valid_from) OVER w2 IS NULL AS is_current
+FROM s
+WINDOW w2 AS (PARTITION BY customer_id ORDER BY valid_from, batch_no,
+              customer_name NULLS FIRST, customer_email NULLS FIRST)
+"""
+
+CUSTOMER_ORDER_SEQUENCE_SQL = LOADED_WAREHOUSE_CTES + """,
+d AS (SELECT DISTINCT customer_id, order_id, order_datetime FROM fact_order
+      WHERE customer_id IS NOT NULL AND order_id IS NOT NULL)
+SELECT customer_id, order_id, order_datetime,
+       CAST(row_number() OVER w AS INTEGER) AS order_number,
+       CAST(CAST(order_datetime AS DATE) - CAST(lag(order_datetime) OVER w AS DATE) AS INTEGER)
+         AS days_since_previous
+FROM d WINDOW w AS (PARTITION BY customer_id ORDER BY order_datetime, order_id)
+"""
+
+BACKFILL_EXCHANGE_RATES_SQL = """
+WITH used AS (
+  SELECT date_key, currency_key FROM dw_order WHERE currency_key = 2
+  UNION SELECT date_key, currency_key FROM dw_order_detail WHERE currency_key = 2
+),
+needed AS (
+  SELECT u.date_key, u.currency_key,
+         make_date(u.date_key // 10000, u.date_key // 100 % 100, u.date_key % 100) AS order_date
+  FROM used u
+  WHERE NOT EXISTS (SELECT 1 FROM dw_exchange_rate s
+                    WHERE s.date_key = u.date_key AND s.currency_key = u.currency_key)
+),
+q AS (SELECT DISTINCT rate_date, rate FROM rate_quotes WHERE base = 'USD' AND symbol = 'CAD')
+SELECT date_key, currency_key, order_date,
+       (SELECT q.rate FROM q WHERE q.rate_date <= n.order_date ORDER BY q.rate_date DESC LIMIT 1)
+         AS exchange_rate
+FROM needed n
+"""
+
+EXPORT_STAR_SCHEMA_SQL = LOADED_WAREHOUSE_CTES + """
+SELECT 'fact_order' AS table_name, CAST(date_key // 100 AS INTEGER) AS month,
+       CAST(count(*) AS BIGINT) AS rows FROM fact_order GROUP BY 2
+UNION ALL
+SELECT 'fact_order_detail', CAST(date_key // 100 AS INTEGER), count(*) FROM fact_order_detail GROUP BY 2
+UNION ALL
+SELECT 'fact_exchange_rate', CAST(date_key // 100 AS INTEGER), count(*) FROM fact_exchange_rate GROUP BY 2
+"""
+
+FREQUENT_PRODUCT_PAIRS_SQL = LOADED_WAREHOUSE_CTES + """,
+b AS (SELECT DISTINCT order_id, product_id FROM fact_order_detail
+      WHERE order_id IS NOT NULL AND product_id IS NOT NULL),
+s AS (SELECT product_id, count(*) AS n FROM b GROUP BY 1),
+p AS (
+  SELECT x.product_id AS product_a, y.product_id AS product_b, count(*) AS together
+  FROM b x JOIN b y ON x.order_id = y.order_id AND x.product_id < y.product_id
+  GROUP BY 1, 2 HAVING count(*) >= 5
+)
+SELECT p.product_a, p.product_b, CAST(p.together AS BIGINT) AS orders_together,
+       CAST(sa.n AS BIGINT) AS orders_a, CAST(sb.n AS BIGINT) AS orders_b
+FROM p JOIN s sa ON sa.product_id = p.product_a JOIN s sb ON sb.product_id = p.product_b
+"""
+
+APPROX_TOP_PRODUCTS_SQL = LOADED_WAREHOUSE_CTES + """
+SELECT product_id, CAST(count(*) AS BIGINT) AS lines_est FROM fact_order_detail
+WHERE product_id IS NOT NULL GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 20
+"""
+
+VALIDATE_ORDER_BATCH_SQL = _DOCS_ONLY + """,
+l AS (SELECT unnest(line_items) AS li FROM order_docs),
+c AS (
+  SELECT count(*) FILTER (WHERE created_at IS NULL) AS created_at_null,
+         count(*) FILTER (WHERE created_at IS NOT NULL AND order_datetime IS NULL) AS created_at_unparseable,
+         count(*) FILTER (WHERE id IS NULL) AS id_null,
+         count(*) FILTER (WHERE customer IS NULL) AS customer_null,
+         count(*) FILTER (WHERE customer IS NOT NULL AND customer.id IS NULL) AS customer_id_null,
+         count(*) FILTER (WHERE total_price IS NULL) AS total_price_null,
+         count(*) FILTER (WHERE line_items IS NULL) AS line_items_null
+  FROM timed
+),
+lc AS (
+  SELECT count(*) FILTER (WHERE li.id IS NULL) AS line_id_null,
+         count(*) FILTER (WHERE li.product_id IS NULL) AS product_id_null,
+         count(*) FILTER (WHERE li.price IS NULL) AS price_null,
+         count(*) FILTER (WHERE li.price < 0) AS price_negative
+  FROM l
+)
+SELECT rule, CAST(rows AS BIGINT) AS rows FROM (
+  SELECT 'created_at_null' AS rule, created_at_null AS rows FROM c
+  UNION ALL SELECT 'created_at_unparseable', created_at_unparseable FROM c
+  UNION ALL SELECT 'id_null', id_null FROM c
+  UNION ALL SELECT 'customer_null', customer_null FROM c
+  UNION ALL SELECT 'customer_id_null', customer_id_null FROM c
+  UNION ALL SELECT 'total_price_null', total_price_null FROM c
+  UNION ALL SELECT 'line_items_null', line_items_null FROM c
+  UNION ALL SELECT 'line_id_null', line_id_null FROM lc
+  UNION ALL SELECT 'product_id_null', product_id_null FROM lc
+  UNION ALL SELECT 'price_null', price_null FROM lc
+  UNION ALL SELECT 'price_negative', price_negative FROM lc
+) t
+"""
