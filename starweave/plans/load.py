@@ -36,7 +36,7 @@ from starweave.plans.star import (
     build_dim_customer, build_dim_product, build_fact_order, build_fact_order_detail, order_days,
 )
 from starweave.schemas import DEFAULT_CURRENCY_KEY
-from starweave.sources.files import committed, read_text, remove_own, write_text
+from starweave.sources.files import committed, mark_committed, read_text, remove_own, write_text
 from starweave.sources.warehouse import Warehouse
 
 LOAD_ORDER = ("dim_customer", "dim_product", "fact_exchange_rate", "fact_order",
@@ -92,11 +92,13 @@ def _stage_table(spark: SparkSession, wh: Warehouse, run_id: str, load: TableLoa
         flagged = flag_new(load.offered, table.read_keys(load.keys), load.keys,
                            batch_col=batch_col)
         flagged.write.mode("overwrite").partitionBy("_new").parquet(offered_path)
+        mark_committed(spark, offered_path)
     staged = _read_offered(spark, offered_path, load.offered.schema)
     new_rows = staged.where(F.col("_new")).drop("_new")
     if load.complete is not None:
         new_rows = load.complete(new_rows, wh.staging_path(run_id, load.name, "work"))
     new_rows.write.mode("overwrite").parquet(new_path)
+    mark_committed(spark, new_path)
 
 
 def _read_offered(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -18,8 +18,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def committed(spark: SparkSession, path: str) -> bool:
-    """True when a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
-    return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
+    """True when a write to ``path`` was marked finished by :func:`mark_committed`."""
+    return path_exists(spark, path.rstrip("/") + "/_COMMITTED")
+
+
+def mark_committed(spark: SparkSession, path: str) -> None:
+    """Record that the write to ``path`` finished (independent of committer settings)."""
+    write_text(spark, path.rstrip("/") + "/_COMMITTED", "")
 
 
 def list_dirs(spark: SparkSession, path: str) -> list[str]:

@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starweave.schemas import STORED_TABLE_NAMES, WAREHOUSE_TABLES
-from starweave.sources.files import committed, list_dirs, path_exists
+from starweave.sources.files import list_dirs, mark_committed, path_exists
+
+#: Marker written into a run folder once its append has finished.
+COMMIT_MARKER = "_COMMITTED"
 
 
 class ParquetTable:
@@ -35,11 +38,12 @@ class ParquetTable:
 
     def has_run(self, run_id: str) -> bool:
         """True when run ``run_id`` has finished appending to this table."""
-        return committed(self.spark, self.run_path(run_id))
+        return path_exists(self.spark, posixpath.join(self.run_path(run_id), COMMIT_MARKER))
 
     def committed_runs(self) -> list[str]:
         return [d for d in list_dirs(self.spark, self.location)
-                if d.startswith("run-") and committed(self.spark, posixpath.join(self.location, d))]
+                if d.startswith("run-")
+                and path_exists(self.spark, posixpath.join(self.location, d, COMMIT_MARKER))]
 
     def read(self) -> DataFrame:
         """All stored rows: seeds plus every committed run folder."""
@@ -65,6 +69,7 @@ class ParquetTable:
         else:
             out = rows.select(*cols).write
         out.mode("overwrite").parquet(self.run_path(run_id))
+        mark_committed(self.spark, self.run_path(run_id))
 
     def read_run(self, run_id: str) -> DataFrame:
         """The rows run ``run_id`` appended."""
