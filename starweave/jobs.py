@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starweave import __version__
 from starweave.plans import load as load_plans
-from starweave.plans import graphs, history, quality, reports, sketches, star
+from starweave.plans import graphs, history, models, quality, reports, sketches, star
 from starweave.session import scratch_path
 from starweave.sources.tables import read_table
 from starweave.sources.warehouse import Warehouse
@@ -29,6 +29,10 @@ from starweave.sources.warehouse import Warehouse
 #: Run id of the load of all order documents used by the warehouse reports.
 FULL_LOAD_RUN = "all-documents"
 
+#: Layout version of recorded loads; part of their folder name, so a changed layout
+#: never reuses a load recorded by an older one.
+LOAD_LAYOUT = "2"
+
 
 def _docs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "order_docs")
@@ -39,7 +43,7 @@ def _quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _digest(*parts: str) -> str:
-    return hashlib.sha1("|".join((__version__,) + parts).encode()).hexdigest()[:16]
+    return hashlib.sha1("|".join((__version__, LOAD_LAYOUT) + parts).encode()).hexdigest()[:16]
 
 
 def fresh_warehouse(spark: SparkSession, data_dir: str, purpose: str) -> Warehouse:
@@ -554,3 +558,27 @@ def approx_order_total_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty products with the most order lines."""
     return sketches.approx_top_products(loaded_warehouse(spark, data_dir).read("fact_order_detail"))
+
+
+# --- models --------------------------------------------------------------------------------
+
+def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers clustered into segments by recency, frequency and spend."""
+    return models.customer_segments(loaded_warehouse(spark, data_dir).read("fact_order"))
+
+
+def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily USD and CAD revenue forecast for the next four weeks."""
+    wh = loaded_warehouse(spark, data_dir)
+    return models.revenue_forecast(wh.read("fact_order"), wh.read("fact_exchange_rate"))
+
+
+def order_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How unusual each order is relative to its customer's other orders."""
+    wh = loaded_warehouse(spark, data_dir)
+    return models.order_anomaly_scores(wh.read("fact_order"), wh.read("fact_order_detail"))
+
+
+def repurchase_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that each customer orders again within 90 days."""
+    return models.repurchase_propensity(loaded_warehouse(spark, data_dir).read("fact_order"))
