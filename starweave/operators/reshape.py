@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starweave.functions.times import date_key, order_time, order_time_or_fail
+from starweave.functions.times import date_key, order_time
 from starweave.schemas import DEFAULT_CURRENCY_KEY
 
 
@@ -19,9 +19,14 @@ def with_order_time(docs: DataFrame, strict: bool = True, text_col: str = "creat
 
     With ``strict`` a null or unparseable text fails the job when the column is computed.
     """
-    parse = order_time_or_fail if strict else order_time
-    return (docs
-            .withColumn("order_datetime", parse(F.col(text_col)))
+    timed = docs.withColumn("order_datetime", order_time(F.col(text_col)))
+    if strict:
+        # A filter rather than a projected check, so the check survives column pruning
+        # when a consumer only counts rows.
+        timed = timed.where(F.when(F.col("order_datetime").isNull(), F.raise_error(F.concat(
+            F.lit("created_at is null or not an ISO-8601 date and time: "),
+            F.coalesce(F.col(text_col), F.lit("<null>"))))).otherwise(F.lit(True)))
+    return (timed
             .withColumn("date_key", date_key(F.col("order_datetime")))
             .withColumn("currency_key", F.lit(currency_key).cast("int")))
 
