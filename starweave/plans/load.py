@@ -25,7 +25,9 @@ import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -81,24 +83,42 @@ def rates_from_quotes(quotes: DataFrame, base: str = "USD", symbol: str = "CAD")
 
 
 def _stage_table(spark: SparkSession, wh: Warehouse, run_id: str, load: TableLoad,
-                 batch_col: str | None) -> None:
-    """Stage the offered rows (flagged) and the completed new rows of one table."""
+                 batch_col: str | None) -> tuple[int, int]:
+    """Stage the offered rows (flagged new or stored) and, if needed, completed new rows.
+
+    Returns ``(offered, inserted)``. The counts are observed while the stage is written,
+    so they cost no extra pass, and are kept beside the stage for a resumed run.
+    """
     table = wh.table(load.name)
     offered_path = wh.staging_path(run_id, load.name, "offered")
     new_path = wh.staging_path(run_id, load.name, "new")
-    if committed(spark, new_path):
-        return
+    counts_path = offered_path + "/_COUNTS"
     if not committed(spark, offered_path):
         flagged = flag_new(load.offered, table.read_keys(load.keys), load.keys,
                            batch_col=batch_col)
+        seen = Observation(f"stage-{run_id}-{load.name}")
+        flagged = flagged.observe(seen, F.count(F.lit(1)).alias("offered"),
+                                  F.count(F.when(F.col("_new"), 1)).alias("inserted"))
         flagged.write.mode("overwrite").partitionBy("_new").parquet(offered_path)
+        metrics = seen.get
+        write_text(spark, counts_path, json.dumps([metrics["offered"], metrics["inserted"]]))
         mark_committed(spark, offered_path)
-    staged = _read_offered(spark, offered_path, load.offered.schema)
-    new_rows = staged.where(F.col("_new")).drop("_new")
-    if load.complete is not None:
+    offered, inserted = json.loads(read_text(spark, counts_path))
+    if load.complete is not None and not committed(spark, new_path):
+        staged = _read_offered(spark, offered_path, load.offered.schema)
+        new_rows = staged.where(F.col("_new")).drop("_new")
         new_rows = load.complete(new_rows, wh.staging_path(run_id, load.name, "work"))
-    new_rows.write.mode("overwrite").parquet(new_path)
-    mark_committed(spark, new_path)
+        new_rows.write.mode("overwrite").parquet(new_path)
+        mark_committed(spark, new_path)
+    return offered, inserted
+
+
+def _staged_new_rows(spark: SparkSession, wh: Warehouse, run_id: str, load: TableLoad) -> DataFrame:
+    """The new rows to append: the completed stage, or the new part of the offered stage."""
+    if load.complete is not None:
+        return spark.read.parquet(wh.staging_path(run_id, load.name, "new"))
+    staged = _read_offered(spark, wh.staging_path(run_id, load.name, "offered"), load.offered.schema)
+    return staged.where(F.col("_new")).drop("_new")
 
 
 def _read_offered(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -114,22 +134,26 @@ def _detail_ids(wh: Warehouse, column: str = "order_detail_id", order_col: str |
     def complete(new_rows: DataFrame, path: str) -> DataFrame:
         spark = new_rows.sparkSession
         stored_max = wh.read("fact_order_detail").agg(F.max(column)).first()[0] or 0
-        # Number a materialised copy so the per-partition counts and the numbering see
-        # the same partitions.
-        out = new_rows.repartitionByRange(order_col) if order_col else new_rows
-        out.write.mode("overwrite").parquet(path)
+        if order_col is None:
+            # The new rows are read from the written stage, whose partitions are stable.
+            return assign_surrogate_keys(new_rows, column, stored_max + 1)
+        # Cluster batches before numbering, so few (partition, batch) ranges exist.
+        new_rows.repartitionByRange(order_col).write.mode("overwrite").parquet(path)
         raw = spark.read.schema(new_rows.schema).parquet(path)
         return assign_surrogate_keys(raw, column, stored_max + 1, order_col=order_col)
     return complete
 
 
 def run_loads(spark: SparkSession, wh: Warehouse, run_id: str, loads: list[TableLoad],
-              stop_after: str | None = None, batch_col: str | None = None) -> DataFrame:
+              stop_after: str | None = None, batch_col: str | None = None,
+              parallelism: int = 5) -> DataFrame:
     """Stage every table, then append in the given order; return offered and inserted counts.
 
-    With ``batch_col`` the offered rows carry a delivery batch number and the run stands
-    for the batches loaded one after another (see :func:`flag_new`); counts are then
-    reported per batch and the appended rows are written partitioned by batch.
+    Tables are staged concurrently (independent Spark jobs share the cluster), appended
+    strictly in order. With ``batch_col`` the offered rows carry a delivery batch number
+    and the run stands for the batches loaded one after another (see :func:`flag_new`);
+    counts are then reported per batch and the appended rows are written partitioned by
+    batch.
     """
     summary_path = wh.run_summary_path(run_id)
     schema = SUMMARY_SCHEMA if batch_col is None else BATCH_SUMMARY_SCHEMA
@@ -137,23 +161,23 @@ def run_loads(spark: SparkSession, wh: Warehouse, run_id: str, loads: list[Table
     if done is not None:
         return spark.createDataFrame([tuple(r) for r in json.loads(done)], schema)
 
-    for load in loads:
-        if not wh.table(load.name).has_run(run_id):
-            _stage_table(spark, wh, run_id, load, batch_col)
+    pending = [load for load in loads if not wh.table(load.name).has_run(run_id)]
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(pending) or 1))) as pool:
+        staged_counts = dict(zip([load.name for load in pending], pool.map(
+            lambda load: _stage_table(spark, wh, run_id, load, batch_col), pending)))
 
     results = []
     for load in loads:
         table = wh.table(load.name)
-        offered_path = wh.staging_path(run_id, load.name, "offered")
-        new_path = wh.staging_path(run_id, load.name, "new")
         if not table.has_run(run_id):
-            table.append(spark.read.parquet(new_path), run_id, partition_by=batch_col)
-        staged = _read_offered(spark, offered_path, load.offered.schema)
+            table.append(_staged_new_rows(spark, wh, run_id, load), run_id, partition_by=batch_col)
         if batch_col is None:
-            counts = staged.agg(F.count(F.lit(1)).alias("offered"),
-                                F.count(F.when(F.col("_new"), 1)).alias("inserted")).first()
-            results.append((load.name, counts["offered"], counts["inserted"]))
+            offered, inserted = staged_counts.get(load.name) or json.loads(read_text(
+                spark, wh.staging_path(run_id, load.name, "offered") + "/_COUNTS"))
+            results.append((load.name, offered, inserted))
         else:
+            staged = _read_offered(spark, wh.staging_path(run_id, load.name, "offered"),
+                                   load.offered.schema)
             per_batch = staged.groupBy(batch_col).agg(
                 F.count(F.when(F.col("_new"), 1)).alias("inserted")).collect()
             results.extend((r[batch_col], load.name, r["inserted"]) for r in per_batch)
