@@ -48,8 +48,10 @@ def is_string(v: Column) -> Column:
 
 
 def is_object(v: Column) -> Column:
-    return json_type(v).startswith("OBJECT")
+    """True for a JSON object (a cast, which unlike the type name does not walk the value)."""
+    return F.try_variant_get(v, "$", "map<string,variant>").isNotNull()
 
 
 def is_array(v: Column) -> Column:
-    return json_type(v).startswith("ARRAY")
+    """True for a JSON array."""
+    return F.try_variant_get(v, "$", "array<variant>").isNotNull()

@@ -23,7 +23,7 @@ from starweave import __version__
 from starweave.plans import load as load_plans
 from starweave.plans import graphs, history, models, quality, reports, sketches, star
 from starweave.session import scratch_path
-from starweave.sources.tables import read_table
+from starweave.sources.tables import read_table, spread
 from starweave.sources.warehouse import Warehouse
 
 #: Run id of the load of all order documents used by the warehouse reports.
@@ -35,7 +35,7 @@ LOAD_LAYOUT = "2"
 
 
 def _docs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "order_docs")
+    return spread(read_table(spark, data_dir, "order_docs"))
 
 
 def _quotes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -495,19 +495,19 @@ def _rewrite(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
 def ingest_order_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Good order documents of the raw JSON Lines files."""
     from starweave.sources.json_documents import read_json_lines
-    return read_json_lines(read_table(spark, data_dir, "order_json_text"))
+    return read_json_lines(spread(read_table(spark, data_dir, "order_json_text")))
 
 
 def quarantine_order_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw JSON lines that cannot be read, with place and reason."""
     from starweave.sources.json_documents import quarantine_json_lines
-    return quarantine_json_lines(read_table(spark, data_dir, "order_json_text"))
+    return quarantine_json_lines(spread(read_table(spark, data_dir, "order_json_text")))
 
 
 def ingest_fetched_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order documents from each url's latest complete export page."""
     from starweave.sources.json_documents import documents_from_pages
-    return documents_from_pages(read_table(spark, data_dir, "doc_fetches"))
+    return documents_from_pages(spread(read_table(spark, data_dir, "doc_fetches")))
 
 
 def backfill_exchange_rates(spark: SparkSession, data_dir: str) -> DataFrame:

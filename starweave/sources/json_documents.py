@@ -51,9 +51,12 @@ def fields_well_typed(v: Column) -> Column:
             & _opt(field(v, "$.created_at"), is_string) & lines_ok)
 
 
-def document_reason(text: Column) -> Column:
-    """Why a text is not a good order document, or null when it is."""
-    v = single_json_value(text)
+def document_reason(text: Column, parsed: Column | None = None) -> Column:
+    """Why a text is not a good order document, or null when it is.
+
+    ``parsed`` may pass the already parsed variant of ``text``.
+    """
+    v = single_json_value(text) if parsed is None else parsed
     created = F.try_variant_get(v, "$.created_at", "string")
     return (F.when(v.isNull(), F.lit("not_json"))
             .when(~is_object(v), F.lit("not_object"))
@@ -76,8 +79,11 @@ def classify_json_lines(lines: DataFrame, body_col: str = "body") -> DataFrame:
     """Non-blank lines with ``_doc`` (their variant) and ``reason`` (null when good)."""
     text = F.col(body_col)
     non_blank = lines.where(~text.rlike(r"^\s*$"))
-    return non_blank.select("*", single_json_value(text).alias("_doc"),
-                            document_reason(text).alias("reason"))
+    # Parse once. Produced by a generator (the one element of a one-element array), the
+    # parsed value stays a column: the optimizer cannot substitute the parse back into
+    # every check and filter that reads it, as it would for a projected alias.
+    parsed = non_blank.select("*", F.explode(F.array(single_json_value(text))).alias("_doc"))
+    return parsed.select("*", document_reason(text, F.col("_doc")).alias("reason"))
 
 
 def read_json_lines(lines: DataFrame) -> DataFrame:

@@ -15,3 +15,17 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` from ``data_dir``."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a small input over the cluster's cores before CPU-heavy per-row work.
+
+    A table stored as one small file is read by one task; parsing or exploding it then
+    runs on one core. When the input has fewer partitions than ``min_partitions``
+    (default: the cluster's default parallelism) it is repartitioned round-robin. Large
+    inputs already arrive in many splits and are returned unchanged.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
