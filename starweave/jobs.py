@@ -582,3 +582,9 @@ def order_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def repurchase_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability that each customer orders again within 90 days."""
     return models.repurchase_propensity(loaded_warehouse(spark, data_dir).read("fact_order"))
+
+
+def pages_without_usable_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetched export urls that never returned a complete JSON array with status 200."""
+    from starweave.sources.json_documents import pages_without_usable_response as unusable
+    return unusable(read_table(spark, data_dir, "doc_fetches"))

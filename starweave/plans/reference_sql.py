@@ -812,3 +812,10 @@ SELECT rule, CAST(rows AS BIGINT) AS rows FROM (
   UNION ALL SELECT 'price_negative', price_negative FROM lc
 ) t
 """
+
+PAGES_WITHOUT_USABLE_RESPONSE_SQL = """
+SELECT DISTINCT url FROM doc_fetches f
+WHERE NOT EXISTS (SELECT 1 FROM doc_fetches g
+                  WHERE g.url = f.url AND g.status = 200 AND json_valid(g.body)
+                    AND json_type(g.body) = 'ARRAY')
+"""
