@@ -23,8 +23,9 @@ def export_facts(spark: SparkSession, wh: Warehouse, root: str,
     reports = []
     for name in tables:
         rows = wh.read(name).withColumn("month", month_of_key(F.col("date_key")))
-        # Cluster each month's rows into few files per partition folder.
-        rows = rows.repartition("month")
+        # Range-partition on (month, date_key): each task writes one or two month folders,
+        # so folders get few files, while a large month is still split over many tasks.
+        rows = rows.repartitionByRange(F.col("month"), F.col("date_key"))
         written = write_snapshot(spark, rows, root, name, partition_by=["month"])
         reports.append(written.groupBy("month").agg(F.count(F.lit(1)).alias("rows"))
                        .select(F.lit(name).alias("table_name"), F.col("month").cast("int"), "rows"))

@@ -28,44 +28,41 @@ def _day_totals(fact_order: DataFrame) -> DataFrame:
         F.sum("total_price").alias("revenue_usd"))
 
 
-def _converted_by_day(day_totals: DataFrame, fact_exchange_rate: DataFrame) -> DataFrame:
-    """Per (date_key, currency_key): sum over order/rate pairs of total x rate, unrounded.
+def _days_with_rates(fact_order: DataFrame, fact_exchange_rate: DataFrame) -> DataFrame:
+    """Per (date_key, currency_key): orders, USD revenue and the unrounded converted revenue.
 
-    Summing totals and rates per key first is exact: the sum over all pairs equals the
-    product of the two sums.
+    The converted revenue is the sum over pairs of an order row and a rate row equal in
+    (date_key, currency_key) of total x rate. Summing totals and rates per key first is
+    exact: the sum over all pairs equals the product of the two sums. One scan of the
+    order facts feeds both currencies.
     """
     day_rates = fact_exchange_rate.groupBy("date_key", "currency_key").agg(
         F.sum("exchange_rate").alias("rate_sum"))
-    return day_totals.join(day_rates, ["date_key", "currency_key"]).select(
-        "date_key", "currency_key",
+    return _day_totals(fact_order).join(day_rates, ["date_key", "currency_key"], "left").select(
+        "date_key", "currency_key", "orders", "revenue_usd",
         (F.col("revenue_usd").cast(_DAY_TOTAL) * F.col("rate_sum").cast(_RATE_FOR_PRODUCT))
         .alias("converted"))
 
 
 def monthly_revenue(fact_order: DataFrame, fact_exchange_rate: DataFrame) -> DataFrame:
     """Orders, USD revenue and CAD revenue per month (``yyyyMM``) of the order facts."""
-    days = _day_totals(fact_order)
-    converted = _converted_by_day(days, fact_exchange_rate)
-    usd = days.groupBy(month_of_key(F.col("date_key")).alias("month")).agg(
-        F.sum("orders").alias("orders"), F.sum("revenue_usd").alias("revenue_usd"))
-    cad = converted.groupBy(month_of_key(F.col("date_key")).alias("month")).agg(
-        F.round(F.sum("converted"), 2).alias("revenue_cad"))
-    return usd.join(cad, "month", "left").select(
-        F.col("month").cast("int"), F.col("orders").cast("bigint"),
-        F.col("revenue_usd").cast(SUM_MONEY), F.col("revenue_cad").cast(SUM_MONEY))
+    days = _days_with_rates(fact_order, fact_exchange_rate)
+    return days.groupBy(month_of_key(F.col("date_key")).alias("month")).agg(
+        F.sum("orders").cast("bigint").alias("orders"),
+        F.sum("revenue_usd").cast(SUM_MONEY).alias("revenue_usd"),
+        F.round(F.sum("converted"), 2).cast(SUM_MONEY).alias("revenue_cad"),
+    ).select(F.col("month").cast("int"), "orders", "revenue_usd", "revenue_cad")
 
 
 def daily_revenue(fact_order: DataFrame, fact_exchange_rate: DataFrame,
                   currency_key: int = DEFAULT_CURRENCY_KEY) -> DataFrame:
     """Per order day: orders, USD revenue, the day's rate and CAD revenue."""
-    days = _day_totals(fact_order)
-    converted = _converted_by_day(days, fact_exchange_rate).groupBy("date_key").agg(
+    days = _days_with_rates(fact_order, fact_exchange_rate).groupBy("date_key").agg(
+        F.sum("orders").alias("orders"), F.sum("revenue_usd").alias("revenue_usd"),
         F.round(F.sum("converted"), 2).alias("revenue_cad"))
-    usd = days.groupBy("date_key").agg(
-        F.sum("orders").alias("orders"), F.sum("revenue_usd").alias("revenue_usd"))
     rate = (fact_exchange_rate.where(F.col("currency_key") == currency_key)
             .groupBy("date_key").agg(F.max("exchange_rate").alias("exchange_rate")))
-    return (usd.join(rate, "date_key", "left").join(converted, "date_key", "left")
+    return (days.join(rate, "date_key", "left")
             .select(F.col("date_key").cast("int"), F.col("orders").cast("bigint"),
                     F.col("revenue_usd").cast(SUM_MONEY),
                     F.col("exchange_rate").cast("decimal(18,10)"),
