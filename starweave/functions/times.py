@@ -29,12 +29,13 @@ def _part(text: Column, group: int) -> Column:
 
 
 def order_time(text: Column) -> Column:
-    """Wall-clock ``timestamp_ntz`` of an order-time text, or null when it does not parse."""
-    fraction = F.rpad(F.substring(_part(text, 5), 1, 6), 6, "0")
-    canonical = F.concat_ws(
-        "", _part(text, 1), F.lit(" "), _part(text, 2), F.lit(":"), _part(text, 3),
-        F.lit(":"), _part(text, 4), F.lit("."), fraction)
-    return F.when(text.rlike(ISO_ORDER_TIME), canonical.try_cast("timestamp_ntz"))
+    """Wall-clock ``timestamp_ntz`` of an order-time text, or null when it does not parse.
+
+    The pattern check makes the accepted forms exact; the cast to ``timestamp_ntz`` then
+    reads the written date and clock, ignores any offset and cuts digits beyond
+    microseconds. An impossible date or clock (30 February, 25:00) casts to null.
+    """
+    return F.when(text.rlike(ISO_ORDER_TIME), text.try_cast("timestamp_ntz"))
 
 
 def order_time_or_fail(text: Column) -> Column:

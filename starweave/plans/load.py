@@ -152,8 +152,7 @@ def run_loads(spark: SparkSession, wh: Warehouse, run_id: str, loads: list[Table
     Tables are staged concurrently (independent Spark jobs share the cluster), appended
     strictly in order. With ``batch_col`` the offered rows carry a delivery batch number
     and the run stands for the batches loaded one after another (see :func:`flag_new`);
-    counts are then reported per batch and the appended rows are written partitioned by
-    batch.
+    counts are then reported per batch.
     """
     summary_path = wh.run_summary_path(run_id)
     schema = SUMMARY_SCHEMA if batch_col is None else BATCH_SUMMARY_SCHEMA
@@ -170,7 +169,7 @@ def run_loads(spark: SparkSession, wh: Warehouse, run_id: str, loads: list[Table
     for load in loads:
         table = wh.table(load.name)
         if not table.has_run(run_id):
-            table.append(_staged_new_rows(spark, wh, run_id, load), run_id, partition_by=batch_col)
+            table.append(_staged_new_rows(spark, wh, run_id, load), run_id)
         if batch_col is None:
             offered, inserted = staged_counts.get(load.name) or json.loads(read_text(
                 spark, wh.staging_path(run_id, load.name, "offered") + "/_COUNTS"))
@@ -260,8 +259,8 @@ def replay_batches(spark: SparkSession, docs: DataFrame, wh: Warehouse, run_id:
     warehouse held it or an earlier batch offered it. So instead of one full run per
     batch (each re-reading every target key), one pass flags for every batch the rows
     its run appends: null keys always, other keys only in the first batch offering them.
-    All documents are validated first; a missing rate fails before any append. Rows
-    are appended partitioned by batch, detail ids rising with the batch. Returns
+    All documents are validated first; a missing rate fails before any append. Detail
+    ids rise with the batch. Returns
     ``batch_no, table_name, inserted`` for every batch present and every table.
     """
     validate_documents(docs)

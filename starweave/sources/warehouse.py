@@ -65,7 +65,10 @@ class ParquetTable:
         """
         cols = [F.col(f.name).cast(f.dataType) for f in self.schema.fields]
         if partition_by:
-            out = rows.select(*cols, partition_by).write.partitionBy(partition_by)
+            # Range-partition on the folder column: each task writes few folders (few
+            # files), while a large folder is still split over several tasks.
+            out = (rows.select(*cols, partition_by).repartitionByRange(F.col(partition_by))
+                   .write.partitionBy(partition_by))
         else:
             out = rows.select(*cols).write
         out.mode("overwrite").parquet(self.run_path(run_id))
