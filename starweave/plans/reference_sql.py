@@ -819,3 +819,27 @@ WHERE NOT EXISTS (SELECT 1 FROM doc_fetches g
                   WHERE g.url = f.url AND g.status = 200 AND json_valid(g.body)
                     AND json_type(g.body) = 'ARRAY')
 """
+
+CUSTOMER_IDENTITY_RESOLUTION_SQL = """
+WITH RECURSIVE seen AS (
+  SELECT customer.id AS id, customer.email AS email FROM order_docs WHERE customer.id IS NOT NULL
+  UNION ALL
+  SELECT customer_id, customer_email FROM dw_customer WHERE customer_id IS NOT NULL
+),
+links AS (
+  SELECT DISTINCT id, lower(regexp_replace(email, '^\\s+|\\s+$', '', 'g')) AS link FROM seen
+  WHERE email IS NOT NULL AND lower(regexp_replace(email, '^\\s+|\\s+$', '', 'g')) <> ''
+),
+pairs AS (
+  SELECT DISTINCT a.id AS src, b.id AS dst FROM links a JOIN links b USING (link)
+),
+reach(src, dst) AS (
+  SELECT id, id FROM (SELECT DISTINCT id FROM seen) n
+  UNION
+  SELECT r.src, p.dst FROM reach r JOIN pairs p ON p.src = r.dst
+),
+clusters AS (SELECT src AS customer_id, min(dst) AS cluster_id FROM reach GROUP BY 1)
+SELECT customer_id, cluster_id,
+       CAST(count(*) OVER (PARTITION BY cluster_id) AS BIGINT) AS cluster_size
+FROM clusters
+"""

@@ -16,10 +16,11 @@ from starweave.functions.json import (
     single_json_value,
 )
 from starweave.functions.times import order_time
+from starweave.schemas import CUSTOMER, LINE_ITEM, ORDER_DOCUMENT
 
-CUSTOMER_TYPE = "struct<id:bigint,name:string,email:string>"
-LINE_TYPE = ("struct<id:bigint,product_id:bigint,product_sku:string,product_name:string,"
-             "price:decimal(18,2)>")
+#: Field types of the explicit order-document schema, as used to type parsed JSON.
+CUSTOMER_TYPE = CUSTOMER.simpleString()
+LINE_TYPE = LINE_ITEM.simpleString()
 
 #: Reasons a non-blank line is quarantined, in order of precedence.
 REASONS = ("not_json", "not_object", "bad_type", "bad_created_at")
@@ -65,14 +66,12 @@ def document_reason(text: Column, parsed: Column | None = None) -> Column:
 
 
 def typed_document(v: Column) -> list[Column]:
-    """The document fields of a variant, typed as the order-document schema."""
-    return [
-        F.try_variant_get(v, "$.id", "bigint").alias("id"),
-        F.try_variant_get(v, "$.customer", CUSTOMER_TYPE).alias("customer"),
-        F.try_variant_get(v, "$.total_price", "decimal(18,2)").alias("total_price"),
-        F.try_variant_get(v, "$.created_at", "string").alias("created_at"),
-        F.try_variant_get(v, "$.line_items", f"array<{LINE_TYPE}>").alias("line_items"),
-    ]
+    """The document fields of a variant, typed by the explicit order-document schema.
+
+    Absent fields are null; keys outside the schema are ignored.
+    """
+    return [F.try_variant_get(v, f"$.{f.name}", f.dataType.simpleString()).alias(f.name)
+            for f in ORDER_DOCUMENT.fields]
 
 
 def classify_json_lines(lines: DataFrame, body_col: str = "body") -> DataFrame:
