@@ -588,3 +588,11 @@ def pages_without_usable_response(spark: SparkSession, data_dir: str) -> DataFra
     """Fetched export urls that never returned a complete JSON array with status 200."""
     from starweave.sources.json_documents import pages_without_usable_response as unusable
     return unusable(read_table(spark, data_dir, "doc_fetches"))
+
+
+def warehouse_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load keys stored more than once and null-key rows, per table of the loaded warehouse."""
+    from starweave.schemas import WAREHOUSE_TABLES
+    wh = loaded_warehouse(spark, data_dir)
+    return quality.warehouse_key_conflicts(
+        {name: (wh.read(name), keys) for name, (_, keys) in WAREHOUSE_TABLES.items()})

@@ -282,3 +282,33 @@ def rate_feed_gaps(quotes: DataFrame) -> DataFrame:
     weekdays = calendar.where(F.dayofweek("missing_date").between(2, 6))
     have = quotes.select("base", "symbol", F.col("rate_date").alias("missing_date"))
     return weekdays.join(have, ["base", "symbol", "missing_date"], "left_anti")
+
+
+def warehouse_key_conflicts(tables: dict[str, tuple[DataFrame, tuple[str, ...]]]) -> DataFrame:
+    """Per table: load keys stored more than once, the rows they hold, and null-key rows.
+
+    Insert-only loads append every version of a new key and every null key, so these
+    counts say how much cleaning a primary key on the load key would need.
+    """
+    parts = []
+    for name, (df, keys) in tables.items():
+        groups = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+                  .withColumn("null_key", ~_all_not_null(keys)))
+        repeated = ~F.col("null_key") & (F.col("n") > 1)
+        parts.append(groups.agg(
+            F.count(F.when(repeated, 1)).alias("repeated_keys"),
+            F.coalesce(F.sum(F.when(repeated, F.col("n"))), F.lit(0)).alias("rows_of_repeated_keys"),
+            F.coalesce(F.sum(F.when(F.col("null_key"), F.col("n"))), F.lit(0)).alias("null_key_rows"),
+        ).select(F.lit(name).alias("table_name"), F.col("repeated_keys").cast("bigint"),
+                 F.col("rows_of_repeated_keys").cast("bigint"), F.col("null_key_rows").cast("bigint")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def _all_not_null(keys):
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & F.col(k).isNotNull()
+    return cond

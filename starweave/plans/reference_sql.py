@@ -843,3 +843,24 @@ SELECT customer_id, cluster_id,
        CAST(count(*) OVER (PARTITION BY cluster_id) AS BIGINT) AS cluster_size
 FROM clusters
 """
+
+WAREHOUSE_KEY_CONFLICTS_SQL = LOADED_WAREHOUSE_CTES + """,
+k AS (
+  SELECT 'dim_customer' AS table_name, CAST(customer_id AS VARCHAR) AS k, customer_id IS NULL AS null_key
+  FROM dim_customer
+  UNION ALL SELECT 'dim_product', CAST(product_id AS VARCHAR), product_id IS NULL FROM dim_product
+  UNION ALL SELECT 'fact_exchange_rate', date_key || '/' || currency_key,
+                   date_key IS NULL OR currency_key IS NULL FROM fact_exchange_rate
+  UNION ALL SELECT 'fact_order', CAST(order_id AS VARCHAR), order_id IS NULL FROM fact_order
+  UNION ALL SELECT 'fact_order_detail', order_id || '/' || product_id,
+                   order_id IS NULL OR product_id IS NULL FROM fact_order_detail
+),
+g AS (SELECT table_name, k, count(*) AS n FROM k WHERE NOT null_key GROUP BY 1, 2)
+SELECT t.table_name,
+       CAST((SELECT count(*) FROM g WHERE g.table_name = t.table_name AND n > 1) AS BIGINT) AS repeated_keys,
+       CAST((SELECT coalesce(sum(n), 0) FROM g WHERE g.table_name = t.table_name AND n > 1) AS BIGINT)
+         AS rows_of_repeated_keys,
+       CAST((SELECT count(*) FROM k WHERE k.table_name = t.table_name AND null_key) AS BIGINT) AS null_key_rows
+FROM (VALUES ('dim_customer'), ('dim_product'), ('fact_exchange_rate'), ('fact_order'),
+             ('fact_order_detail')) t(table_name)
+"""
