@@ -233,7 +233,7 @@ def rate_request_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rate-service request url of every distinct order day."""
     from pyspark.sql import functions as F
     from starweave.functions.rates import rate_request_url
-    days = star.order_days(_docs(spark, data_dir)).select("order_date").distinct()
+    days = star.order_days(_docs(spark, data_dir), strict=False).select("order_date").distinct()
     return days.select("order_date", rate_request_url(F.col("order_date")).alias("request_url"))
 
 
@@ -246,7 +246,7 @@ def rates_asof(spark: SparkSession, data_dir: str) -> DataFrame:
 def rates_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per order day, the USD to CAD quote of exactly that day, or null."""
     from starweave.operators.asof import exact_rates
-    return exact_rates(star.order_days(_docs(spark, data_dir)), _quotes(spark, data_dir))
+    return exact_rates(star.order_days(_docs(spark, data_dir), strict=False), _quotes(spark, data_dir))
 
 
 def weekend_rate_carry(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -337,9 +337,10 @@ def rate_feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- loads ------------------------------------------------------------------------------
 
 def _load_one(spark: SparkSession, data_dir: str, table: str, **kw) -> DataFrame:
+    # Tables built from order times fail while staging (before any append) on a bad
+    # created_at; customers and products do not depend on it.
     wh = fresh_warehouse(spark, data_dir, f"load-{table}")
     docs = _docs(spark, data_dir)
-    load_plans.validate_documents(docs)
     return load_plans.load_one_table(
         spark, docs, wh, "load", table,
         rate_lookup=load_plans.rates_from_quotes(_quotes(spark, data_dir)), **kw)
@@ -432,7 +433,7 @@ def extract_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def rates_from_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """USD to CAD rate of each order day from the rate service's recorded answers."""
     from starweave.sources.rate_service import rates_from_responses
-    days = star.order_days(_docs(spark, data_dir))
+    days = star.order_days(_docs(spark, data_dir), strict=False)
     lookup = rates_from_responses(read_table(spark, data_dir, "rate_responses"))
     # Stage the answers so later actions on the result never ask the service again.
     rates = lookup(days).checkpoint(eager=True)

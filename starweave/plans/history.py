@@ -32,7 +32,7 @@ def upsert_customers_latest(docs: DataFrame, dw_customer: DataFrame) -> DataFram
     stored = dw_customer.select(
         "customer_id", "customer_name", "customer_email",
         F.lit(0).alias("batch_no"), F.lit(None).cast("timestamp_ntz").alias("order_datetime"))
-    offered = flatten_orders(docs).select(
+    offered = flatten_orders(docs, strict=False).select(
         "customer_id", "customer_name", "customer_email", "batch_no", "order_datetime")
     versions = stored.unionByName(offered).where(F.col("customer_id").isNotNull())
     rank = F.struct(F.col("batch_no"), F.col("order_datetime"),
@@ -53,7 +53,7 @@ def upsert_products_latest(docs: DataFrame, dw_product: DataFrame) -> DataFrame:
     stored = dw_product.select(
         "product_id", "product_sku", "product_name",
         F.lit(0).alias("batch_no"), F.lit(None).cast("timestamp_ntz").alias("order_datetime"))
-    offered = explode_line_items(docs, keep_batch=True).select(
+    offered = explode_line_items(docs, strict=False, keep_batch=True).select(
         "product_id", "product_sku", "product_name", "batch_no", "order_datetime")
     versions = stored.unionByName(offered).where(F.col("product_id").isNotNull())
     rank = F.struct(F.col("batch_no"), F.col("order_datetime"),
@@ -84,18 +84,22 @@ def upsert_orders_latest(docs: DataFrame, dw_order: DataFrame) -> DataFrame:
 def customer_history_scd2(docs: DataFrame) -> DataFrame:
     """Validity-dated versions of each customer's (name, email) as seen in the documents.
 
-    A customer's rows are ordered by order time, batch, name and email; a version starts
+    A customer's rows are ordered by order time, batch, name and email (each ascending,
+    nulls last); a version starts
     at the first row and wherever (name, email) differs from the previous row. A version
     is valid until the next one starts; the last one is current.
     """
-    rows = flatten_orders(docs).where(F.col("customer_id").isNotNull()).select(
+    rows = flatten_orders(docs, strict=False).where(F.col("customer_id").isNotNull()).select(
         "customer_id", "customer_name", "customer_email", "order_datetime", "batch_no")
     # Rows equal in every ordering column are interchangeable (their name and email are
     # equal too), so collapsing them leaves a total order.
     rows = rows.distinct()
-    order = [F.col("order_datetime"), F.col("batch_no"),
-             F.struct(F.col("customer_name").isNotNull(), F.col("customer_name")),
-             F.struct(F.col("customer_email").isNotNull(), F.col("customer_email"))]
+    # Ascending with nulls last: a document without a readable time sorts after the
+    # others, a missing name or email after the present ones.
+    order = [F.struct(F.col("order_datetime").isNull(), F.col("order_datetime")),
+             F.col("batch_no"),
+             F.struct(F.col("customer_name").isNull(), F.col("customer_name")),
+             F.struct(F.col("customer_email").isNull(), F.col("customer_email"))]
     seq = sequence_within_groups(rows, ["customer_id"], order,
                                  carry=["customer_name", "customer_email"])
     starts = seq.where(

@@ -57,8 +57,9 @@ def preview_tables(tables: dict[str, tuple[DataFrame, str]], n: int = 2) -> Data
 def weekend_rate_carry(docs: DataFrame, quotes: DataFrame, base: str = "USD",
                        symbol: str = "CAD") -> DataFrame:
     """Order days without a quote of their own, with the earlier quote they borrow."""
-    days = with_order_time(docs.select("created_at")).select(
-        F.col("order_datetime").cast("date").alias("order_date"))
+    days = (with_order_time(docs.select("created_at"), strict=False)
+            .where(F.col("order_datetime").isNotNull())
+            .select(F.col("order_datetime").cast("date").alias("order_date")))
     per_day = days.groupBy("order_date").agg(F.count(F.lit(1)).alias("documents"))
     own = exact_rates(per_day, quotes, base, symbol).where(F.col("exchange_rate").isNull())
     borrowed = asof_rates(own, quotes, base, symbol, strict=False)
@@ -156,7 +157,7 @@ def customer_email_versions(docs: DataFrame) -> DataFrame:
 
 def product_name_history(docs: DataFrame) -> DataFrame:
     """Every name a product carried, with the first and last order time and line count."""
-    lines = explode_line_items(docs).where(
+    lines = explode_line_items(docs, strict=False).where(
         F.col("product_id").isNotNull() & F.col("product_name").isNotNull())
     return lines.groupBy("product_id", "product_name").agg(
         F.min("order_datetime").alias("first_seen"), F.max("order_datetime").alias("last_seen"),

@@ -362,7 +362,7 @@ RATE_REQUEST_URLS_SQL = _DOCS_ONLY + """
 SELECT DISTINCT order_date,
        'https://fx.ratesvc.example/api/' || strftime(order_date, '%Y-%m-%d') || '?symbols=CAD&base=USD'
          AS request_url
-FROM timed
+FROM timed WHERE order_date IS NOT NULL
 """
 
 RATES_ASOF_SQL = OFFERED_CTES + """
@@ -375,10 +375,11 @@ FROM off_rate d
 RATES_EXACT_SQL = OFFERED_CTES + """
 SELECT d.order_date, q.rate AS exchange_rate
 FROM off_days d LEFT JOIN cad_quotes q ON q.rate_date = d.order_date
+WHERE d.order_date IS NOT NULL
 """
 
 WEEKEND_RATE_CARRY_SQL = OFFERED_CTES + """,
-per_day AS (SELECT order_date, count(*) AS documents FROM timed GROUP BY 1)
+per_day AS (SELECT order_date, count(*) AS documents FROM timed WHERE order_date IS NOT NULL GROUP BY 1)
 SELECT p.order_date,
        (SELECT max(q.rate_date) FROM cad_quotes q WHERE q.rate_date < p.order_date) AS rate_date,
        CAST(p.order_date - (SELECT max(q.rate_date) FROM cad_quotes q WHERE q.rate_date < p.order_date)
@@ -647,6 +648,7 @@ FROM off_days d
 LEFT JOIN answered a
   ON a.request_url = 'https://fx.ratesvc.example/api/' || strftime(d.order_date, '%Y-%m-%d')
                      || '?symbols=CAD&base=USD'
+WHERE d.order_date IS NOT NULL
 """
 
 LOAD_WAREHOUSE_FROM_SERVICE_SQL = LOAD_WAREHOUSE_SQL
@@ -707,8 +709,8 @@ o AS (
          lag(customer.name) OVER w AS prev_name, lag(customer.email) OVER w AS prev_email,
          row_number() OVER w AS rn
   FROM timed WHERE customer.id IS NOT NULL
-  WINDOW w AS (PARTITION BY customer.id ORDER BY order_datetime, batch_no,
-               customer.name NULLS FIRST, customer.email NULLS FIRST)
+  WINDOW w AS (PARTITION BY customer.id ORDER BY order_datetime NULLS LAST, batch_no,
+               customer.name NULLS LAST, customer.email NULLS LAST)
 ),
 s AS (
   SELECT customer_id, customer_name, customer_email, order_datetime AS valid_from, batch_no
@@ -718,8 +720,8 @@ s AS (
 SELECT customer_id, customer_name, customer_email, valid_from,
        lead(valid_from) OVER w2 AS valid_to, lead(valid_from) OVER w2 IS NULL AS is_current
 FROM s
-WINDOW w2 AS (PARTITION BY customer_id ORDER BY valid_from, batch_no,
-              customer_name NULLS FIRST, customer_email NULLS FIRST)
+WINDOW w2 AS (PARTITION BY customer_id ORDER BY valid_from NULLS LAST, batch_no,
+              customer_name NULLS LAST, customer_email NULLS LAST)
 """
 
 CUSTOMER_ORDER_SEQUENCE_SQL = LOADED_WAREHOUSE_CTES + """,

@@ -61,9 +61,15 @@ def build_fact_order_detail(docs: DataFrame, currency_key: int = DEFAULT_CURRENC
 
 
 def order_days(docs: DataFrame, currency_key: int = DEFAULT_CURRENCY_KEY,
-               keep: tuple[str, ...] = ()) -> DataFrame:
-    """The distinct order days that need a rate: ``date_key, currency_key, order_date``."""
-    timed = with_order_time(docs.select("created_at", *keep), currency_key=currency_key)
+               keep: tuple[str, ...] = (), strict: bool = True) -> DataFrame:
+    """The distinct order days that need a rate: ``date_key, currency_key, order_date``.
+
+    With ``strict`` a null or unparseable ``created_at`` fails the job; otherwise such
+    documents have no day and are left out.
+    """
+    timed = with_order_time(docs.select("created_at", *keep), strict=strict, currency_key=currency_key)
+    if not strict:
+        timed = timed.where(F.col("order_datetime").isNotNull())
     return timed.select(
         "date_key", "currency_key", F.col("order_datetime").cast("date").alias("order_date"),
         *keep,

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from starweave.functions.times import date_key, order_time_or_fail, order_week
+from starweave.functions.times import date_key, order_time, order_week
 from starweave.operators.asof import asof_rates
 from starweave.plans.load import replay_batches
 from starweave.schemas import ORDER_DOCUMENT
@@ -117,7 +117,7 @@ def read_dedup_orders(spark: SparkSession, out_root: str) -> DataFrame:
 def start_daily_revenue(stream: DataFrame, out_root: str) -> StreamingQuery:
     """Per order day, orders and USD revenue of first deliveries; updated days per epoch."""
     firsts = first_deliveries(stream).where(F.col("order_id").isNotNull())
-    daily = firsts.groupBy(date_key(order_time_or_fail(F.col("created_at"))).alias("date_key")).agg(
+    daily = firsts.groupBy(date_key(order_time(F.col("created_at"))).alias("date_key")).agg(
         F.count(F.lit(1)).alias("orders"), F.sum("total_price").alias("revenue_usd"))
     updates = posixpath.join(out_root, "updates")
     return _start(daily.writeStream.outputMode("update")
@@ -138,9 +138,10 @@ def read_daily_revenue(spark: SparkSession, out_root: str) -> DataFrame:
 
 def start_late_document_quarantine(stream: DataFrame, out_root: str, max_weeks: int = 4) -> StreamingQuery:
     """Route documents ``max_weeks`` or more batches after their order week to a quarantine."""
-    week = order_week(order_time_or_fail(F.col("created_at")).cast("date"))
+    week = order_week(order_time(F.col("created_at")).cast("date"))
+    # A document without a readable order time has no order week and is not late.
     tagged = stream.withColumn("order_week", week).withColumn(
-        "late", (F.col("batch_no") - F.col("order_week")) >= max_weeks)
+        "late", F.coalesce((F.col("batch_no") - F.col("order_week")) >= max_weeks, F.lit(False)))
 
     def route(df: DataFrame, epoch: int) -> None:
         df = df.persist()
@@ -201,11 +202,11 @@ def start_rate_enrichment(stream: DataFrame, quotes: DataFrame, out_root: str, b
                           symbol: str = "CAD") -> StreamingQuery:
     """Attach the day's rate (latest quote on or before it) and the CAD total to each document."""
     timed = stream.select("batch_no", F.col("id").alias("order_id"), "total_price",
-                          order_time_or_fail(F.col("created_at")).alias("order_datetime"))
+                          order_time(F.col("created_at")).alias("order_datetime"))
 
     def enrich(df: DataFrame, epoch: int) -> None:
         df = df.withColumn("order_date", F.col("order_datetime").cast("date")).persist()
-        rates = asof_rates(df.select("order_date"), quotes, base, symbol)
+        rates = asof_rates(df.select("order_date"), quotes, base, symbol, strict=False)
         out = df.join(rates, "order_date", "left").select(
             "batch_no", "order_id", date_key(F.col("order_datetime")).alias("date_key"),
             "exchange_rate",

@@ -1,7 +1,8 @@
 """Jobs on a copy of the tables with nulls, repeated rows and repeated keys.
 
-Every job either returns exactly what its reference SQL returns, or, when it needs every
-order time and some are null or unreadable, fails with an error naming ``created_at``.
+Every job either returns exactly what its reference SQL returns, or fails for a reason its
+rules give: an order time it needs is null or unreadable (``created_at``), or a day it
+needs has no rate.
 """
 
 import pytest
@@ -19,7 +20,8 @@ def test_job_on_odd_rows(spark, name):
     try:
         rows = getattr(jobs, name)(spark, folder).collect()
     except Exception as exc:
-        assert "created_at" in str(exc), f"{name}: {str(exc)[:300]}"
+        assert "created_at" in str(exc) or " rate " in str(exc) or "no quote" in str(exc), \
+            f"{name}: {str(exc)[:300]}"
         return
     cols, want = duckdb_rows(getattr(ref, name.upper() + "_SQL"), folder)
     assert_same_rows(rows, want, name)
