@@ -43,13 +43,15 @@ def sequence_within_groups(df: DataFrame, group: list[str], order: list[Column],
     local = ranged.select(
         "*", F.row_number().over(local_w).alias("_local_pos"),
         *[F.lag(c).over(local_w).alias(f"_lag_{c}") for c in carry])
-    # The last row of a slice is the one with the highest local position.
-    ranged = local.withColumn("_local_last", F.col("_local_pos"))
 
+    # One row per (partition, group) slice, straight from the checkpointed rows: its size
+    # and its last row in sort order (the largest key ascending; descending, the
+    # smallest, where nulls, sorted last, compare smallest).
     carried = F.struct(*[F.col(c).alias(c) for c in carry]) if carry else F.lit(None)
+    key = F.struct(*[F.col(nm) for nm in order_names])
+    last_of = F.min_by if descending else F.max_by
     slices = ranged.groupBy("_pid", *group).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.max_by(carried, F.col("_local_last")).alias("_last"))
+        F.count(F.lit(1)).alias("_n"), last_of(carried, key).alias("_last"))
     slice_w = Window.partitionBy(*group).orderBy("_pid")
     slices = slices.select(
         "_pid", *group,
