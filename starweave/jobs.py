@@ -16,6 +16,7 @@ reports reuse it instead of loading again.
 from __future__ import annotations
 
 import hashlib
+import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,6 +30,8 @@ from starweave.sources.warehouse import Warehouse
 #: Run id of the load of all order documents used by the warehouse reports.
 FULL_LOAD_RUN = "all-documents"
 
+_LOAD_LOCKS: dict[str, threading.Lock] = {}
+
 #: Layout version of recorded loads; part of their folder name, so a changed layout
 #: never reuses a load recorded by an older one.
 LOAD_LAYOUT = "2"
@@ -56,12 +59,14 @@ def loaded_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     """The warehouse after one load of all order documents of ``data_dir``.
 
     The load is recorded under a folder named for ``data_dir``; calling again finds the
-    finished run and loads nothing.
+    finished run and loads nothing. Calls from several threads of one process wait for
+    each other, since one run id has one writer.
     """
     root = scratch_path(spark, "loaded", _digest(data_dir.rstrip("/")))
-    wh = Warehouse.seeded_from(spark, root, data_dir)
-    load_plans.load_warehouse(spark, _docs(spark, data_dir), wh, FULL_LOAD_RUN,
-                              load_plans.rates_from_quotes(_quotes(spark, data_dir)))
+    with _LOAD_LOCKS.setdefault(root, threading.Lock()):
+        wh = Warehouse.seeded_from(spark, root, data_dir)
+        load_plans.load_warehouse(spark, _docs(spark, data_dir), wh, FULL_LOAD_RUN,
+                                  load_plans.rates_from_quotes(_quotes(spark, data_dir)))
     return wh
 
 

@@ -10,7 +10,6 @@ are looked up by url instead, taking each url's last attempt.
 
 from __future__ import annotations
 
-import json
 import time
 import urllib.error
 import urllib.request
@@ -105,12 +104,3 @@ def rates_from_http(fetch: Callable[[str], str | None] | None = None, endpoint:
             "order_date", extract_rate(F.col("body"), symbol).alias("exchange_rate"))
         return _fail_when_missing(answered, symbol)
     return lookup
-
-
-def parse_rate_body(body: str, symbol: str = "CAD"):
-    """Plain-Python reading of one response body, for tests and debugging."""
-    try:
-        value = json.loads(body)["rates"][symbol]
-    except (TypeError, ValueError, KeyError):
-        return None
-    return value
