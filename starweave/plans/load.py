@@ -133,7 +133,7 @@ def _detail_ids(wh: Warehouse, column: str = "order_detail_id", order_col: str |
     """
     def complete(new_rows: DataFrame, path: str) -> DataFrame:
         spark = new_rows.sparkSession
-        stored_max = wh.read("fact_order_detail").agg(F.max(column)).first()[0] or 0
+        stored_max = wh.table("fact_order_detail").max_of(column) or 0
         if order_col is None:
             # The new rows are read from the written stage, whose partitions are stable.
             return assign_surrogate_keys(new_rows, column, stored_max + 1)
@@ -169,7 +169,8 @@ def run_loads(spark: SparkSession, wh: Warehouse, run_id: str, loads: list[Table
     for load in loads:
         table = wh.table(load.name)
         if not table.has_run(run_id):
-            table.append(_staged_new_rows(spark, wh, run_id, load), run_id)
+            table.append(_staged_new_rows(spark, wh, run_id, load), run_id,
+                         record_max=("order_detail_id",) if load.name == "fact_order_detail" else ())
         if batch_col is None:
             offered, inserted = staged_counts.get(load.name) or json.loads(read_text(
                 spark, wh.staging_path(run_id, load.name, "offered") + "/_COUNTS"))

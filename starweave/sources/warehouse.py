@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starweave.schemas import STORED_TABLE_NAMES, WAREHOUSE_TABLES
-from starweave.sources.files import list_dirs, mark_committed, path_exists
+from starweave.sources.files import list_dirs, mark_committed, path_exists, read_text, write_text
 
 #: Marker written into a run folder once its append has finished.
 COMMIT_MARKER = "_COMMITTED"
@@ -57,11 +57,14 @@ class ParquetTable:
         """Only the load-key columns, so the scan reads nothing else."""
         return self.read().select(*(keys or self.keys))
 
-    def append(self, rows: DataFrame, run_id: str, partition_by: str | None = None) -> None:
+    def append(self, rows: DataFrame, run_id: str, partition_by: str | None = None,
+               record_max: tuple[str, ...] = ()) -> None:
         """Append ``rows`` as run ``run_id``; repeating the call replaces, never duplicates.
 
         ``partition_by`` keeps one extra column as sub-folders of the run (for instance the
-        delivery batch of a replay); readers ignore it.
+        delivery batch of a replay); readers ignore it. For each column of ``record_max``
+        the run's largest value is written beside its rows, so later runs find the
+        table's maximum without scanning it (see :meth:`max_of`).
         """
         cols = [F.col(f.name).cast(f.dataType) for f in self.schema.fields]
         if partition_by:
@@ -72,8 +75,40 @@ class ParquetTable:
         else:
             out = rows.select(*cols).write
         out.mode("overwrite").parquet(self.run_path(run_id))
+        for column in record_max:
+            top = self.read_run(run_id).agg(F.max(column)).first()[0]
+            write_text(self.spark, posixpath.join(self.run_path(run_id), f"_MAX_{column}"),
+                       "" if top is None else str(top))
         mark_committed(self.spark, self.run_path(run_id))
 
+    def max_of(self, column: str) -> int | None:
+        """Largest stored value of an integer ``column``.
+
+        Committed runs record their maximum when appended; the seed locations are scanned
+        once and their maximum is recorded under the table folder. Only runs without a
+        record (written by other tools) are scanned.
+        """
+        values = []
+        if self.seeds:
+            marker = posixpath.join(self.location, f"_SEED_MAX_{column}")
+            text = read_text(self.spark, marker)
+            if text is None:
+                reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", "true")
+                top = reader.parquet(*self.seeds).agg(F.max(column)).first()[0]
+                text = "" if top is None else str(top)
+                write_text(self.spark, marker, text)
+            if text:
+                values.append(int(text))
+        for run in self.committed_runs():
+            text = read_text(self.spark, posixpath.join(self.location, run, f"_MAX_{column}"))
+            if text is None:
+                reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", "true")
+                top = reader.parquet(posixpath.join(self.location, run)).agg(F.max(column)).first()[0]
+                text = "" if top is None else str(top)
+            if text:
+                values.append(int(text))
+        return max(values) if values else None
+
     def read_run(self, run_id: str) -> DataFrame:
         """The rows run ``run_id`` appended."""
         reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", "true")
