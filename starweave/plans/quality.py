@@ -28,10 +28,9 @@ DOCUMENT_FIELDS = ["id", "customer", "total_price", "created_at", "line_items"]
 def parse_order_times(docs: DataFrame) -> DataFrame:
     """Each distinct non-null ``created_at`` with its wall-clock time, day and date key."""
     texts = docs.select("created_at").where(F.col("created_at").isNotNull()).distinct()
-    ts = order_time_or_fail(F.col("created_at"))
-    return texts.select("created_at", ts.alias("order_datetime")).select(
+    return with_order_time(texts).select(
         "created_at", "order_datetime", F.col("order_datetime").cast("date").alias("order_date"),
-        date_key(F.col("order_datetime")).alias("date_key"))
+        "date_key")
 
 
 def preview_tables(tables: dict[str, tuple[DataFrame, str]], n: int = 2) -> DataFrame:
