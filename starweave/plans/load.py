@@ -27,7 +27,7 @@ from dataclasses import dataclass
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -86,8 +86,8 @@ def _stage_table(spark: SparkSession, wh: Warehouse, run_id: str, load: TableLoa
                  batch_col: str | None) -> tuple[int, int]:
     """Stage the offered rows (flagged new or stored) and, if needed, completed new rows.
 
-    Returns ``(offered, inserted)``. The counts are observed while the stage is written,
-    so they cost no extra pass, and are kept beside the stage for a resumed run.
+    Returns ``(offered, inserted)``, counted from the written stage and kept beside it
+    for a resumed run.
     """
     table = wh.table(load.name)
     offered_path = wh.staging_path(run_id, load.name, "offered")
@@ -96,12 +96,11 @@ def _stage_table(spark: SparkSession, wh: Warehouse, run_id: str, load: TableLoa
     if not committed(spark, offered_path):
         flagged = flag_new(load.offered, table.read_keys(load.keys), load.keys,
                            batch_col=batch_col)
-        seen = Observation(f"stage-{run_id}-{load.name}")
-        flagged = flagged.observe(seen, F.count(F.lit(1)).alias("offered"),
-                                  F.count(F.when(F.col("_new"), 1)).alias("inserted"))
         flagged.write.mode("overwrite").partitionBy("_new").parquet(offered_path)
-        metrics = seen.get
-        write_text(spark, counts_path, json.dumps([metrics["offered"], metrics["inserted"]]))
+        # Counted from the stage: no column is read, only row counts per folder.
+        counts = _read_offered(spark, offered_path, load.offered.schema).groupBy("_new").count()
+        by_flag = {r["_new"]: r["count"] for r in counts.collect()}
+        write_text(spark, counts_path, json.dumps([sum(by_flag.values()), by_flag.get(True, 0)]))
         mark_committed(spark, offered_path)
     offered, inserted = json.loads(read_text(spark, counts_path))
     if load.complete is not None and not committed(spark, new_path):
