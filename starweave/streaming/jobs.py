@@ -75,19 +75,31 @@ def _start(df_writer, checkpoint: str, name: str | None = None) -> StreamingQuer
 FIRST_DELIVERY = "order_id long, batch_no int, total_price decimal(18,2), created_at string"
 
 
+def _best_delivery(rows: pd.DataFrame) -> pd.DataFrame:
+    """The first delivery among ``rows``: lowest batch, smallest total (nulls last), text."""
+    rows = rows.assign(_no_total=rows["total_price"].isna())
+    best = rows.sort_values(["batch_no", "_no_total", "total_price", "created_at"], na_position="last")
+    return best.head(1).drop(columns="_no_total")
+
+
 def _first_delivery(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(pdfs), ignore_index=True)
+    cols = ["order_id", "batch_no", "total_price", "created_at"]
     if key[0] is None or pd.isna(key[0]):
-        # Documents without an id are never deduplicated.
-        yield rows[["order_id", "batch_no", "total_price", "created_at"]]
+        # Documents without an id are never deduplicated; pass each chunk straight on.
+        for pdf in pdfs:
+            yield pdf[cols]
         return
     if state.exists:
+        for _ in pdfs:
+            pass
         return
-    rows = rows.assign(_no_total=rows["total_price"].isna())
-    best = rows.sort_values(["batch_no", "_no_total", "total_price", "created_at"],
-                            na_position="last").head(1)
+    # A group arrives in chunks; keep only the best row so far, so an order delivered a
+    # great many times never sits in memory at once.
+    best = None
+    for pdf in pdfs:
+        best = _best_delivery(pdf[cols] if best is None else pd.concat([best, pdf[cols]], ignore_index=True))
     state.update((int(best["batch_no"].iloc[0]),))
-    yield best[["order_id", "batch_no", "total_price", "created_at"]]
+    yield best[cols]
 
 
 def first_deliveries(stream: DataFrame) -> DataFrame:
@@ -169,11 +181,19 @@ NEW_CUSTOMER = "customer_id long, first_batch int, documents_in_first_batch long
 
 
 def _first_sighting(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(pdfs), ignore_index=True)
     if state.exists:
+        for _ in pdfs:
+            pass
         return
-    first = int(rows["batch_no"].min())
-    count = int((rows["batch_no"] == first).sum())
+    # Chunk by chunk: the earliest batch seen so far and how many rows it has.
+    first, count = None, 0
+    for pdf in pdfs:
+        low = int(pdf["batch_no"].min())
+        here = int((pdf["batch_no"] == low).sum())
+        if first is None or low < first:
+            first, count = low, here
+        elif low == first:
+            count += here
     state.update((first,))
     yield pd.DataFrame({"customer_id": [key[0]], "first_batch": [first],
                         "documents_in_first_batch": [count]})
