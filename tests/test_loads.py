@@ -131,3 +131,33 @@ def test_replay_equals_sequential_runs(spark):
         assert_same_rows(rep.read(name).select(cols).collect(), seq.read(name).select(cols).collect(), name)
     ids = [r[0] for r in rep.read("fact_order_detail").select("order_detail_id").collect()]
     assert len(ids) == len(set(ids))
+
+
+def test_lines_keyed_by_line_id_keep_repeat_purchases(spark, warehouse):
+    rates = load_plans.rates_from_quotes(quotes(spark))
+    for run, batch in (("l1", BATCH_1), ("l2", BATCH_2)):
+        load_plans.load_one_table(spark, documents(spark, batch), warehouse, run, "fact_order_detail",
+                                  rate_lookup=rates, detail_keys=("product_order_id",))
+    assert _keys(warehouse.table("fact_order_detail").read_run("l2"), "product_order_id") == \
+        [203, 204, 401, 501]
+
+
+def test_rates_from_a_live_service_with_an_injected_fetch(spark):
+    from datetime import date
+
+    from starweave.sources.rate_service import rates_from_http
+
+    # Made-up answers of the rate service, one per requested day.
+    answers = {
+        "https://fx.ratesvc.example/api/2020-03-06?symbols=CAD&base=USD": '{"rates": {"CAD": 1.3425}}',
+        "https://fx.ratesvc.example/api/2020-03-07?symbols=CAD&base=USD":
+            '{"rates": {"CAD": 1.3425}, "date": "2020-03-06"}',
+    }
+    days = spark.createDataFrame([(date(2020, 3, 6),), (date(2020, 3, 7),), (date(2020, 3, 7),)],
+                                 "order_date date")
+    got = sorted((r.order_date.isoformat(), str(r.exchange_rate))
+                 for r in rates_from_http(answers.get, concurrency=2)(days).collect())
+    assert got == [("2020-03-06", "1.3425000000"), ("2020-03-07", "1.3425000000")]
+    missing = spark.createDataFrame([(date(2020, 3, 8),)], "order_date date")
+    with pytest.raises(Exception):
+        rates_from_http(answers.get)(missing).collect()
