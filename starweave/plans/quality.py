@@ -16,6 +16,7 @@ from starweave.functions.times import (
     written_offset_minutes,
 )
 from starweave.operators.asof import asof_rates, exact_rates
+from starweave.operators.keys import anti_join
 from starweave.operators.reshape import explode_line_items, with_order_time
 from starweave.plans.star import (
     build_dim_customer, build_dim_product, build_fact_order, build_fact_order_detail,
@@ -250,7 +251,7 @@ def lost_detail_lines(docs: DataFrame, dw_order_detail: DataFrame) -> DataFrame:
     """New lines the (order, product) load key drops because the pair is already stored."""
     offered = build_fact_order_detail(docs)
     stored_lines = dw_order_detail.select("product_order_id").where(F.col("product_order_id").isNotNull())
-    new_lines = offered.join(stored_lines, "product_order_id", "left_anti")
+    new_lines = anti_join(offered, stored_lines, ["product_order_id"])
     pairs = dw_order_detail.select("order_id", "product_id").where(
         F.col("order_id").isNotNull() & F.col("product_id").isNotNull())
     return new_lines.join(pairs, ["order_id", "product_id"], "left_semi").select(
