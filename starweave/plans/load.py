@@ -10,7 +10,7 @@ How a run is made safe:
 
 1. Every document is validated before anything is written.
 2. For each table the offered rows are *staged* with a flag telling whether their key
-   is new (one pass gives both counts). Rates are looked up only for new days, and new
+   is new (offered and inserted counts both come from the stage). Rates are looked up only for new days, and new
    order lines get their detail ids, while staging. A missing rate therefore fails the
    run before the first append.
 3. The staged new rows are appended in the order customers, products, rates, orders,
@@ -23,9 +23,8 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable
-from dataclasses import dataclass
-
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
