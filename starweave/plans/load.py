@@ -10,9 +10,9 @@ How a run is made safe:
 
 1. Every document is validated before anything is written.
 2. For each table the offered rows are *staged* with a flag telling whether their key
-   is new (offered and inserted counts both come from the stage). Rates are looked up only for new days, and new
-   order lines get their detail ids, while staging. A missing rate therefore fails the
-   run before the first append.
+   is new; offered and inserted counts both come from the stage. Rates are looked up
+   only for new days, and new order lines get their detail ids, while staging. A
+   missing rate therefore fails the run before the first append.
 3. The staged new rows are appended in the order customers, products, rates, orders,
    details, each into the table's ``run-<id>`` folder. An append that is repeated (a
    rerun after a crash) replaces that folder, so a resumed run ends with exactly the
