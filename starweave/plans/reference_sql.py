@@ -866,3 +866,55 @@ SELECT t.table_name,
 FROM (VALUES ('dim_customer'), ('dim_product'), ('fact_exchange_rate'), ('fact_order'),
              ('fact_order_detail')) t(table_name)
 """
+
+_INT = "('NULL', 'UBIGINT', 'BIGINT')"
+_NUM = "('NULL', 'UBIGINT', 'BIGINT', 'DOUBLE')"
+_STR = "('NULL', 'VARCHAR')"
+
+QUARANTINE_ORDER_JSON_SQL = f"""
+WITH l AS (
+  SELECT file_name, line_no, body FROM order_json_text WHERE NOT regexp_full_match(body, '\\s*')
+),
+t AS (
+  SELECT l.*, json_valid(body) AS ok_json,
+         CASE WHEN json_valid(body) THEN json_type(body) END AS top
+  FROM l
+),
+typed AS (
+  SELECT t.*,
+    CASE WHEN ok_json AND top = 'OBJECT' THEN
+      coalesce(json_type(body, '$.id') IN {_INT}, true)
+      AND coalesce(json_type(body, '$.total_price') IN {_NUM}, true)
+      AND coalesce(json_type(body, '$.created_at') IN {_STR}, true)
+      AND coalesce(json_type(body, '$.customer') = 'NULL' OR (json_type(body, '$.customer') = 'OBJECT'
+            AND coalesce(json_type(body, '$.customer.id') IN {_INT}, true)
+            AND coalesce(json_type(body, '$.customer.name') IN {_STR}, true)
+            AND coalesce(json_type(body, '$.customer.email') IN {_STR}, true)), true)
+      AND coalesce(json_type(body, '$.line_items') = 'NULL' OR (json_type(body, '$.line_items') = 'ARRAY'
+            AND coalesce(list_bool_and(list_transform(json_extract(body, '$.line_items[*]'), lambda x:
+                  json_type(x) = 'OBJECT'
+                  AND coalesce(json_type(x, '$.id') IN {_INT}, true)
+                  AND coalesce(json_type(x, '$.product_id') IN {_INT}, true)
+                  AND coalesce(json_type(x, '$.product_sku') IN {_STR}, true)
+                  AND coalesce(json_type(x, '$.product_name') IN {_STR}, true)
+                  AND coalesce(json_type(x, '$.price') IN {_NUM}, true))), true)), true)
+    END AS ok_types,
+    CASE WHEN ok_json AND top = 'OBJECT' THEN json_extract_string(body, '$.created_at') END AS created
+  FROM t
+),
+r AS (
+  SELECT file_name, line_no, body,
+    CASE WHEN NOT ok_json THEN 'not_json'
+         WHEN top <> 'OBJECT' THEN 'not_object'
+         WHEN NOT ok_types THEN 'bad_type'
+         WHEN created IS NULL
+              OR NOT regexp_full_match(created, {_ISO.replace("'^", "'").replace("$'", "'")})
+              OR TRY_CAST(regexp_extract(created, {_ISO}, 1) || ' ' || regexp_extract(created, {_ISO}, 2)
+                          || ':' || regexp_extract(created, {_ISO}, 3) || ':'
+                          || regexp_extract(created, {_ISO}, 4) AS TIMESTAMP) IS NULL
+           THEN 'bad_created_at'
+    END AS reason
+  FROM typed
+)
+SELECT * FROM r WHERE reason IS NOT NULL
+"""
