@@ -918,3 +918,19 @@ r AS (
 )
 SELECT * FROM r WHERE reason IS NOT NULL
 """
+
+_DOCUMENT_STRUCTURE = (
+    '{"id": "BIGINT", "customer": {"id": "BIGINT", "name": "VARCHAR", "email": "VARCHAR"}, '
+    '"total_price": "DECIMAL(18,2)", "created_at": "VARCHAR", "line_items": [{"id": "BIGINT", '
+    '"product_id": "BIGINT", "product_sku": "VARCHAR", "product_name": "VARCHAR", '
+    '"price": "DECIMAL(18,2)"}]}')
+
+INGEST_ORDER_JSON_LINES_SQL = QUARANTINE_ORDER_JSON_SQL.replace(
+    "SELECT * FROM r WHERE reason IS NOT NULL", f"""
+, good AS (
+  SELECT file_name, line_no, json_transform(body, '{_DOCUMENT_STRUCTURE}') AS d FROM r
+  WHERE reason IS NULL
+)
+SELECT file_name, line_no, d.id AS id, d.customer AS customer, d.total_price AS total_price,
+       d.created_at AS created_at, d.line_items AS line_items
+FROM good""")

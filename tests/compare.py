@@ -35,12 +35,13 @@ def _norm(v):
         return ("f", round(v, 6))
     if isinstance(v, Decimal):
         return ("d", v.normalize() if v == v else v)
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     if hasattr(v, "asDict"):
+        # A Spark struct compares like a mapping of field names, as DuckDB returns it.
         return _norm(v.asDict(recursive=True))
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
     return v
 
 
