@@ -934,3 +934,22 @@ INGEST_ORDER_JSON_LINES_SQL = QUARANTINE_ORDER_JSON_SQL.replace(
 SELECT file_name, line_no, d.id AS id, d.customer AS customer, d.total_price AS total_price,
        d.created_at AS created_at, d.line_items AS line_items
 FROM good""")
+
+INGEST_FETCHED_PAGES_SQL = f"""
+WITH usable AS (
+  SELECT url, arg_max(body, fetched_at) AS body FROM doc_fetches
+  WHERE status = 200 AND json_valid(body) AND json_type(body) = 'ARRAY'
+  GROUP BY url
+),
+arrays AS (SELECT url, json_extract(body, '$[*]') AS arr FROM usable),
+elements AS (
+  SELECT url, unnest(range(1, len(arr) + 1)) AS element_no, unnest(arr) AS e FROM arrays
+),
+typed AS (
+  SELECT url, CAST(element_no AS INTEGER) AS element_no, json_transform(e, '{_DOCUMENT_STRUCTURE}') AS d
+  FROM elements WHERE json_type(e) = 'OBJECT'
+)
+SELECT url, element_no, d.id AS id, d.customer AS customer, d.total_price AS total_price,
+       d.created_at AS created_at, d.line_items AS line_items
+FROM typed
+"""
