@@ -12,6 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starweave.llm.duplicates import near_duplicates
 from starweave.llm.language import fit_language, identify_language
 from starweave.llm.packing import pack, tokenized_pieces
 from starweave.llm.samples import fold
@@ -32,12 +33,25 @@ def _held_out(doc_id: str = "doc_id", remainder: int = 0) -> F.Column:
     return F.coalesce(fold(doc_id) == remainder, F.lit(False))
 
 
-def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences of 2048 tokens."""
-    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
-    pieces = tokenized_pieces(docs, tokenizer_definition("byte_bpe_50k.json"))
+def pack_documents(docs: DataFrame) -> DataFrame:
+    """Place documents(doc_id, text) in training sequences of 2048 tokens.
+
+    Returns a row per piece: doc_id, piece, start, length, a checksum of its token ids, and
+    its sequence_id and offset there.
+    """
+    pieces = tokenized_pieces(docs.select("doc_id", "text"), tokenizer_definition("byte_bpe_50k.json"))
     digests = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-    return pack(digests).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+    return pack(digests)
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of every document lies in the training sequences."""
+    return pack_documents(_table(spark, data_dir, "documents"))
+
+
+def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Component of near duplicates of every document, and whether the document is kept."""
+    return near_duplicates(_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
