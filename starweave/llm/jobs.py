@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starweave.llm.duplicates import near_duplicates
+from starweave.llm.hidden_markov import count_words, fit_markov, score_markov
 from starweave.llm.language import fit_language, identify_language
 from starweave.llm.packing import pack, tokenized_pieces
 from starweave.llm.samples import fold
@@ -68,3 +69,14 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = fit_language(docs.where(~_held_out()))
     return identify_language(docs.select("doc_id", "text"), model).select(
         "doc_id", _held_out().alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of every document under a hidden Markov model and under word frequencies."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    seen = docs.where(~_held_out(remainder=1))
+    counts = count_words(seen).checkpoint()
+    model = fit_markov(seen, counts)
+    return score_markov(docs, counts, model).select(
+        "doc_id", _held_out(remainder=1).alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.words).cast("bigint").alias("train_tokens"), "base_score", "score")
