@@ -12,12 +12,17 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starweave.llm.chat_repair import repair_conversations
 from starweave.llm.duplicates import near_duplicates
+from starweave.llm.fingerprints import edited_fingerprints
 from starweave.llm.hidden_markov import count_words, fit_markov, score_markov
 from starweave.llm.language import fit_language, identify_language
+from starweave.llm.merge_automaton import encode_words
 from starweave.llm.packing import pack, tokenized_pieces
 from starweave.llm.samples import fold
 from starweave.llm.toxicity import fit_toxicity, score_toxicity
+from starweave.llm.url_rules import judge_urls
+from starweave.llm.vector_search import top_products
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -80,3 +85,36 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_markov(docs, counts, model).select(
         "doc_id", _held_out(remainder=1).alias("held_out"), "n_tokens", "n_known",
         F.lit(model.words).cast("bigint").alias("train_tokens"), "base_score", "score")
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint of every document, compared with an edited text's and the next document's."""
+    found = edited_fingerprints(_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next")
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and checksum of every document's word-level token ids, and of the decoded text."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    found = encode_words(docs, tokenizer_definition("word_bpe_49k.json"))
+    return found.select("doc_id", F.expr("bigint(length(ids) / 4)").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+#: Hosts, with their subdomains, and beginnings of paths that are always allowed or blocked.
+URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
+
+
+def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the url of every page is allowed or blocked, and the rule that says so."""
+    return judge_urls(_table(spark, data_dir, "pages").select("page_id", "url"), URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth vector the 20 others with the greatest inner products."""
+    return top_products(_table(spark, data_dir, "embeddings"))
+
+
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every turn of every conversation, with its repaired role and its rendered text."""
+    return repair_conversations(_table(spark, data_dir, "conversations"))
