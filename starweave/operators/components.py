@@ -6,41 +6,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _to_smallest(links: DataFrame) -> DataFrame:
-    """Link every neighbour of a node, and the node, to the smallest neighbour.
-
-    ``links`` has ``node, other``. The aggregate is partial before the shuffle; it is
-    checkpointed, so that Spark can split the join where one node has most links.
-    """
-    least = links.groupBy("node").agg(F.min("other").alias("least")).checkpoint()
-    return links.join(least, "node")
-
-
 def connected_components(links: DataFrame) -> DataFrame:
     """Smallest node of each node's component: ``node, component`` for links ``a, b``.
 
     Each round links every node's larger neighbours to its smallest neighbour, then every
     node's smaller neighbours, and stops when a round changes nothing. Paths at least halve,
     so a chain of n links takes about log2(n) rounds. Links with a null end are left out.
-    Rounds are checkpointed, so a lost executor repeats one round and not all of them.
+
+    Rounds are checkpointed, so a lost executor repeats one round and not all of them. So is
+    each node's smallest neighbour: Spark then splits the join where one node has most links.
     """
-    edges = links.where("a is not null and b is not null").select(
-        F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other")).distinct().checkpoint()
+    links = links.where("a is not null and b is not null").select("a", "b").distinct().checkpoint()
+    edges = links.where("a != b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other"))
     before = None
     while True:
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("node", "other").cast("decimal(38,0)"))).first()
-        if now == before:
-            break
-        before = now
         both = edges.unionByName(edges.select(F.col("other").alias("node"), F.col("node").alias("other")))
-        larger = _to_smallest(both).where("other > node").select(
+        least = both.groupBy("node").agg(F.min("other").alias("least")).checkpoint()
+        larger = both.join(least, "node").where("other > node").select(
             F.col("other").alias("node"), F.least("least", "node").alias("other")).distinct()
-        joined = _to_smallest(larger)
         # A node keeps its smallest neighbour; its other neighbours are passed on to that one.
-        smaller = joined.select("node", F.col("least").alias("other")).unionByName(
-            joined.where("other != least").select(F.col("other").alias("node"), F.col("least").alias("other")))
-        edges = smaller.where("node != other").distinct().checkpoint()
-    roots = edges.select(F.col("other").alias("node")).distinct().withColumn("component", F.col("node"))
-    alone = links.where("a = b").select(F.col("a").alias("node"), F.col("a").alias("component"))
-    found = edges.withColumnRenamed("other", "component").unionByName(roots).unionByName(alone)
-    return found.groupBy("node").agg(F.min("component").alias("component"))
+        smallest = larger.groupBy("node").agg(F.min("other").alias("least"))
+        passed = larger.join(smallest, "node").select(F.explode(F.array(
+            F.struct("node", F.col("least").alias("other")), F.struct(F.col("other").alias("node"), F.col("least").alias("other")))).alias("link"))
+        edges = passed.select("link.*").where("node != other").distinct().checkpoint()
+        now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "other"))).first()
+        if now == before:
+            break
+        before = now
+    itself = links.select(F.explode(F.array("a", "b")).alias("node")).withColumn("component", F.col("node"))
+    found = edges.withColumnRenamed("other", "component").unionByName(itself)
+    return found.groupBy("node").agg(F.min("component").alias("component")).checkpoint()
