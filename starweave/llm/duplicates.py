@@ -11,7 +11,7 @@ enough of their union, and linked documents form a component.
    likelihood estimate of their similarity.
 3. First only a spanning tree of each bucket's most similar pairs is confirmed on the full
    sets, which joins most of a group at linear cost. Then buckets that still hold several
-   components yield the remaining pairs across components.
+   components compare the full sets across these and report one link for each two components.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starweave.llm.words import mix, shingle_hashes, slices, word_hashes
@@ -31,11 +31,11 @@ from starweave.operators.components import connected_components
 ROWS, BANDS = 8, 40
 REGISTERS = ROWS * BANDS
 
-#: Rate and base of the registers' exponential scale, and their largest value.
-RATE, SPACING, TOP = 20.0, 1.001, (1 << 16) - 1
+#: Rate and base of the registers' exponential scale, and their largest value: a byte each.
+RATE, SPACING, TOP = 20.0, 1.1, 255
 
 #: Sketches compared at once within one bucket; larger buckets are compared block by block.
-BLOCK = 4096
+BLOCK = 2048
 
 #: Standard errors by which an estimate may fall short of the threshold.
 SLACK = 5.0
@@ -54,14 +54,15 @@ def registers(hashes: np.ndarray) -> np.ndarray:
     for a in range(0, len(x), 512):
         np.minimum(least, (x[None, a: a + 512] * _FACTORS[:, None] + _SHIFTS[:, None]).min(axis=1), out=least)
     value = -np.log1p(-(least + 0.5) / 2.0 ** 32) / RATE
-    return np.clip(np.floor(1 - np.log(value) / np.log(SPACING)), 0, TOP).astype("<u2")
+    return np.clip(np.floor(1 - np.log(value) / np.log(SPACING)), 0, TOP).astype(np.uint8)
 
 
 def similarity(equal: np.ndarray, larger: np.ndarray, smaller: np.ndarray, n: np.ndarray, m: np.ndarray) -> np.ndarray:
     """Most likely Jaccard similarity of sets of sizes n and m.
 
     equal, larger, smaller: registers in which the first sketch equals, exceeds or falls
-    below the second. The likelihood's maximum is the smaller root of a quadratic.
+    below the second. The likelihood's maximum is the smaller root of a quadratic. Minima of
+    different value can share a register, which raises the estimate by up to 0.05 (1 - J).
     """
     u, v = n / (n + m), m / (n + m)
     a = u * v * (equal + larger + smaller)
@@ -92,11 +93,16 @@ def shingle_sketches(docs: DataFrame, *, text: str = "text", size: int = 5) -> D
     return docs.withColumn("_sketch", sketched(F.col(text))).select(*docs.columns, "_sketch.*")
 
 
-def _bands(sets: DataFrame) -> DataFrame:
-    """(bucket, set_id) for every band of every set's registers."""
-    width = 2 * ROWS
-    keys = F.array(*(F.xxhash64(F.lit(k), F.substring("registers", 1 + k * width, width)) for k in range(BANDS)))
-    return sets.select("set_id", F.explode(keys).alias("bucket"))
+def _buckets(sets: DataFrame) -> DataFrame:
+    """(bucket, set_id) of the sets that share a band of registers with another set.
+
+    Bands that hold the same sets make one bucket.
+    """
+    keys = F.array(*(F.xxhash64(F.lit(k), F.substring("registers", 1 + k * ROWS, ROWS)) for k in range(BANDS)))
+    band = Window.partitionBy("band")
+    return (sets.select("set_id", F.explode(keys).alias("band"))
+            .select("set_id", F.count("*").over(band).alias("n"), F.bit_xor(F.xxhash64("set_id")).over(band).alias("members"))
+            .where("n > 1").select(F.xxhash64("n", "members").alias("bucket"), "set_id").distinct())
 
 
 def _grouped(batches: Iterator[pa.RecordBatch], key: str, limit: int) -> Iterator[pa.Table]:
@@ -136,7 +142,7 @@ def _grouped(batches: Iterator[pa.RecordBatch], key: str, limit: int) -> Iterato
 
 
 def _sketch_matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
-    sketch = np.frombuffer(b"".join(table.column("registers").to_pylist()), dtype="<u2").reshape(-1, REGISTERS)
+    sketch = np.frombuffer(b"".join(table.column("registers").to_pylist()), dtype=np.uint8).reshape(-1, REGISTERS)
     return sketch, table.column("n_shingles").to_numpy().astype(np.float64), table.column("set_id").to_pylist()
 
 
@@ -184,13 +190,31 @@ def _tree_pairs(members: DataFrame, threshold: float) -> DataFrame:
     return members.repartition("bucket").sortWithinPartitions("bucket", "set_id").mapInArrow(trees, "a binary, b binary").distinct()
 
 
-def _cross_pairs(members: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of a bucket whose sets lie in different components and seem similar enough.
-
-    members: bucket, set_id, n_shingles, registers, component. Rows outside the bucket's
-    largest component visit every block of the bucket; the others stay in theirs.
+def _shared(sets: list[np.ndarray], some: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Sizes of the intersections of some of the sets with others."""
+    sizes = np.array([len(x) for x in sets])
+    _, element, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    owner, common = np.repeat(np.arange(len(sets)), sizes), count[element] > 1
+    number = np.cumsum(count > 1) - 1
+    element, owner = number[element[common]], owner[common]
+    order = np.argsort(element, kind="stable")
+    element, owner = element[order], owner[order]
+    total = np.zeros((len(some), len(others)), dtype=np.float32)
+    for first in range(0, int(number[-1]) + 1, BLOCK):
+        a, b = np.searchsorted(element, [first, first + BLOCK])
+        holds = np.zeros((len(sets), BLOCK), dtype=np.float32)
+        holds[owner[a:b], element[a:b] - first] = 1
+        total += holds[some] @ holds[others].T
+    return total
+
+
+def _cross_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between sets of a bucket that lie in different components.
+
+    members: bucket, set_id, component; sets: set_id, shingles. Rows outside the bucket's largest component
+    visit every block of the bucket; the others stay in theirs. One link is reported for
+    each visitor and component.
     """
-    least = _least_estimate(threshold)
     parts = members.groupBy("bucket", "component").count()
     sizes = parts.groupBy("bucket").agg(F.max(F.struct("count", "component")).alias("main"), F.sum("count").alias("all"), F.count("*").alias("parts"))
     sizes = sizes.where("parts > 1 and all > 2").select(
@@ -199,21 +223,25 @@ def _cross_pairs(members: DataFrame, threshold: float) -> DataFrame:
     rows = members.join(sizes, "bucket")
     block = lambda n: F.pmod(F.xxhash64("set_id"), F.col(n))
     every = lambda n: F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(n) - 1))
-    home = rows.select("*", block("blocks").alias("x"), every("guests").alias("y"), F.lit(False).alias("guest"))
-    away = rows.where("component != main").select("*", every("blocks").alias("x"), block("guests").alias("y"), F.lit(True).alias("guest"))
-    tasks = home.unionByName(away).select(F.xxhash64("bucket", "x", "y").alias("task"), "guest", "set_id", "n_shingles", "registers", "component")
+    # In a bucket of one block, which nearly all are, guests are at home.
+    home = rows.select("*", block("blocks").alias("x"), every("guests").alias("y"), ((F.col("component") != F.col("main")) & (F.col("blocks") == 1)).alias("guest"), F.lit(True).alias("home"))
+    away = rows.where("component != main and blocks > 1").select("*", every("blocks").alias("x"), block("guests").alias("y"), F.lit(True).alias("guest"), F.lit(False).alias("home"))
+    tasks = home.unionByName(away).select(F.xxhash64("bucket", "x", "y").alias("task"), "guest", "home", "set_id", "component").join(sets, "set_id")
 
     def crossing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in _grouped(batches, "task", 1 << 62):
-            sketch, n, name = _sketch_matrix(group)
-            guest = group.column("guest").to_numpy()
+            guest, home = (np.flatnonzero(group.column(c).to_numpy()) for c in ("guest", "home"))
+            if not len(guest) or not len(home):
+                continue
+            sets = [np.asarray(v.values) for v in group.column("shingles")]
+            size = np.array([len(x) for x in sets])
             component = np.unique(np.array(group.column("component").to_pylist(), dtype=object), return_inverse=True)[1]
-            home = np.flatnonzero(~guest)
-            for at in np.flatnonzero(guest):
-                other = home[component[home] != component[at]]
-                close = other[_estimates(sketch[other], n[other], sketch[at], n[at]) >= least]
-                if len(close):
-                    yield _links([name[at]] * len(close), [name[k] for k in close])
+            shared = _shared(sets, guest, home)
+            linked = 100 * shared >= percent * (size[guest][:, None] + size[home][None, :] - shared)
+            a, b = np.nonzero(linked & (component[guest][:, None] != component[home][None, :]))
+            first = np.unique(np.stack([a, component[home[b]]]), axis=1, return_index=True)[1] if len(a) else a
+            name = group.column("set_id").to_pylist()
+            yield _links([name[k] for k in guest[a[first]]], [name[k] for k in home[b[first]]])
 
     return tasks.repartition("task").sortWithinPartitions("task").mapInArrow(crossing, "a binary, b binary").distinct()
 
@@ -226,6 +254,20 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, threshold: Column) -> DataFram
     return both.where(shared >= threshold * (F.size("shingles") + F.size("other") - shared)).select("a", "b")
 
 
+def _maybe_wanted(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Leave out most rows whose key is not among the wanted ones, without a shuffle.
+
+    The keys set bits of a map of 2**24 bits (2 MB whatever the size of the input), which is
+    small enough to broadcast. Rows of other keys stay if they meet a bit that is set.
+    """
+    slot = lambda column: F.pmod(column, F.lit(1 << 24)) + 1
+    bits = wanted.select(slot(F.col(key)).alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("_map")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("_bits"))
+    place = F.bitmap_bit_position(slot(F.col(key)))
+    byte = F.conv(F.hex(F.substring(F.col("_bits"), (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    met = rows.withColumn("_map", F.bitmap_bucket_number(slot(F.col(key)))).join(F.broadcast(bits), "_map")
+    return met.where(F.getbit(byte, (place % 8).cast("int")) == 1).select(rows.columns)
+
+
 def _full_sets(docs: DataFrame, wanted: DataFrame, text: str, size: int) -> DataFrame:
     """set_id and shingles of the wanted classes (doc_id and text_hash of one member each)."""
     @F.arrow_udf("array<bigint>")
@@ -236,8 +278,9 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, text: str, size: int) -> Data
             out += [np.unique(shingle_hashes(words.hashes[a:b], size)).view(np.int64) for a, b in zip(words.bounds, words.bounds[1:])]
         return pa.array(out, pa.list_(pa.int64()))
 
-    keyed = docs.select(F.col("doc_id").alias("own_id"), F.xxhash64(text).alias("own_hash"), F.col(text).alias("own_text"))
-    found = keyed.join(wanted, F.col("own_id").eqNullSafe(F.col("doc_id")) & (F.col("own_hash") == F.col("text_hash")))
+    keyed = docs.select(F.col("doc_id").alias("own_id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("own_text"))
+    found = _maybe_wanted(keyed, wanted, "text_hash").withColumnRenamed("text_hash", "own_hash").join(
+        wanted, F.col("own_id").eqNullSafe(F.col("doc_id")) & (F.col("own_hash") == F.col("text_hash")))
     return found.dropDuplicates(["set_id"]).select("set_id", shingles("own_text").alias("shingles"))
 
 
@@ -252,26 +295,18 @@ def near_duplicates(docs: DataFrame, *, text: str = "text", size: int = 5, perce
     """
     threshold = percent / 100
     rows = shingle_sketches(docs.select("doc_id", F.col(text).alias("text"), F.xxhash64(text).alias("text_hash")), size=size).drop("text").checkpoint()
-    named = rows.where("set_id is not null")
-    classes = named.groupBy("set_id").agg(F.min(F.struct("doc_id", "text_hash")).alias("one"), F.min("doc_id").alias("least_id"))
-    classes = classes.select("set_id", "one.doc_id", "one.text_hash", "least_id").checkpoint()
-    sketches = named.select("set_id", F.col("doc_id").alias("own_id"), F.col("text_hash").alias("own_hash"), "n_shingles", "registers")
-    sketches = (sketches.join(classes.withColumnRenamed("set_id", "name"), (F.col("set_id") == F.col("name")) & F.col("own_id").eqNullSafe(F.col("doc_id")) & (F.col("own_hash") == F.col("text_hash")), "left_semi")
-                .select("set_id", "n_shingles", "registers").dropDuplicates(["set_id"]))
-    bands = _bands(sketches)
-    shared = bands.groupBy("bucket").count().where("count > 1").select("bucket")
-    members = bands.join(shared, "bucket").join(sketches, "set_id").checkpoint()
-
-    pairs = _tree_pairs(members, threshold).checkpoint()
-    involved = members.select("set_id").distinct().join(classes, "set_id")
-    sets = _full_sets(docs, involved, text, size).checkpoint()
-    least = F.lit(percent) / 100
-    links = _confirmed(pairs, sets, least)
-    found = connected_components(links)
+    classes = rows.where("set_id is not null").groupBy("set_id").agg(
+        F.min(F.struct("doc_id", "text_hash")).alias("one"), F.min("doc_id").alias("least_id"), F.first("n_shingles").alias("n_shingles"), F.first("registers").alias("registers"))
+    classes = classes.select("set_id", "one.doc_id", "one.text_hash", "least_id", "n_shingles", "registers").checkpoint()
+    members = _buckets(classes).checkpoint()
+    sets = _full_sets(docs, members.select("set_id").distinct().join(classes.drop("registers"), "set_id"), text, size).checkpoint()
+
+    pairs = _tree_pairs(members.join(classes.select("set_id", "n_shingles", "registers"), "set_id"), threshold)
+    found = connected_components(_confirmed(pairs, sets, F.lit(percent) / 100))
     placed = members.join(found.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    more = _confirmed(_cross_pairs(placed, threshold), sets, least)
-    roots = found.select(F.col("node").alias("a"), F.col("component").alias("b")).where("a != b")
-    whole = connected_components(roots.unionByName(more))
+    more = _cross_links(placed, sets, percent).checkpoint()
+    roots = found.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    whole = found if more.isEmpty() else connected_components(roots.unionByName(more))
 
     member_of = classes.select("set_id", "least_id").join(whole.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     least_of = member_of.groupBy("component").agg(F.min("least_id").alias("component_id"))

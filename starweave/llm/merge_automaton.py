@@ -43,34 +43,36 @@ class MergeAutomaton:
 
     def allows(self, state: int, token: str) -> bool:
         closed = self.closed[state]
-        return not closed or all(closed.get(part, _NEVER) > rank for part, rank in self.origins[token])
-
-    def path(self, letters: list[str]) -> list[str]:
-        """The labels of the accepted path that spells a word, given letter by letter."""
-        size, last = len(letters), letters[-1]
-        word = "".join(letters)
+        if closed:
+            for part, rank in self.origins[token]:
+                if closed.get(part, _NEVER) <= rank:
+                    return False
+        return True
+
+    def path(self, word: str, end_mark: str = "") -> list[str]:
+        """The labels of the accepted path that spells a word; end_mark closes its last letter.
+
+        From each state the longest label is tried first; a dead end takes back the last one.
+        """
+        size, leads_to = len(word), self.leads_to
         chosen: list[str] = []
         states, ends, tries = [0], [0], [size]
         while ends[-1] < size:
-            at, end = ends[-1], min(tries[-1], ends[-1] + self.longest)
-            while end > at:
-                token = word[at:] if end == size else word[at:end]
-                if token in self.leads_to and self.allows(states[-1], token):
+            at = ends[-1]
+            for end in range(min(tries[-1], at + self.longest), at, -1):
+                token = word[at:end] if end < size else word[at:] + end_mark
+                if token in leads_to and self.allows(states[-1], token):
+                    tries[-1] = end - 1
+                    chosen.append(token)
+                    states.append(leads_to[token])
+                    ends.append(end)
+                    tries.append(size)
                     break
-                end -= 1
-            if end == at:
+            else:
                 if not chosen:
-                    raise ValueError(f"the vocabulary lacks a letter of {word!r} (its last: {last!r})")
-                chosen.pop()
-                states.pop()
-                ends.pop()
-                tries.pop()
-                continue
-            tries[-1] = end - 1
-            chosen.append(token)
-            states.append(self.leads_to[token])
-            ends.append(end)
-            tries.append(size)
+                    raise ValueError(f"the vocabulary cannot spell {word!r}")
+                for stack in (chosen, states, ends, tries):
+                    stack.pop()
         return chosen
 
 
@@ -117,17 +119,22 @@ class WordEncoder:
         self.words = regex.compile(parts["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.special = {t["content"]: t["id"] for t in parts["added_tokens"]}
         self.pieces: dict[str, tuple[bytes, str]] = {}
+        self.known: dict[str, tuple[bytes, str]] = {}
+
+    def _word(self, word: str) -> tuple[bytes, str]:
+        """Ids and labels of one word of the pre-tokenizer."""
+        labels = self.automaton.path(word.encode().decode("latin-1").translate(BYTE_LETTERS), self.end)
+        found = np.array([self.vocabulary[t] for t in labels], dtype="<u4").tobytes(), " ".join(labels)
+        if len(self.known) < CACHED_PIECES:
+            self.known[word] = found
+        return found
 
     def _piece(self, piece: str) -> tuple[bytes, str]:
         """Ids and labels of what stands between white space."""
         # Each letter is lower-cased by itself, so a final sigma is like any other.
         text = unicodedata.normalize("NFC", piece).replace("Σ", "σ").lower()
-        labels = []
-        for word in self.words.findall(text):
-            letters = [BYTE_LETTERS[b] for b in word.encode()]
-            letters[-1] += self.end
-            labels += self.automaton.path(letters)
-        found = np.array([self.vocabulary[t] for t in labels], dtype="<u4").tobytes(), " ".join(labels)
+        parts = [self.known.get(word) or self._word(word) for word in ([text] if text.isascii() and text.isalpha() else self.words.findall(text))]
+        found = parts[0] if len(parts) == 1 else (b"".join([ids for ids, _ in parts]), " ".join([labels for _, labels in parts]))
         if len(self.pieces) < CACHED_PIECES:
             self.pieces[piece] = found
         return found
