@@ -1,13 +1,14 @@
 """JSON checks on raw text, all JVM-side (Spark's variant type plus a syntax check).
 
 ``try_parse_json`` reads the first JSON value of a text and ignores anything after it,
-so a text is taken to be *one* JSON value only when, wrapped in brackets, it forms an
-array of length one: trailing text then either breaks the syntax or adds an element.
+and so does the length of an array. A text is therefore taken to be *one* JSON value only
+when it makes an array of one element by itself and of two with another element after it:
+whatever closes the array early hides that second element.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 #: Variant type names (as ``schema_of_variant`` prints them) of JSON integers.
@@ -16,8 +17,18 @@ INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 def single_json_value(text: Column) -> Column:
     """The parsed variant when ``text`` is exactly one JSON value, else null."""
-    one = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    return F.when(one, F.try_parse_json(text))
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    followed = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+    return F.when(alone & followed, F.try_parse_json(text))
+
+
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let objects repeat a key in this session; the last value counts.
+
+    Spark otherwise takes such a text for broken JSON. The setting must be on when a frame
+    that parses JSON is built.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def json_type(v: Column) -> Column:

@@ -20,7 +20,7 @@ from starweave.schemas import FIRST_WEEK_START
 #: Accepted order-time text: date, ``T`` or one space, clock, optional 1-9 fraction
 #: digits, then optionally ``Z`` or a ``+HH:mm`` / ``-HH:mm`` offset.
 ISO_ORDER_TIME = (
-    r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,9}))?(Z|[+-]\d{2}:\d{2})?$"
+    r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,9}))?(Z|[+-]\d{2}:\d{2})?\z"
 )
 
 

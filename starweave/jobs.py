@@ -24,12 +24,17 @@ from starweave import __version__
 from starweave.plans import load as load_plans
 from starweave.plans import graphs, history, models, quality, reports, sketches, star
 from starweave.session import scratch_path
-from starweave.sources.tables import read_table, spread
+from starweave.sources.files import file_versions
+from starweave.sources.tables import read_table, table_path
 from starweave.sources.warehouse import Warehouse
 
 #: Run id of the load of all order documents used by the warehouse reports.
 FULL_LOAD_RUN = "all-documents"
 
+#: Tables that the recorded load reads, besides the stored warehouse.
+LOAD_INPUTS = ("order_docs", "rate_quotes", "dw_customer", "dw_product", "dw_exchange_rate",
+               "dw_order", "dw_order_detail")
+
 _LOAD_LOCKS: dict[str, threading.Lock] = {}
 
 #: Layout version of recorded loads; part of their folder name, so a changed layout
@@ -38,7 +43,7 @@ LOAD_LAYOUT = "2"
 
 
 def _docs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "order_docs"))
+    return read_table(spark, data_dir, "order_docs")
 
 
 def _quotes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,11 +63,12 @@ def fresh_warehouse(spark: SparkSession, data_dir: str, purpose: str) -> Warehou
 def loaded_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     """The warehouse after one load of all order documents of ``data_dir``.
 
-    The load is recorded under a folder named for ``data_dir``; calling again finds the
-    finished run and loads nothing. Calls from several threads of one process wait for
-    each other, since one run id has one writer.
+    The load is recorded under a folder named for the files it reads; calling again finds
+    the finished run and loads nothing, until a file is added or changes. Calls from
+    several threads of one process wait for each other, since one run id has one writer.
     """
-    root = scratch_path(spark, "loaded", _digest(data_dir.rstrip("/")))
+    inputs = [f for t in LOAD_INPUTS for f in file_versions(spark, table_path(data_dir, t))]
+    root = scratch_path(spark, "loaded", _digest(*inputs))
     with _LOAD_LOCKS.setdefault(root, threading.Lock()):
         wh = Warehouse.seeded_from(spark, root, data_dir)
         load_plans.load_warehouse(spark, _docs(spark, data_dir), wh, FULL_LOAD_RUN,
@@ -501,19 +507,19 @@ def _rewrite(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
 def ingest_order_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Good order documents of the raw JSON Lines files."""
     from starweave.sources.json_documents import read_json_lines
-    return read_json_lines(spread(read_table(spark, data_dir, "order_json_text")))
+    return read_json_lines(read_table(spark, data_dir, "order_json_text"))
 
 
 def quarantine_order_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw JSON lines that cannot be read, with place and reason."""
     from starweave.sources.json_documents import quarantine_json_lines
-    return quarantine_json_lines(spread(read_table(spark, data_dir, "order_json_text")))
+    return quarantine_json_lines(read_table(spark, data_dir, "order_json_text"))
 
 
 def ingest_fetched_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order documents from each url's latest complete export page."""
     from starweave.sources.json_documents import documents_from_pages
-    return documents_from_pages(spread(read_table(spark, data_dir, "doc_fetches")))
+    return documents_from_pages(read_table(spark, data_dir, "doc_fetches"))
 
 
 def backfill_exchange_rates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,26 +31,6 @@ def with_order_time(docs: DataFrame, strict: bool = True, text_col: str = "creat
             .withColumn("currency_key", F.lit(currency_key).cast("int")))
 
 
-def flatten_structs(df: DataFrame, sep: str = "_") -> DataFrame:
-    """Lift every nested struct field to a top-level column named ``parent<sep>child``.
-
-    Arrays are left as they are and the row count never changes.
-    """
-    from pyspark.sql import types as T
-
-    def leaves(schema: T.StructType, prefix: list[str]):
-        for field in schema.fields:
-            path = [*prefix, field.name]
-            if isinstance(field.dataType, T.StructType):
-                yield from leaves(field.dataType, path)
-            else:
-                yield path
-
-    cols = [F.col(".".join(f"`{p}`" for p in path)).alias(sep.join(path))
-            for path in leaves(df.schema, [])]
-    return df.select(*cols)
-
-
 def flatten_orders(docs: DataFrame, strict: bool = True,
                    currency_key: int = DEFAULT_CURRENCY_KEY) -> DataFrame:
     """One row per document: ids, customer fields, total, parsed time, date and currency key.

@@ -199,13 +199,6 @@ def validate_order_batch(docs: DataFrame) -> DataFrame:
 
 # --- offered versus stored ------------------------------------------------------------
 
-def _null_safe_match(left: DataFrame, right: DataFrame, cols: list[tuple[str, str]]):
-    cond = None
-    for lc, rc in cols:
-        c = left[lc].eqNullSafe(right[rc])
-        cond = c if cond is None else cond & c
-    return cond
-
 
 def ignored_customer_changes(docs: DataFrame, dw_customer: DataFrame) -> DataFrame:
     """Offered customer versions the insert-only load ignores because the id is stored."""

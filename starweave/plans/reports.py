@@ -193,15 +193,16 @@ def _first_months(fact_order: DataFrame) -> DataFrame:
 
 def new_vs_returning_revenue(fact_order: DataFrame) -> DataFrame:
     """Per month: customers ordering for the first time vs returning, with their revenue."""
-    rows = (fact_order.where(F.col("customer_id").isNotNull())
-            .withColumn("month", month_of_key(F.col("date_key")))
-            .join(_first_months(fact_order), "customer_id"))
-    is_new = F.col("month") == F.col("first_month")
+    # A customer's month is one row before customers are put together, however many orders.
+    months = fact_order.where(F.col("customer_id").isNotNull()).groupBy(
+        "customer_id", month_of_key(F.col("date_key")).alias("month")).agg(F.sum("total_price").alias("revenue"))
+    first = F.min("month").over(Window.partitionBy("customer_id"))
+    rows = months.withColumn("is_new", F.col("month") == first)
     return rows.groupBy("month").agg(
-        F.count_distinct(F.when(is_new, F.col("customer_id"))).alias("new_customers"),
-        F.sum(F.when(is_new, F.col("total_price"))).cast(SUM_MONEY).alias("new_revenue"),
-        F.count_distinct(F.when(~is_new, F.col("customer_id"))).alias("returning_customers"),
-        F.sum(F.when(~is_new, F.col("total_price"))).cast(SUM_MONEY).alias("returning_revenue"),
+        F.count_if("is_new").alias("new_customers"),
+        F.sum(F.when(F.col("is_new"), F.col("revenue"))).cast(SUM_MONEY).alias("new_revenue"),
+        F.count_if(~F.col("is_new")).alias("returning_customers"),
+        F.sum(F.when(~F.col("is_new"), F.col("revenue"))).cast(SUM_MONEY).alias("returning_revenue"),
     ).select(F.col("month").cast("int"), F.col("new_customers").cast("bigint"), "new_revenue",
              F.col("returning_customers").cast("bigint"), "returning_revenue")
 

@@ -23,7 +23,7 @@ def monthly_customer_sketches(fact_order: DataFrame, lg_config_k: int = 14) -> D
         F.hll_sketch_agg("customer_id", lg_config_k).alias("sketch"))
 
 
-def approx_distinct_customers_monthly(fact_order: DataFrame, exact_below: int = 1000,
+def approx_distinct_customers_monthly(fact_order: DataFrame, exact_below: int = 100,
                                       lg_config_k: int = 14) -> DataFrame:
     """Estimated distinct customers per month; exact for months estimated under ``exact_below``.
 

@@ -35,6 +35,16 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory())
 
 
+def file_versions(spark: SparkSession, path: str) -> list[str]:
+    """Path, length and modification time of every file below ``path``, in order of path."""
+    fs, jpath = _fs(spark, path)
+    found, files = [], fs.listFiles(jpath, True)
+    while files.hasNext():
+        status = files.next()
+        found.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+    return sorted(found)
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Delete a folder this process wrote itself (stages and scratch outputs only)."""
     fs, jpath = _fs(spark, path)

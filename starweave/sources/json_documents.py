@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starweave.functions.json import (
+    allow_repeated_keys,
     field, is_absent_or_null, is_array, is_integer, is_number, is_object, is_string,
     single_json_value,
 )
@@ -76,6 +77,7 @@ def typed_document(v: Column) -> list[Column]:
 
 def classify_json_lines(lines: DataFrame, body_col: str = "body") -> DataFrame:
     """Non-blank lines with ``_doc`` (their variant) and ``reason`` (null when good)."""
+    allow_repeated_keys(lines.sparkSession)
     text = F.col(body_col)
     non_blank = lines.where(~text.rlike(r"^\s*$"))
     # Parse once. Produced by a generator (the one element of a one-element array), the
@@ -101,6 +103,7 @@ def quarantine_json_lines(lines: DataFrame) -> DataFrame:
 
 def usable_pages(fetches: DataFrame) -> DataFrame:
     """Per url, the latest status-200 body that is one complete JSON array."""
+    allow_repeated_keys(fetches.sparkSession)
     v = single_json_value(F.col("body"))
     ok = fetches.where((F.col("status") == 200) & is_array(v))
     return ok.groupBy("url").agg(F.max_by("body", "fetched_at").alias("body"))

@@ -15,26 +15,3 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` from ``data_dir``."""
     return spark.read.parquet(table_path(data_dir, name))
-
-
-#: Inputs read in at most this many splits (each at most ``spark.sql.files.maxPartitionBytes``,
-#: 128 MB by default) are small enough to keep after spreading them.
-SMALL_INPUT_SPLITS = 8
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a small input over the cluster's cores before CPU-heavy per-row work.
-
-    A table stored as one small file is read by one task; parsing or exploding it then
-    runs on one core. When the input has fewer partitions than ``min_partitions``
-    (default: the cluster's default parallelism) it is repartitioned round-robin, and if
-    it came in at most ``SMALL_INPUT_SPLITS`` splits the spread copy is persisted, so the
-    jobs that read it several times shuffle it once. Large inputs already arrive in many
-    splits and are returned unchanged.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    splits = df.rdd.getNumPartitions()
-    if splits < target:
-        out = df.repartition(target)
-        return out.persist() if splits <= SMALL_INPUT_SPLITS else out
-    return df

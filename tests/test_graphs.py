@@ -1,6 +1,7 @@
 """Identity resolution against a plain union-find over the same links."""
 
-from starweave.plans.graphs import customer_identity_resolution
+from starweave.operators.components import connected_components
+from starweave.plans.graphs import communities, customer_identity_resolution
 from starweave.sources.tables import read_table
 from tests.compare import data_dir
 
@@ -52,3 +53,23 @@ def test_shared_email_links_transitively(spark):
                                                            "customer_email string")
     got = sorted(tuple(r) for r in customer_identity_resolution(docs, stored).collect())
     assert got == [(1, 1, 4), (2, 1, 4), (3, 1, 4), (4, 1, 4), (5, 5, 1)]
+
+
+def _communities(spark, edges):
+    found = communities(spark.createDataFrame(edges, "a long, b long, w double")).collect()
+    return {r["node"]: r["community"] for r in found}
+
+
+def test_communities_of_a_pair_a_chain_and_two_groups(spark):
+    assert len(set(_communities(spark, [(1, 2, 1.0)]).values())) == 1
+    chain = _communities(spark, [(1, 2, 1.0), (2, 3, 1.0), (3, 4, 1.0)])
+    assert set(chain) == {1, 2, 3, 4} and chain[1] == chain[2]
+    groups = [(a, b, 5.0) for g in ((1, 2, 3, 4), (11, 12, 13, 14)) for a in g for b in g if a < b]
+    found = _communities(spark, [*groups, (4, 11, 0.5)])
+    assert found[1] == found[2] == found[3] == found[4] != found[11] == found[12] == found[13] == found[14]
+
+
+def test_components_of_a_long_chain_and_a_hub(spark):
+    links = [(i, i + 1) for i in range(64)] + [(100, 100 + i) for i in range(50)] + [(7, None)]
+    found = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
+    assert {found[i] for i in range(65)} == {0} and {found[i] for i in range(100, 150)} == {100}

@@ -5,6 +5,8 @@ import re
 
 from pyspark.sql import functions as F
 
+from starweave.functions.json import allow_repeated_keys, single_json_value
+from starweave.functions.times import order_time
 from starweave.sources.json_documents import quarantine_json_lines, read_json_lines
 from starweave.sources.tables import read_table
 from tests.compare import data_dir
@@ -100,3 +102,17 @@ def test_typed_values_keep_text(spark):
     df = spark.createDataFrame([("f", 1, MADE_UP[14])], "file_name string, line_no int, body string")
     row = read_json_lines(df).select(F.col("customer.name").alias("n")).first()
     assert row.n == "Café"
+
+
+def test_text_around_a_value_makes_it_unusable(spark):
+    # Deliberately broken texts, made up for this test.
+    good = ['{"id":1}', '{"id":1,"note":1,"note":2}', "[1,2]", "[]"]
+    bad = ['{"id":1}]', '{"id":1}] junk', '[{"id":1}]] junk', '{"id":1} junk', '{"id":1},2', "{", ""]
+    allow_repeated_keys(spark)
+    rows = spark.createDataFrame([(t,) for t in good + bad], "t string").select("t", single_json_value(F.col("t")).isNotNull().alias("ok"))
+    assert {r["t"] for r in rows.collect() if r["ok"]} == set(good)
+
+
+def test_order_time_ends_the_text(spark):
+    rows = spark.createDataFrame([("2024-01-02T03:04:05Z",), ("2024-01-02T03:04:05Z\n",)], "t string")
+    assert [r[0] is not None for r in rows.select(order_time(F.col("t"))).collect()] == [True, False]

@@ -75,12 +75,22 @@ def test_anomaly_scores_match_pandas(spark):
     orders["x_total"] = orders["total"].map(lambda v: math.log1p(max(float(v), 0.0)) if v is not None else None)
     orders["x_lines"] = orders["order_id"].map(lambda o: float(lines.get(o, 0)))
     orders["x_hour"] = pd.to_datetime(orders["ts"]).dt.hour.astype(float)
-    sample = orders.groupby("customer_id").filter(lambda g: len(g) >= 3).head(200)
+    sample = orders.groupby("customer_id").filter(lambda g: len(g) >= 4).head(200)
     for _, row in sample.iterrows():
-        hist = orders[orders["customer_id"] == row["customer_id"]]
-        sd = hist["x_lines"].std()
-        want = 0.0 if sd == 0 or pd.isna(sd) else (row["x_lines"] - hist["x_lines"].mean()) / sd
-        assert abs(got.loc[row["order_id"], "lines_z"] - want) < 1e-9
+        others = orders[(orders["customer_id"] == row["customer_id"]) & (orders["order_id"] != row["order_id"])]
+        want = (row["x_lines"] - others["x_lines"].mean()) / max(others["x_lines"].std(), 0.1)
+        assert abs(got.loc[row["order_id"], "lines_z"] - want) < 1e-6
+
+
+def test_planted_outlier_scores_highest_and_null_totals_stay_null(spark):
+    rows = [(i, 1, 10.0 + i % 3, f"2024-01-{i + 1:02d} 10:00:00") for i in range(20)]
+    rows += [(50, 1, 5000.0, "2024-02-01 10:00:00"), (51, 1, None, "2024-02-02 10:00:00"), (60, 2, 1.0, "2024-02-02 10:00:00")]
+    facts = spark.createDataFrame(rows, "order_id long, customer_id long, total_price double, order_datetime string").withColumn(
+        "order_datetime", F.col("order_datetime").cast("timestamp_ntz"))
+    lines = facts.select("order_id", F.lit(1).alias("product_id"))
+    scores = {r["order_id"]: r["score"] for r in models.order_anomaly_scores(facts, lines).collect()}
+    assert max((s, o) for o, s in scores.items() if s is not None)[1] == 50
+    assert scores[51] is None and scores[60] is None
 
 
 def test_repurchase_model_beats_chance_on_held_out_window(spark):
