@@ -22,15 +22,19 @@ from starweave.llm.words import NO_LETTER, mix, slices, word_hashes
 
 BITS = 128
 
+#: Words end at every ASCII character that is neither letter nor digit.
+_BREAKS = NO_LETTER.copy()
+_BREAKS[48:58] = False
+
 #: Terms whose bits are spread out at once.
 _SPREAD = 1 << 14
 
 
 def fingerprints(texts: pa.Array) -> list[str]:
-    """Fingerprint of each text as hexadecimal digits. Texts without letters share one."""
+    """Fingerprint of each text as hexadecimal digits. Texts without letters and digits share one."""
     out = []
     for part in slices(texts):
-        words = word_hashes(part, NO_LETTER)
+        words = word_hashes(part, _BREAKS)
         ends = np.append(words.starts[1:], len(words.raw))
         weight = np.minimum(ends - words.starts, 12).astype(np.float32) ** 2
         pairs = mix(words.hashes[:-1] * np.uint64(3) + words.hashes[1:])
