@@ -64,10 +64,12 @@ def _log_clean(z: np.ndarray) -> np.ndarray:
 
 def _telling(x: np.ndarray, document: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """Features that at least 3 toxic documents hold, and these 4 times as often as others."""
-    seen = np.unique(np.concatenate([document * BUCKETS + x[:, k] for k in range(x.shape[1])]))
-    bad = toxic[seen // BUCKETS]
-    with_bad = np.bincount(seen[bad] % BUCKETS, minlength=BUCKETS)
-    with_good = np.bincount(seen[~bad] % BUCKETS, minlength=BUCKETS)
+    with_bad, with_good = np.zeros(BUCKETS, dtype=np.int64), np.zeros(BUCKETS, dtype=np.int64)
+    for kind in x.T:
+        seen = np.unique(document * BUCKETS + kind)
+        bad = toxic[seen // BUCKETS]
+        with_bad += np.bincount(seen[bad] % BUCKETS, minlength=BUCKETS)
+        with_good += np.bincount(seen[~bad] % BUCKETS, minlength=BUCKETS)
     return (with_bad >= 3) & (with_bad * (~toxic).sum() >= 4 * (with_good + 1) * toxic.sum())
 
 
@@ -99,7 +101,7 @@ def _train(x: np.ndarray, lengths: np.ndarray, per_document: np.ndarray, toxic:
     return w
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, *, max_documents: int = 4096, rounds: int = 60, sparsity: float = 1e-4) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, *, max_documents: int = 4096, rounds: int = 100, sparsity: float = 5e-5) -> ToxicityModel:
     """Train on documents(doc_id, text) with labels(doc_id, toxic 0 or 1).
 
     About max_documents documents of each class, chosen by a hash of their id, are used;
