@@ -237,7 +237,8 @@ def score_markov(docs: DataFrame, counts: DataFrame, model: MarkovModel, *, text
     @F.arrow_udf("struct<n_tokens:bigint,n_known:bigint,frequent:double,gain:double,rare:array<bigint>>")
     def scored(texts: pa.Array) -> pa.Array:
         out = []
-        for part in slices(texts):
+        # More texts side by side take fewer steps.
+        for part in slices(texts, 8 * CHUNK_BYTES):
             hashes, shared, bounds = _tokens(word_hashes(part, prefixes=(3,)))
             n, symbols = _look_up(table, hashes, shared)
             known = n > 0

@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starweave.llm.tokens import BYTE_LETTERS, CACHED_PIECES
+from starweave.llm.tokens import BYTE_LETTERS, CACHED_PIECES, CACHED_WORDS
 
 #: Ranks after every merge: of a token itself, and of one that was never closed.
 _ALWAYS, _NEVER = 1 << 60, 1 << 61
@@ -125,7 +125,7 @@ class WordEncoder:
         """Ids and labels of one word of the pre-tokenizer."""
         labels = self.automaton.path(word.encode().decode("latin-1").translate(BYTE_LETTERS), self.end)
         found = np.array([self.vocabulary[t] for t in labels], dtype="<u4").tobytes(), " ".join(labels)
-        if len(self.known) < CACHED_PIECES:
+        if len(self.known) < CACHED_WORDS:
             self.known[word] = found
         return found
 

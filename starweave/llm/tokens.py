@@ -14,8 +14,9 @@ from functools import lru_cache
 
 import numpy as np
 
-#: Pieces kept by one Python worker (about 100 MB); later ones are encoded every time.
-CACHED_PIECES = 400_000
+#: Pieces between spaces and words kept by one Python worker, about 80 MB together. Later
+#: ones are encoded every time.
+CACHED_PIECES, CACHED_WORDS = 1 << 17, 1 << 18
 
 #: Latin letters and then marks: the pre-tokenizer cuts such a piece between the two.
 _PLAIN = re.compile(r"([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]*)([.,;:!?%*$&|]*)")
@@ -48,7 +49,7 @@ class _Words(dict):
 
     def __missing__(self, word: str) -> bytes:
         found = np.array([t.id for t in self.tokenize(word)], dtype="<u4").tobytes()
-        if len(self) < CACHED_PIECES:
+        if len(self) < CACHED_WORDS:
             self[word] = found
         return found
 

@@ -145,7 +145,7 @@ def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return mix(total + np.uint64(min(size, len(words))))
 
 
-def slices(column: pa.Array, limit: int = 8 * CHUNK_BYTES) -> Iterator[pa.Array]:
+def slices(column: pa.Array, limit: int = 2 * CHUNK_BYTES) -> Iterator[pa.Array]:
     """Cut a string column so that each part holds about `limit` bytes, or one long text."""
     ends = np.cumsum(pc.binary_length(column).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
     at = 0
