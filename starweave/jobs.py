@@ -39,7 +39,7 @@ _LOAD_LOCKS: dict[str, threading.Lock] = {}
 
 #: Layout version of recorded loads; part of their folder name, so a changed layout
 #: never reuses a load recorded by an older one.
-LOAD_LAYOUT = "2"
+LOAD_LAYOUT = "3"
 
 
 def _docs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -429,6 +429,17 @@ def load_batches_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
                                      load_plans.rates_from_quotes(_quotes(spark, data_dir)))
 
 
+def replay_batches_from_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every delivery batch in ascending order with the rate service's answers.
+
+    Each new order day is asked for once, whatever number of batches hold it.
+    """
+    from starweave.sources.rate_service import rates_from_responses
+    wh = fresh_warehouse(spark, data_dir, "replay-from-service")
+    return load_plans.replay_batches(spark, _docs(spark, data_dir), wh, "replay",
+                                     rates_from_responses(read_table(spark, data_dir, "rate_responses")))
+
+
 # --- rate service ------------------------------------------------------------------------
 
 def extract_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -467,21 +478,21 @@ def upsert_customers_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer dimension rewritten with each id's latest delivered name and email."""
     merged = history.upsert_customers_latest(_docs(spark, data_dir),
                                              read_table(spark, data_dir, "dw_customer"))
-    return _rewrite(spark, merged, "dim_customer")
+    return _replace_stored(spark, data_dir, merged, "dim_customer")
 
 
 def upsert_products_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product dimension rewritten with each id's latest delivered SKU and name."""
     merged = history.upsert_products_latest(_docs(spark, data_dir),
                                             read_table(spark, data_dir, "dw_product"))
-    return _rewrite(spark, merged, "dim_product")
+    return _replace_stored(spark, data_dir, merged, "dim_product")
 
 
 def upsert_orders_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order fact rewritten with each order's latest delivered header."""
     merged = history.upsert_orders_latest(_docs(spark, data_dir),
                                           read_table(spark, data_dir, "dw_order"))
-    return _rewrite(spark, merged, "fact_order")
+    return _replace_stored(spark, data_dir, merged, "fact_order")
 
 
 def customer_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -495,6 +506,13 @@ def customer_order_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.customer_order_sequence(loaded_warehouse(spark, data_dir).read("fact_order"))
 
 
+def _replace_stored(spark: SparkSession, data_dir: str, rows: DataFrame, table: str) -> DataFrame:
+    """Make ``rows`` the content of a warehouse table and return what the warehouse then holds."""
+    wh = fresh_warehouse(spark, data_dir, f"upsert-{table}")
+    wh.table(table).replace(rows, "upsert")
+    return wh.read(table).select(*rows.columns)
+
+
 def _rewrite(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
     """Write ``rows`` as a new version of table ``name`` and return what was written."""
     from starweave.sources.snapshots import write_snapshot

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Column that :func:`place_rows` adds: the row's partition in the high bits, its place below.
+PLACE = "_place"
+
 
 def all_not_null(cols) -> Column:
     cond = F.lit(True)
@@ -25,55 +28,46 @@ def anti_join(batch: DataFrame, existing: DataFrame, keys) -> DataFrame:
     return batch.join(existing.select(*keys), keys, "left_anti")
 
 
-def flag_new(offered: DataFrame, existing_keys: DataFrame, keys, flag: str = "_new",
-             batch_col: str | None = None) -> DataFrame:
-    """All offered rows with a boolean ``flag``: true when the load appends the row.
+def new_rows(offered: DataFrame, stored: DataFrame, keys, batch_col: str | None = None) -> DataFrame:
+    """The offered rows that an insert-only load appends.
 
-    Without ``batch_col`` a row is new when its key is null or not stored. With
-    ``batch_col`` the offered rows span several delivery batches loaded one after the
-    other: a non-null key is new only in the first batch that offers it, since from then
-    on it is stored. That is exactly what sequential insert-only runs append, computed in
-    one pass.
+    A row is new when its key is not stored or holds a null. With ``batch_col`` the rows
+    span several delivery batches loaded one after the other: a key is then new only in the
+    first batch that offers it, since from then on it is stored.
 
-    Stored keys are reduced to their distinct non-null values first; that aggregate
-    shuffles on the key, the distribution the join needs, so no further exchange is
-    planned. The first-batch aggregate is keyed the same way.
+    Stored keys are first cut down to the offered ones. ``offered`` should be a written
+    table, whose size Spark knows: a small batch is then broadcast, and the stored keys are
+    scanned where they lie instead of being shuffled. Rows with null keys skip the joins.
     """
     keys = list(keys)
-    hits = (existing_keys.select(*keys).where(all_not_null(keys)).distinct()
-            .withColumn("_stored", F.lit(True)))
-    flagged = offered.join(hits, keys, "left")
-    is_new = F.col("_stored").isNull()
+    keyed = offered.where(all_not_null(keys))
+    hits = stored.select(*keys).join(keyed.select(*keys), keys, "left_semi")
+    new = anti_join(keyed, hits, keys)
     if batch_col is not None:
-        firsts = (offered.where(all_not_null(keys)).groupBy(*keys)
-                  .agg(F.min(batch_col).alias("_first_batch")))
-        flagged = flagged.join(firsts, keys, "left")
-        is_new = (~all_not_null(keys)) | (is_new & (F.col(batch_col) == F.col("_first_batch")))
-    return flagged.withColumn(flag, is_new).select(*offered.columns, flag)
-
-
-def assign_surrogate_keys(rows: DataFrame, column: str, start: int,
-                          order_col: str | None = None) -> DataFrame:
-    """Give every row a distinct ``column`` value: ``start``, ``start + 1``, ...
-
-    ``rows`` must be a materialised (staged) table, so its partitioning is stable between
-    the two passes: the first counts rows per input partition (and per ``order_col``
-    value, whose ranges are then numbered in ascending order), the second numbers rows
-    as range offset plus position. The offsets come from a window over the small table
-    of counts (one row per partition and order value), broadcast back; there is no
-    global sort of the rows and no single-task window over them.
+        firsts = new.groupBy(*keys).agg(F.min(batch_col).alias("_first_batch"))
+        new = new.join(firsts, keys).where(F.col(batch_col).eqNullSafe(F.col("_first_batch")))
+    return new.select(*offered.columns).unionByName(offered.where(~all_not_null(keys)))
+
+
+def place_rows(rows: DataFrame, order_by: tuple[str, ...] = ()) -> DataFrame:
+    """Add each row's place, sorted by ``order_by`` if given, for :func:`assign_surrogate_keys`."""
+    if order_by:
+        rows = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+    return rows.withColumn(PLACE, F.monotonically_increasing_id())
+
+
+def assign_surrogate_keys(placed: DataFrame, column: str, start: int) -> DataFrame:
+    """Give every row a distinct ``column`` value: ``start``, ``start + 1``, ... by place.
+
+    ``placed`` must be a written result of :func:`place_rows`. Places are stored with the
+    rows, so however later scans are split, the numbers stay complete and distinct. Only
+    the row counts, one per partition that wrote, pass a single-task window.
     """
-    group = ([order_col] if order_col else []) + ["_pid"]
-    tagged = rows.withColumn("_pid", F.spark_partition_id())
-    if order_col:
-        w_part = Window.partitionBy("_pid", order_col).orderBy(F.monotonically_increasing_id())
-        tagged = tagged.withColumn("_pos", F.row_number().over(w_part) - 1)
-    else:
-        tagged = tagged.withColumn("_pos", F.monotonically_increasing_id()
-                                   - F.shiftleft(F.col("_pid").cast("long"), 33))
-    counts = tagged.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.orderBy(*group).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*group, F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))
-    return (tagged.join(F.broadcast(offsets), group)
-            .withColumn(column, (F.lit(int(start)) + F.col("_offset") + F.col("_pos")).cast("long"))
-            .drop("_pid", "_pos", "_offset"))
+    part = F.shiftright(PLACE, 33)
+    counts = placed.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    position = F.col(PLACE).bitwiseAND(F.lit((1 << 33) - 1))
+    return (placed.withColumn("_part", part).join(F.broadcast(offsets), "_part")
+            .withColumn(column, (F.lit(int(start)) + F.col("_offset") + position).cast("long"))
+            .drop("_part", "_offset", PLACE))

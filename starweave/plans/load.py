@@ -9,14 +9,13 @@ appended; a null key never matches and is appended on every run.
 How a run is made safe:
 
 1. Every document is validated before anything is written.
-2. For each table the offered rows are *staged* with a flag telling whether their key
-   is new; offered and inserted counts both come from the stage. Rates are looked up
-   only for new days, and new order lines get their detail ids, while staging. A
-   missing rate therefore fails the run before the first append.
-3. The staged new rows are appended in the order customers, products, rates, orders,
-   details, each into the table's ``run-<id>`` folder. An append that is repeated (a
-   rerun after a crash) replaces that folder, so a resumed run ends with exactly the
-   tables of an uninterrupted one.
+2. For each table the offered rows are written to a stage, and those whose key is new go
+   to the table's ``run-<id>`` folder, which readers ignore until it is committed. Rates
+   are looked up only for new days, and new order lines get their detail ids, on the way.
+   A missing rate therefore fails the run before the first table changes.
+3. The run folders are committed in the order customers, products, rates, orders, details.
+   A rerun after a crash keeps committed tables and writes the other folders anew, so a
+   resumed run ends with exactly the tables of an uninterrupted one.
 """
 
 from __future__ import annotations
@@ -32,7 +31,7 @@ from pyspark.sql import types as T
 
 from starweave.functions.times import order_time
 from starweave.operators.asof import asof_rates
-from starweave.operators.keys import assign_surrogate_keys, flag_new
+from starweave.operators.keys import all_not_null, assign_surrogate_keys, new_rows, place_rows
 from starweave.plans.star import (
     build_dim_customer, build_dim_product, build_fact_order, build_fact_order_detail, order_days,
 )
@@ -53,7 +52,7 @@ class LoadStopped(RuntimeError):
 
 @dataclass
 class TableLoad:
-    """What one table of a run offers and how its new rows are completed before staging."""
+    """What one table of a run offers and how its new rows are completed before they are written."""
 
     name: str
     offered: DataFrame
@@ -73,85 +72,85 @@ def validate_documents(docs: DataFrame, sample: int = 5) -> None:
 def rates_from_quotes(quotes: DataFrame, base: str = "USD", symbol: str = "CAD"):
     """Rate source over a quote table: latest quote on or before each new day.
 
-    A rate source maps distinct days (``order_date``) to ``order_date, exchange_rate``
-    and fails when a day has no rate.
+    A rate source maps distinct days (``order_date``) to ``order_date, exchange_rate``. A
+    day without a rate fails the job, or has a null rate if ``strict`` is false.
     """
-    def lookup(new_days: DataFrame) -> DataFrame:
-        return asof_rates(new_days, quotes, base, symbol).select("order_date", "exchange_rate")
+    def lookup(new_days: DataFrame, strict: bool = True) -> DataFrame:
+        return asof_rates(new_days, quotes, base, symbol, strict=strict).select("order_date", "exchange_rate")
     return lookup
 
 
-def _stage_table(spark: SparkSession, wh: Warehouse, run_id: str, load: TableLoad,
-                 batch_col: str | None) -> tuple[int, int]:
-    """Stage the offered rows (flagged new or stored) and, if needed, completed new rows.
+def _check_keys(rows: DataFrame, load: TableLoad, on_conflict: str, null_keys: str) -> None:
+    """Fail if the rows about to be appended break the rules a strict target has for keys."""
+    known = all_not_null(load.keys)
+    if null_keys == "error" and not rows.where(~known).isEmpty():
+        raise ValueError(f"{load.name}: new rows with a null in {', '.join(load.keys)}")
+    if on_conflict == "error":
+        twice = rows.where(known).groupBy(*load.keys).count().where("count > 1").drop("count").first()
+        if twice is not None:
+            raise ValueError(f"{load.name}: several new rows for {twice.asDict()}")
 
-    Returns ``(offered, inserted)``, counted from the written stage and kept beside it
-    for a resumed run.
-    """
+
+def _write_new_rows(spark: SparkSession, wh: Warehouse, run_id: str, load: TableLoad,
+                    batch_col: str | None, on_conflict: str, null_keys: str) -> None:
+    """Write the table's new rows to its run folder, which readers ignore until it is committed."""
     table = wh.table(load.name)
-    offered_path = wh.staging_path(run_id, load.name, "offered")
-    new_path = wh.staging_path(run_id, load.name, "new")
-    counts_path = offered_path + "/_COUNTS"
-    if not committed(spark, offered_path):
-        flagged = flag_new(load.offered, table.read_keys(load.keys), load.keys,
-                           batch_col=batch_col)
-        flagged.write.mode("overwrite").partitionBy("_new").parquet(offered_path)
-        # Counted from the stage: no column is read, only row counts per folder.
-        counts = _read_offered(spark, offered_path, load.offered.schema).groupBy("_new").count()
-        by_flag = {r["_new"]: r["count"] for r in counts.collect()}
-        write_text(spark, counts_path, json.dumps([sum(by_flag.values()), by_flag.get(True, 0)]))
-        mark_committed(spark, offered_path)
-    offered, inserted = json.loads(read_text(spark, counts_path))
-    if load.complete is not None and not committed(spark, new_path):
-        staged = _read_offered(spark, offered_path, load.offered.schema)
-        new_rows = staged.where(F.col("_new")).drop("_new")
-        new_rows = load.complete(new_rows, wh.staging_path(run_id, load.name, "work"))
-        new_rows.write.mode("overwrite").parquet(new_path)
-        mark_committed(spark, new_path)
-    return offered, inserted
-
-
-def _staged_new_rows(spark: SparkSession, wh: Warehouse, run_id: str, load: TableLoad) -> DataFrame:
-    """The new rows to append: the completed stage, or the new part of the offered stage."""
+    path = wh.staging_path(run_id, load.name, "offered")
+    if not committed(spark, path):
+        load.offered.write.mode("overwrite").parquet(path)
+        mark_committed(spark, path)
+    offered = spark.read.schema(load.offered.schema).parquet(path)
+    rows = new_rows(offered, table.read_keys(load.keys), load.keys, batch_col)
     if load.complete is not None:
-        return spark.read.parquet(wh.staging_path(run_id, load.name, "new"))
-    staged = _read_offered(spark, wh.staging_path(run_id, load.name, "offered"), load.offered.schema)
-    return staged.where(F.col("_new")).drop("_new")
-
-
-def _read_offered(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    full = T.StructType(list(schema.fields) + [T.StructField("_new", T.BooleanType())])
-    return spark.read.schema(full).parquet(path)
+        rows = load.complete(rows, wh.staging_path(run_id, load.name, "work"))
+    table.write_run(rows, run_id, keep=(batch_col,) if batch_col else (),
+                    record_max=("order_detail_id",) if load.name == "fact_order_detail" else ())
+    _check_keys(table.read_run(run_id), load, on_conflict, null_keys)
 
 
-def _detail_ids(wh: Warehouse, column: str = "order_detail_id", order_col: str | None = None):
+def _detail_ids(wh: Warehouse, column: str = "order_detail_id", batch_col: str | None = None):
     """Completion step for order lines: ids above the stored maximum, dense and distinct.
 
-    With ``order_col`` (a batch number) later batches get higher ids.
+    With ``batch_col`` later batches get higher ids.
     """
-    def complete(new_rows: DataFrame, path: str) -> DataFrame:
-        spark = new_rows.sparkSession
+    order = (batch_col, "order_id", "product_order_id") if batch_col else ()
+
+    def complete(rows: DataFrame, path: str) -> DataFrame:
+        placed = place_rows(rows, order)
+        placed.write.mode("overwrite").parquet(path)
+        written = rows.sparkSession.read.schema(placed.schema).parquet(path)
         stored_max = wh.table("fact_order_detail").max_of(column) or 0
-        if order_col is None:
-            # The new rows are read from the written stage, whose partitions are stable.
-            return assign_surrogate_keys(new_rows, column, stored_max + 1)
-        # Cluster batches before numbering, so few (partition, batch) ranges exist.
-        new_rows.repartitionByRange(order_col).write.mode("overwrite").parquet(path)
-        raw = spark.read.schema(new_rows.schema).parquet(path)
-        return assign_surrogate_keys(raw, column, stored_max + 1, order_col=order_col)
+        return assign_surrogate_keys(written, column, stored_max + 1)
     return complete
 
 
+def _counts(spark: SparkSession, wh: Warehouse, run_id: str, load: TableLoad,
+            batch_col: str | None) -> list[tuple]:
+    """What a committed table was offered and got, or what it got from each batch."""
+    if batch_col is None:
+        offered = spark.read.schema(load.offered.schema).parquet(wh.staging_path(run_id, load.name, "offered"))
+        return [(load.name, offered.count(), wh.table(load.name).read_run(run_id).count())]
+    batches = spark.read.schema(T.StructType([load.offered.schema[batch_col]])).parquet(
+        wh.table(load.name).run_path(run_id))
+    return [(r[batch_col], load.name, r["count"]) for r in batches.groupBy(batch_col).count().collect()]
+
+
 def run_loads(spark: SparkSession, wh: Warehouse, run_id: str, loads: list[TableLoad],
               stop_after: str | None = None, batch_col: str | None = None,
-              parallelism: int = 5) -> DataFrame:
-    """Stage every table, then append in the given order; return offered and inserted counts.
+              parallelism: int = 5, on_conflict: str = "keep", null_keys: str = "insert") -> DataFrame:
+    """Write every table's new rows, then commit them in the given order; return the counts.
+
+    Tables are written concurrently (independent Spark jobs share the cluster) and committed
+    strictly in order. With ``batch_col`` the offered rows carry a delivery batch number and
+    the run stands for the batches loaded one after another (see
+    :func:`~starweave.operators.keys.new_rows`); counts are then reported per batch.
 
-    Tables are staged concurrently (independent Spark jobs share the cluster), appended
-    strictly in order. With ``batch_col`` the offered rows carry a delivery batch number
-    and the run stands for the batches loaded one after another (see :func:`flag_new`);
-    counts are then reported per batch.
+    A load key may get several rows at once and null keys are appended, as into a table
+    without constraints. ``on_conflict="error"`` and ``null_keys="error"`` fail the run
+    instead, before anything is committed, as a primary key would.
     """
+    if on_conflict not in ("keep", "error") or null_keys not in ("insert", "error"):
+        raise ValueError("on_conflict is 'keep' or 'error', null_keys is 'insert' or 'error'")
     summary_path = wh.run_summary_path(run_id)
     schema = SUMMARY_SCHEMA if batch_col is None else BATCH_SUMMARY_SCHEMA
     done = read_text(spark, summary_path)
@@ -159,28 +158,19 @@ def run_loads(spark: SparkSession, wh: Warehouse, run_id: str, loads: list[Table
         return spark.createDataFrame([tuple(r) for r in json.loads(done)], schema)
 
     pending = [load for load in loads if not wh.table(load.name).has_run(run_id)]
-    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(pending) or 1))) as pool:
-        staged_counts = dict(zip([load.name for load in pending], pool.map(
-            lambda load: _stage_table(spark, wh, run_id, load, batch_col), pending)))
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(pending)))) as pool:
+        list(pool.map(lambda load: _write_new_rows(spark, wh, run_id, load, batch_col, on_conflict, null_keys),
+                      pending))
 
     results = []
     for load in loads:
         table = wh.table(load.name)
         if not table.has_run(run_id):
-            table.append(_staged_new_rows(spark, wh, run_id, load), run_id,
-                         record_max=("order_detail_id",) if load.name == "fact_order_detail" else ())
-        if batch_col is None:
-            offered, inserted = staged_counts.get(load.name) or json.loads(read_text(
-                spark, wh.staging_path(run_id, load.name, "offered") + "/_COUNTS"))
-            results.append((load.name, offered, inserted))
-        else:
-            staged = _read_offered(spark, wh.staging_path(run_id, load.name, "offered"),
-                                   load.offered.schema)
-            per_batch = staged.groupBy(batch_col).agg(
-                F.count(F.when(F.col("_new"), 1)).alias("inserted")).collect()
-            results.extend((r[batch_col], load.name, r["inserted"]) for r in per_batch)
+            table.commit_run(run_id)
         if stop_after == load.name:
             raise LoadStopped(f"run {run_id} stopped after appending {load.name}")
+    for load in loads:
+        results.extend(_counts(spark, wh, run_id, load, batch_col))
 
     write_text(spark, summary_path, json.dumps(results))
     remove_own(spark, wh.staging_root(run_id))
@@ -217,7 +207,7 @@ def warehouse_loads(docs: DataFrame, wh: Warehouse, rate_lookup: Callable[[DataF
             "fact_order", build_fact_order(docs, currency_key, keep), ("order_id",)),
         "fact_order_detail": lambda: TableLoad(
             "fact_order_detail", build_fact_order_detail(docs, currency_key, keep),
-            tuple(detail_keys), _detail_ids(wh, order_col=batch_col)),
+            tuple(detail_keys), _detail_ids(wh, batch_col=batch_col)),
     }
     return [plans[t]() for t in tables]
 
@@ -225,17 +215,18 @@ def warehouse_loads(docs: DataFrame, wh: Warehouse, rate_lookup: Callable[[DataF
 def load_warehouse(spark: SparkSession, docs: DataFrame, wh: Warehouse, run_id: str,
                    rate_lookup: Callable[[DataFrame], DataFrame],
                    currency_key: int = DEFAULT_CURRENCY_KEY, stop_after: str | None = None,
-                   validate: bool = True) -> DataFrame:
-    """One whole run: validate, stage all five tables, append in load order.
+                   validate: bool = True, on_conflict: str = "keep", null_keys: str = "insert") -> DataFrame:
+    """One whole run: validate, write the new rows of all five tables, commit in load order.
 
     Returns one row per table: ``table_name, offered, inserted``. Rerunning a finished
     run returns its recorded counts and writes nothing; rerunning an interrupted run
-    finishes it without duplicating what was already appended.
+    finishes it without duplicating what was already appended. ``on_conflict`` and
+    ``null_keys`` are those of :func:`run_loads`.
     """
-    if validate:
+    if validate and not wh.has_finished(run_id):
         validate_documents(docs)
     loads = warehouse_loads(docs, wh, rate_lookup, currency_key)
-    return run_loads(spark, wh, run_id, loads, stop_after=stop_after)
+    return run_loads(spark, wh, run_id, loads, stop_after=stop_after, on_conflict=on_conflict, null_keys=null_keys)
 
 
 def load_one_table(spark: SparkSession, docs: DataFrame, wh: Warehouse, run_id: str,
@@ -249,22 +240,60 @@ def load_one_table(spark: SparkSession, docs: DataFrame, wh: Warehouse, run_id:
     return wh.table(table).read_run(run_id)
 
 
+def _before(docs: DataFrame, batch_col: str, batch: int | None) -> DataFrame:
+    """Documents of the batches before ``batch``; a null batch number comes before all others."""
+    if batch is None:
+        return docs.where(F.lit(False))
+    return docs.where(F.col(batch_col).isNull() | (F.col(batch_col) < batch))
+
+
+def _loadable_batches(docs: DataFrame, wh: Warehouse, rate_lookup: Callable[..., DataFrame],
+                      batch_col: str, currency_key: int):
+    """Documents of the batches before the first that must fail, with the rates they need.
+
+    Returns the documents, a rate source over the rates (asked for once per new day) and, if a
+    batch must fail, its number and the reason.
+    """
+    failure = None
+    bad = (docs.where(order_time(F.col("created_at")).isNull())
+           .agg(F.min(F.struct(batch_col, "created_at")).alias("first")).first()["first"])
+    if bad is not None:
+        failure = (bad[0], f"null or unparseable created_at, e.g. {bad[1]!r}")
+        docs = _before(docs, batch_col, bad[0])
+    days = order_days(docs, currency_key, (batch_col,)).checkpoint()
+    table = wh.table("fact_exchange_rate")
+    new_days = new_rows(days, table.read_keys(), table.keys, batch_col).checkpoint()
+    rates = rate_lookup(new_days.select("order_date").distinct(), strict=False).checkpoint()
+    missing = (new_days.join(rates.where(F.col("exchange_rate").isNull()), "order_date")
+               .agg(F.min(F.struct(batch_col, "order_date")).alias("first")).first()["first"])
+    if missing is not None:
+        failure = (missing[0], f"no rate for {missing[1]}")
+        docs = _before(docs, batch_col, missing[0])
+    return docs, lambda _days: rates, failure
+
+
 def replay_batches(spark: SparkSession, docs: DataFrame, wh: Warehouse, run_id: str,
-                   rate_lookup: Callable[[DataFrame], DataFrame], batch_col: str = "batch_no",
+                   rate_lookup: Callable[..., DataFrame], batch_col: str = "batch_no",
                    currency_key: int = DEFAULT_CURRENCY_KEY) -> DataFrame:
     """Load every delivery batch in ascending order, each on what earlier ones left.
 
     Because loads are insert-only, a key is stored before batch ``b`` exactly when the
     warehouse held it or an earlier batch offered it. So instead of one full run per
-    batch (each re-reading every target key), one pass flags for every batch the rows
+    batch (each re-reading every target key), one pass finds for every batch the rows
     its run appends: null keys always, other keys only in the first batch offering them.
-    All documents are validated first; a missing rate fails before any append. Detail
-    ids rise with the batch. Returns
-    ``batch_no, table_name, inserted`` for every batch present and every table.
+    Detail ids rise with the batch. Returns ``batch_no, table_name, inserted`` for every
+    batch present and every table.
+
+    A batch with an unreadable order time or a new day without a rate writes nothing and
+    fails the job there: the batches before it are loaded, then the error is raised.
     """
-    validate_documents(docs)
-    loads = warehouse_loads(docs, wh, rate_lookup, currency_key, batch_col=batch_col)
-    counts = run_loads(spark, wh, run_id, loads, batch_col=batch_col)
+    rates, failure = rate_lookup, None
+    if not wh.has_finished(run_id):
+        docs, rates, failure = _loadable_batches(docs, wh, rate_lookup, batch_col, currency_key)
+    loads = warehouse_loads(docs, wh, rates, currency_key, batch_col=batch_col)
+    counts = run_loads(spark, wh, f"{run_id}-before-{failure[0]}" if failure else run_id, loads, batch_col=batch_col)
+    if failure:
+        raise ValueError(f"batch {failure[0]} was not loaded: {failure[1]}")
     batches = docs.select(F.col(batch_col).alias("batch_no")).distinct()
     grid = batches.select("batch_no", F.explode(F.array(*[F.lit(t) for t in LOAD_ORDER]))
                           .alias("table_name"))

@@ -953,3 +953,6 @@ SELECT url, element_no, d.id AS id, d.customer AS customer, d.total_price AS tot
        d.created_at AS created_at, d.line_items AS line_items
 FROM typed
 """
+
+# Which rows are new does not depend on where the rates come from.
+REPLAY_BATCHES_FROM_SERVICE_SQL = LOAD_BATCHES_IN_ORDER_SQL

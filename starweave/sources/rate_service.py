@@ -48,12 +48,12 @@ def rates_from_responses(responses: DataFrame, endpoint: str = DEFAULT_ENDPOINT,
     """
     answers = latest_answers(responses)
 
-    def lookup(days: DataFrame) -> DataFrame:
+    def lookup(days: DataFrame, strict: bool = True) -> DataFrame:
         urls = days.select("order_date").distinct().withColumn(
             "request_url", rate_request_url(F.col("order_date"), endpoint, base, symbol))
         answered = urls.join(answers, "request_url", "left").select(
             "order_date", extract_rate(F.col("body"), symbol).alias("exchange_rate"))
-        return _fail_when_missing(answered, symbol)
+        return _fail_when_missing(answered, symbol) if strict else answered
     return lookup
 
 
@@ -95,12 +95,12 @@ def rates_from_http(fetch: Callable[[str], str | None] | None = None, endpoint:
             yield pd.DataFrame({"request_url": pdf["request_url"],
                                 "body": [fetcher(u) for u in pdf["request_url"]]})
 
-    def lookup(days: DataFrame) -> DataFrame:
+    def lookup(days: DataFrame, strict: bool = True) -> DataFrame:
         urls = days.select("order_date").distinct().withColumn(
             "request_url", rate_request_url(F.col("order_date"), endpoint, base, symbol))
         bodies = (urls.select("request_url").repartition(concurrency)
                   .mapInPandas(fetch_batches, "request_url string, body string"))
         answered = urls.join(bodies, "request_url", "left").select(
             "order_date", extract_rate(F.col("body"), symbol).alias("exchange_rate"))
-        return _fail_when_missing(answered, symbol)
+        return _fail_when_missing(answered, symbol) if strict else answered
     return lookup

@@ -9,6 +9,7 @@ stored without being copied.
 
 from __future__ import annotations
 
+import json
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,10 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starweave.schemas import STORED_TABLE_NAMES, WAREHOUSE_TABLES
-from starweave.sources.files import list_dirs, mark_committed, path_exists, read_text, write_text
+from starweave.sources.files import committed, list_dirs, mark_committed, path_exists, read_text, write_text
 
-#: Marker written into a run folder once its append has finished.
-COMMIT_MARKER = "_COMMITTED"
+#: File in the folder of a run that replaced the table: the run folders it replaced.
+REPLACED_RUNS = "_REPLACES"
 
 
 class ParquetTable:
@@ -38,16 +39,28 @@ class ParquetTable:
 
     def has_run(self, run_id: str) -> bool:
         """True when run ``run_id`` has finished appending to this table."""
-        return path_exists(self.spark, posixpath.join(self.run_path(run_id), COMMIT_MARKER))
+        return committed(self.spark, self.run_path(run_id))
+
+    def _stored(self) -> tuple[tuple[str, ...], list[str]]:
+        """Seed locations and run folders that hold the stored rows, without replaced ones."""
+        runs = [d for d in list_dirs(self.spark, self.location)
+                if d.startswith("run-") and committed(self.spark, posixpath.join(self.location, d))]
+        seeds, replaced = self.seeds, set()
+        for run in runs:
+            text = read_text(self.spark, posixpath.join(self.location, run, REPLACED_RUNS))
+            if text is not None:
+                seeds = ()
+                replaced.update(json.loads(text))
+        return seeds, [d for d in runs if d not in replaced]
 
     def committed_runs(self) -> list[str]:
-        return [d for d in list_dirs(self.spark, self.location)
-                if d.startswith("run-")
-                and path_exists(self.spark, posixpath.join(self.location, d, COMMIT_MARKER))]
+        """Folders of the finished runs whose rows are stored."""
+        return self._stored()[1]
 
     def read(self) -> DataFrame:
         """All stored rows: seeds plus every committed run folder."""
-        paths = list(self.seeds) + [posixpath.join(self.location, d) for d in self.committed_runs()]
+        seeds, runs = self._stored()
+        paths = list(seeds) + [posixpath.join(self.location, d) for d in runs]
         if not paths:
             return self.spark.createDataFrame([], self.schema)
         reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", "true")
@@ -57,30 +70,38 @@ class ParquetTable:
         """Only the load-key columns, so the scan reads nothing else."""
         return self.read().select(*(keys or self.keys))
 
-    def append(self, rows: DataFrame, run_id: str, partition_by: str | None = None,
-               record_max: tuple[str, ...] = ()) -> None:
-        """Append ``rows`` as run ``run_id``; repeating the call replaces, never duplicates.
+    def write_run(self, rows: DataFrame, run_id: str, keep: tuple[str, ...] = (),
+                  record_max: tuple[str, ...] = ()) -> None:
+        """Write ``rows`` as run ``run_id``, which readers ignore until it is committed.
 
-        ``partition_by`` keeps one extra column as sub-folders of the run (for instance the
-        delivery batch of a replay); readers ignore it. For each column of ``record_max``
-        the run's largest value is written beside its rows, so later runs find the
-        table's maximum without scanning it (see :meth:`max_of`).
+        Columns of ``keep`` are stored beside the table's own (for instance the delivery
+        batch of a replay); readers of the table ignore them. For each column of
+        ``record_max`` the run's largest value is written beside its rows, so later runs
+        find the table's maximum without scanning it (see :meth:`max_of`).
         """
         cols = [F.col(f.name).cast(f.dataType) for f in self.schema.fields]
-        if partition_by:
-            # Range-partition on the folder column: each task writes few folders (few
-            # files), while a large folder is still split over several tasks.
-            out = (rows.select(*cols, partition_by).repartitionByRange(F.col(partition_by))
-                   .write.partitionBy(partition_by))
-        else:
-            out = rows.select(*cols).write
-        out.mode("overwrite").parquet(self.run_path(run_id))
+        rows.select(*cols, *keep).write.mode("overwrite").parquet(self.run_path(run_id))
         for column in record_max:
             top = self.read_run(run_id).agg(F.max(column)).first()[0]
             write_text(self.spark, posixpath.join(self.run_path(run_id), f"_MAX_{column}"),
                        "" if top is None else str(top))
+
+    def commit_run(self, run_id: str) -> None:
+        """Make the rows of a written run part of the table."""
         mark_committed(self.spark, self.run_path(run_id))
 
+    def append(self, rows: DataFrame, run_id: str) -> None:
+        """Append ``rows`` as run ``run_id``; repeating the call replaces, never duplicates."""
+        self.write_run(rows, run_id)
+        self.commit_run(run_id)
+
+    def replace(self, rows: DataFrame, run_id: str) -> None:
+        """Make ``rows`` the whole table; readers see the old rows until the new ones are complete."""
+        replaced = self.committed_runs()
+        self.write_run(rows, run_id)
+        write_text(self.spark, posixpath.join(self.run_path(run_id), REPLACED_RUNS), json.dumps(replaced))
+        self.commit_run(run_id)
+
     def max_of(self, column: str) -> int | None:
         """Largest stored value of an integer ``column``.
 
@@ -154,6 +175,10 @@ class Warehouse:
     def run_summary_path(self, run_id: str) -> str:
         return posixpath.join(self.root, "_runs", f"run-{run_id}.json")
 
+    def has_finished(self, run_id: str) -> bool:
+        """True when run ``run_id`` has committed all its tables."""
+        return path_exists(self.spark, self.run_summary_path(run_id))
+
 
 class JdbcTable:
     """A warehouse table behind a JDBC url.

@@ -161,3 +161,47 @@ def test_rates_from_a_live_service_with_an_injected_fetch(spark):
     missing = spark.createDataFrame([(date(2020, 3, 8),)], "order_date date")
     with pytest.raises(Exception):
         rates_from_http(answers.get)(missing).collect()
+
+
+def test_strict_keys_fail_before_any_append(spark, warehouse):
+    rates = load_plans.rates_from_quotes(quotes(spark))
+    # Customer 12 comes with two emails, so its key gets two rows.
+    with pytest.raises(ValueError, match="dim_customer: several new rows"):
+        load_plans.load_warehouse(spark, documents(spark, BATCH_2), warehouse, "twice", rates, on_conflict="error")
+    guest = documents(spark, [dict(BATCH_1[0], customer=None)])
+    with pytest.raises(ValueError, match="dim_customer: new rows with a null in customer_id"):
+        load_plans.load_warehouse(spark, guest, warehouse, "guest", rates, null_keys="error")
+    assert all(warehouse.read(name).count() == 0 for name in load_plans.LOAD_ORDER)
+
+
+@pytest.mark.parametrize("created_at, reason", [("yesterday", "created_at"), ("2020-03-01T10:00:00Z", "no rate")])
+def test_replay_keeps_the_batches_before_a_failing_one(spark, warehouse, created_at, reason):
+    rates = load_plans.rates_from_quotes(quotes(spark))
+    docs = (documents(spark, BATCH_1, 1).unionByName(documents(spark, [dict(BATCH_1[0], id=9, created_at=created_at)], 2))
+            .unionByName(documents(spark, BATCH_2, 3)))
+    with pytest.raises(ValueError, match=f"batch 2 was not loaded: .*{reason}"):
+        load_plans.replay_batches(spark, docs, warehouse, "r", rates)
+    assert _keys(warehouse.read("fact_order"), "order_id") == [1, 2, 3]
+
+
+def test_a_small_batch_does_not_shuffle_the_stored_keys(spark):
+    from starweave.operators.keys import new_rows
+
+    root = scratch_path(spark, "tests", "keys", unique=True)
+    spark.range(1000).withColumnRenamed("id", "k").write.parquet(f"{root}/stored")
+    spark.createDataFrame([(5, 1), (2000, 2), (None, 3)], "k long, v int").write.parquet(f"{root}/offered")
+    new = new_rows(spark.read.parquet(f"{root}/offered"), spark.read.parquet(f"{root}/stored"), ["k"])
+    assert sorted(r.v for r in new.collect()) == [2, 3]
+    assert "Exchange hashpartitioning" not in new._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_replaced_table_is_what_the_warehouse_reads(spark):
+    root = scratch_path(spark, "tests", "replaced", unique=True)
+    schema = "customer_id long, customer_name string, customer_email string"
+    spark.createDataFrame([(1, "Ada", "a@example.com")], schema).write.parquet(f"{root}/seed")
+    wh = Warehouse(spark, f"{root}/wh", {"dim_customer": [f"{root}/seed"]})
+    table = wh.table("dim_customer")
+    table.append(spark.createDataFrame([(2, "Bo", None)], schema), "first")
+    table.replace(table.read().withColumn("customer_name", F.upper("customer_name")), "upper")
+    table.append(spark.createDataFrame([(3, "Cy", None)], schema), "later")
+    assert sorted(r.customer_name for r in wh.read("dim_customer").collect()) == ["ADA", "BO", "Cy"]
