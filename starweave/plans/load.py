@@ -162,15 +162,15 @@ def run_loads(spark: SparkSession, wh: Warehouse, run_id: str, loads: list[Table
         list(pool.map(lambda load: _write_new_rows(spark, wh, run_id, load, batch_col, on_conflict, null_keys),
                       pending))
 
-    results = []
     for load in loads:
         table = wh.table(load.name)
         if not table.has_run(run_id):
             table.commit_run(run_id)
         if stop_after == load.name:
             raise LoadStopped(f"run {run_id} stopped after appending {load.name}")
-    for load in loads:
-        results.extend(_counts(spark, wh, run_id, load, batch_col))
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        counts = pool.map(lambda load: _counts(spark, wh, run_id, load, batch_col), loads)
+        results = [row for rows in counts for row in rows]
 
     write_text(spark, summary_path, json.dumps(results))
     remove_own(spark, wh.staging_root(run_id))
@@ -260,7 +260,7 @@ def _loadable_batches(docs: DataFrame, wh: Warehouse, rate_lookup: Callable[...,
     if bad is not None:
         failure = (bad[0], f"null or unparseable created_at, e.g. {bad[1]!r}")
         docs = _before(docs, batch_col, bad[0])
-    days = order_days(docs, currency_key, (batch_col,)).checkpoint()
+    days = order_days(docs, currency_key, (batch_col,))
     table = wh.table("fact_exchange_rate")
     new_days = new_rows(days, table.read_keys(), table.keys, batch_col).checkpoint()
     rates = rate_lookup(new_days.select("order_date").distinct(), strict=False).checkpoint()
