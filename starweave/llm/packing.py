@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starweave.llm.tokens import encoder
+from starweave.llm.words import slices
 
 #: Pieces that one group packs. Beyond some thousands, more hardly save any sequence.
 GROUP_PIECES = 1 << 14
@@ -27,6 +28,22 @@ GROUP_PIECES = 1 << 14
 PIECES = "array<struct<piece:int,start:bigint,length:bigint,ids:binary>>"
 
 
+def _pieces(documents: list[np.ndarray], capacity: int) -> pa.Array:
+    """Cut each document's token ids into pieces, a list of them for each document."""
+    lengths = np.array([len(ids) for ids in documents])
+    counts = -(-lengths // capacity)
+    ends = np.cumsum(counts)
+    piece = np.arange(ends[-1]) - np.repeat(ends - counts, counts)
+    first = np.repeat((lengths - 1) % capacity + 1, counts)
+    length = np.where(piece == 0, first, capacity)
+    start = np.where(piece == 0, 0, first + (piece - 1) * capacity)
+    # Pieces follow each other in the joined ids, so these are stored as they are.
+    limits = np.append(0, np.cumsum(4 * length)).astype(np.int32)
+    ids = pa.Array.from_buffers(pa.binary(), len(piece), [None, pa.py_buffer(limits), pa.py_buffer(np.concatenate(documents))])
+    parts = pa.StructArray.from_arrays([pa.array(piece, pa.int32()), pa.array(start), pa.array(length), ids], ["piece", "start", "length", "ids"])
+    return pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), parts)
+
+
 def tokenized_pieces(docs: DataFrame, tokenizer: str, *, capacity: int = 2048, text: str = "text", end_id: int = 0) -> DataFrame:
     """Add piece, start, length and ids (little-endian 32-bit) to documents, a row per piece.
 
@@ -35,15 +52,11 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, *, capacity: int = 2048, t
     length, of which the first may be shorter. Columns of these names are replaced.
     """
     @F.arrow_udf(PIECES)
-    def cut(texts: pa.Array) -> pa.Array:
+    def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encode, end = encoder(tokenizer), np.array([end_id], dtype="<u4")
-        out = []
-        for t in texts:
-            ids = np.concatenate([*encode([t.as_py()]), end])
-            first = (len(ids) - 1) % capacity + 1
-            cuts = [0, *range(first, len(ids) + 1, capacity)]
-            out.append([{"piece": k, "start": a, "length": b - a, "ids": ids[a:b].tobytes()} for k, (a, b) in enumerate(zip(cuts, cuts[1:]))])
-        return pa.array(out, pa.list_(pa.struct([("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary())])))
+        for texts in batches:
+            for part in slices(texts):
+                yield _pieces([np.append(ids, end) for ids in encode(part.to_pylist())], capacity)
 
     kept = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("piece", "start", "length", "ids")]
     return docs.withColumn("_piece", F.explode(cut(F.col(text)))).select(*kept, "_piece.*")

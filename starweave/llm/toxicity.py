@@ -9,6 +9,7 @@ say which sentences offend.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -114,16 +115,16 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, *, max_documents: int = 409
     chosen = F.broadcast(labels.where(sampled("doc_id", rate)))
 
     @F.arrow_udf("struct<features:binary,sentences:binary>")
-    def numbered(texts: pa.Array) -> pa.Array:
-        features, sentences = [], []
-        for part in slices(texts):
+    def numbered(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for part in (part for texts in batches for part in slices(texts)):
+            features, sentences = [], []
             words = word_hashes(part, NO_LETTER, PREFIXES)
             number, starts = _features(words), _sentence_starts(words)
             for a, b in zip(words.bounds, words.bounds[1:]):
                 features.append(np.ascontiguousarray(number[:, a:b].T).tobytes())
                 own = starts[np.searchsorted(starts, a): np.searchsorted(starts, b)] - a
                 sentences.append(np.diff(np.append(own, b - a)).astype(np.int32).tobytes())
-        return pa.StructArray.from_arrays([pa.array(features, pa.binary()), pa.array(sentences, pa.binary())], ["features", "sentences"])
+            yield pa.StructArray.from_arrays([pa.array(features, pa.binary()), pa.array(sentences, pa.binary())], ["features", "sentences"])
 
     rows = (docs.where("text is not null").select("doc_id", "text").join(chosen, "doc_id")
             .select("toxic", numbered("text").alias("x")).select("toxic", "x.*").where("length(sentences) > 0").toArrow())
