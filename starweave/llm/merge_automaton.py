@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import unicodedata
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
 
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starweave.llm.tokens import BYTE_LETTERS, CACHED_PIECES, CACHED_WORDS
+from starweave.llm.words import slices
 
 #: Ranks after every merge: of a token itself, and of one that was never closed.
 _ALWAYS, _NEVER = 1 << 60, 1 << 61
@@ -166,10 +168,12 @@ def encode_words(docs: DataFrame, tokenizer: str, *, text: str = "text") -> Data
     Columns of these names that docs has already are replaced.
     """
     @F.arrow_udf("struct<ids:binary,decoded:string>")
-    def encoded(texts: pa.Array) -> pa.Array:
+    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encode = word_encoder(tokenizer).encode
-        both = [encode(t.as_py()) for t in texts]
-        return pa.StructArray.from_arrays([pa.array([i for i, _ in both], pa.binary()), pa.array([d for _, d in both], pa.string())], ["ids", "decoded"])
+        for texts in batches:
+            for part in slices(texts):
+                both = [encode(t.as_py()) for t in part]
+                yield pa.StructArray.from_arrays([pa.array([i for i, _ in both], pa.binary()), pa.array([d for _, d in both], pa.string())], ["ids", "decoded"])
 
     kept = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("ids", "decoded")]
     return docs.withColumn("_encoded", encoded(F.col(text))).select(*kept, "_encoded.*")
