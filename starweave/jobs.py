@@ -440,6 +440,43 @@ def replay_batches_from_service(spark: SparkSession, data_dir: str) -> DataFrame
                                      rates_from_responses(read_table(spark, data_dir, "rate_responses")))
 
 
+def load_warehouse_with_unique_keys(spark: SparkSession, data_dir: str, on_conflict: str = "refuse",
+                                    null_keys: str = "refuse") -> DataFrame:
+    """The whole run into tables that enforce their keys; rows appended and refused per table."""
+    wh = fresh_warehouse(spark, data_dir, "load-unique-keys")
+    return load_plans.load_with_unique_keys(
+        spark, _docs(spark, data_dir), wh, "load", load_plans.rates_from_quotes(_quotes(spark, data_dir)), on_conflict, null_keys)
+
+
+def load_warehouse_from_raw_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole run from raw JSON Lines and fetched pages; rows offered and inserted per table.
+
+    Bad lines, bad page elements and urls without a usable page are written as tables beside
+    the warehouse and never stop the run.
+    """
+    from starweave.plans.feeds import split_feeds
+    wh = fresh_warehouse(spark, data_dir, "load-raw-feeds")
+    docs = split_feeds(spark, read_table(spark, data_dir, "order_json_text"), read_table(spark, data_dir, "doc_fetches"),
+                       f"{wh.root}/_feeds")
+    return load_plans.load_warehouse(spark, docs, wh, "load", load_plans.rates_from_quotes(_quotes(spark, data_dir)))
+
+
+def sync_orders_to_latest_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored order lines after headers and lines were replaced by each order's latest delivery."""
+    from starweave.plans.sync import sync_orders
+    wh = fresh_warehouse(spark, data_dir, "sync")
+    sync_orders(_docs(spark, data_dir), wh, "sync")
+    return wh.read("fact_order_detail").select("order_detail_id", "product_order_id", "order_id", "product_id",
+                                               "sale_price", "date_key", "currency_key")
+
+
+def order_line_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored order line with its customer, product and price in CAD, written as a table."""
+    from starweave.plans.mart import order_line_mart as mart
+    wh = loaded_warehouse(spark, data_dir)
+    return _rewrite(spark, mart(*(wh.read(name) for name in load_plans.LOAD_ORDER)), "order_line_mart")
+
+
 # --- rate service ------------------------------------------------------------------------
 
 def extract_rates(spark: SparkSession, data_dir: str) -> DataFrame:

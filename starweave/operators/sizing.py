@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starweave.session import scratch_path
+
 #: Row bound under which a lookup table is broadcast. Per-day rate tables hold one row
 #: per calendar day and pair (a few thousand rows for a decade), far below it.
 DEFAULT_BROADCAST_ROWS = 2_000_000
@@ -20,3 +22,14 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def written(df: DataFrame) -> DataFrame:
+    """The rows of ``df`` as a table in the shared folder, whose size Spark knows.
+
+    As one side of a join it is broadcast if small. If not, both sides come straight from a
+    shuffle, so adaptive execution can split a key that holds many rows.
+    """
+    path = scratch_path(df.sparkSession, "written", unique=True)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -32,6 +32,7 @@ from pyspark.sql import types as T
 from starweave.functions.times import order_time
 from starweave.operators.asof import asof_rates
 from starweave.operators.keys import all_not_null, assign_surrogate_keys, new_rows, place_rows
+from starweave.operators.sizing import written
 from starweave.plans.star import (
     build_dim_customer, build_dim_product, build_fact_order, build_fact_order_detail, order_days,
 )
@@ -80,8 +81,33 @@ def rates_from_quotes(quotes: DataFrame, base: str = "USD", symbol: str = "CAD")
     return lookup
 
 
+#: Table whose own key is generated, so that its load key may repeat or hold nulls.
+GENERATED_KEY = "fact_order_detail"
+
+
+def _refuse(rows: DataFrame, wh: Warehouse, run_id: str, load: TableLoad, on_conflict: str, null_keys: str) -> DataFrame:
+    """Set aside the new rows that a table with a primary key can't take; return the others.
+
+    Refused rows are written with their table and the reason, null_key or conflict. Of several
+    rows for one key none is taken.
+    """
+    known = all_not_null(load.keys)
+    repeated = written(rows.where(known).groupBy(*load.keys).count().where("count > 1").drop("count"))
+    refused = rows.where(F.lit(False)).withColumn("reason", F.lit(""))
+    if null_keys == "refuse":
+        refused = refused.unionByName(rows.where(~known).withColumn("reason", F.lit("null_key")))
+        rows = rows.where(known)
+    if on_conflict == "refuse":
+        refused = refused.unionByName(rows.join(repeated, list(load.keys), "left_semi").withColumn("reason", F.lit("conflict")))
+        rows = rows.join(repeated, list(load.keys), "left_anti")
+    refused.withColumn("table_name", F.lit(load.name)).write.mode("overwrite").parquet(wh.refused_path(run_id, load.name))
+    return rows
+
+
 def _check_keys(rows: DataFrame, load: TableLoad, on_conflict: str, null_keys: str) -> None:
     """Fail if the rows about to be appended break the rules a strict target has for keys."""
+    if load.name == GENERATED_KEY:
+        return
     known = all_not_null(load.keys)
     if null_keys == "error" and not rows.where(~known).isEmpty():
         raise ValueError(f"{load.name}: new rows with a null in {', '.join(load.keys)}")
@@ -101,6 +127,8 @@ def _write_new_rows(spark: SparkSession, wh: Warehouse, run_id: str, load: Table
         mark_committed(spark, path)
     offered = spark.read.schema(load.offered.schema).parquet(path)
     rows = new_rows(offered, table.read_keys(load.keys), load.keys, batch_col)
+    if load.name != GENERATED_KEY and "refuse" in (on_conflict, null_keys):
+        rows = _refuse(rows, wh, run_id, load, on_conflict, null_keys)
     if load.complete is not None:
         rows = load.complete(rows, wh.staging_path(run_id, load.name, "work"))
     table.write_run(rows, run_id, keep=(batch_col,) if batch_col else (),
@@ -147,10 +175,11 @@ def run_loads(spark: SparkSession, wh: Warehouse, run_id: str, loads: list[Table
 
     A load key may get several rows at once and null keys are appended, as into a table
     without constraints. ``on_conflict="error"`` and ``null_keys="error"`` fail the run
-    instead, before anything is committed, as a primary key would.
+    instead, before anything is committed, as a primary key would; ``"refuse"`` sets such rows
+    aside and loads the rest. Order lines have a generated key and are always appended.
     """
-    if on_conflict not in ("keep", "error") or null_keys not in ("insert", "error"):
-        raise ValueError("on_conflict is 'keep' or 'error', null_keys is 'insert' or 'error'")
+    if on_conflict not in ("keep", "error", "refuse") or null_keys not in ("insert", "error", "refuse"):
+        raise ValueError("on_conflict is 'keep', 'error' or 'refuse', null_keys is 'insert', 'error' or 'refuse'")
     summary_path = wh.run_summary_path(run_id)
     schema = SUMMARY_SCHEMA if batch_col is None else BATCH_SUMMARY_SCHEMA
     done = read_text(spark, summary_path)
@@ -229,6 +258,29 @@ def load_warehouse(spark: SparkSession, docs: DataFrame, wh: Warehouse, run_id:
     return run_loads(spark, wh, run_id, loads, stop_after=stop_after, on_conflict=on_conflict, null_keys=null_keys)
 
 
+def load_with_unique_keys(spark: SparkSession, docs: DataFrame, wh: Warehouse, run_id: str,
+                          rate_lookup: Callable[[DataFrame], DataFrame],
+                          on_conflict: str = "refuse", null_keys: str = "refuse") -> DataFrame:
+    """One whole run into tables that enforce their keys.
+
+    Returns ``table_name, offered, inserted, null_keys, conflicts``; the last two count the
+    rows refused because their key holds a null or has several new rows. The refused rows
+    stay in the warehouse's ``_refused`` folder. With ``"error"`` such a row fails the run.
+    """
+    counts = load_warehouse(spark, docs, wh, run_id, rate_lookup, on_conflict=on_conflict, null_keys=null_keys)
+    refused = spark.createDataFrame([], "table_name string, reason string")
+    if "refuse" in (on_conflict, null_keys):
+        for name in LOAD_ORDER:
+            if name != GENERATED_KEY:
+                rows = spark.read.schema("table_name string, reason string").parquet(wh.refused_path(run_id, name))
+                refused = refused.unionByName(rows)
+    reasons = refused.groupBy("table_name").agg(
+        F.count_if(F.col("reason") == "null_key").alias("null_keys"), F.count_if(F.col("reason") == "conflict").alias("conflicts"))
+    return counts.join(reasons, "table_name", "left").select(
+        "table_name", "offered", "inserted", F.coalesce("null_keys", F.lit(0)).cast("bigint").alias("null_keys"),
+        F.coalesce("conflicts", F.lit(0)).cast("bigint").alias("conflicts"))
+
+
 def load_one_table(spark: SparkSession, docs: DataFrame, wh: Warehouse, run_id: str,
                    table: str, rate_lookup: Callable[[DataFrame], DataFrame] | None = None,
                    detail_keys: tuple[str, ...] = ("order_id", "product_id"),

@@ -956,3 +956,48 @@ FROM typed
 
 # Which rows are new does not depend on where the rates come from.
 REPLAY_BATCHES_FROM_SERVICE_SQL = LOAD_BATCHES_IN_ORDER_SQL
+
+ORDER_LINE_MART_SQL = LOADED_WAREHOUSE_CTES + """,
+buyer AS (SELECT order_id, min(customer_id) AS customer_id FROM fact_order GROUP BY 1),
+named AS (SELECT customer_id, min(customer_name) AS customer_name FROM dim_customer GROUP BY 1),
+product AS (
+  SELECT * FROM dim_product
+  QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY product_name NULLS LAST, product_sku NULLS LAST) = 1
+),
+day_rate AS (SELECT date_key, currency_key, max(exchange_rate) AS rate FROM fact_exchange_rate GROUP BY 1, 2)
+SELECT d.order_id, d.product_order_id, d.date_key, b.customer_id, n.customer_name, d.product_id,
+       p.product_sku, p.product_name, d.sale_price, CAST(round(d.sale_price * r.rate, 2) AS DECIMAL(38,2)) AS sale_price_cad
+FROM fact_order_detail d LEFT JOIN buyer b ON b.order_id = d.order_id
+LEFT JOIN named n ON n.customer_id = b.customer_id LEFT JOIN product p ON p.product_id = d.product_id
+LEFT JOIN day_rate r ON r.date_key = d.date_key AND r.currency_key = d.currency_key
+"""
+
+
+def _unique(table: str, offered: str, new: str, key: str) -> str:
+    """Counts for a table with a primary key; ``key`` is null where any part of the key is."""
+    return f"""
+SELECT '{table}' AS table_name, (SELECT count(*) FROM {offered}) AS offered,
+       count(*) FILTER (WHERE k IS NOT NULL AND n = 1) AS inserted,
+       count(*) FILTER (WHERE k IS NULL) AS null_keys, count(*) FILTER (WHERE k IS NOT NULL AND n > 1) AS conflicts
+FROM (SELECT {key} AS k, count(*) OVER (PARTITION BY {key}) AS n FROM {new}) x"""
+
+
+LOAD_WAREHOUSE_WITH_UNIQUE_KEYS_SQL = LOADED_WAREHOUSE_CTES + " UNION ALL ".join([
+    _unique("dim_customer", "off_customer", "new_customer", "customer_id"),
+    _unique("dim_product", "off_product", "new_product", "product_id"),
+    _unique("fact_exchange_rate", "off_rate", "new_rate", "CAST(date_key AS BIGINT) * 1000 + currency_key"),
+    _unique("fact_order", "off_order", "new_order", "order_id"),
+    " SELECT 'fact_order_detail', (SELECT count(*) FROM off_detail), (SELECT count(*) FROM new_detail), 0, 0"])
+
+# The lines' rules also hold for the elements of usable pages; good ones stand in for order_docs.
+LOAD_WAREHOUSE_FROM_RAW_FEEDS_SQL = INGEST_ORDER_JSON_LINES_SQL.replace("WITH l AS (", """WITH usable AS (
+  SELECT url, arg_max(body, fetched_at) AS body FROM doc_fetches
+  WHERE status = 200 AND json_valid(body) AND json_type(body) = 'ARRAY' GROUP BY url
+),
+l AS (
+  SELECT url AS file_name, 0 AS line_no, CAST(unnest(json_extract(body, '$[*]')) AS VARCHAR) AS body FROM usable
+  UNION ALL""").partition("SELECT file_name, line_no, d.id AS id")[0] + """,
+order_docs AS (
+  SELECT d.id AS id, d.customer AS customer, d.total_price AS total_price, d.created_at AS created_at,
+         d.line_items AS line_items FROM good
+),""" + LOAD_WAREHOUSE_SQL.removeprefix("WITH ")

@@ -109,6 +109,17 @@ def usable_pages(fetches: DataFrame) -> DataFrame:
     return ok.groupBy("url").agg(F.max_by("body", "fetched_at").alias("body"))
 
 
+def classify_page_elements(fetches: DataFrame) -> DataFrame:
+    """Elements of each url's usable page, held to the same rules as lines.
+
+    Adds ``_doc`` (the variant), ``body`` (its text) and ``reason`` (null when good).
+    """
+    elements = usable_pages(fetches).select(
+        "url", F.posexplode(F.variant_get(F.parse_json("body"), "$", "array<variant>")).alias("pos", "_doc"))
+    return elements.select("url", (F.col("pos") + 1).cast("int").alias("element_no"), "_doc", F.to_json("_doc").alias("body"),
+                           document_reason(F.lit(None), F.col("_doc")).alias("reason"))
+
+
 def documents_from_pages(fetches: DataFrame) -> DataFrame:
     """One row per object element of each url's usable page, in array order."""
     pages = usable_pages(fetches)

@@ -22,6 +22,9 @@ from starweave.sources.files import committed, list_dirs, mark_committed, path_e
 #: File in the folder of a run that replaced the table: the run folders it replaced.
 REPLACED_RUNS = "_REPLACES"
 
+#: File in the folder of a run that is stored once another table's run is: that run's folder.
+STORED_WITH = "_STORED_WITH"
+
 
 class ParquetTable:
     """An append-only Parquet table made of optional seed locations plus run folders."""
@@ -39,12 +42,18 @@ class ParquetTable:
 
     def has_run(self, run_id: str) -> bool:
         """True when run ``run_id`` has finished appending to this table."""
-        return committed(self.spark, self.run_path(run_id))
+        return self._committed(self.run_path(run_id))
+
+    def _committed(self, path: str) -> bool:
+        if committed(self.spark, path):
+            return True
+        other = read_text(self.spark, posixpath.join(path, STORED_WITH))
+        return other is not None and committed(self.spark, other)
 
     def _stored(self) -> tuple[tuple[str, ...], list[str]]:
         """Seed locations and run folders that hold the stored rows, without replaced ones."""
         runs = [d for d in list_dirs(self.spark, self.location)
-                if d.startswith("run-") and committed(self.spark, posixpath.join(self.location, d))]
+                if d.startswith("run-") and self._committed(posixpath.join(self.location, d))]
         seeds, replaced = self.seeds, set()
         for run in runs:
             text = read_text(self.spark, posixpath.join(self.location, run, REPLACED_RUNS))
@@ -97,10 +106,14 @@ class ParquetTable:
 
     def replace(self, rows: DataFrame, run_id: str) -> None:
         """Make ``rows`` the whole table; readers see the old rows until the new ones are complete."""
+        self.write_replacement(rows, run_id)
+        self.commit_run(run_id)
+
+    def write_replacement(self, rows: DataFrame, run_id: str) -> None:
+        """Write ``rows`` as a run that takes the place of all stored rows once it is committed."""
         replaced = self.committed_runs()
         self.write_run(rows, run_id)
         write_text(self.spark, posixpath.join(self.run_path(run_id), REPLACED_RUNS), json.dumps(replaced))
-        self.commit_run(run_id)
 
     def max_of(self, column: str) -> int | None:
         """Largest stored value of an integer ``column``.
@@ -166,6 +179,20 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 
+    def replace_together(self, tables: dict[str, DataFrame], run_id: str) -> None:
+        """Make each frame the whole of its table, all in the one step that commits the first."""
+        first, *others = tables
+        for name, rows in tables.items():
+            self.table(name).write_replacement(rows, run_id)
+        for name in others:
+            write_text(self.spark, posixpath.join(self.table(name).run_path(run_id), STORED_WITH),
+                       self.table(first).run_path(run_id))
+        self.table(first).commit_run(run_id)
+
+    def refused_path(self, run_id: str, name: str) -> str:
+        """Folder of the rows that a run refused to append to a table."""
+        return posixpath.join(self.root, "_refused", f"run-{run_id}", name)
+
     def staging_root(self, run_id: str) -> str:
         return posixpath.join(self.root, "_staging", f"run-{run_id}")
 

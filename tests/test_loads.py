@@ -205,3 +205,72 @@ def test_a_replaced_table_is_what_the_warehouse_reads(spark):
     table.replace(table.read().withColumn("customer_name", F.upper("customer_name")), "upper")
     table.append(spark.createDataFrame([(3, "Cy", None)], schema), "later")
     assert sorted(r.customer_name for r in wh.read("dim_customer").collect()) == ["ADA", "BO", "Cy"]
+
+
+def test_unique_keys_refuse_null_and_conflicting_rows_only(spark, warehouse):
+    rates = load_plans.rates_from_quotes(quotes(spark))
+    # Customer 12 comes with two emails and one order has no customer.
+    docs = documents(spark, BATCH_2 + [dict(BATCH_1[2], id=7, customer=None)])
+    got = {r.table_name: tuple(r)[1:] for r in load_plans.load_with_unique_keys(spark, docs, warehouse, "u", rates).collect()}
+    assert got["dim_customer"] == (4, 1, 1, 2)
+    assert got["fact_order"] == (4, 4, 0, 0)
+    assert got["fact_order_detail"] == (8, 8, 0, 0)
+    assert _keys(warehouse.read("dim_customer"), "customer_id") == [10]
+    refused = spark.read.parquet(warehouse.refused_path("u", "dim_customer")).collect()
+    assert sorted((r.table_name, r.reason) for r in refused) == [("dim_customer", "conflict")] * 2 + [("dim_customer", "null_key")]
+
+
+def test_sync_replaces_header_and_lines_together(spark, warehouse):
+    from starweave.plans.sync import sync_orders
+
+    rates = load_plans.rates_from_quotes(quotes(spark))
+    load_plans.load_warehouse(spark, documents(spark, BATCH_1), warehouse, "b1", rates)
+    before = {r.product_order_id: r.order_detail_id for r in warehouse.read("fact_order_detail").collect()}
+    # Order 2 came again with another total and two more lines, then order 3 without any.
+    later = documents(spark, BATCH_1[2:3], 1).unionByName(documents(spark, BATCH_2[:1], 2)).unionByName(documents(spark, BATCH_1[3:], 2))
+    for run in ("s1", "s2"):
+        sync_orders(later, warehouse, run)
+        totals = {r.order_id: str(r.total_price) for r in warehouse.read("fact_order").collect()}
+        assert totals == {1: "30.00", 2: "45.00", 3: "5.00"}
+        lines = {r.product_order_id: r.order_detail_id for r in warehouse.read("fact_order_detail").collect()}
+        assert sorted(lines) == [101, 102, 201, 202, 203, 204] and len(set(lines.values())) == 6
+        assert all(lines[k] == before[k] for k in (101, 102))
+    with pytest.raises(ValueError, match="created_at"):
+        sync_orders(documents(spark, [dict(BATCH_1[0], created_at="soon")], 3), warehouse, "s3")
+    assert warehouse.read("fact_order").count() == 3
+
+
+def test_tables_replaced_together_change_in_one_step(spark, warehouse):
+    rows = spark.createDataFrame([(1, "Ada", None)], "customer_id long, customer_name string, customer_email string")
+    products = spark.createDataFrame([(5, None, "Mug")], "product_id long, product_sku string, product_name string")
+    warehouse.table("dim_customer").append(rows, "old")
+    commit, seen = type(warehouse.table("dim_customer")).commit_run, []
+
+    def watched(table, run_id):
+        seen.append((warehouse.read("dim_customer").count(), warehouse.read("dim_product").count()))
+        commit(table, run_id)
+        seen.append((warehouse.read("dim_customer").count(), warehouse.read("dim_product").count()))
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(type(warehouse.table("dim_customer")), "commit_run", watched)
+        warehouse.replace_together({"dim_customer": rows.limit(0), "dim_product": products}, "new")
+    assert seen == [(1, 0), (0, 1)]
+
+
+def test_raw_feeds_set_bad_input_aside(spark):
+    import json
+
+    from starweave.plans.feeds import split_feeds
+    from starweave.sources.snapshots import current_version
+
+    good, bad = json.dumps(BATCH_1[0]), json.dumps(dict(BATCH_1[2], created_at="soon"))
+    lines = spark.createDataFrame([("a", 1, good), ("a", 2, good + "]"), ("a", 3, "  ")], "file_name string, line_no int, body string")
+    pages = [("u", 200, f"[{good}, {bad}, 7, null]", 1), ("v", 500, "oops", 1), ("w", 200, "[", 2)]  # made-up answers
+    fetches = spark.createDataFrame(pages, "url string, status int, body string, fetched_at int")
+    root = scratch_path(spark, "tests", "feeds", unique=True)
+    docs = split_feeds(spark, lines, fetches, root)
+    assert [r.id for r in docs.collect()] == [1, 1] and docs.distinct().count() == 1
+    read = lambda name: spark.read.parquet(current_version(spark, root, name)).collect()
+    assert [(r.line_no, r.reason) for r in read("bad_lines")] == [(2, "not_json")]
+    assert sorted((r.element_no, r.reason) for r in read("bad_elements")) == [(2, "bad_created_at"), (3, "not_object"), (4, "not_object")]
+    assert sorted(r.url for r in read("unusable_urls")) == ["v", "w"]
