@@ -16,10 +16,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starweave.llm.samples import sampled
 from starweave.llm.words import CHUNK_BYTES, Words, slices, word_hashes
 
 #: Words whose counts every task holds in memory: at most so many, the most frequent ones.
@@ -37,8 +37,8 @@ STRETCH = 256
 #: Hash that stands for the end of a document, which counts as a word.
 END = np.uint64(0x0E0D)
 
-#: Shares of the documents that the rounds of training read; the last reads all of them.
-SHARES = (1 / 64, 1 / 64, 1 / 64, 1 / 16, 1 / 16, 1 / 4, 1.0)
+#: Rounds of training, each over all documents.
+ROUNDS = 7
 
 
 @dataclass
@@ -127,35 +127,36 @@ def _forward_backward(symbols: np.ndarray, bounds: np.ndarray, start: np.ndarray
     order = np.argsort(-length, kind="stable")
     first, length = cuts[:-1][order], length[order]
     active = np.searchsorted(-length, -np.arange(length[0]), side="left")
-    ahead = []
-    now = start * emit[symbols[first]]
+    # A product with ones sums short rows faster than sum does.
+    ones = np.ones_like(move)
+    ahead, chances = [], []
     for t, n in enumerate(active):
-        if t:
-            now = (now[:n] @ move) * emit[symbols[first[:n] + t]]
-        now = now / now.sum(axis=1, keepdims=True)
+        chances.append(emit[symbols[first[:n] + t]])
+        now = chances[t] * (now[:n] @ move if t else start)
+        now /= now @ ones
         ahead.append(now)
     moves, weight = np.zeros_like(move), np.zeros((len(symbols), len(start)))
     back = np.ones((len(first), len(start)))
     for t in range(len(active) - 1, -1, -1):
         n = active[t]
         chance = ahead[t] * back[:n]
-        weight[first[:n] + t] = chance / chance.sum(axis=1, keepdims=True)
+        weight[first[:n] + t] = chance / (chance @ ones)
         if t:
-            seen = emit[symbols[first[:n] + t]] * back[:n]
+            seen = chances[t] * back[:n]
             before = seen @ move.T
-            scale = (ahead[t - 1][:n] * before).sum(axis=1, keepdims=True)
+            scale = (ahead[t - 1][:n] * before) @ ones
             moves += (ahead[t - 1][:n] / scale).T @ seen
-            back[:n] = before / before.sum(axis=1, keepdims=True)
+            back[:n] = before / (before @ ones)
     emitted = np.stack([np.bincount(symbols, weight[:, k], SYMBOLS) for k in range(len(start))], axis=1)
     return weight[first].sum(axis=0), moves * move, emitted
 
 
 def fit_markov(docs: DataFrame, counts: DataFrame, *, text: str = "text") -> MarkovModel:
-    """Baum-Welch training on documents(doc_id, text) whose words count_words has counted.
+    """Baum-Welch training on documents whose words count_words has counted.
 
-    Tasks sum expected counts over their texts and Spark adds these up. Early rounds read a
-    share of the documents, chosen by a hash of their id, to find the states; the last round
-    reads all documents. Without documents all states are alike.
+    Every round reads all documents: tasks sum expected counts over their texts and Spark
+    adds these up. The texts' symbols are written to the checkpoint folder first, so words
+    are hashed once and not in every round. Without documents all states are alike.
     """
     table = _word_table(counts)
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
@@ -180,19 +181,27 @@ def fit_markov(docs: DataFrame, counts: DataFrame, *, text: str = "text") -> Mar
     emit = mass[:, None] * random.gamma(4.0, 0.25, (SYMBOLS, STATES))
     emit /= emit.sum(axis=0)
 
+    def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch.column(0)):
+                hashes, shared, bounds = _tokens(word_hashes(part, prefixes=(3,)))
+                symbols = _look_up(table, hashes, shared)[1].astype("<u2")
+                yield pa.record_batch([pa.array([symbols[a:b].tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary())], ["symbols"])
+
     def expected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         got = np.zeros((1 + STATES + SYMBOLS, STATES))
         for batch in batches:
-            for part in slices(batch.column(0), 2 * CHUNK_BYTES):
-                hashes, shared, bounds = _tokens(word_hashes(part, prefixes=(3,)))
-                begun, moved, emitted = _forward_backward(_look_up(table, hashes, shared)[1], bounds, start, move, emit)
+            for part in slices(batch.column(0), CHUNK_BYTES // 2):
+                symbols = np.frombuffer(b"".join(part.to_pylist()), dtype="<u2")
+                bounds = np.append(0, np.cumsum(pc.binary_length(part).to_numpy(), dtype=np.int64)) // 2
+                begun, moved, emitted = _forward_backward(symbols, bounds, start, move, emit)
                 got += np.vstack([begun[None, :], moved, emitted])
         at = np.flatnonzero(got)
         yield pa.record_batch([pa.array(at), pa.array(got.ravel()[at])], ["cell", "n"])
 
-    for share in SHARES:
-        chosen = docs.where(F.coalesce(sampled("doc_id", share), F.lit(share == 1.0))).select(text)
-        sums = chosen.mapInArrow(expected, "cell bigint, n double").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    read = docs.select(text).mapInArrow(numbered, "symbols binary").checkpoint()
+    for _ in range(ROUNDS):
+        sums = read.mapInArrow(expected, "cell bigint, n double").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
         got = np.zeros((1 + STATES + SYMBOLS) * STATES)
         got[sums.column("cell").to_numpy()] = sums.column("n").to_numpy()
         got = got.reshape(-1, STATES)

@@ -164,3 +164,14 @@ def test_markov_model_learns_two_languages(spark):
     total, distinct = 500 * 61, 81
     seen = {r["n"]: 1 for r in counts.collect()}
     assert len(seen) <= distinct and sum(r["n"] for r in counts.collect()) == total
+
+
+def test_markov_model_learns_from_few_documents(spark):
+    rng = np.random.default_rng(8)
+    docs = documents(spark, [(i, " ".join(f"{'xy'[i % 2]}{a}" for a in rng.integers(0, 40, 2000))) for i in range(12)])
+    seen = docs.where("doc_id < 8")
+    counts = count_words(seen).checkpoint()
+    model = fit_markov(seen, counts)
+    assert np.ptp(model.emit, axis=1).max() > 0.01
+    held = score_markov(docs, counts, model).where("doc_id >= 8").collect()
+    assert sum(r["score"] - r["base_score"] for r in held) / sum(r["n_tokens"] for r in held) > 0.2
