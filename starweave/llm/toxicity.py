@@ -3,6 +3,7 @@
 Only whole documents are labelled, but a few sentences make a document toxic. Each sentence
 gets a probability from a linear model over its words and word beginnings; a document is
 toxic if any sentence is (noisy-or: one minus the product of the sentences' complements).
+Sentences without evidence stay out of the product, so length alone makes no text toxic.
 The model is trained through that product from document labels, so afterwards it can also
 say which sentences offend.
 """
@@ -26,7 +27,7 @@ BUCKETS = 1 << 20
 #: Bytes of the word beginnings that are features besides the words.
 PREFIXES = (4, 6)
 
-#: Log-odds of a sentence without evidence; keeps a long clean document clean.
+#: Log-odds of a sentence before its evidence is added.
 BIAS = -12.0
 
 _SENTENCE_ENDS = np.zeros(256, dtype=bool)
@@ -79,19 +80,23 @@ def _train(x: np.ndarray, lengths: np.ndarray, per_document: np.ndarray, toxic:
 
     x: features of each word; lengths: words of each sentence; per_document: its sentences.
     Weights are never negative, as a word can only add to the evidence, so only features
-    that occur mostly in toxic documents are worth a weight.
+    that occur mostly in toxic documents are worth a weight. Sentences without any of these
+    add nothing to the product.
     """
     sentence = np.repeat(np.arange(len(lengths)), lengths)
     document = np.repeat(np.arange(len(toxic)), per_document)
     useful = _telling(x, document[sentence], toxic)
     some = useful[x].any(axis=1)
     x, sentence = x[some], sentence[some]
+    # Only sentences with such a feature are left, numbered anew.
+    held, sentence = np.unique(sentence, return_inverse=True)
+    document = document[held]
     w, squares = np.zeros(BUCKETS), np.full(BUCKETS, 1e-10)
     balance = np.where(toxic, 0.5 / toxic.sum(), 0.5 / max(1, (~toxic).sum()))
     for step in range(rounds):
         # The bias sinks from an even start, so that early gradients reach every sentence.
         bias = max(BIAS, -4.0 - 0.25 * step)
-        z = bias + np.bincount(sentence, w[x].sum(axis=1), len(lengths))
+        z = bias + np.bincount(sentence, w[x].sum(axis=1), len(held))
         clean = np.bincount(document, _log_clean(z), len(toxic))
         pull = np.where(toxic, np.exp(clean) / np.maximum(-np.expm1(clean), 1e-12), -1.0) * balance
         by_word = (pull[document] * np.exp(-np.logaddexp(0, -z)))[sentence]
@@ -157,16 +162,17 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text: str = "text")
             own: list[list[dict]] = [[] for _ in range(documents)]
             total = np.zeros(documents)
             if len(starts):
-                z = BIAS + np.add.reduceat(weights[_features(words)].sum(axis=0, dtype=np.float64), starts)
+                evidence = np.add.reduceat(weights[_features(words)].sum(axis=0, dtype=np.float64), starts)
+                z = BIAS + evidence
                 at = np.searchsorted(words.bounds, starts, side="right") - 1
-                total = np.bincount(at, _log_clean(z), documents)
+                total = np.bincount(at, np.where(evidence > 0, _log_clean(z), 0.0), documents)
                 for s in np.flatnonzero(z >= 0):
                     a = words.starts[starts[s]]
                     stop = words.offsets[at[s] + 1]
                     b = min(stop, words.starts[starts[s + 1]]) if s + 1 < len(starts) else stop
                     before = words.raw[words.offsets[at[s]]: a]
                     own[at[s]].append({"start": int(np.count_nonzero((before & 0xC0) != 0x80)), "text": words.raw[a:b].tobytes().decode().strip(), "score": float(np.exp(-np.logaddexp(0, -z[s])))})
-            scores.append(-np.expm1(total))
+            scores.append(0.0 - np.expm1(total))
             found += own
         kind = pa.list_(pa.struct([("start", pa.int64()), ("text", pa.string()), ("score", pa.float64())]))
         return pa.StructArray.from_arrays([pa.array(np.concatenate(scores)), pa.array(found, kind)], ["score", "sentences"])

@@ -65,6 +65,15 @@ def test_offending_sentence_is_found_from_document_labels(spark):
     assert all("zarg" in s["text"] or "blorf" in s["text"] for r in found for s in r["sentences"])
 
 
+def test_length_alone_makes_no_text_toxic(spark):
+    # Invented insults; the long text is a clean list.
+    docs = documents(spark, [(i, f"a plain line {i}" + (". you zarg" if i % 2 else "")) for i in range(40)])
+    model = fit_toxicity(docs, spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, toxic int"))
+    texts = documents(spark, [(1, "plain\n" * 200_000), (2, "plain\n" * 200_000 + "you zarg")])
+    clean, toxic = score_toxicity(texts, model).orderBy("doc_id").collect()
+    assert clean["score"] == 0 and toxic["score"] >= 0.5 and len(toxic["sentences"]) == 1
+
+
 def test_language_of_unseen_texts(spark):
     kinds = {"aa": ["bad", "dag", "gab"], "bb": ["xyz", "zyx", "yxz"], "cc": ["mno", "nom", "omn"]}
     rng = np.random.default_rng(2)
