@@ -29,9 +29,13 @@ def without_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in one language: neither without letters nor torn between two languages."""
-    model = fit_language(docs)
-    return identify_language(_carried(docs), model).where("lang_pred != 'und' and not ambiguous").select("row.*")
+    """Documents in one language: neither without letters nor torn between two languages.
+
+    If no document names its language, all that have a letter stay.
+    """
+    found = identify_language(_carried(docs), fit_language(docs))
+    has_language = (F.col("lang_pred") != "und") | F.col("text").rlike(r"\p{L}")
+    return found.where(has_language & ~F.col("ambiguous")).select("row.*")
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
