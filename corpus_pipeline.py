@@ -39,8 +39,11 @@ def in_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest id."""
-    dropped = near_duplicates(docs).where("not kept").select("doc_id").distinct()
+    """One document of each group of near duplicates, the one with the smallest id.
+
+    Near duplicates share at least 80 % of their runs of five words.
+    """
+    dropped = near_duplicates(docs, percent=80).where("not kept").select("doc_id").distinct()
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 
 

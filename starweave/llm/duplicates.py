@@ -26,9 +26,9 @@ from pyspark.sql import functions as F
 from starweave.llm.words import mix, shingle_hashes, slices, word_hashes
 from starweave.operators.components import connected_components
 
-#: Registers of a band and number of bands. Sets with a similarity of 0.85 share no band
+#: Registers of a band and number of bands. Sets with a similarity of 0.8 share no band
 #: with a probability of 3 in a million.
-ROWS, BANDS = 8, 40
+ROWS, BANDS = 8, 70
 REGISTERS = ROWS * BANDS
 
 #: Rate and base of the registers' exponential scale, and their largest value: a byte each.

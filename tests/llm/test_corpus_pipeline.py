@@ -1,8 +1,17 @@
 """Stages of the corpus pipeline on small made-up documents."""
 
-from corpus_pipeline import in_known_language
+from corpus_pipeline import in_known_language, without_near_duplicates
+from starweave.llm.duplicates import BANDS, ROWS
 
 
 def test_documents_stay_when_no_language_is_named(spark):
     docs = spark.createDataFrame([(1, "some words", None), (2, "漢字", None), (3, "123 !", None), (4, None, None)], "doc_id long, text string, lang string")
     assert {r["doc_id"] for r in in_known_language(spark, docs, "").collect()} == {1, 2}
+
+
+def test_copies_that_share_four_fifths_are_dropped(spark):
+    words = [f"w{i}" for i in range(54)]
+    copy = [*words[:20], "other", *words[21:]]  # shares 45 of 55 runs of five words
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(copy)), (3, "something else")], "doc_id long, text string")
+    assert {r["doc_id"] for r in without_near_duplicates(spark, docs, "").collect()} == {1, 3}
+    assert (1 - 0.8 ** ROWS) ** BANDS < 4e-6
