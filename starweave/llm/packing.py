@@ -71,10 +71,10 @@ def place(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     for at in np.argsort(-lengths, kind="stable"):
         size = int(lengths[at])
         wide = count[size:]
-        # What the sum of squares changes by when a sequence's gap shrinks by `size`; a full
-        # sequence is closed and no longer counts.
+        # Half of what the sum of squares changes by when a sequence's gap shrinks by `size`,
+        # less 1; a full sequence is closed and no longer counts.
         change = count[: capacity + 1 - size] - wide
-        change[0] = 0.5 - wide[0]
+        change[0] = -0.5 - wide[0]
         change[wide == 0] = np.inf
         left = int(change.argmin()) if size else 0
         if size and change[left] < np.inf:

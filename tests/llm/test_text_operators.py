@@ -125,6 +125,26 @@ def test_packing_is_gapless_and_near_the_bound(spark):
         assert (offset[own] == np.cumsum(lengths[own]) - lengths[own]).all() and lengths[own].sum() <= 2048
 
 
+def test_each_piece_goes_where_the_sum_of_squares_is_least():
+    capacity = 30
+    for seed in range(20):
+        lengths = np.random.default_rng(seed).integers(1, capacity, 60)
+        sequence, offset = place(lengths, capacity)
+        gaps = np.zeros(capacity + 1, dtype=int)
+        for at in np.argsort(-lengths, kind="stable"):
+            sums = {}
+            for gap in range(lengths[at], capacity):
+                if gaps[gap]:
+                    after = gaps.copy()
+                    after[gap] -= 1
+                    after[gap - lengths[at]] += 1
+                    sums[gap] = (after[1:] ** 2).sum()
+            gap = capacity - offset[at]
+            assert sums[gap] == min(sums.values()) if sums else gap == capacity
+            gaps[gap] -= gap < capacity
+            gaps[gap - lengths[at]] += 1
+
+
 def test_packed_tokens_give_the_texts_back(spark):
     from tokenizers import Tokenizer
 
