@@ -39,12 +39,18 @@ def in_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest id.
+    """One row of each group of near duplicates, the one with the smallest id.
 
-    Near duplicates share at least 80 % of their runs of five words.
+    Near duplicates share at least 80 % of their runs of five words. Ids can repeat or be
+    null, so every row gets a key of its own, written before the search.
     """
-    dropped = near_duplicates(docs, percent=80).where("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    folder = f"{spark.sparkContext.getCheckpointDir()}/rows-{uuid4().hex}"
+    docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")).write.parquet(folder)
+    rows = spark.read.parquet(folder)
+    found = near_duplicates(rows.select(F.col("key").alias("doc_id"), "row.text"), percent=80)
+    named = found.select(F.col("doc_id").alias("key"), "component_id").join(rows.select("key", "row.doc_id"), "key")
+    first = named.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")).alias("first"))
+    return rows.join(first.select("first.key"), "key", "left_semi").select("row.*")
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

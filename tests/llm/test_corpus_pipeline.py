@@ -15,3 +15,10 @@ def test_copies_that_share_four_fifths_are_dropped(spark):
     docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(copy)), (3, "something else")], "doc_id long, text string")
     assert {r["doc_id"] for r in without_near_duplicates(spark, docs, "").collect()} == {1, 3}
     assert (1 - 0.8 ** ROWS) ** BANDS < 4e-6
+
+
+def test_copies_are_dropped_by_row_and_not_by_id(spark):
+    rows = [(5, "the same text"), (5, "the same text"), (None, "no id here"), (None, "no id here"), (7, "the same text"), (7, "another text"), (8, None), (8, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in without_near_duplicates(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([(5, "the same text"), (None, "no id here"), (7, "another text"), (8, None), (8, None)], key=str)
