@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starweave.llm.chat_repair import repair_conversations
+from starweave.llm.divergence import audit_sources
 from starweave.llm.duplicates import near_duplicates
 from starweave.llm.fingerprints import edited_fingerprints
 from starweave.llm.hidden_markov import count_words, fit_markov, score_markov
@@ -20,9 +21,11 @@ from starweave.llm.language import fit_language, identify_language
 from starweave.llm.merge_automaton import encode_words
 from starweave.llm.packing import pack, tokenized_pieces
 from starweave.llm.samples import fold
+from starweave.llm.token_counts import count_tokens
 from starweave.llm.toxicity import fit_toxicity, score_toxicity
 from starweave.llm.url_rules import judge_urls
 from starweave.llm.vector_search import top_products
+from starweave.llm.whitening import whiten
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -118,3 +121,23 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every turn of every conversation, with its repaired role and its rendered text."""
     return repair_conversations(_table(spark, data_dir, "conversations"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the 32 main components of all of them, each with variance 1."""
+    return whiten(_table(spark, data_dir, "embeddings"))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the words of each source are from each other source's, and which words tell it apart."""
+    return audit_sources(_table(spark, data_dir, "documents"))
+
+
+#: Tokens that a model reads at once; longer documents are marked.
+CONTEXT = 512
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is longer than a model's context."""
+    found = count_tokens(_table(spark, data_dir, "documents"), tokenizer_definition("byte_bpe_50k.json"))
+    return found.withColumn("over_limit", F.col("n_tokens") > CONTEXT)
