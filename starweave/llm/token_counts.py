@@ -5,142 +5,202 @@ count of each such pre-token is the same wherever it stands. So the distinct pre
 all texts are tokenized once each, and a text's count is the sum over its pre-tokens of how
 often they occur times how many tokens they make. Frequent pre-tokens are looked up where
 the texts are read; rare ones are joined.
+
+Texts are cut in bulk: what matters about a character is only whether it is a letter, a
+number, white space or something else, and where that changes. The pre-tokenizer itself is
+asked for the kind of each character that occurs.
 """
 
 from __future__ import annotations
 
+import json
 import re
-from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starweave.llm.words import slices
+from starweave.llm.tokens import BYTE_LETTERS
+
+#: Bytes of the table of frequent pre-tokens that every task holds, at 32 an entry and its letters.
+BROADCAST = 16 << 20
 
-#: Size of the table of frequent pre-tokens that every task holds, at 64 bytes an entry and its letters.
-BROADCAST = 8 << 20
+#: Characters that are cut at once.
+CHUNK = 1 << 20
 
-#: Pieces between single spaces whose pre-tokens one task remembers.
-REMEMBERED = 1 << 16
+LETTER, NUMBER, OTHER, WHITE = 1, 2, 3, 4
 
-#: A single space between visible characters: the pre-tokenizer always cuts before it.
-_CUT = re.compile(r"(?<=\S) (?=\S)")
 
-#: Where a space has no visible character beside it; in texts without any, all spaces are cuts.
-_LOOSE = re.compile(r"\s\s|\A\s|\s\Z")
+def _letters(word: str) -> str:
+    """A pre-token in the letters that byte-level vocabularies write for bytes."""
+    return word.encode().decode("latin-1").translate(BYTE_LETTERS)
 
 
-class _Splitter:
-    """Cuts texts into pre-tokens, written in the letters of byte-level vocabularies."""
+class PreTokenizer:
+    """Cuts texts like the byte-level pre-tokenizer of a tokenizers JSON file."""
 
     def __init__(self, definition: str) -> None:
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_str(definition)
         added = tokenizer.get_added_tokens_decoder().values()
-        if tokenizer.normalizer or any(t.lstrip or t.rstrip or t.single_word for t in added):
-            raise ValueError("Pre-tokens can only be counted without a normalizer and without special tokens that take in their surroundings")
+        kind = json.loads(tokenizer.pre_tokenizer.__getstate__()) if tokenizer.pre_tokenizer else {}
+        if (kind.get("type"), kind.get("add_prefix_space"), kind.get("use_regex")) != ("ByteLevel", False, True) or tokenizer.normalizer:
+            raise ValueError("only byte-level vocabularies that leave texts as they are can be counted")
+        if any(t.lstrip or t.rstrip or t.single_word for t in added):
+            raise ValueError("special tokens that depend on their surroundings can't be counted")
         self.tokenize = tokenizer.model.tokenize
-        self.split = tokenizer.pre_tokenizer.pre_tokenize_str
-        longest_first = sorted((t.content for t in added), key=len, reverse=True)
-        self.special = re.compile("|".join(map(re.escape, longest_first)) or r"(?!)")
-
-    def pieces(self, text: str) -> tuple[Counter, int]:
-        """How often each piece occurs that no pre-token reaches beyond, and the number of special tokens."""
-        found: Counter = Counter()
-        sections = self.special.split(text)
-        for section in sections:
-            if section:
-                first, *rest = _CUT.split(section) if _LOOSE.search(section) else section.split(" ")
-                found[first] += 1
-                found.update([" " + piece for piece in rest])
-        return found, len(sections) - 1
-
-    def words(self, piece: str) -> list[str]:
-        return [word for word, _ in self.split(piece)]
+        self._split = tokenizer.pre_tokenizer.pre_tokenize_str
+        self._special = re.compile("|".join(re.escape(t) for t in sorted((t.content for t in added), key=len, reverse=True)) or r"(?!)")
+        self._kinds = np.zeros(0x110000, dtype=np.uint8)
+
+    def _kind(self, character: str) -> int:
+        """A character's kind: that of the run which it continues."""
+        runs = (("a", LETTER), ("1", NUMBER), ("!", OTHER))
+        return next((kind for run, kind in runs if len(self._split(run + character)) == 1), WHITE)
+
+    def sections(self, text: str) -> tuple[list[str], int]:
+        """The text between special tokens, in parts of about CHUNK characters, and the number of these tokens."""
+        found = self._special.split(text)
+        parts = []
+        for section in found:
+            while len(section) > CHUNK and (cut := re.compile(r"(?<=\S) (?=\S)").search(section, CHUNK)):
+                parts.append(section[:cut.start()])
+                section = section[cut.start():]
+            parts.append(section)
+        return [p for p in parts if p], len(found) - 1
+
+    def cut(self, sections: list[str]) -> tuple[pa.Array, np.ndarray]:
+        """The pre-tokens of all sections in one array, and the section of each."""
+        text = "".join(sections)
+        points = np.frombuffer(text.encode("utf-32-le"), dtype=np.uint32)
+        kinds = self._kinds[points]
+        if not kinds.all():
+            for point in np.unique(points[kinds == 0]):
+                self._kinds[point] = self._kind(chr(point))
+            kinds = self._kinds[points]
+        edges = np.append(0, np.cumsum([len(s) for s in sections]))
+        first = np.zeros(len(points) + 3, dtype=bool)
+        first[edges] = True
+        white = kinds == WHITE
+        # Of white space before something visible, the last character stands by itself; a
+        # space belongs to what follows.
+        last = white & ~first[1: len(points) + 1] & ~np.append(white[1:], True)
+        joined = np.append(False, (last & (points == ord(" ")))[:-1])
+        begins = first[: len(points)] | last | ((kinds != np.append(0, kinds[:-1])) & ~joined)
+        self._contract(points, first, begins)
+        at = np.flatnonzero(begins)
+        size = 1 + (points > 0x7F) + (points > 0x7FF) + (points > 0xFFFF)
+        ends = np.append(0, np.cumsum(size))[np.append(at, len(points))]
+        words = pa.Array.from_buffers(pa.large_string(), len(at), [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(text.encode())])
+        return words, np.searchsorted(edges, at, side="right") - 1
+
+    @staticmethod
+    def _contract(points: np.ndarray, first: np.ndarray, begins: np.ndarray) -> None:
+        """Keep the endings 's 't 'm 'd 're 've 'll in one piece where an apostrophe begins a pre-token."""
+        at = np.flatnonzero(begins & (points == ord("'")))
+        after = np.concatenate([points, np.zeros(2, dtype=np.uint32)])
+        one = np.where(first[at + 1], 0, after[at + 1])
+        two = np.where(first[at + 2], 0, after[at + 2])
+        short = np.isin(one, [ord(c) for c in "stmd"])
+        long = ((two == ord("e")) & np.isin(one, [ord("r"), ord("v")])) | ((one == ord("l")) & (two == ord("l")))
+        for found, length in ((at[short], 2), (at[long], 3)):
+            begins[found + 1] = False
+            ends = found + length
+            begins[ends[ends < len(begins)]] = True
 
 
 @lru_cache(maxsize=1)
-def _splitter(definition: str) -> _Splitter:
-    return _Splitter(definition)
+def _pre_tokenizer(definition: str) -> PreTokenizer:
+    return PreTokenizer(definition)
+
+
+def _chunks(splitter: PreTokenizer, texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """Pre-tokens of a column in chunks, with the row of each; and per row the special tokens found."""
+    held, rows, size, special = [], [], 0, np.zeros(len(texts), dtype=np.int64)
+    for row, text in enumerate(texts):
+        sections, special[row] = splitter.sections(text.as_py() or "")
+        for section in sections:
+            held.append(section)
+            rows.append(row)
+            size += len(section)
+            if size >= CHUNK:
+                words, at = splitter.cut(held)
+                yield words, np.array(rows)[at], special
+                held, rows, size, special = [], [], 0, np.zeros(len(texts), dtype=np.int64)
+    words, at = splitter.cut(held) if held else (pa.array([], pa.large_string()), np.empty(0, dtype=np.int64))
+    yield words, np.array(rows, dtype=np.int64)[at], special
 
 
 def pre_token_frequencies(texts: DataFrame, definition: str) -> DataFrame:
     """All distinct pre-tokens of texts(text): word, and n, how often it occurs."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        splitter = _splitter(definition)
-        for part in (part for batch in batches for part in slices(batch.column("text"), 8 << 20)):
-            pieces: Counter = Counter()
-            for text in part:
-                pieces.update(splitter.pieces(text.as_py() or "")[0])
-            words: Counter = Counter()
-            for piece, n in pieces.items():
-                for word in splitter.words(piece):
-                    words[word] += n
-            yield pa.record_batch([pa.array(words.keys(), pa.string()), pa.array(words.values(), pa.int64())], ["word", "n"])
+        for batch in batches:
+            for words, _, _ in _chunks(_pre_tokenizer(definition), batch.column("text")):
+                found = words.value_counts()
+                yield pa.record_batch([found.field("values").cast(pa.string()), found.field("counts")], ["word", "n"])
 
     return texts.select("text").mapInArrow(counted, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def _most_useful(known: DataFrame, size: int) -> pa.Table:
+    """Pre-tokens that occur most often for the room they take, at most `size` bytes of them."""
+    room = F.octet_length("word") + 32
+    use = F.floor(F.log2(F.col("n") / room))
+    taken, least = 0, None
+    for row in sorted(known.groupBy(use.alias("use")).agg(F.sum(room).alias("room")).collect(), reverse=True):
+        taken += row["room"]
+        if taken > size:
+            break
+        least = row["use"]
+    chosen = known.where(use >= least) if least is not None else known.where("false")
+    return chosen.select("word", "tokens").toArrow()
+
+
 def count_tokens(docs: DataFrame, definition: str, *, broadcast: int = BROADCAST) -> DataFrame:
     """Token counts of documents(doc_id, text) under a byte-level vocabulary.
 
     definition: the text of a tokenizers JSON file. The names of special tokens inside texts
     count as one token each; none are added. Returns a row per row: doc_id, n_bytes (UTF-8)
-    and n_tokens, both 0 for null and empty texts.
-
-    broadcast bounds the table of frequent pre-tokens: a pre-token belongs to it if it makes
-    up at least 1 / broadcast of the texts, so all of them together can't exceed that size.
+    and n_tokens, both 0 for null and empty texts. broadcast bounds the bytes of the table of
+    frequent pre-tokens; all others are joined.
     """
-    @F.arrow_udf("bigint")
+    @F.arrow_udf("int")
     def tokens(words: pa.Array) -> pa.Array:
-        tokenize = _splitter(definition).tokenize
-        return pa.array([len(tokenize(word.as_py())) for word in words], pa.int64())
+        tokenize = _pre_tokenizer(definition).tokenize
+        return pa.array([len(tokenize(_letters(word))) for word in words.to_pylist()], pa.int32())
 
     known = pre_token_frequencies(docs, definition).withColumn("tokens", tokens("word")).checkpoint()
-    weight = F.octet_length("word") + 64
-    total = known.agg(F.sum(F.col("n") * weight)).first()[0] or 0
-    frequent = known.where(F.col("n") >= F.lit(total / broadcast)).select("word", "tokens").toArrow()
-    lookup = docs.sparkSession.sparkContext.broadcast(dict(zip(frequent["word"].to_pylist(), frequent["tokens"].to_pylist())))
+    frequent = _most_useful(known, broadcast)
+    lookup = docs.sparkSession.sparkContext.broadcast((frequent["word"].combine_chunks().cast(pa.large_string()), frequent["tokens"].to_numpy()))
 
     @F.arrow_udf("struct<tokens:bigint,rare:array<struct<word:string,n:bigint>>>")
-    def summed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        splitter, sizes = _splitter(definition), _Sizes(_splitter(definition).words, lookup.value)
-        for texts in batches:
-            counts, rare = [], []
-            for text in texts:
-                pieces, n = splitter.pieces(text.as_py() or "")
-                own: Counter = Counter()
-                for piece, times in pieces.items():
-                    size, unknown = sizes[piece]
-                    n += size * times
-                    for word in unknown:
-                        own[word] += times
-                counts.append(n)
-                rare.append([{"word": word, "n": times} for word, times in own.items()])
-            kind = pa.list_(pa.struct([("word", pa.string()), ("n", pa.int64())]))
-            yield pa.StructArray.from_arrays([pa.array(counts, pa.int64()), pa.array(rare, kind)], ["tokens", "rare"])
+    def summed(texts: pa.Array) -> pa.Array:
+        words, sizes = lookup.value
+        sizes = np.append(sizes, 0)
+        total = np.zeros(len(texts), dtype=np.int64)
+        rows, names, counts = [np.empty(0, dtype=np.int64)], [pa.array([], pa.string())], [np.empty(0, dtype=np.int64)]
+        for found, row, special in _chunks(_pre_tokenizer(definition), texts):
+            coded = found.dictionary_encode()
+            place = pc.index_in(coded.dictionary, words).fill_null(len(words)).to_numpy()
+            own = coded.indices.to_numpy()
+            total += special + np.bincount(row, sizes[place][own], len(texts)).astype(np.int64)
+            rare = place[own] == len(words)
+            pairs, n = np.unique(row[rare] * len(place) + own[rare], return_counts=True)
+            rows.append(pairs // max(1, len(place)))
+            names.append(coded.dictionary.take(pa.array(pairs % max(1, len(place)))).cast(pa.string()))
+            counts.append(n)
+        # Chunks follow the rows' order, so each row's rare pre-tokens lie together.
+        ends = np.searchsorted(np.concatenate(rows), np.arange(len(texts) + 1)).astype(np.int32)
+        pairs = pa.StructArray.from_arrays([pa.concat_arrays(names), pa.array(np.concatenate(counts), pa.int64())], ["word", "n"])
+        return pa.StructArray.from_arrays([pa.array(total), pa.ListArray.from_arrays(pa.array(ends), pairs)], ["tokens", "rare"])
 
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes")
     base = docs.select("doc_id", size, summed("text").alias("found")).select(F.monotonically_increasing_id().alias("row"), "doc_id", "n_bytes", "found.*").checkpoint()
     joined = base.select("row", F.inline("rare")).join(known.select("word", F.col("tokens").alias("each")), "word")
     more = joined.groupBy("row").agg(F.sum(F.col("n") * F.col("each")).alias("more"))
     return base.join(more, "row", "left").select("doc_id", "n_bytes", (F.col("tokens") + F.coalesce("more", F.lit(0))).alias("n_tokens"))
-
-
-class _Sizes(dict):
-    """For each piece: the tokens of its frequent pre-tokens, and its rare pre-tokens."""
-
-    def __init__(self, words: Callable[[str], list[str]], frequent: dict[str, int]) -> None:
-        super().__init__()
-        self.words, self.frequent = words, frequent
-
-    def __missing__(self, piece: str) -> tuple[int, list[str]]:
-        words = self.words(piece)
-        found = sum(self.frequent.get(w, 0) for w in words), [w for w in words if w not in self.frequent]
-        if len(self) < REMEMBERED and len(piece) < 64:
-            self[piece] = found
-        return found
