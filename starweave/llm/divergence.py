@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 from starweave.llm.words import NO_LETTER, text_bytes
 
 #: Bytes of text whose terms are sorted at once.
-CHUNK = 8 << 20
+CHUNK = 4 << 20
 
 #: Counts that one task compares between sources.
-CELLS = 1 << 22
+CELLS = 1 << 19
 
 COUNTS = pa.schema([("lang", pa.string()), ("source", pa.string()), ("term", pa.string()), ("n", pa.int64()), ("docs", pa.int64())])
 
