@@ -9,12 +9,12 @@ holds a third of all rows is pre-aggregated before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starweave.operators.asof import asof_rates
 from starweave.operators.reshape import explode_line_items, flatten_orders, with_order_time
-from starweave.schemas import DEFAULT_CURRENCY_KEY
+from starweave.schemas import DEFAULT_CURRENCY_KEY, LINE_ITEM
 
 
 def build_dim_customer(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -93,3 +93,36 @@ def fact_rates_for_days(days: DataFrame, rates: DataFrame) -> DataFrame:
     """Join per-day rates (``order_date, exchange_rate``) to the order days."""
     return days.join(rates.select("order_date", "exchange_rate"), "order_date").select(
         "date_key", "currency_key", "order_date", "exchange_rate")
+
+
+#: What an order document offers to the five tables, as columns that they share.
+OFFERED = {
+    "customer_id": "bigint", "customer_name": "string", "customer_email": "string",
+    "product_id": "bigint", "product_sku": "string", "product_name": "string",
+    "order_id": "bigint", "total_price": "decimal(18,2)", "order_datetime": "timestamp_ntz",
+    "product_order_id": "bigint", "sale_price": "decimal(18,2)",
+    "date_key": "int", "currency_key": "int", "order_date": "date",
+}
+
+
+def offered_rows(docs: DataFrame, currency_key: int = DEFAULT_CURRENCY_KEY, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The distinct rows that documents offer to all five tables, from one scan of the documents.
+
+    ``table_name`` says which table a row is for; columns that the table lacks are null. Per
+    table the rows are those of ``build_dim_customer``, ``build_dim_product``, ``order_days``,
+    ``build_fact_order`` and ``build_fact_order_detail``. Unreadable order times fail the job.
+    """
+    def row(table: str, **columns: Column) -> Column:
+        known = {"date_key": F.col("date_key"), "currency_key": F.col("currency_key")} if table.startswith("fact") else {}
+        values = {**known, **columns}
+        return F.struct(F.lit(table).alias("table_name"), *(values.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in OFFERED.items()))
+
+    order = F.array(
+        row("dim_customer", customer_id=F.col("customer.id"), customer_name=F.col("customer.name"), customer_email=F.col("customer.email")),
+        row("fact_exchange_rate", order_date=F.col("order_datetime").cast("date")),
+        row("fact_order", order_id=F.col("id"), customer_id=F.col("customer.id"), total_price=F.col("total_price"), order_datetime=F.col("order_datetime")))
+    lines = F.coalesce("line_items", F.array().cast("array<" + LINE_ITEM.simpleString() + ">"))
+    products = F.transform(lines, lambda x: row("dim_product", product_id=x.product_id, product_sku=x.product_sku, product_name=x.product_name))
+    details = F.transform(lines, lambda x: row("fact_order_detail", product_order_id=x.id, order_id=F.col("id"), product_id=x.product_id, sale_price=x.price))
+    timed = with_order_time(docs, currency_key=currency_key)
+    return timed.select(F.explode(F.concat(order, products, details)).alias("row"), *keep).select("row.*", *keep).distinct()

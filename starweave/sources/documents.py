@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starweave.schemas import ORDER_DOCUMENT
+from starweave.session import scratch_path
+from starweave.sources.fetch_log import FetchLog
 from starweave.sources.json_documents import documents_from_pages
 
 
@@ -34,18 +35,15 @@ def read_documents(spark: SparkSession, paths: str | list[str], multi_line: bool
 
 
 def fetch_documents(urls: DataFrame, fetch: Callable[[str], str | None],
-                    concurrency: int = 4) -> DataFrame:
+                    concurrency: int = 4, log: FetchLog | None = None) -> DataFrame:
     """Fetch export pages (``url`` column) on the executors and read their documents.
 
     ``fetch`` maps a url to a response body (it must be picklable); ``concurrency``
     partitions bound the simultaneous requests. Each url is fetched once; bodies that are
-    not a complete JSON array give no documents.
+    not a complete JSON array give no documents. Answers are kept in ``log``: with the log of
+    a run that was stopped, only the pages that it lacks are fetched.
     """
-    def fetch_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            yield pd.DataFrame({"url": pdf["url"], "body": [fetch(u) for u in pdf["url"]]})
-
-    pages = (urls.select("url").distinct().repartition(concurrency)
-             .mapInPandas(fetch_batches, "url string, body string")
-             .withColumn("status", F.lit(200)).withColumn("fetched_at", F.localtimestamp()))
-    return documents_from_pages(pages)
+    log = log or FetchLog(urls.sparkSession, scratch_path(urls.sparkSession, "fetched", unique=True))
+    log.fetch(urls, fetch, concurrency)
+    pages = log.answers().join(urls.select("url").distinct(), "url", "left_semi")
+    return documents_from_pages(pages.withColumn("status", F.lit(200)))

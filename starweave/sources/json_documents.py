@@ -102,11 +102,11 @@ def quarantine_json_lines(lines: DataFrame) -> DataFrame:
 
 
 def usable_pages(fetches: DataFrame) -> DataFrame:
-    """Per url, the latest status-200 body that is one complete JSON array."""
+    """Per url, the latest status-200 body that is one complete JSON array; of several, the largest."""
     allow_repeated_keys(fetches.sparkSession)
     v = single_json_value(F.col("body"))
     ok = fetches.where((F.col("status") == 200) & is_array(v))
-    return ok.groupBy("url").agg(F.max_by("body", "fetched_at").alias("body"))
+    return ok.groupBy("url").agg(F.max_by("body", F.struct("fetched_at", "body")).alias("body"))
 
 
 def classify_page_elements(fetches: DataFrame) -> DataFrame:

@@ -1,10 +1,9 @@
 """Daily rates from an HTTP rate service, live or from its recorded answers.
 
 Every distinct day is requested once: days are deduplicated before any request, stored
-days are never requested (the load asks only for new days), and the answers are staged
-by the caller so later actions do not ask again. Live requests run on the executors
-through ``mapInPandas`` over the distinct urls, with ``concurrency`` partitions bounding
-the number of simultaneous requests. Recorded answers (one row per request attempt)
+days are never requested (the load asks only for new days), and answers are logged as they
+arrive, so later actions do not ask again. Live requests run on the executors, with
+``concurrency`` partitions bounding the number of simultaneous requests. Recorded answers (one row per request attempt)
 are looked up by url instead, taking each url's last attempt.
 """
 
@@ -13,13 +12,14 @@ from __future__ import annotations
 import time
 import urllib.error
 import urllib.request
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starweave.functions.rates import DEFAULT_ENDPOINT, extract_rate, rate_request_url
+from starweave.session import scratch_path
+from starweave.sources.fetch_log import FetchLog
 
 
 def latest_answers(responses: DataFrame) -> DataFrame:
@@ -82,24 +82,21 @@ def http_fetch(timeout: float = 10.0, retries: int = 3, backoff: float = 1.0) ->
 
 def rates_from_http(fetch: Callable[[str], str | None] | None = None, endpoint: str = DEFAULT_ENDPOINT,
                     base: str = "USD", symbol: str = "CAD",
-                    concurrency: int = 4) -> Callable[[DataFrame], DataFrame]:
+                    concurrency: int = 4, log: FetchLog | None = None) -> Callable[[DataFrame], DataFrame]:
     """Rate source calling the live service, one request per distinct day.
 
     ``fetch`` maps a url to a response body; it runs on the executors, so it must be
-    picklable (the default uses only the standard library).
+    picklable (the default uses only the standard library). Answers are kept in ``log``:
+    with the log of a run that was stopped, only the days that it lacks are requested.
     """
     fetcher = fetch or http_fetch()
 
-    def fetch_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            yield pd.DataFrame({"request_url": pdf["request_url"],
-                                "body": [fetcher(u) for u in pdf["request_url"]]})
-
     def lookup(days: DataFrame, strict: bool = True) -> DataFrame:
         urls = days.select("order_date").distinct().withColumn(
             "request_url", rate_request_url(F.col("order_date"), endpoint, base, symbol))
-        bodies = (urls.select("request_url").repartition(concurrency)
-                  .mapInPandas(fetch_batches, "request_url string, body string"))
+        kept = log or FetchLog(days.sparkSession, scratch_path(days.sparkSession, "rate-answers", unique=True))
+        kept.fetch(urls.select(F.col("request_url").alias("url")), fetcher, concurrency)
+        bodies = kept.answers().select(F.col("url").alias("request_url"), "body")
         answered = urls.join(bodies, "request_url", "left").select(
             "order_date", extract_rate(F.col("body"), symbol).alias("exchange_rate"))
         return _fail_when_missing(answered, symbol) if strict else answered
