@@ -56,7 +56,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, *, capacity: int = 2048, t
         encode, end = encoder(tokenizer), np.array([end_id], dtype="<u4")
         for texts in batches:
             for part in slices(texts):
-                yield _pieces([np.append(ids, end) for ids in encode(part.to_pylist())], capacity)
+                yield _pieces([np.append(ids, end) for ids in encode(part)], capacity)
 
     kept = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("piece", "start", "length", "ids")]
     return docs.withColumn("_piece", F.explode(cut(F.col(text)))).select(*kept, "_piece.*")

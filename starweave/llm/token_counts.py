@@ -5,18 +5,11 @@ count of each such pre-token is the same wherever it stands. So the distinct pre
 all texts are tokenized once each, and a text's count is the sum over its pre-tokens of how
 often they occur times how many tokens they make. Frequent pre-tokens are looked up where
 the texts are read; rare ones are joined.
-
-Texts are cut in bulk: what matters about a character is only whether it is a letter, a
-number, white space or something else, and where that changes. The pre-tokenizer itself is
-asked for the kind of each character that occurs.
 """
 
 from __future__ import annotations
 
-import json
-import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,123 +17,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starweave.llm.tokens import BYTE_LETTERS
+from starweave.llm.tokens import in_letters, pre_tokenizer
 
 #: Bytes of the table of frequent pre-tokens that every task holds, at 32 an entry and its letters.
 BROADCAST = 16 << 20
 
-#: Characters that are cut at once.
-CHUNK = 1 << 20
-
-LETTER, NUMBER, OTHER, WHITE = 1, 2, 3, 4
-
-
-def _letters(word: str) -> str:
-    """A pre-token in the letters that byte-level vocabularies write for bytes."""
-    return word.encode().decode("latin-1").translate(BYTE_LETTERS)
-
-
-class PreTokenizer:
-    """Cuts texts like the byte-level pre-tokenizer of a tokenizers JSON file."""
-
-    def __init__(self, definition: str) -> None:
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(definition)
-        added = tokenizer.get_added_tokens_decoder().values()
-        kind = json.loads(tokenizer.pre_tokenizer.__getstate__()) if tokenizer.pre_tokenizer else {}
-        if (kind.get("type"), kind.get("add_prefix_space"), kind.get("use_regex")) != ("ByteLevel", False, True) or tokenizer.normalizer:
-            raise ValueError("only byte-level vocabularies that leave texts as they are can be counted")
-        if any(t.lstrip or t.rstrip or t.single_word for t in added):
-            raise ValueError("special tokens that depend on their surroundings can't be counted")
-        self.tokenize = tokenizer.model.tokenize
-        self._split = tokenizer.pre_tokenizer.pre_tokenize_str
-        self._special = re.compile("|".join(re.escape(t) for t in sorted((t.content for t in added), key=len, reverse=True)) or r"(?!)")
-        self._kinds = np.zeros(0x110000, dtype=np.uint8)
-
-    def _kind(self, character: str) -> int:
-        """A character's kind: that of the run which it continues."""
-        runs = (("a", LETTER), ("1", NUMBER), ("!", OTHER))
-        return next((kind for run, kind in runs if len(self._split(run + character)) == 1), WHITE)
-
-    def sections(self, text: str) -> tuple[list[str], int]:
-        """The text between special tokens, in parts of about CHUNK characters, and the number of these tokens."""
-        found = self._special.split(text)
-        parts = []
-        for section in found:
-            while len(section) > CHUNK and (cut := re.compile(r"(?<=\S) (?=\S)").search(section, CHUNK)):
-                parts.append(section[:cut.start()])
-                section = section[cut.start():]
-            parts.append(section)
-        return [p for p in parts if p], len(found) - 1
-
-    def cut(self, sections: list[str]) -> tuple[pa.Array, np.ndarray]:
-        """The pre-tokens of all sections in one array, and the section of each."""
-        text = "".join(sections)
-        points = np.frombuffer(text.encode("utf-32-le"), dtype=np.uint32)
-        kinds = self._kinds[points]
-        if not kinds.all():
-            for point in np.unique(points[kinds == 0]):
-                self._kinds[point] = self._kind(chr(point))
-            kinds = self._kinds[points]
-        edges = np.append(0, np.cumsum([len(s) for s in sections]))
-        first = np.zeros(len(points) + 3, dtype=bool)
-        first[edges] = True
-        white = kinds == WHITE
-        # Of white space before something visible, the last character stands by itself; a
-        # space belongs to what follows.
-        last = white & ~first[1: len(points) + 1] & ~np.append(white[1:], True)
-        joined = np.append(False, (last & (points == ord(" ")))[:-1])
-        begins = first[: len(points)] | last | ((kinds != np.append(0, kinds[:-1])) & ~joined)
-        self._contract(points, first, begins)
-        at = np.flatnonzero(begins)
-        size = 1 + (points > 0x7F) + (points > 0x7FF) + (points > 0xFFFF)
-        ends = np.append(0, np.cumsum(size))[np.append(at, len(points))]
-        words = pa.Array.from_buffers(pa.large_string(), len(at), [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(text.encode())])
-        return words, np.searchsorted(edges, at, side="right") - 1
-
-    @staticmethod
-    def _contract(points: np.ndarray, first: np.ndarray, begins: np.ndarray) -> None:
-        """Keep the endings 's 't 'm 'd 're 've 'll in one piece where an apostrophe begins a pre-token."""
-        at = np.flatnonzero(begins & (points == ord("'")))
-        after = np.concatenate([points, np.zeros(2, dtype=np.uint32)])
-        one = np.where(first[at + 1], 0, after[at + 1])
-        two = np.where(first[at + 2], 0, after[at + 2])
-        short = np.isin(one, [ord(c) for c in "stmd"])
-        long = ((two == ord("e")) & np.isin(one, [ord("r"), ord("v")])) | ((one == ord("l")) & (two == ord("l")))
-        for found, length in ((at[short], 2), (at[long], 3)):
-            begins[found + 1] = False
-            ends = found + length
-            begins[ends[ends < len(begins)]] = True
-
-
-@lru_cache(maxsize=1)
-def _pre_tokenizer(definition: str) -> PreTokenizer:
-    return PreTokenizer(definition)
-
-
-def _chunks(splitter: PreTokenizer, texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-    """Pre-tokens of a column in chunks, with the row of each; and per row the special tokens found."""
-    held, rows, size, special = [], [], 0, np.zeros(len(texts), dtype=np.int64)
-    for row, text in enumerate(texts):
-        sections, special[row] = splitter.sections(text.as_py() or "")
-        for section in sections:
-            held.append(section)
-            rows.append(row)
-            size += len(section)
-            if size >= CHUNK:
-                words, at = splitter.cut(held)
-                yield words, np.array(rows)[at], special
-                held, rows, size, special = [], [], 0, np.zeros(len(texts), dtype=np.int64)
-    words, at = splitter.cut(held) if held else (pa.array([], pa.large_string()), np.empty(0, dtype=np.int64))
-    yield words, np.array(rows, dtype=np.int64)[at], special
-
 
 def pre_token_frequencies(texts: DataFrame, definition: str) -> DataFrame:
     """All distinct pre-tokens of texts(text): word, and n, how often it occurs."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for words, _, _ in _chunks(_pre_tokenizer(definition), batch.column("text")):
+            for words, _, _ in pre_tokenizer(definition).chunks(batch.column("text")):
                 found = words.value_counts()
                 yield pa.record_batch([found.field("values").cast(pa.string()), found.field("counts")], ["word", "n"])
 
@@ -171,8 +58,8 @@ def count_tokens(docs: DataFrame, definition: str, *, broadcast: int = BROADCAST
     """
     @F.arrow_udf("int")
     def tokens(words: pa.Array) -> pa.Array:
-        tokenize = _pre_tokenizer(definition).tokenize
-        return pa.array([len(tokenize(_letters(word))) for word in words.to_pylist()], pa.int32())
+        tokenize = pre_tokenizer(definition).tokenize
+        return pa.array([len(tokenize(in_letters(word))) for word in words.to_pylist()], pa.int32())
 
     known = pre_token_frequencies(docs, definition).withColumn("tokens", tokens("word")).checkpoint()
     frequent = _most_useful(known, broadcast)
@@ -184,7 +71,7 @@ def count_tokens(docs: DataFrame, definition: str, *, broadcast: int = BROADCAST
         sizes = np.append(sizes, 0)
         total = np.zeros(len(texts), dtype=np.int64)
         rows, names, counts = [np.empty(0, dtype=np.int64)], [pa.array([], pa.string())], [np.empty(0, dtype=np.int64)]
-        for found, row, special in _chunks(_pre_tokenizer(definition), texts):
+        for found, row, special in pre_tokenizer(definition).chunks(texts):
             coded = found.dictionary_encode()
             place = pc.index_in(coded.dictionary, words).fill_null(len(words)).to_numpy()
             own = coded.indices.to_numpy()
