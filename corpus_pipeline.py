@@ -6,8 +6,6 @@ again as the next stage's docs, so an interrupted run can go on from the last ta
 
 from __future__ import annotations
 
-from uuid import uuid4
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,17 +13,23 @@ from starweave.llm.duplicates import near_duplicates
 from starweave.llm.jobs import pack_documents
 from starweave.llm.language import fit_language, identify_language
 from starweave.llm.toxicity import fit_toxicity, score_toxicity
+from starweave.session import scratch_path
 
 
 def _carried(docs: DataFrame) -> DataFrame:
-    """The text beside the whole row, so that results never clash with the row's columns."""
-    return docs.select("text", F.struct("*").alias("row"))
+    """The text beside a struct of all other columns, so that results never clash with these."""
+    return docs.select("text", F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("row"))
+
+
+def _restored(found: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of docs from rows that :func:`_carried` made."""
+    return found.select(*(F.col("text") if c == "text" else F.col(f"row.`{c}`") for c in docs.columns))
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that a model trained on the labelled ones finds more likely clean than toxic."""
     model = fit_toxicity(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    return score_toxicity(_carried(docs), model).where("score < 0.5").select("row.*")
+    return _restored(score_toxicity(_carried(docs), model).where("score < 0.5"), docs)
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -35,7 +39,7 @@ def in_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     """
     found = identify_language(_carried(docs), fit_language(docs))
     has_language = (F.col("lang_pred") != "und") | F.col("text").rlike(r"\p{L}")
-    return found.where(has_language & ~F.col("ambiguous")).select("row.*")
+    return _restored(found.where(has_language & ~F.col("ambiguous")), docs)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -44,7 +48,7 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str)
     Near duplicates share at least 80 % of their runs of five words. Ids can repeat or be
     null, so every row gets a key of its own, written before the search.
     """
-    folder = f"{spark.sparkContext.getCheckpointDir()}/rows-{uuid4().hex}"
+    folder = scratch_path(spark, "corpus-rows", unique=True)
     docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")).write.parquet(folder)
     rows = spark.read.parquet(folder)
     found = near_duplicates(rows.select(F.col("key").alias("doc_id"), "row.text"), percent=80)
@@ -68,7 +72,7 @@ STAGES = [
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to documents; tables between them go to the checkpoint folder."""
-    folder = f"{spark.sparkContext.getCheckpointDir()}/corpus-{uuid4().hex}"
+    folder = scratch_path(spark, "corpus", unique=True)
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     for number, (_, stage) in enumerate(STAGES):
         stage(spark, docs, data_dir).write.parquet(f"{folder}/{number}")
