@@ -64,39 +64,19 @@ def _log_clean(z: np.ndarray) -> np.ndarray:
     return -np.logaddexp(0, z)
 
 
-def _telling(x: np.ndarray, document: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Features that at least 3 toxic documents hold, and these 4 times as often as others."""
-    with_bad, with_good = np.zeros(BUCKETS, dtype=np.int64), np.zeros(BUCKETS, dtype=np.int64)
-    for kind in x.T:
-        seen = np.unique(document * BUCKETS + kind)
-        bad = toxic[seen // BUCKETS]
-        with_bad += np.bincount(seen[bad] % BUCKETS, minlength=BUCKETS)
-        with_good += np.bincount(seen[~bad] % BUCKETS, minlength=BUCKETS)
-    return (with_bad >= 3) & (with_bad * (~toxic).sum() >= 4 * (with_good + 1) * toxic.sum())
-
-
-def _train(x: np.ndarray, lengths: np.ndarray, per_document: np.ndarray, toxic: np.ndarray, rounds: int, sparsity: float) -> np.ndarray:
+def _train(x: np.ndarray, sentence: np.ndarray, document: np.ndarray, toxic: np.ndarray, useful: np.ndarray, rounds: int, sparsity: float) -> np.ndarray:
     """Weights that make the noisy-or of each document's sentences fit its label.
 
-    x: features of each word; lengths: words of each sentence; per_document: its sentences.
-    Weights are never negative, as a word can only add to the evidence, so only features
-    that occur mostly in toxic documents are worth a weight. Sentences without any of these
-    add nothing to the product.
+    x: features of each word that has a useful one; sentence: its sentence; document: each
+    sentence's document. Weights are never negative, as a word can only add to the evidence,
+    so only useful features get a weight. Sentences without any add nothing to the product.
     """
-    sentence = np.repeat(np.arange(len(lengths)), lengths)
-    document = np.repeat(np.arange(len(toxic)), per_document)
-    useful = _telling(x, document[sentence], toxic)
-    some = useful[x].any(axis=1)
-    x, sentence = x[some], sentence[some]
-    # Only sentences with such a feature are left, numbered anew.
-    held, sentence = np.unique(sentence, return_inverse=True)
-    document = document[held]
     w, squares = np.zeros(BUCKETS), np.full(BUCKETS, 1e-10)
     balance = np.where(toxic, 0.5 / toxic.sum(), 0.5 / max(1, (~toxic).sum()))
     for step in range(rounds):
         # The bias sinks from an even start, so that early gradients reach every sentence.
         bias = max(BIAS, -4.0 - 0.25 * step)
-        z = bias + np.bincount(sentence, w[x].sum(axis=1), len(held))
+        z = bias + np.bincount(sentence, w[x].sum(axis=1), len(document))
         clean = np.bincount(document, _log_clean(z), len(toxic))
         pull = np.where(toxic, np.exp(clean) / np.maximum(-np.expm1(clean), 1e-12), -1.0) * balance
         by_word = (pull[document] * np.exp(-np.logaddexp(0, -z)))[sentence]
@@ -107,39 +87,69 @@ def _train(x: np.ndarray, lengths: np.ndarray, per_document: np.ndarray, toxic:
     return w
 
 
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many toxic and other documents hold each feature; feature -1 counts all with a word."""
+    for batch in batches:
+        at = 0
+        for part in slices(batch.column("text")):
+            toxic = batch.column("toxic").slice(at, len(part)).to_numpy().astype(bool)
+            at += len(part)
+            words = word_hashes(part, NO_LETTER, PREFIXES)
+            size = np.diff(words.bounds)
+            document = np.repeat(np.arange(len(part), dtype=np.int64), size)
+            pairs = np.concatenate([np.unique(document * BUCKETS + kind) for kind in _features(words)])
+            feature = np.append(pairs % BUCKETS, np.full(int((size > 0).sum()), -1))
+            bad = np.append(toxic[pairs // BUCKETS], toxic[size > 0])
+            found, place = np.unique(feature, return_inverse=True)
+            counts = [np.bincount(place, side, len(found)).astype(np.int64) for side in (bad, ~bad)]
+            yield pa.record_batch([pa.array(found), *map(pa.array, counts)], ["feature", "bad", "good"])
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, *, max_documents: int = 4096, rounds: int = 100, sparsity: float = 5e-5) -> ToxicityModel:
     """Train on documents(doc_id, text) with labels(doc_id, toxic 0 or 1).
 
-    About max_documents documents of each class, chosen by a hash of their id, are used;
-    that bounds what the training process holds. Rows with a null id, label or text are
-    left out. Without any toxic example the model finds nothing toxic.
+    About max_documents documents of each class, chosen by a hash of their id, are used.
+    Features are counted where the documents lie; useful are those that at least 3 toxic
+    documents hold, and these 4 times as often as others. The training process only gets the
+    words with such features, so long texts don't fill it. Rows with a null id, label or text
+    are left out. Without any toxic example the model finds nothing toxic.
     """
     labels = labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     sizes = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
     rate = F.when(F.col("toxic") == 1, min(1.0, max_documents / max(1, sizes.get(1, 0)))).otherwise(min(1.0, max_documents / max(1, sizes.get(0, 0))))
     chosen = F.broadcast(labels.where(sampled("doc_id", rate)))
+    examples = docs.where("text is not null").select("doc_id", "text").join(chosen, "doc_id").select("toxic", "text")
 
-    @F.arrow_udf("struct<features:binary,sentences:binary>")
+    counts = examples.mapInArrow(_counted, "feature bigint, bad bigint, good bigint").groupBy("feature").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")).checkpoint()
+    everything = counts.where("feature = -1").first()
+    if everything is None or not everything["bad"]:
+        return ToxicityModel(np.zeros(BUCKETS, dtype=np.float32))
+    telling = counts.where("feature >= 0 and bad >= 3").where(F.col("bad") * everything["good"] >= 4 * (F.col("good") + 1) * everything["bad"])
+    useful = np.zeros(BUCKETS, dtype=bool)
+    useful[telling.select("feature").toArrow()["feature"].to_numpy()] = True
+
+    @F.arrow_udf("struct<features:binary,sentences:binary,words:bigint>")
     def numbered(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for part in (part for texts in batches for part in slices(texts)):
             features, sentences = [], []
             words = word_hashes(part, NO_LETTER, PREFIXES)
-            number, starts = _features(words), _sentence_starts(words)
-            for a, b in zip(words.bounds, words.bounds[1:]):
-                features.append(np.ascontiguousarray(number[:, a:b].T).tobytes())
-                own = starts[np.searchsorted(starts, a): np.searchsorted(starts, b)] - a
-                sentences.append(np.diff(np.append(own, b - a)).astype(np.int32).tobytes())
-            yield pa.StructArray.from_arrays([pa.array(features, pa.binary()), pa.array(sentences, pa.binary())], ["features", "sentences"])
-
-    rows = (docs.where("text is not null").select("doc_id", "text").join(chosen, "doc_id")
-            .select("toxic", numbered("text").alias("x")).select("toxic", "x.*").where("length(sentences) > 0").toArrow())
-    toxic = rows.column("toxic").to_numpy().astype(bool)
-    if not toxic.any():
-        return ToxicityModel(np.zeros(BUCKETS, dtype=np.float32))
-    x = np.concatenate([np.frombuffer(v.as_buffer(), np.int32) for c in rows.column("features").chunks for v in c]).reshape(-1, 1 + len(PREFIXES))
-    own = [np.frombuffer(v.as_buffer(), np.int32) for c in rows.column("sentences").chunks for v in c]
-    lengths = np.concatenate(own)
-    return ToxicityModel(_train(x, lengths, np.array([len(v) for v in own]), toxic, rounds, sparsity).astype(np.float32))
+            number = np.ascontiguousarray(_features(words).T)
+            sentence = np.searchsorted(_sentence_starts(words), np.arange(len(number)), side="right").astype(np.int32)
+            some = np.flatnonzero(useful[number].any(axis=1))
+            limits = np.searchsorted(some, words.bounds)
+            for a, b in zip(limits, limits[1:]):
+                features.append(number[some[a:b]].tobytes())
+                sentences.append(sentence[some[a:b]].tobytes())
+            kinds = [pa.array(features, pa.binary()), pa.array(sentences, pa.binary()), pa.array(np.diff(words.bounds), pa.int64())]
+            yield pa.StructArray.from_arrays(kinds, ["features", "sentences", "words"])
+
+    rows = examples.select("toxic", numbered("text").alias("x")).select("toxic", "x.*").where("words > 0").select("toxic", "features", "sentences").toArrow()
+    joined = lambda name: np.frombuffer(b"".join(rows.column(name).to_pylist()), np.int32)
+    x, own = joined("features").reshape(-1, 1 + len(PREFIXES)), joined("sentences")
+    held = np.array([len(s) // 4 for s in rows.column("sentences").to_pylist()])
+    # Sentences are numbered anew over all documents, those without a useful feature left out.
+    pairs, sentence = np.unique(np.repeat(np.arange(len(held)), held) * (1 << 32) + own, return_inverse=True)
+    return ToxicityModel(_train(x, sentence, pairs >> 32, rows.column("toxic").to_numpy().astype(bool), useful, rounds, sparsity).astype(np.float32))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text: str = "text") -> DataFrame:
