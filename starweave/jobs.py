@@ -54,10 +54,10 @@ def _digest(*parts: str) -> str:
     return hashlib.sha1("|".join((__version__, LOAD_LAYOUT) + parts).encode()).hexdigest()[:16]
 
 
-def fresh_warehouse(spark: SparkSession, data_dir: str, purpose: str) -> Warehouse:
+def fresh_warehouse(spark: SparkSession, data_dir: str, purpose: str, key_buckets: int | None = None) -> Warehouse:
     """A new warehouse seeded with the stored ``dw_*`` tables of ``data_dir``."""
     return Warehouse.seeded_from(spark, scratch_path(spark, "warehouses", purpose, unique=True),
-                                 data_dir)
+                                 data_dir, key_buckets)
 
 
 def loaded_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
@@ -399,6 +399,13 @@ def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
                                      load_plans.rates_from_quotes(_quotes(spark, data_dir)))
 
 
+def load_warehouse_with_key_buckets(spark: SparkSession, data_dir: str, buckets: int = 16) -> DataFrame:
+    """The whole run into a warehouse that keeps its load keys in buckets, so only offered keys are shuffled."""
+    wh = fresh_warehouse(spark, data_dir, "load-key-buckets", key_buckets=buckets)
+    return load_plans.load_warehouse(spark, _docs(spark, data_dir), wh, "load",
+                                     load_plans.rates_from_quotes(_quotes(spark, data_dir)))
+
+
 def reload_same_batch_noop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all documents twice; the second run appends only rows with null keys."""
     from pyspark.sql import functions as F

@@ -653,6 +653,8 @@ WHERE d.order_date IS NOT NULL
 
 LOAD_WAREHOUSE_FROM_SERVICE_SQL = LOAD_WAREHOUSE_SQL
 
+LOAD_WAREHOUSE_WITH_KEY_BUCKETS_SQL = LOAD_WAREHOUSE_SQL
+
 UPSERT_CUSTOMERS_LATEST_SQL = _DOCS_ONLY + """,
 v AS (
   SELECT customer_id, customer_name, customer_email, 0 AS batch_no,

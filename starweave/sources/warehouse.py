@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starweave.schemas import STORED_TABLE_NAMES, WAREHOUSE_TABLES
+from starweave.sources.catalog_tables import KeyTable
 from starweave.sources.files import committed, list_dirs, mark_committed, path_exists, read_text, write_text
 
 #: File in the folder of a run that replaced the table: the run folders it replaced.
@@ -26,16 +27,28 @@ REPLACED_RUNS = "_REPLACES"
 STORED_WITH = "_STORED_WITH"
 
 
+#: Partition of the key table that holds the keys of the seed locations.
+SEED_KEYS = "seeds"
+
+
 class ParquetTable:
-    """An append-only Parquet table made of optional seed locations plus run folders."""
+    """An append-only Parquet table made of optional seed locations plus run folders.
+
+    With ``key_buckets`` the load keys are also kept in so many buckets by key (see
+    :class:`~starweave.sources.catalog_tables.KeyTable`), so that loads needn't shuffle them.
+    """
 
     def __init__(self, spark: SparkSession, location: str, schema: T.StructType,
-                 keys: tuple[str, ...], seeds: tuple[str, ...] = ()):
+                 keys: tuple[str, ...], seeds: tuple[str, ...] = (), key_buckets: int | None = None):
         self.spark = spark
         self.location = location.rstrip("/")
         self.schema = schema
         self.keys = tuple(keys)
         self.seeds = tuple(seeds)
+        self.key_buckets = key_buckets
+
+    def _key_table(self) -> KeyTable:
+        return KeyTable(self.spark, posixpath.join(self.location, "_keys"), self.schema, self.keys, self.key_buckets)
 
     def run_path(self, run_id: str) -> str:
         return posixpath.join(self.location, f"run-{run_id}")
@@ -77,7 +90,15 @@ class ParquetTable:
 
     def read_keys(self, keys: tuple[str, ...] | None = None) -> DataFrame:
         """Only the load-key columns, so the scan reads nothing else."""
-        return self.read().select(*(keys or self.keys))
+        if not self.key_buckets or tuple(keys or self.keys) != self.keys:
+            return self.read().select(*(keys or self.keys))
+        seeds, runs = self._stored()
+        table = self._key_table()
+        if seeds and not committed(self.spark, posixpath.join(self.location, "_seed_keys")):
+            reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", "true")
+            table.write(reader.parquet(*seeds), SEED_KEYS)
+            mark_committed(self.spark, posixpath.join(self.location, "_seed_keys"))
+        return table.read(runs + ([SEED_KEYS] if seeds else []))
 
     def write_run(self, rows: DataFrame, run_id: str, keep: tuple[str, ...] = (),
                   record_max: tuple[str, ...] = ()) -> None:
@@ -90,6 +111,8 @@ class ParquetTable:
         """
         cols = [F.col(f.name).cast(f.dataType) for f in self.schema.fields]
         rows.select(*cols, *keep).write.mode("overwrite").parquet(self.run_path(run_id))
+        if self.key_buckets:
+            self._key_table().write(self.read_run(run_id), posixpath.basename(self.run_path(run_id)))
         for column in record_max:
             top = self.read_run(run_id).agg(F.max(column)).first()[0]
             write_text(self.spark, posixpath.join(self.run_path(run_id), f"_MAX_{column}"),
@@ -153,28 +176,29 @@ class Warehouse:
     """The five star-schema tables under one root folder.
 
     ``seeds`` maps a table name to read-only locations holding rows already stored
-    (for instance the current production snapshot).
+    (for instance the current production snapshot). ``key_buckets`` is passed to the tables.
     """
 
-    def __init__(self, spark: SparkSession, root: str, seeds: dict[str, list[str]] | None = None):
+    def __init__(self, spark: SparkSession, root: str, seeds: dict[str, list[str]] | None = None, key_buckets: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.seeds = {k: tuple(v) for k, v in (seeds or {}).items()}
+        self.key_buckets = key_buckets
 
     @classmethod
-    def seeded_from(cls, spark: SparkSession, root: str, data_dir: str) -> "Warehouse":
+    def seeded_from(cls, spark: SparkSession, root: str, data_dir: str, key_buckets: int | None = None) -> "Warehouse":
         """A warehouse at ``root`` whose stored rows start as the ``dw_*`` tables of ``data_dir``."""
         seeds = {}
         for name, stored in STORED_TABLE_NAMES.items():
             path = posixpath.join(data_dir.rstrip("/"), f"{stored}.parquet")
             if path_exists(spark, path):
                 seeds[name] = [path]
-        return cls(spark, root, seeds)
+        return cls(spark, root, seeds, key_buckets)
 
     def table(self, name: str) -> ParquetTable:
         schema, keys = WAREHOUSE_TABLES[name]
         return ParquetTable(self.spark, posixpath.join(self.root, name), schema, keys,
-                            self.seeds.get(name, ()))
+                            self.seeds.get(name, ()), self.key_buckets)
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
