@@ -11,11 +11,13 @@ table of keys for each choice of b - r blocks therefore finds all such pairs by
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations
+from operator import and_
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starweave.llm.words import NO_LETTER, mix, slices, word_hashes
@@ -35,8 +37,7 @@ def fingerprints(texts: pa.Array) -> list[str]:
     out = []
     for part in slices(texts):
         words = word_hashes(part, _BREAKS)
-        ends = np.append(words.starts[1:], len(words.raw))
-        weight = np.minimum(ends - words.starts, 12).astype(np.float32) ** 2
+        weight = np.minimum(words.ends - words.starts, 12).astype(np.float32) ** 2
         pairs = mix(words.hashes[:-1] * np.uint64(3) + words.hashes[1:])
         for a, b in zip(words.bounds, words.bounds[1:]):
             inner = max(a, b - 1)
@@ -65,76 +66,95 @@ def likeness(a: Column, b: Column) -> Column:
     return F.greatest(F.lit(0.0), F.cos(F.lit(np.pi / BITS) * differing_bits(a, b)))
 
 
-def within_radius(queries: DataFrame, prints: DataFrame, *, radius: int = 4, blocks: int = 8) -> DataFrame:
+def within_radius(queries: DataFrame, prints: DataFrame, *, radius: int = 4, blocks: int = 8, shares: int = 16) -> DataFrame:
     """All pairs of a query's fingerprint and another one that differ in at most radius bits.
 
     Both inputs have a column fingerprint. Equal fingerprints are searched once: the result
     has distinct pairs (query, fingerprint, distance) and callers join their ids to these.
-    Null fingerprints are left out.
+    Null fingerprints are left out. Fingerprints with one key are dealt to `shares` tasks,
+    each of which gets the queries with that key, so many near copies don't meet in one task.
     """
     width = BITS // 4 // blocks
-    keys = [F.concat(F.lit(f"{n}:"), *(F.substring("fingerprint", 1 + k * width, width) for k in chosen))
-            for n, chosen in enumerate(combinations(range(blocks), blocks - radius))]
-    keyed = lambda df: df.where("fingerprint is not null").select("fingerprint").distinct().select("fingerprint", F.explode(F.array(*keys)).alias("key"))
-    both = keyed(queries).withColumnRenamed("fingerprint", "query").join(keyed(prints), "key")
-    return both.select("query", "fingerprint", differing_bits("query", "fingerprint").alias("distance")).where(F.col("distance") <= radius).distinct()
+    chosen = list(combinations(range(blocks), blocks - radius))
+    keys = [F.concat(F.lit(f"{n}:"), *(F.substring("fingerprint", 1 + k * width, width) for k in some)) for n, some in enumerate(chosen)]
+    distinct = lambda df: df.where("fingerprint is not null").select("fingerprint").distinct()
+    asked = distinct(queries).select("fingerprint", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(shares - 1).cast("bigint"))).alias("share"))
+    asked = asked.select(F.col("fingerprint").alias("query"), "share", F.explode(F.array(*keys)).alias("key"))
+    share = F.pmod(F.xxhash64("fingerprint"), F.lit(shares)).alias("share")
+    held = distinct(prints).select("fingerprint", share, F.posexplode(F.array(*keys)).alias("table", "key"))
+    both = asked.join(held, ["key", "share"])
+    near = both.select("query", "fingerprint", "table", differing_bits("query", "fingerprint").alias("distance")).where(F.col("distance") <= radius)
+    # A pair that several tables find counts in the first of them.
+    same = [F.substring("query", 1 + k * width, width) == F.substring("fingerprint", 1 + k * width, width) for k in range(blocks)]
+    agrees = F.array(*(reduce(and_, (same[k] for k in some)) for some in chosen))
+    return near.where(F.array_position(agrees, True) == F.col("table") + 1).drop("table")
 
 
-def with_next(docs: DataFrame, *, parts: int | None = None) -> DataFrame:
-    """documents(doc_id, text) in parts, each ordered by doc_id and ended by a guest.
+#: Bytes of text whose documents one task compares with the next ones.
+PART_BYTES = 64 << 20
 
-    A guest is a copy of the document that follows the part's last one (after the very last
-    document: the first), so every document's successor is the next row. Part limits are
-    doc_ids near the quantiles. Returns part, guest, doc_id and text, where null texts are
-    empty. Rows with a null doc_id come before all others.
-    """
-    parts = parts or docs.sparkSession.sparkContext.defaultParallelism * 4
-    limits = sorted(set(docs.approxQuantile("doc_id", [k / parts for k in range(1, parts)], 0.25 / parts)))
-    first = docs.agg(F.min(F.struct("doc_id"))["doc_id"].alias("least"), F.count("*").alias("n")).first()
-    limits = [int(x) for x in limits if first["least"] is None or x > first["least"]]
-    edges = F.array(*map(F.lit, limits)) if limits else F.array().cast("array<bigint>")
-    part = F.when(F.col("doc_id").isNull(), 0).otherwise(F.size(F.filter(edges, lambda x: x <= F.col("doc_id"))))
-    begins = F.col("doc_id").isin(limits) if limits else F.lit(False)
-    before = F.when(F.col("doc_id").eqNullSafe(F.lit(first["least"])), len(limits)).when(begins, part - 1)
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), part.alias("part"), before.alias("before"))
-    copies = F.array(F.struct("part", F.lit(False).alias("guest")), F.struct(F.col("before").alias("part"), F.lit(True).alias("guest")))
-    spread = rows.select("doc_id", "text", F.explode(copies).alias("at")).where("at.part is not null").select("at.*", "doc_id", "text")
-    return spread.repartitionByRange(len(limits) + 1, "part").sortWithinPartitions("part", "guest", "doc_id", F.xxhash64("text"))
+EDITED = "doc_id bigint, n_chars bigint, edited_sha256 string, fingerprint string, edited_fingerprint string, next_fingerprint string"
+
+
+def _compared(ids: list, texts: list[str]) -> pa.RecordBatch:
+    """EDITED of every text but the last, which only follows the one before it."""
+    from hashlib import sha256
+
+    edited = [text[: len(text) - len(text) // 4] + after[: len(text) // 4] for text, after in zip(texts, texts[1:])]
+    own, changed = fingerprints(pa.array(texts, pa.large_string())), fingerprints(pa.array(edited, pa.large_string()))
+    columns = [ids[:-1], [len(t) for t in texts[:-1]], [sha256(e.encode()).hexdigest() for e in edited], own[:-1], changed, own[1:]]
+    kinds = [pa.int64(), pa.int64(), *[pa.string()] * 4]
+    return pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], [c.split()[0] for c in EDITED.split(", ")])
 
 
 def edited_fingerprints(docs: DataFrame) -> DataFrame:
     """How far fingerprints of documents(doc_id, text) withstand an edit.
 
     The last quarter of a text's characters gives way to as many from the start of the next
-    document by doc_id. Returns doc_id, n_chars, edited_sha256, the fingerprints of the text,
-    the edited text and the next text, and near_edited and near_next, how alike the first is
-    to the other two. Rows that repeat a doc_id are ordered by a hash of their text.
+    document by doc_id (after the last: the first). Returns doc_id, n_chars, edited_sha256, the
+    fingerprints of the text, the edited text and the next text, and near_edited and near_next,
+    how alike the first is to the other two. Null texts are empty. Rows with a null doc_id come
+    first, and rows that repeat one are ordered by a hash of their text.
+
+    Documents are sorted in parts. The first and the last text of each part are handed on, and
+    the last one is compared with the first of the next part.
     """
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from hashlib import sha256
+        from pyspark import TaskContext
 
-        held: pa.Table | None = None
+        part, first, held = TaskContext.get().partitionId(), None, None
+        for batch in batches:
+            at = 0
+            for texts in slices(batch.column("text")):
+                ids = batch.column("doc_id").slice(at, len(texts)).to_pylist()
+                at, texts = at + len(texts), texts.to_pylist()
+                if held is None:
+                    first = texts[0]
+                else:
+                    ids, texts = [held[0], *ids], [held[1], *texts]
+                held = ids[-1], texts[-1]
+                found = _compared(ids, texts)
+                for name in ("part", "first", "last"):
+                    found = found.append_column(name, pa.nulls(len(found), pa.int64() if name == "part" else pa.string()))
+                yield found
+        if held is not None:
+            row = {"doc_id": held[0], "part": part, "first": first, "last": held[1]}
+            yield pa.RecordBatch.from_pylist([row], found.schema)
+
+    def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch.column("text")):
-                table = pa.Table.from_batches([batch]).slice(part.offset - batch.column("text").offset, len(part))
-                table = table if held is None else pa.concat_tables([held, table])
-                guest = table.column("guest").to_pylist()
-                texts = table.column("text").to_pylist()
-                edited = []
-                for text, after in zip(texts, texts[1:]):
-                    cut = len(text) // 4
-                    edited.append(text[: len(text) - cut] + after[:cut])
-                own, changed = fingerprints(pa.array(texts, pa.large_string())), fingerprints(pa.array(edited, pa.large_string()))
-                kept = [k for k in range(len(edited)) if not guest[k]]
-                yield pa.record_batch({
-                    "doc_id": table.column("doc_id").combine_chunks().take(pa.array(kept, pa.int64())),
-                    "n_chars": pa.array([len(texts[k]) for k in kept], pa.int64()),
-                    "edited_sha256": pa.array([sha256(edited[k].encode()).hexdigest() for k in kept], pa.string()),
-                    "fingerprint": pa.array([own[k] for k in kept], pa.string()),
-                    "edited_fingerprint": pa.array([changed[k] for k in kept], pa.string()),
-                    "next_fingerprint": pa.array([own[k + 1] for k in kept], pa.string())})
-                held = table.slice(table.num_rows - 1, 1)
-
-    schema = "doc_id bigint, n_chars bigint, edited_sha256 string, fingerprint string, edited_fingerprint string, next_fingerprint string"
-    found = with_next(docs.select("doc_id", "text")).mapInArrow(compared, schema)
-    return found.select("*", likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"), likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"))
+            for row in batch.to_pylist():
+                yield _compared([row["doc_id"], None], [row["last"], row["after"]])
+
+    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = max(docs.sparkSession.sparkContext.defaultParallelism, -(-size // PART_BYTES))
+    ordered = docs.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))
+    found = ordered.mapInArrow(compared, EDITED + ", part bigint, first string, last string").checkpoint()
+    ends = found.where("part is not null")
+    # Numbers of the parts alone are few, so one task can tell which part follows which.
+    order = ends.select("part", F.lead("part").over(Window.orderBy("part")).alias("next"), F.min("part").over(Window.partitionBy()).alias("least"))
+    follows = order.select("part", F.coalesce("next", "least").alias("next"))
+    pairs = ends.join(follows, "part").join(ends.select(F.col("part").alias("next"), F.col("first").alias("after")), "next").select("doc_id", "last", "after")
+    rows = found.where("part is null").drop("part", "first", "last").unionByName(pairs.mapInArrow(joined, EDITED))
+    return rows.select("*", likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"), likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"))

@@ -31,8 +31,8 @@ SYMBOLS = OWN_SYMBOLS + SHARED_SYMBOLS
 
 STATES = 8
 
-#: Training reads texts in stretches of so many words, each with a start of its own.
-STRETCH = 256
+#: Longer texts are trained in stretches of so many words, side by side and joined exactly.
+STRETCH = 2048
 
 #: Hash that stands for the end of a document, which counts as a word.
 END = np.uint64(0x0E0D)
@@ -120,35 +120,74 @@ def _word_table(counts: DataFrame) -> WordTable:
     return WordTable(hashes, n, own)
 
 
+def _seams(symbols: np.ndarray, first: np.ndarray, length: np.ndarray, follows: np.ndarray, start: np.ndarray, move: np.ndarray, emit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How likely each state is before each stretch, and what follows it from each state on.
+
+    follows: whether a stretch continues the one before it. Stretches are read side by side,
+    each as a matrix from the states before it to those after it; these are then joined in
+    the order of their text. So long texts are no longer than others for all but this last step.
+    """
+    before, after = np.tile(start, (len(first), 1)), np.ones((len(first), len(start)))
+    joined = np.flatnonzero(follows | np.append(follows[1:], False))
+    if not len(joined):
+        return before, after
+    order = joined[np.argsort(-length[joined], kind="stable")]
+    passed = emit[symbols[first[order]]][:, :, None] * np.eye(len(start))
+    for t in range(1, length[order[0]]):
+        n = np.searchsorted(-length[order], -t, side="left")
+        passed[:n] = (passed[:n] @ move) * emit[symbols[first[order[:n]] + t]][:, None, :]
+        if t % 16 == 0:
+            passed[:n] /= passed[:n].sum(axis=(1, 2), keepdims=True)
+    through = dict(zip(order.tolist(), passed))
+    for at in joined[follows[joined]]:
+        state = before[at - 1] @ through[at - 1] @ move
+        before[at] = state / state.sum()
+    for at in joined[follows[joined]][::-1]:
+        rest = move @ (through[at] @ after[at])
+        after[at - 1] = rest / rest.sum()
+    return before, after
+
+
 def _forward_backward(symbols: np.ndarray, bounds: np.ndarray, start: np.ndarray, move: np.ndarray, emit: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Expected starts, moves and emissions of the texts' stretches."""
-    cuts = np.unique(np.concatenate([bounds, *(np.arange(a, b, STRETCH) for a, b in zip(bounds, bounds[1:]))]))
-    length = np.diff(cuts)
-    order = np.argsort(-length, kind="stable")
-    first, length = cuts[:-1][order], length[order]
+    """Expected starts, moves and emissions of whole texts."""
+    cuts = np.unique(np.concatenate([bounds, *(np.arange(a, b, STRETCH) for a, b in zip(bounds, bounds[1:]) if b - a > STRETCH)]))
+    follows = ~np.isin(cuts[:-1], bounds)
+    before, after = _seams(symbols, cuts[:-1], np.diff(cuts), follows, start, move, emit)
+    order = np.argsort(-np.diff(cuts), kind="stable")
+    first, length = cuts[:-1][order], np.diff(cuts)[order]
     active = np.searchsorted(-length, -np.arange(length[0]), side="left")
     # A product with ones sums short rows faster than sum does.
     ones = np.ones_like(move)
     ahead, chances = [], []
     for t, n in enumerate(active):
         chances.append(emit[symbols[first[:n] + t]])
-        now = chances[t] * (now[:n] @ move if t else start)
+        now = chances[t] * (now[:n] @ move if t else before[order])
         now /= now @ ones
         ahead.append(now)
     moves, weight = np.zeros_like(move), np.zeros((len(symbols), len(start)))
-    back = np.ones((len(first), len(start)))
+    back = after[order]
+
+    def moved(ahead: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        earlier = seen @ move.T
+        return earlier, (ahead / ((ahead * earlier) @ ones)).T @ seen
+
     for t in range(len(active) - 1, -1, -1):
         n = active[t]
         chance = ahead[t] * back[:n]
         weight[first[:n] + t] = chance / (chance @ ones)
+        seen = chances[t] * back[:n]
         if t:
-            seen = chances[t] * back[:n]
-            before = seen @ move.T
-            scale = (ahead[t - 1][:n] * before) @ ones
-            moves += (ahead[t - 1][:n] / scale).T @ seen
-            back[:n] = before / (before @ ones)
+            earlier, found = moved(ahead[t - 1][:n], seen)
+            moves += found
+            back[:n] = earlier / (earlier @ ones)
+    if follows.any():
+        # The moves from the last word of a stretch to the first of the next.
+        place = np.argsort(order)
+        later = np.flatnonzero(follows)
+        last = np.array([ahead[length[k] - 1][k] for k in place[later - 1]])
+        moves += moved(last, seen[place[later]])[1]
     emitted = np.stack([np.bincount(symbols, weight[:, k], SYMBOLS) for k in range(len(start))], axis=1)
-    return weight[first].sum(axis=0), moves * move, emitted
+    return weight[bounds[:-1]].sum(axis=0), moves * move, emitted
 
 
 def fit_markov(docs: DataFrame, counts: DataFrame, *, text: str = "text") -> MarkovModel:
@@ -156,7 +195,8 @@ def fit_markov(docs: DataFrame, counts: DataFrame, *, text: str = "text") -> Mar
 
     Every round reads all documents: tasks sum expected counts over their texts and Spark
     adds these up. The texts' symbols are written to the checkpoint folder first, so words
-    are hashed once and not in every round. Without documents all states are alike.
+    are hashed once and not in every round, by length, so texts read side by side end
+    together. Without documents all states are alike.
     """
     table = _word_table(counts)
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
@@ -191,7 +231,7 @@ def fit_markov(docs: DataFrame, counts: DataFrame, *, text: str = "text") -> Mar
     def expected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         got = np.zeros((1 + STATES + SYMBOLS, STATES))
         for batch in batches:
-            for part in slices(batch.column(0), CHUNK_BYTES // 2):
+            for part in slices(batch.column(0), CHUNK_BYTES):
                 symbols = np.frombuffer(b"".join(part.to_pylist()), dtype="<u2")
                 bounds = np.append(0, np.cumsum(pc.binary_length(part).to_numpy(), dtype=np.int64)) // 2
                 begun, moved, emitted = _forward_backward(symbols, bounds, start, move, emit)
@@ -199,7 +239,7 @@ def fit_markov(docs: DataFrame, counts: DataFrame, *, text: str = "text") -> Mar
         at = np.flatnonzero(got)
         yield pa.record_batch([pa.array(at), pa.array(got.ravel()[at])], ["cell", "n"])
 
-    read = docs.select(text).mapInArrow(numbered, "symbols binary").checkpoint()
+    read = docs.select(text).mapInArrow(numbered, "symbols binary").sortWithinPartitions(F.length("symbols")).checkpoint()
     for _ in range(ROUNDS):
         sums = read.mapInArrow(expected, "cell bigint, n double").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
         got = np.zeros((1 + STATES + SYMBOLS) * STATES)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starweave.llm.chat_repair import repair_conversations
 from starweave.llm.divergence import audit_sources
 from starweave.llm.duplicates import near_duplicates
-from starweave.llm.fingerprints import edited_fingerprints
+from starweave.llm.fingerprints import edited_fingerprints, within_radius
 from starweave.llm.hidden_markov import count_words, fit_markov, score_markov
 from starweave.llm.language import fit_language, identify_language
 from starweave.llm.merge_automaton import encode_words
@@ -26,9 +26,11 @@ from starweave.llm.toxicity import fit_toxicity, score_toxicity
 from starweave.llm.url_rules import judge_urls
 from starweave.llm.vector_search import top_products
 from starweave.llm.whitening import whiten
+from starweave.llm.words import bound_batches
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    bound_batches(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -90,10 +92,22 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(model.words).cast("bigint").alias("train_tokens"), "base_score", "score")
 
 
+#: Bits by which a fingerprint may differ to count as near, and blocks of the searched tables.
+NEAR_BITS, BLOCKS = 3, 4
+
+
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprint of every document, compared with an edited text's and the next document's."""
-    found = edited_fingerprints(_table(spark, data_dir, "documents"))
-    return found.select("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next")
+    """Fingerprint of every document, compared with an edited text's and the next document's.
+
+    found_near is the number of different fingerprints in the corpus within NEAR_BITS of the
+    document's, its own included, for every fiftieth document.
+    """
+    found = edited_fingerprints(_table(spark, data_dir, "documents")).checkpoint()
+    asked = found.where("doc_id % 50 = 0")
+    near = within_radius(asked, found, radius=NEAR_BITS, blocks=BLOCKS).groupBy(F.col("query").alias("fingerprint")).agg(F.count("*").alias("found_near"))
+    counts = asked.select("doc_id", "fingerprint").join(near, "fingerprint").select("doc_id", "found_near")
+    return found.join(counts, "doc_id", "left").select(
+        "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next", "found_near")
 
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:

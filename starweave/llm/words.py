@@ -13,6 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 #: Bytes of text hashed at once; bounds the temporary arrays to a few dozen MB.
 CHUNK_BYTES = 1 << 20
@@ -67,7 +68,7 @@ _POWERS = _Powers()
 
 @dataclass
 class Words:
-    """Words of a column: byte positions, hashes, and where each text's words begin.
+    """Words of a column: where they start and end, hashes, and where each text's words begin.
 
     Text i holds the words bounds[i] to bounds[i + 1]; prefixes has one row of hashes for
     each prefix length that was asked for.
@@ -79,6 +80,7 @@ class Words:
     bounds: np.ndarray
     raw: np.ndarray
     offsets: np.ndarray
+    ends: np.ndarray
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -112,7 +114,7 @@ def word_hashes(column: pa.Array, breaks: np.ndarray = WHITE, prefixes: tuple[in
     Hashes have 64 bits. A prefix is the first so many bytes of a word, or the whole word.
     """
     raw, offsets = text_bytes(column)
-    starts, hashes = [np.empty(0, dtype=np.int64)], [np.empty((1 + len(prefixes), 0), dtype=np.uint64)]
+    starts, stops, hashes = [np.empty(0, dtype=np.int64)], [np.empty(0, dtype=np.int64)], [np.empty((1 + len(prefixes), 0), dtype=np.uint64)]
     for a, b in _cuts(raw, offsets, breaks):
         part = raw[a:b]
         gap = breaks[part]
@@ -130,8 +132,9 @@ def word_hashes(column: pa.Array, breaks: np.ndarray = WHITE, prefixes: tuple[in
         ends = [end, *(np.minimum(begin + n, end) for n in prefixes)]
         hashes.append(np.stack([mix((total[e] - base) * shift) for e in ends]))
         starts.append(begin + a)
+        stops.append(end + a)
     at, found = np.concatenate(starts), np.concatenate(hashes, axis=1)
-    return Words(at, found[0], found[1:], np.searchsorted(at, offsets), raw, offsets)
+    return Words(at, found[0], found[1:], np.searchsorted(at, offsets), raw, offsets, np.concatenate(stops))
 
 
 def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
@@ -145,6 +148,14 @@ def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return mix(total + np.uint64(min(size, len(words))))
 
 
+def bound_batches(spark: SparkSession, limit: int = 4 * CHUNK_BYTES) -> None:
+    """Have Spark hand texts to Python in batches of about `limit` bytes, whatever their number.
+
+    Otherwise 10,000 long texts would be held at once, by the executor and by Python.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(limit))
+
+
 def slices(column: pa.Array, limit: int = 2 * CHUNK_BYTES) -> Iterator[pa.Array]:
     """Cut a string column so that each part holds about `limit` bytes, or one long text."""
     ends = np.cumsum(pc.binary_length(column).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)

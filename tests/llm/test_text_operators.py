@@ -5,16 +5,20 @@ from hashlib import sha256
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from starweave.llm import hidden_markov
 from starweave.llm.duplicates import near_duplicates, registers
-from starweave.llm.fingerprints import edited_fingerprints, within_radius
+from starweave.llm.fingerprints import _BREAKS as fingerprint_breaks
+from starweave.llm.fingerprints import edited_fingerprints, fingerprints, within_radius
 from starweave.llm.hidden_markov import count_words, fit_markov, score_markov
 from starweave.llm.language import codewords, fit_language, identify_language
 from starweave.llm.merge_automaton import encode_words
 from starweave.llm.packing import pack, packed_sequences, place, tokenized_pieces
 from starweave.llm.toxicity import fit_toxicity, score_toxicity
+from starweave.llm.words import mix, word_hashes
 
 SCHEMA = "doc_id long, text string, score string, offset string"
 LONG = " ".join(f"w{i}" for i in range(30_000))
@@ -183,6 +187,39 @@ def test_fingerprints_withstand_edits_and_search_is_complete(spark):
     assert got == {(f"{a:032x}", f"{b:032x}") for a in bits for b in near if (a ^ b).bit_count() <= 4}
 
 
+def test_equal_texts_have_equal_fingerprints_wherever_they_lie(spark):
+    texts = ["one two-three ", "ab", "ünd 漢字 so, weiter...", "x" * 30 + "\n\n", "", "a b"]
+    alone = {t: fingerprints(pa.array([t]))[0] for t in texts}
+    rng = np.random.default_rng(9)
+    order = [texts[k] for k in rng.integers(0, len(texts), 200)]
+    assert fingerprints(pa.array(order)) == [alone[t] for t in order]
+    found = edited_fingerprints(documents(spark, list(enumerate(order))).repartition(7)).collect()
+    assert {r["doc_id"]: r["fingerprint"] for r in found} == {k: alone[t] for k, t in enumerate(order)}
+
+
+def test_fingerprints_are_signs_of_weighted_votes():
+    """Every word and pair of neighbours votes with the bits of its hash."""
+    text = "The cat and the old dog, 2 cats"
+    words = word_hashes(pa.array([text]), fingerprint_breaks)
+    sizes = [min(len(w), 12) ** 2 for w in ("The", "cat", "and", "the", "old", "dog", "2", "cats")]
+    terms = list(zip(words.hashes, sizes)) + [
+        (mix(words.hashes[k: k + 1] * np.uint64(3) + words.hashes[k + 1: k + 2])[0], sizes[k] + sizes[k + 1]) for k in range(7)]
+    votes = np.zeros(128)
+    for term, weight in terms:
+        bits = np.unpackbits(np.array([mix(np.array([term]) + np.uint64(n))[0] for n in range(2)], dtype=np.uint64).view(np.uint8))
+        votes += np.where(bits == 1, weight, -weight)
+    assert fingerprints(pa.array([text])) == [np.packbits(votes > 0).tobytes().hex()]
+
+
+def test_many_near_copies_are_found_once_each(spark):
+    base = 0x0123456789ABCDEF0123456789ABCDEF
+    near = [base ^ (1 << a) ^ (1 << b) for a in range(0, 128, 5) for b in range(a)]
+    frame = lambda values: spark.createDataFrame([(f"{v:032x}",) for v in values] + [(None,)], "fingerprint string")
+    got = within_radius(frame([base, near[0]]), frame(near + near), radius=3, blocks=4).collect()
+    want = {(f"{q:032x}", f"{v:032x}", (q ^ v).bit_count()) for q in (base, near[0]) for v in near if (q ^ v).bit_count() <= 3}
+    assert len(got) == len(want) and {tuple(r) for r in got} == want
+
+
 def test_markov_model_learns_two_languages(spark):
     rng = np.random.default_rng(7)
     rows = [(i, " ".join(f"{'xy'[i % 2]}{a}" for a in rng.integers(0, 40, 60))) for i in range(600)]
@@ -204,3 +241,30 @@ def test_markov_model_learns_from_few_documents(spark):
     assert np.ptp(model.emit, axis=1).max() > 0.01
     held = score_markov(docs, counts, model).where("doc_id >= 8").collect()
     assert sum(r["score"] - r["base_score"] for r in held) / sum(r["n_tokens"] for r in held) > 0.2
+
+
+def test_expected_counts_are_those_of_whole_texts(monkeypatch):
+    """Against forward and backward recursions over each text, also where texts are cut and joined."""
+    rng = np.random.default_rng(6)
+    states = 3
+    start, move = rng.dirichlet(np.ones(states)), rng.dirichlet(np.ones(states), states)
+    emit = rng.random((hidden_markov.SYMBOLS, states))
+    lengths = [1, 5, 300, 7, 64, 65, 1]
+    symbols, bounds = rng.integers(0, 9, sum(lengths)), np.append(0, np.cumsum(lengths))
+    begun, moves, emitted = np.zeros(states), np.zeros((states, states)), np.zeros_like(emit)
+    for a, b in zip(bounds, bounds[1:]):
+        chance = emit[symbols[a:b]]
+        ahead, back = [start * chance[0]], [np.ones(states)]
+        for t in range(1, b - a):
+            ahead.append(ahead[-1] @ move * chance[t])
+            back.insert(0, move @ (chance[b - a - t] * back[0]))
+        whole = ahead[-1].sum()
+        begun += ahead[0] * back[0] / whole
+        for t in range(b - a):
+            emitted[symbols[a + t]] += ahead[t] * back[t] / whole
+            if t:
+                moves += np.outer(ahead[t - 1], chance[t] * back[t]) * move / whole
+    for stretch in (1000, 64, 10, 1):
+        monkeypatch.setattr(hidden_markov, "STRETCH", stretch)
+        for got, want in zip(hidden_markov._forward_backward(symbols, bounds, start, move, emit), (begun, moves, emitted)):
+            assert np.allclose(got, want, rtol=1e-9), stretch
