@@ -54,6 +54,18 @@ def is_number(v: Column) -> Column:
     return t.isin(*INTEGER_TYPES, "DOUBLE", "FLOAT") | t.startswith("DECIMAL")
 
 
+def reads_as_number(v: Column) -> Column:
+    """True for a JSON number and for a string that holds exactly one."""
+    text = F.try_variant_get(v, "$", "string")
+    return is_number(v) | (is_string(v) & text.rlike(r"^-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?\z"))
+
+
+def reads_as_integer(v: Column) -> Column:
+    """True for a JSON integer and for a string that holds exactly one."""
+    text = F.try_variant_get(v, "$", "string")
+    return is_integer(v) | (is_string(v) & text.rlike(r"^-?(0|[1-9]\d*)\z") & text.try_cast("bigint").isNotNull())
+
+
 def is_string(v: Column) -> Column:
     return json_type(v) == "STRING"
 

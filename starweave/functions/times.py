@@ -28,14 +28,21 @@ def _part(text: Column, group: int) -> Column:
     return F.regexp_extract(text, ISO_ORDER_TIME, group)
 
 
-def order_time(text: Column) -> Column:
+def order_time(text: Column, formats: tuple[str, ...] = ()) -> Column:
     """Wall-clock ``timestamp_ntz`` of an order-time text, or null when it does not parse.
 
+    A text that is not ISO-8601 is read by the first of ``formats`` (Spark's date and time
+    patterns) that fits it. No time zone is consulted, so hours that a change of clocks skips
+    stay as they are written.
+
     The pattern check makes the accepted forms exact; the cast to ``timestamp_ntz`` then
     reads the written date and clock, ignores any offset and cuts digits beyond
     microseconds. An impossible date or clock (30 February, 25:00) casts to null.
     """
-    return F.when(text.rlike(ISO_ORDER_TIME), text.try_cast("timestamp_ntz"))
+    found = F.when(text.rlike(ISO_ORDER_TIME), text.try_cast("timestamp_ntz"))
+    # The first function only tells whether a format fits; its own result depends on the session's zone.
+    others = (F.when(F.try_to_timestamp(text, F.lit(f)).isNotNull(), F.to_timestamp_ntz(text, F.lit(f))) for f in formats)
+    return F.coalesce(found, *others) if formats else found
 
 
 def order_time_or_fail(text: Column) -> Column:

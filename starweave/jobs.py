@@ -76,6 +76,13 @@ def loaded_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     return wh
 
 
+def _own_copy(spark: SparkSession, data_dir: str, purpose: str) -> Warehouse:
+    """A warehouse whose stored rows start as those of the loaded one, for jobs that rewrite tables."""
+    loaded = loaded_warehouse(spark, data_dir)
+    seeds = {name: loaded.table(name).locations() for name in load_plans.LOAD_ORDER}
+    return Warehouse(spark, scratch_path(spark, "warehouses", purpose, unique=True), seeds)
+
+
 # --- star-schema builders -------------------------------------------------------------
 
 def build_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -670,3 +677,42 @@ def warehouse_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = loaded_warehouse(spark, data_dir)
     return quality.warehouse_key_conflicts(
         {name: (wh.read(name), keys) for name, (_, keys) in WAREHOUSE_TABLES.items()})
+
+
+def inventory_order_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field of the raw order lines with its JSON types, and whether loads read it."""
+    from starweave.plans.inventory import inventory_fields
+    return inventory_fields(read_table(spark, data_dir, "order_json_text"))
+
+
+def repair_quarantined_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders recovered from quarantined lines and loaded into a warehouse of their own run."""
+    from starweave.plans.repair import load_recovered
+    return load_recovered(read_table(spark, data_dir, "order_json_text"), fresh_warehouse(spark, data_dir, "repair"), "repair",
+                          load_plans.rates_from_quotes(_quotes(spark, data_dir)))
+
+
+def monthly_revenue_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each month's orders and revenue changed from one delivery batch to the next."""
+    return history.monthly_revenue_revisions(_docs(spark, data_dir))
+
+
+def merge_duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and revenue per person after the customer ids of one person were merged."""
+    from starweave.plans.customers import merge_customers
+    return merge_customers(customer_identity_resolution(spark, data_dir), _own_copy(spark, data_dir, "merged-customers"), "merge")
+
+
+def anonymize_inactive_customers(spark: SparkSession, data_dir: str, as_of: str = "2023-01-02", months: int = 24) -> DataFrame:
+    """The customer dimension after names and emails of long inactive customers were removed."""
+    from starweave.plans.customers import anonymize_customers
+    wh = _own_copy(spark, data_dir, "anonymized")
+    return anonymize_customers(_docs(spark, data_dir), wh, "anonymize", as_of, months)
+
+
+def withdraw_batch(spark: SparkSession, data_dir: str, batch_no: int = 190) -> DataFrame:
+    """Rows that left and entered each table when one delivery batch was taken out of the warehouse."""
+    from starweave.plans.withdraw import withdraw
+    wh, docs, rates = fresh_warehouse(spark, data_dir, "withdraw"), _docs(spark, data_dir), load_plans.rates_from_quotes(_quotes(spark, data_dir))
+    load_plans.replay_batches(spark, docs, wh, "replay", rates)
+    return withdraw(spark, docs, wh, "replay", batch_no, rates)

@@ -10,7 +10,7 @@ sequencing operator.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starweave.operators.reshape import explode_line_items, flatten_orders
@@ -127,3 +127,28 @@ def customer_order_sequence(fact_order: DataFrame) -> DataFrame:
         "customer_id", "order_id", "order_datetime", "order_number",
         F.datediff(F.col("order_datetime").cast("date"),
                    F.col("prev_order_datetime").cast("date")).cast("int").alias("days_since_previous"))
+
+
+def monthly_revenue_revisions(docs: DataFrame) -> DataFrame:
+    """How each month's orders and revenue changed with every delivery batch.
+
+    After a batch, an order counts once, by its latest delivery so far: the highest batch, in
+    it the largest total, then the latest order time, nulls lowest. So a corrected total
+    replaces the old one, and an order whose date moved leaves its month. Returns ``month,
+    batch_no, orders, revenue_usd, change_usd`` wherever a month's figures changed.
+    """
+    month = (F.col("date_key") / 100).cast("int")
+    offered = flatten_orders(docs).where(F.col("order_id").isNotNull()).groupBy("order_id", "batch_no").agg(
+        F.max(F.struct("total_price", "order_datetime", month.alias("month"))).alias("now"))
+    # An order has at most one row a batch, so its own history is short.
+    in_turn = Window.partitionBy("order_id").orderBy("batch_no")
+    steps = offered.select("batch_no", "now", F.lag("now").over(in_turn).alias("before"))
+    sides = F.array(F.struct(F.lit(1).alias("sign"), F.col("now").alias("v")), F.struct(F.lit(-1).alias("sign"), F.col("before").alias("v")))
+    moves = steps.select("batch_no", F.inline(sides)).where(F.col("v").isNotNull())
+    changes = moves.groupBy(F.col("v.month").alias("month"), "batch_no").agg(
+        F.sum("sign").alias("new_orders"), F.sum(F.coalesce("v.total_price", F.lit(0)) * F.col("sign")).cast("decimal(38,2)").alias("change_usd"))
+    changes = changes.where("new_orders != 0 or change_usd != 0")
+    so_far = Window.partitionBy("month").orderBy("batch_no")
+    return changes.select(
+        "month", "batch_no", F.sum("new_orders").over(so_far).alias("orders"),
+        F.sum("change_usd").over(so_far).cast("decimal(38,2)").alias("revenue_usd"), "change_usd")

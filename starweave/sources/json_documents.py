@@ -8,6 +8,8 @@ check are kept with a reason for quarantine instead of being dropped silently.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,25 +33,27 @@ def _opt(v: Column, check) -> Column:
     return is_absent_or_null(v) | check(v)
 
 
-def _line_ok(x: Column) -> Column:
-    return is_object(x) & _opt(field(x, "$.id"), is_integer) \
-        & _opt(field(x, "$.product_id"), is_integer) \
-        & _opt(field(x, "$.product_sku"), is_string) \
-        & _opt(field(x, "$.product_name"), is_string) \
-        & _opt(field(x, "$.price"), is_number)
+def fields_well_typed(v: Column, integer: Callable = is_integer, number: Callable = is_number) -> Column:
+    """True when every present schema field of a document has its JSON type (or is null).
 
+    ``integer`` and ``number`` say what counts as one.
+    """
+    def line_ok(x: Column) -> Column:
+        return is_object(x) & _opt(field(x, "$.id"), integer) \
+            & _opt(field(x, "$.product_id"), integer) \
+            & _opt(field(x, "$.product_sku"), is_string) \
+            & _opt(field(x, "$.product_name"), is_string) \
+            & _opt(field(x, "$.price"), number)
 
-def fields_well_typed(v: Column) -> Column:
-    """True when every present schema field of a document has its JSON type (or is null)."""
     customer = field(v, "$.customer")
     customer_ok = is_absent_or_null(customer) | (
-        is_object(customer) & _opt(field(customer, "$.id"), is_integer)
+        is_object(customer) & _opt(field(customer, "$.id"), integer)
         & _opt(field(customer, "$.name"), is_string) & _opt(field(customer, "$.email"), is_string))
     lines = field(v, "$.line_items")
     lines_ok = is_absent_or_null(lines) | (
-        is_array(lines) & F.forall(F.variant_get(lines, "$", "array<variant>"), _line_ok))
-    return (_opt(field(v, "$.id"), is_integer) & customer_ok
-            & _opt(field(v, "$.total_price"), is_number)
+        is_array(lines) & F.forall(F.variant_get(lines, "$", "array<variant>"), line_ok))
+    return (_opt(field(v, "$.id"), integer) & customer_ok
+            & _opt(field(v, "$.total_price"), number)
             & _opt(field(v, "$.created_at"), is_string) & lines_ok)
 
 

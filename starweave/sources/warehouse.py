@@ -79,10 +79,14 @@ class ParquetTable:
         """Folders of the finished runs whose rows are stored."""
         return self._stored()[1]
 
-    def read(self) -> DataFrame:
-        """All stored rows: seeds plus every committed run folder."""
+    def locations(self) -> list[str]:
+        """The folders and files of all stored rows: seeds plus every committed run folder."""
         seeds, runs = self._stored()
-        paths = list(seeds) + [posixpath.join(self.location, d) for d in runs]
+        return list(seeds) + [posixpath.join(self.location, d) for d in runs]
+
+    def read(self) -> DataFrame:
+        """All stored rows."""
+        paths = self.locations()
         if not paths:
             return self.spark.createDataFrame([], self.schema)
         reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", "true")
@@ -132,10 +136,10 @@ class ParquetTable:
         self.write_replacement(rows, run_id)
         self.commit_run(run_id)
 
-    def write_replacement(self, rows: DataFrame, run_id: str) -> None:
+    def write_replacement(self, rows: DataFrame, run_id: str, keep: tuple[str, ...] = ()) -> None:
         """Write ``rows`` as a run that takes the place of all stored rows once it is committed."""
         replaced = self.committed_runs()
-        self.write_run(rows, run_id)
+        self.write_run(rows, run_id, keep)
         write_text(self.spark, posixpath.join(self.run_path(run_id), REPLACED_RUNS), json.dumps(replaced))
 
     def max_of(self, column: str) -> int | None:
@@ -203,11 +207,14 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 
-    def replace_together(self, tables: dict[str, DataFrame], run_id: str) -> None:
-        """Make each frame the whole of its table, all in the one step that commits the first."""
+    def replace_together(self, tables: dict[str, DataFrame], run_id: str, keep: tuple[str, ...] = ()) -> None:
+        """Make each frame the whole of its table, all in the one step that commits the first.
+
+        Columns of ``keep`` are stored beside the tables' own.
+        """
         first, *others = tables
         for name, rows in tables.items():
-            self.table(name).write_replacement(rows, run_id)
+            self.table(name).write_replacement(rows, run_id, keep)
         for name in others:
             write_text(self.spark, posixpath.join(self.table(name).run_path(run_id), STORED_WITH),
                        self.table(first).run_path(run_id))
