@@ -127,16 +127,16 @@ def _seams(symbols: np.ndarray, first: np.ndarray, length: np.ndarray, follows:
     each as a matrix from the states before it to those after it; these are then joined in
     the order of their text. So long texts are no longer than others for all but this last step.
     """
-    before, after = np.tile(start, (len(first), 1)), np.ones((len(first), len(start)))
+    before, after = np.tile(start, (len(first), 1)), np.ones((len(first), len(start)), dtype=start.dtype)
     joined = np.flatnonzero(follows | np.append(follows[1:], False))
     if not len(joined):
         return before, after
     order = joined[np.argsort(-length[joined], kind="stable")]
-    passed = emit[symbols[first[order]]][:, :, None] * np.eye(len(start))
+    passed = emit[symbols[first[order]]][:, :, None] * np.eye(len(start), dtype=start.dtype)
     for t in range(1, length[order[0]]):
         n = np.searchsorted(-length[order], -t, side="left")
         passed[:n] = (passed[:n] @ move) * emit[symbols[first[order[:n]] + t]][:, None, :]
-        if t % 16 == 0:
+        if t % 2 == 0:
             passed[:n] /= passed[:n].sum(axis=(1, 2), keepdims=True)
     through = dict(zip(order.tolist(), passed))
     for at in joined[follows[joined]]:
@@ -164,7 +164,7 @@ def _forward_backward(symbols: np.ndarray, bounds: np.ndarray, start: np.ndarray
         now = chances[t] * (now[:n] @ move if t else before[order])
         now /= now @ ones
         ahead.append(now)
-    moves, weight = np.zeros_like(move), np.zeros((len(symbols), len(start)))
+    moves, weight = np.zeros(move.shape), np.zeros((len(symbols), len(start)), dtype=move.dtype)
     back = after[order]
 
     def moved(ahead: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -187,7 +187,7 @@ def _forward_backward(symbols: np.ndarray, bounds: np.ndarray, start: np.ndarray
         last = np.array([ahead[length[k] - 1][k] for k in place[later - 1]])
         moves += moved(last, seen[place[later]])[1]
     emitted = np.stack([np.bincount(symbols, weight[:, k], SYMBOLS) for k in range(len(start))], axis=1)
-    return weight[bounds[:-1]].sum(axis=0), moves * move, emitted
+    return weight[bounds[:-1]].sum(axis=0, dtype=np.float64), moves * move, emitted
 
 
 def fit_markov(docs: DataFrame, counts: DataFrame, *, text: str = "text") -> MarkovModel:
@@ -229,12 +229,14 @@ def fit_markov(docs: DataFrame, counts: DataFrame, *, text: str = "text") -> Mar
                 yield pa.record_batch([pa.array([symbols[a:b].tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary())], ["symbols"])
 
     def expected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Chances are scaled at every step, so 32 bits are precise enough; sums have 64.
+        now = [x.astype(np.float32) for x in (start, move, emit)]
         got = np.zeros((1 + STATES + SYMBOLS, STATES))
         for batch in batches:
             for part in slices(batch.column(0), CHUNK_BYTES):
                 symbols = np.frombuffer(b"".join(part.to_pylist()), dtype="<u2")
                 bounds = np.append(0, np.cumsum(pc.binary_length(part).to_numpy(), dtype=np.int64)) // 2
-                begun, moved, emitted = _forward_backward(symbols, bounds, start, move, emit)
+                begun, moved, emitted = _forward_backward(symbols, bounds, *now)
                 got += np.vstack([begun[None, :], moved, emitted])
         at = np.flatnonzero(got)
         yield pa.record_batch([pa.array(at), pa.array(got.ravel()[at])], ["cell", "n"])

@@ -84,6 +84,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability of every document under a hidden Markov model and under word frequencies."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    # Texts are scored side by side, and more of them take fewer steps.
+    bound_batches(spark, 16 << 20)
     seen = docs.where(~_held_out(remainder=1))
     counts = count_words(seen).checkpoint()
     model = fit_markov(seen, counts)
