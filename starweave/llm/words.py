@@ -7,8 +7,10 @@ anything but ASCII white space.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -156,8 +158,23 @@ def bound_batches(spark: SparkSession, limit: int = 4 * CHUNK_BYTES) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(limit))
 
 
+@lru_cache(maxsize=1)
+def return_large_blocks() -> None:
+    """Have this process give memory back to the system when arrays are freed.
+
+    Python workers live on between tasks. After large arrays the C library would keep ever more
+    memory for later ones, and a few idle workers then hold more than those at work. Setting
+    the limit for large arrays stops that; others than glibc have no such setting.
+    """
+    library = ctypes.CDLL(None)
+    if hasattr(library, "mallopt"):
+        mmap_threshold = -3
+        library.mallopt(mmap_threshold, 16 * CHUNK_BYTES)
+
+
 def slices(column: pa.Array, limit: int = 2 * CHUNK_BYTES) -> Iterator[pa.Array]:
     """Cut a string column so that each part holds about `limit` bytes, or one long text."""
+    return_large_blocks()
     ends = np.cumsum(pc.binary_length(column).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
     at = 0
     while at < len(column):
@@ -165,3 +182,4 @@ def slices(column: pa.Array, limit: int = 2 * CHUNK_BYTES) -> Iterator[pa.Array]
         to = max(at + 1, int(np.searchsorted(ends, before + limit, side="right")))
         yield column.slice(at, to - at)
         at = to
+    pa.default_memory_pool().release_unused()
