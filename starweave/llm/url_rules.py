@@ -2,7 +2,8 @@
 
 Fixed rules name a host, with all its subdomains, and the beginning of a path. The urls they
 decide are the examples for association rules: FP-growth finds combinations of url tokens
-that mostly go with one verdict. An inverted index from each rule's rarest token finds the
+that mostly go with one verdict. Tokens that always occur together count as one, and of each
+url the most telling tokens take part. An inverted index from each rule's rarest token finds the
 rules that apply to a url, and the most confident one decides.
 """
 
@@ -16,6 +17,9 @@ from pyspark.sql import functions as F
 
 ALLOW, BLOCK = "allow", "block"
 
+#: Share of the examples for which a rule must hold.
+SUPPORT = 0.01
+
 
 def host_of(url: Column) -> Column:
     """What follows the first '://' up to '/', '?', '#' or the end; A-Z lower-cased."""
@@ -46,12 +50,35 @@ def url_tokens(url: Column, host: Column, path: Column) -> Column:
     return F.array_distinct(F.concat(named("host:", F.split(host, r"\.")), named("path:", F.split(path, r"[/.]")), named("query:", names)))
 
 
-def learned_rules(examples: DataFrame, *, support: float = 0.01, confidence: float = 0.8) -> DataFrame:
+#: Tokens of one url that take part in mining, the most telling ones.
+MINED_TOKENS = 10
+
+
+def telling_tokens(examples: DataFrame, support: float) -> DataFrame:
+    """Tokens that can be part of a rule, from examples(tokens, verdict): token, name, telling.
+
+    Tokens that occur in exactly the same examples say the same and share a name. telling is
+    the difference between the shares of allowed and of blocked urls that have the token.
+    """
+    rows = examples.select("tokens", (F.col("verdict") == BLOCK).cast("int").alias("bad"), F.xxhash64(F.monotonically_increasing_id()).alias("row"))
+    sizes = examples.agg(F.count("*").alias("n"), F.count_if(F.col("verdict") == BLOCK).alias("bad")).first()
+    each = rows.select("bad", "row", F.explode("tokens").alias("token")).groupBy("token").agg(
+        F.count("*").alias("n"), F.sum("bad").alias("bad"), F.bit_xor("row").alias("rows")).where(F.col("n") >= support * sizes["n"])
+    same = each.groupBy("n", "bad", "rows").agg(F.min("token").alias("name"), F.collect_list("token").alias("tokens"))
+    good = max(1, sizes["n"] - sizes["bad"])
+    telling = F.abs(F.col("bad") / max(1, sizes["bad"]) - (F.col("n") - F.col("bad")) / good)
+    return same.select(F.explode("tokens").alias("token"), "name", telling.alias("telling"))
+
+
+def learned_rules(examples: DataFrame, *, support: float = SUPPORT, confidence: float = 0.8) -> DataFrame:
     """Association rules from examples(tokens, verdict): tokens, verdict, confidence, support.
 
     A rule must hold for the share `support` of the examples and in the share `confidence`
     of the urls with its tokens; so tokens of few urls never take part. Rules to which a
     shorter one of at least the same confidence leads are left out.
+
+    With k tokens at most in an example, at most 2^k / support combinations are frequent,
+    whatever the number of examples: each must occur in that share of them.
     """
     items = examples.select(F.array_append("tokens", F.concat(F.lit("="), "verdict")).alias("items"))
     mined = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(items).associationRules
@@ -94,9 +121,14 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], *, url: str = "url") ->
     examples = ruled.where("verdict is not null").select(F.col("all_tokens").alias("tokens"), "verdict")
     if examples.isEmpty():
         return ruled.select("_row.*", "host", "path", "rule", F.lit(ALLOW).alias("verdict"))
-    found = learned_rules(examples)
+    # One row: each token that can be part of a rule, with its name and how telling it is.
+    named = telling_tokens(examples, SUPPORT).agg(F.map_from_entries(F.collect_list(F.struct("token", F.struct((-F.col("telling")).alias("least"), "name")))).alias("names"))
+    ruled = ruled.join(F.broadcast(named)).withColumn(
+        "known", F.array_sort(F.array_distinct(F.transform(F.filter("all_tokens", lambda x: F.map_contains_key("names", x)), lambda x: F.element_at("names", x))))).drop("names", "all_tokens")
+    ruled = ruled.withColumn("all_tokens", F.col("known.name")).checkpoint()
+    found = learned_rules(ruled.where("verdict is not null").select(F.slice("all_tokens", 1, MINED_TOKENS).alias("tokens"), "verdict"), support=SUPPORT)
     # Only tokens that rules use tell urls apart, so few distinct arrays are left to match.
     used = found.select(F.explode("tokens").alias("token")).agg(F.sort_array(F.collect_set("token")).alias("used"))
-    short = ruled.join(F.broadcast(used)).withColumn("tokens", F.array_sort(F.array_intersect("all_tokens", "used"))).drop("used", "all_tokens")
+    short = ruled.join(F.broadcast(used)).withColumn("tokens", F.array_sort(F.array_intersect("all_tokens", "used"))).drop("used", "all_tokens", "known")
     learned = learned_verdicts(short.where("verdict is null"), found)
     return short.join(learned, "tokens", "left").select("_row.*", "host", "path", "rule", F.coalesce("verdict", "learned", F.lit(ALLOW)).alias("verdict"))

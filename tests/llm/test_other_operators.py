@@ -1,12 +1,13 @@
 """Vector search, url rules and chat repair on small made-up rows."""
 
-from itertools import product
+from itertools import combinations, product
+from time import time
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from starweave.llm.chat_repair import CLOSING, INSERT, START, _cost, cheapest_states, render, repair_conversations, stretch_costs
-from starweave.llm.url_rules import host_of, judge_urls, path_of
+from starweave.llm.url_rules import host_of, judge_urls, learned_rules, path_of
 from starweave.llm.vector_search import top_products
 
 RULES = {"org/": "allow", "bad.org/x/": "block", "com/a/": "allow", "com/b/": "block"}
@@ -38,6 +39,37 @@ def test_urls_follow_rules_and_then_what_was_learned(spark):
     assert judge_urls(pages.where("false"), RULES).count() == 0
 
 
+def test_urls_with_many_common_names_are_mined_in_time(spark):
+    """Made-up tracking links: 20 names in every url, or each in most of them."""
+    rng = np.random.default_rng(3)
+    for share in (1.0, 0.9):
+        names = ["&".join(f"utm{k}=1" for k in range(20) if rng.random() < share) for _ in range(400)]
+        urls = [f"https://s{i % 9}.com/{'ab'[i % 2]}/{i}?{q}" for i, q in enumerate(names)] + ["https://n.net/b/?utm1=2", "https://n.net/a/?utm1=2"]
+        pages = spark.createDataFrame([(i, u) for i, u in enumerate(urls)], "page_id long, url string")
+        begun = time()
+        found = {r["page_id"]: r["verdict"] for r in judge_urls(pages, RULES).collect()}
+        assert (found[400], found[401]) == ("block", "allow") and time() - begun < 60
+
+
+def test_learned_rules_equal_a_plain_search(spark):
+    """All combinations of up to five tokens, counted one by one."""
+    rng = np.random.default_rng(11)
+    rows = [(sorted({f"t{k}" for k in rng.integers(0, 5, 4)}), "block" if rng.random() < 0.4 else "allow") for _ in range(120)]
+    rows = [(t, "block" if {"t0", "t1"} <= set(t) else v) for t, v in rows]
+    found = {(tuple(r["tokens"]), r["verdict"]): round(r["confidence"], 9) for r in learned_rules(spark.createDataFrame(rows, "tokens array<string>, verdict string"), support=0.05, confidence=0.6).collect()}
+    every = {}
+    for size in range(1, 6):
+        for some in combinations([f"t{k}" for k in range(5)], size):
+            held = [v for t, v in rows if set(some) <= set(t)]
+            for verdict in ("allow", "block"):
+                n = held.count(verdict)
+                if n >= 0.05 * len(rows) and n >= 0.6 * len(held):
+                    every[some, verdict] = round(n / len(held), 9)
+    # A rule is needless if leaving out one token gives another that is as sure.
+    want = {(t, v): c for (t, v), c in every.items() if not any(every.get((tuple(x for x in t if x != y), v), -1) >= c for y in t)}
+    assert found == want and len(want) == 3
+
+
 def test_repair_costs_least():
     """Every way to choose states for five turns, against the dynamic program."""
     roles = ["assistant", "user", "user", None, "system"]
