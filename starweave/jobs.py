@@ -24,7 +24,7 @@ from starweave import __version__
 from starweave.plans import load as load_plans
 from starweave.plans import graphs, history, models, quality, reports, sketches, star
 from starweave.session import scratch_path
-from starweave.sources.files import file_versions
+from starweave.sources.files import content_version
 from starweave.sources.tables import read_table, table_path
 from starweave.sources.warehouse import Warehouse
 
@@ -67,8 +67,7 @@ def loaded_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     the finished run and loads nothing, until a file is added or changes. Calls from
     several threads of one process wait for each other, since one run id has one writer.
     """
-    inputs = [f for t in LOAD_INPUTS for f in file_versions(spark, table_path(data_dir, t))]
-    root = scratch_path(spark, "loaded", _digest(*inputs))
+    root = scratch_path(spark, "loaded", _digest(content_version(spark, [table_path(data_dir, t) for t in LOAD_INPUTS])))
     with _LOAD_LOCKS.setdefault(root, threading.Lock()):
         wh = Warehouse.seeded_from(spark, root, data_dir)
         load_plans.load_warehouse(spark, _docs(spark, data_dir), wh, FULL_LOAD_RUN,

@@ -95,7 +95,7 @@ def _refuse(rows: DataFrame, wh: Warehouse, run_id: str, load: TableLoad, on_con
     rows for one key none is taken.
     """
     known = all_not_null(load.keys)
-    repeated = written(rows.where(known).groupBy(*load.keys).count().where("count > 1").drop("count"))
+    repeated = written(rows.where(known).groupBy(*load.keys).count().where("count > 1").drop("count"), wh.staging_path(run_id, load.name, "repeated"))
     refused = rows.where(F.lit(False)).withColumn("reason", F.lit(""))
     if null_keys == "refuse":
         refused = refused.unionByName(rows.where(~known).withColumn("reason", F.lit("null_key")))
@@ -142,8 +142,11 @@ def _offered(spark: SparkSession, wh: Warehouse, run_id: str, load: TableLoad) -
 
 
 def _write_new_rows(spark: SparkSession, wh: Warehouse, run_id: str, load: TableLoad,
-                    batch_col: str | None, on_conflict: str, null_keys: str) -> None:
-    """Write the table's new rows to its run folder, which readers ignore until it is committed."""
+                    batch_col: str | None, on_conflict: str, null_keys: str, begun: list[str]) -> None:
+    """Write the table's new rows to its run folder, which readers ignore until it is committed.
+
+    The folder is added to ``begun`` before anything is written there.
+    """
     table = wh.table(load.name)
     offered = _offered(spark, wh, run_id, load)
     rows = new_rows(offered, table.read_keys(load.keys), load.keys, batch_col)
@@ -151,6 +154,7 @@ def _write_new_rows(spark: SparkSession, wh: Warehouse, run_id: str, load: Table
         rows = _refuse(rows, wh, run_id, load, on_conflict, null_keys)
     if load.complete is not None:
         rows = load.complete(rows, wh.staging_path(run_id, load.name, "work"))
+    begun.append(table.run_path(run_id))
     table.write_run(rows, run_id, keep=(batch_col,) if batch_col else (),
                     record_max=("order_detail_id",) if load.name == "fact_order_detail" else ())
     _check_keys(table.read_run(run_id), load, on_conflict, null_keys)
@@ -210,11 +214,19 @@ def run_loads(spark: SparkSession, wh: Warehouse, run_id: str, loads: list[Table
         return spark.createDataFrame([tuple(r) for r in json.loads(done)], schema)
 
     pending = [load for load in loads if not wh.table(load.name).has_run(run_id)]
-    if together is not None:
-        _stage_together(spark, wh, run_id, together)
-    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(pending)))) as pool:
-        list(pool.map(lambda load: _write_new_rows(spark, wh, run_id, load, batch_col, on_conflict, null_keys),
-                      pending))
+    begun: list[str] = []
+    try:
+        if together is not None:
+            _stage_together(spark, wh, run_id, together)
+        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(pending)))) as pool:
+            list(pool.map(lambda load: _write_new_rows(spark, wh, run_id, load, batch_col, on_conflict, null_keys, begun),
+                          pending))
+    except Exception:
+        # Nothing of these tables is committed yet, so what this run wrote is of no use.
+        remove_own(spark, wh.staging_root(run_id))
+        for folder in begun:
+            remove_own(spark, folder)
+        raise
 
     for load in loads:
         table = wh.table(load.name)

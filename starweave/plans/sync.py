@@ -7,18 +7,20 @@ and added lines reach the warehouse.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starweave.functions.times import order_time
 from starweave.operators.keys import assign_surrogate_keys, place_rows
-from starweave.operators.sizing import written
+from starweave.operators.sizing import stage, written
 from starweave.plans.load import validate_documents
 from starweave.plans.star import build_fact_order, build_fact_order_detail
 from starweave.sources.warehouse import Warehouse
 
 
-def latest_deliveries(docs: DataFrame) -> DataFrame:
+def latest_deliveries(docs: DataFrame, written: Callable[[DataFrame], DataFrame] = written) -> DataFrame:
     """The documents of each order's latest delivery; those without an id are left out.
 
     That is the highest batch. If its headers differ, the largest total decides, then the
@@ -42,12 +44,13 @@ def sync_orders(docs: DataFrame, wh: Warehouse, run_id: str) -> None:
     if headers.has_run(run_id):
         return
     validate_documents(docs)
-    latest = written(latest_deliveries(docs))
-    delivered = written(latest.select(F.col("id").alias("order_id")).distinct())
-
-    placed = written(place_rows(build_fact_order_detail(latest)))
-    lines = assign_surrogate_keys(placed, "order_detail_id", (details.max_of("order_detail_id") or 0) + 1)
-    # A null order id matches nothing in these joins, so such rows stay.
-    orders = headers.read().join(delivered, "order_id", "left_anti").unionByName(build_fact_order(latest))
-    lines = details.read().join(delivered, "order_id", "left_anti").unionByName(lines)
-    wh.replace_together({"fact_order": orders, "fact_order_detail": lines}, run_id)
+    with stage(docs.sparkSession) as written:
+        latest = written(latest_deliveries(docs, written))
+        delivered = written(latest.select(F.col("id").alias("order_id")).distinct())
+
+        placed = written(place_rows(build_fact_order_detail(latest)))
+        lines = assign_surrogate_keys(placed, "order_detail_id", (details.max_of("order_detail_id") or 0) + 1)
+        # A null order id matches nothing in these joins, so such rows stay.
+        orders = headers.read().join(delivered, "order_id", "left_anti").unionByName(build_fact_order(latest))
+        lines = details.read().join(delivered, "order_id", "left_anti").unionByName(lines)
+        wh.replace_together({"fact_order": orders, "fact_order_detail": lines}, run_id)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def _fs(spark: SparkSession, path: str):
@@ -35,14 +36,16 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory())
 
 
-def file_versions(spark: SparkSession, path: str) -> list[str]:
-    """Path, length and modification time of every file below ``path``, in order of path."""
-    fs, jpath = _fs(spark, path)
-    found, files = [], fs.listFiles(jpath, True)
-    while files.hasNext():
-        status = files.next()
-        found.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
-    return sorted(found)
+def content_version(spark: SparkSession, paths: list[str]) -> str:
+    """A text that changes when a file below ``paths`` is added, removed or written anew.
+
+    Path, length and modification time of every file are hashed in a Spark job, so the number
+    of files is no burden for the driver. No content is read.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    one = F.xxhash64("path", "length", "modificationTime")
+    found = files.agg(F.count("*").alias("n"), F.bit_xor(one).alias("all"), F.bit_xor(F.xxhash64(one)).alias("again")).first()
+    return f"{found['n']} {found['all']} {found['again']}"
 
 
 def remove_own(spark: SparkSession, path: str) -> None:

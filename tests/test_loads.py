@@ -274,3 +274,18 @@ def test_raw_feeds_set_bad_input_aside(spark):
     assert [(r.line_no, r.reason) for r in read("bad_lines")] == [(2, "not_json")]
     assert sorted((r.element_no, r.reason) for r in read("bad_elements")) == [(2, "bad_created_at"), (3, "not_object"), (4, "not_object")]
     assert sorted(r.url for r in read("unusable_urls")) == ["v", "w"]
+
+
+@pytest.mark.parametrize("fails", [False, True])
+def test_a_load_leaves_only_tables_and_summaries(spark, warehouse, fails):
+    """A day without a rate fails the run after its rows were staged."""
+    from starweave.sources.files import list_dirs
+
+    batch = [dict(BATCH_1[0], created_at="2020-03-01T10:00:00Z")] if fails else BATCH_1
+    try:
+        load_plans.load_warehouse(spark, documents(spark, batch), warehouse, "r", load_plans.rates_from_quotes(quotes(spark)), on_conflict="refuse")
+        assert not fails
+    except Exception as error:
+        assert fails, error
+    assert list_dirs(spark, f"{warehouse.root}/_staging") == []
+    assert all(list_dirs(spark, f"{warehouse.root}/{name}") == ([] if fails else ["run-r"]) for name in load_plans.LOAD_ORDER)

@@ -113,3 +113,10 @@ def test_forecast_horizon(spark):
     fc = jobs.revenue_forecast(spark, data_dir(FOLDER)).toPandas()
     assert len(fc) == 28 and fc["day"].is_unique
     assert (fc["revenue_usd_forecast"] >= 0).all()
+
+
+def test_repeated_stored_rates_do_not_change_the_forecast(spark):
+    orders = spark.sql("select timestamp_ntz'2020-01-01 10:00:00' + make_interval(0, 0, 0, int(id)) as order_datetime, cast(10 + id % 7 as decimal(18,2)) as total_price from range(60)")
+    rates = spark.sql("select date_add(date'2020-01-01', int(id)) as order_date, 2 as currency_key, cast(1.3 as decimal(18,10)) as exchange_rate from range(60)")
+    once = models.revenue_forecast(orders, rates).orderBy("day").collect()
+    assert once == models.revenue_forecast(orders, rates.unionByName(rates.where("day(order_date) < 9"))).orderBy("day").collect() and len(once) == 28
