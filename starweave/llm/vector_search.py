@@ -11,14 +11,16 @@ solved by itself.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Pivots, and so groups; a candidate is copied at most so many times for each query block.
-PIVOTS = 16
+#: Fewest and most pivots, and so groups; in between their number grows with the root of the
+#: table, as more groups bound the search more closely.
+PIVOTS = 16, 1024
 
 #: Queries that one task holds, and candidates of a group that one task reads.
 QUERY_BLOCK, CANDIDATE_BLOCK = 2048, 50_000
@@ -62,7 +64,7 @@ def top_products(vectors: DataFrame, *, scale: int = 64, k: int = 20, every: int
     vectors: vec_id and embedding, whose components x become floor(scale * x). Returns
     query_id, rank (from 1), vec_id and score; ties go to the smaller vec_id. A query never
     finds rows with its own id. Rows whose id is null or whose vector is null or has a null
-    or non-finite component take no part.
+    or non-finite component take no part; of several vectors with one id only one does.
     """
     whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale))
     good = ~F.exists("embedding", lambda x: x.isNull() | x.isNaN() | (F.abs(x) == float("inf")))
@@ -72,8 +74,10 @@ def top_products(vectors: DataFrame, *, scale: int = 64, k: int = 20, every: int
         flat, offsets = lists.flatten().to_numpy(zero_copy_only=False).astype("<i8"), np.append(0, np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False)))
         return pa.array([flat[a:b].tobytes() for a, b in zip(offsets, offsets[1:])], pa.binary())
 
-    data = vectors.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & good).select("vec_id", packed(whole).alias("v"), F.aggregate(whole, F.lit(0.0), lambda s, x: s + x * x).alias("square")).checkpoint()
-    pivots = _matrix(pa.array([r["v"] for r in data.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOTS).select("v").collect()], pa.binary()))
+    data = vectors.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & good).select("vec_id", packed(whole).alias("v"), F.aggregate(whole, F.lit(0.0), lambda s, x: s + x * x).alias("square"))
+    data = data.groupBy("vec_id").agg(F.min(F.struct("v", "square")).alias("one")).select("vec_id", "one.*").checkpoint()
+    number = min(max(PIVOTS[0], isqrt(data.count()) // 16), PIVOTS[1])
+    pivots = _matrix(pa.array([r["v"] for r in data.orderBy(F.xxhash64("vec_id"), "vec_id").limit(number).select("v").collect()], pa.binary()))
     longest = data.agg(F.coalesce(F.max("square"), F.lit(0.0))).first()[0]
 
     @F.arrow_udf("struct<cell:int,far:double,query_cell:int,query_far:double>")
@@ -92,15 +96,14 @@ def top_products(vectors: DataFrame, *, scale: int = 64, k: int = 20, every: int
 
     # Bounds: the k + 1 members nearest to each pivot and the radius of each query group.
     groups = {r["query_cell"]: r for r in queries.groupBy("query_cell").agg(F.max("query_far").alias("radius"), F.count("*").alias("n")).collect()}
-    near = cells.groupBy("cell", "far").count()
-    near = near.withColumn("before", F.sum("count").over(Window.partitionBy("cell").orderBy("far").rowsBetween(Window.unboundedPreceding, -1)))
-    nearest = near.where(F.coalesce("before", F.lit(0)) <= k).select("cell", "far", "count").collect()
+    # Spark keeps no more than these of each task before it ranks them by group.
+    place = F.row_number().over(Window.partitionBy("cell").orderBy("far"))
+    nearest = cells.select("cell", "far", place.alias("place")).where(F.col("place") <= k + 1).select("cell", "far").collect()
     apart = _distances(pivots, pivots, longest, True)
     bound = np.full(len(pivots), -1.0)
     for cell, group in groups.items():
-        reach = sorted((group["radius"] + apart[cell, r["cell"]] + r["far"], r["count"]) for r in nearest)
-        total = np.cumsum([n for _, n in reach])
-        bound[cell] = reach[int(np.searchsorted(total, k + 1))][0] if total[-1] > k else np.inf
+        reach = sorted(group["radius"] + apart[cell, r["cell"]] + r["far"] for r in nearest)
+        bound[cell] = reach[k] if len(reach) > k else np.inf
     radius = np.array([groups[c]["radius"] if c in groups else 0.0 for c in range(len(pivots))])
     blocks = np.array([-(-groups[c]["n"] // QUERY_BLOCK) if c in groups else 0 for c in range(len(pivots))])
     parts = max(1, -(-cells.count() // CANDIDATE_BLOCK))

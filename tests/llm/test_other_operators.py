@@ -23,6 +23,8 @@ def test_top_products_equal_brute_force(spark):
     whole = {i: np.floor(64 * np.array(v)).astype(int) for i, v in rows}
     want = {q: sorted(((int(whole[q] @ x), i) for i, x in whole.items() if i != q), key=lambda p: (-p[0], p[1]))[:20] for q in whole if q % 20 == 0}
     assert found == want
+    twice = top_products(spark.createDataFrame(rows + rows, "vec_id long, embedding array<double>")).collect()
+    assert len(twice) == sum(map(len, want.values())) and {(r["query_id"], r["rank"], r["vec_id"]) for r in twice} == {(q, n + 1, i) for q, some in want.items() for n, (_, i) in enumerate(some)}
     assert top_products(spark.createDataFrame([], "vec_id long, embedding array<double>")).count() == 0
 
 
