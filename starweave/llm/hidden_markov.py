@@ -256,11 +256,17 @@ def fit_markov(docs: DataFrame, counts: DataFrame, *, text: str = "text") -> Mar
 
 def _log_likelihood(symbols: np.ndarray, bounds: np.ndarray, model: MarkovModel) -> np.ndarray:
     """Natural log-probability of each text's symbols by the scaled forward recursion."""
-    length = np.diff(bounds)
+    result = np.zeros(len(bounds) - 1)
+    long = np.diff(bounds) > STRETCH
+    for at in np.flatnonzero(long):
+        result[at] = _long_likelihood(symbols[bounds[at]: bounds[at + 1]], model)
+    if long.all():
+        return result
+    start, length = bounds[:-1][~long], np.diff(bounds)[~long]
     order = np.argsort(-length, kind="stable")
-    first, length = bounds[:-1][order], length[order]
+    first, length = start[order], length[order]
     active = np.searchsorted(-length, -np.arange(length[0]), side="left")
-    result = np.zeros(len(order))
+    found = np.zeros(len(order))
     now = model.start * model.emit[symbols[first]]
     for t, n in enumerate(active):
         if t:
@@ -268,11 +274,37 @@ def _log_likelihood(symbols: np.ndarray, bounds: np.ndarray, model: MarkovModel)
         ends = n if t + 1 == len(active) else active[t + 1]
         if t % 16 == 15 or ends < n or t + 1 == len(active):
             size = now.sum(axis=1)
-            result[:n] += np.log(size)
+            found[:n] += np.log(size)
             now /= size[:, None]
-    out = np.empty(len(order))
-    out[order] = result
-    return out
+    result[np.flatnonzero(~long)[order]] = found
+    return result
+
+
+def _long_likelihood(symbols: np.ndarray, model: MarkovModel) -> float:
+    """The same for one long text, whose stretches are read side by side.
+
+    Each stretch is a matrix from the states before it to those after it; their product in
+    order is the recursion over the whole text. The last stretch is filled up with words that
+    change nothing.
+    """
+    width = max(64, round(len(symbols) ** 0.5))
+    rows = -(-len(symbols) // width)
+    padded = np.append(symbols, np.zeros(rows * width - len(symbols), dtype=symbols.dtype)).reshape(rows, width)
+    passed, total = np.tile(np.eye(len(model.start)), (rows, 1, 1)), np.zeros(rows)
+    rest = len(symbols) - (rows - 1) * width
+    for t in range(width):
+        n = rows if t < rest else rows - 1
+        passed[:n] = (passed[:n] @ model.move if t else passed[:n]) * model.emit[padded[:n, t]][:, None, :]
+        if t % 16 == 15 or t + 1 == width:
+            size = passed.sum(axis=(1, 2))
+            total += np.log(size)
+            passed /= size[:, None, None]
+    now, result = model.start, float(total.sum())
+    for k, through in enumerate(passed):
+        now = (now @ model.move if k else now) @ through
+        result += float(np.log(now.sum()))
+        now = now / now.sum()
+    return result
 
 
 def score_markov(docs: DataFrame, counts: DataFrame, model: MarkovModel, *, text: str = "text") -> DataFrame:

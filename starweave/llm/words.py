@@ -168,8 +168,9 @@ def return_large_blocks() -> None:
     """
     library = ctypes.CDLL(None)
     if hasattr(library, "mallopt"):
-        mmap_threshold = -3
+        trim_threshold, mmap_threshold = -1, -3
         library.mallopt(mmap_threshold, 16 * CHUNK_BYTES)
+        library.mallopt(trim_threshold, 32 * CHUNK_BYTES)
 
 
 def slices(column: pa.Array, limit: int = 2 * CHUNK_BYTES) -> Iterator[pa.Array]:

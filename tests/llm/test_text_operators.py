@@ -268,3 +268,21 @@ def test_expected_counts_are_those_of_whole_texts(monkeypatch):
         monkeypatch.setattr(hidden_markov, "STRETCH", stretch)
         for got, want in zip(hidden_markov._forward_backward(symbols, bounds, start, move, emit), (begun, moves, emitted)):
             assert np.allclose(got, want, rtol=1e-9), stretch
+
+
+def test_long_texts_have_the_likelihood_of_the_plain_recursion(monkeypatch):
+    rng = np.random.default_rng(12)
+    emit = rng.random((hidden_markov.SYMBOLS, 3)) * 1e-6
+    model = hidden_markov.MarkovModel(None, rng.dirichlet(np.ones(3)), rng.dirichlet(np.ones(3), 3), emit, None, 0, 0)
+    lengths = [1, 70, 5000, 64, 129, 4096, 2]
+    symbols, bounds = rng.integers(0, 50, sum(lengths)), np.append(0, np.cumsum(lengths))
+    want = []
+    for a, b in zip(bounds, bounds[1:]):
+        now, total = model.start, 0.0
+        for t, symbol in enumerate(symbols[a:b]):
+            now = (now @ model.move if t else now) * emit[symbol]
+            total, now = total + np.log(now.sum()), now / now.sum()
+        want.append(total)
+    for stretch in (1 << 20, 2048, 60, 1, 0):
+        monkeypatch.setattr(hidden_markov, "STRETCH", stretch)
+        assert np.allclose(hidden_markov._log_likelihood(symbols, bounds, model), want, rtol=1e-12), stretch
