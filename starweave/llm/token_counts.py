@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starweave.llm.tokens import in_letters, pre_tokenizer
+from starweave.operators.sizing import written
 
 #: Bytes of the table of frequent pre-tokens that every task holds, at 32 an entry and its letters.
 BROADCAST = 16 << 20
@@ -61,7 +62,7 @@ def count_tokens(docs: DataFrame, definition: str, *, broadcast: int = BROADCAST
         tokenize = pre_tokenizer(definition).tokenize
         return pa.array([len(tokenize(in_letters(word))) for word in words.to_pylist()], pa.int32())
 
-    known = pre_token_frequencies(docs, definition).withColumn("tokens", tokens("word")).checkpoint()
+    known = written(pre_token_frequencies(docs, definition).withColumn("tokens", tokens("word")))
     frequent = _most_useful(known, broadcast)
     lookup = docs.sparkSession.sparkContext.broadcast((frequent["word"].combine_chunks().cast(pa.large_string()), frequent["tokens"].to_numpy()))
 
@@ -87,7 +88,7 @@ def count_tokens(docs: DataFrame, definition: str, *, broadcast: int = BROADCAST
         return pa.StructArray.from_arrays([pa.array(total), pa.ListArray.from_arrays(pa.array(ends), pairs)], ["tokens", "rare"])
 
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes")
-    base = docs.select("doc_id", size, summed("text").alias("found")).select(F.monotonically_increasing_id().alias("row"), "doc_id", "n_bytes", "found.*").checkpoint()
+    base = written(docs.select("doc_id", size, summed("text").alias("found")).select(F.monotonically_increasing_id().alias("row"), "doc_id", "n_bytes", "found.*"))
     joined = base.select("row", F.inline("rare")).join(known.select("word", F.col("tokens").alias("each")), "word")
     more = joined.groupBy("row").agg(F.sum(F.col("n") * F.col("each")).alias("more"))
     return base.join(more, "row", "left").select("doc_id", "n_bytes", (F.col("tokens") + F.coalesce("more", F.lit(0))).alias("n_tokens"))
