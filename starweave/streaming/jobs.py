@@ -22,8 +22,11 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from starweave.functions.times import date_key, order_time, order_week
 from starweave.operators.asof import asof_rates
+from starweave.operators.keys import new_rows
+from starweave.operators.sizing import written
 from starweave.plans.load import replay_batches
 from starweave.schemas import ORDER_DOCUMENT
+from starweave.sources.files import list_dirs, remove_own
 from starweave.sources.json_documents import classify_json_lines, typed_document
 from starweave.sources.warehouse import Warehouse
 
@@ -75,75 +78,83 @@ def _start(df_writer, checkpoint: str, name: str | None = None) -> StreamingQuer
 FIRST_DELIVERY = "order_id long, batch_no int, total_price decimal(18,2), created_at string"
 
 
-def _best_delivery(rows: pd.DataFrame) -> pd.DataFrame:
-    """The first delivery among ``rows``: lowest batch, smallest total (nulls last), text."""
-    rows = rows.assign(_no_total=rows["total_price"].isna())
-    best = rows.sort_values(["batch_no", "_no_total", "total_price", "created_at"], na_position="last")
-    return best.head(1).drop(columns="_no_total")
+def _earlier_epochs(spark: SparkSession, root: str, epoch_id: int, schema: str) -> DataFrame:
+    """What the micro-batches before ``epoch_id`` wrote below ``root``, with their ``epoch``."""
+    earlier = [d for d in list_dirs(spark, root) if d.startswith("epoch=") and int(d[len("epoch="):]) < epoch_id]
+    if not earlier:
+        return spark.range(0).select(F.from_json(F.lit("{}"), f"{schema}, epoch int").alias("row")).select("row.*")
+    return spark.read.schema(f"{schema}, epoch int").option("basePath", root).parquet(
+        *[posixpath.join(root, d) for d in earlier])
 
 
-def _first_delivery(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    cols = ["order_id", "batch_no", "total_price", "created_at"]
-    if key[0] is None or pd.isna(key[0]):
-        # Documents without an id are never deduplicated; pass each chunk straight on.
-        for pdf in pdfs:
-            yield pdf[cols]
-        return
-    if state.exists:
-        for _ in pdfs:
-            pass
-        return
-    # A group arrives in chunks; keep only the best row so far, so an order delivered a
-    # great many times never sits in memory at once.
-    best = None
-    for pdf in pdfs:
-        best = _best_delivery(pdf[cols] if best is None else pd.concat([best, pdf[cols]], ignore_index=True))
-    state.update((int(best["batch_no"].iloc[0]),))
-    yield best[cols]
+def first_deliveries(docs: DataFrame) -> DataFrame:
+    """The first delivery of each order id in ``docs``; rows without an id all stay.
+
+    That is the lowest batch, then the smallest total (nulls last), then the smallest
+    ``created_at`` text.
+    """
+    rows = docs.select(F.col("id").alias("order_id"), "batch_no", "total_price", "created_at")
+    order = [x for c in ("batch_no", "total_price", "created_at") for x in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))]
+    best = rows.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(F.min(F.struct(*order)).alias("first"))
+    return best.select("order_id", "first.batch_no", "first.total_price", "first.created_at").unionByName(
+        rows.where(F.col("order_id").isNull()))
 
 
-def first_deliveries(stream: DataFrame) -> DataFrame:
-    """Each order id once, from its first delivery; rows without an id pass every time.
+def _write_first_deliveries(df: DataFrame, root: str, epoch_id: int) -> DataFrame:
+    """Write a micro-batch's orders that no earlier one wrote below ``root``; return them.
 
-    The first delivery is the lowest batch, then the smallest total (nulls last), then
-    the smallest ``created_at`` text. Seen ids are kept in the state store.
+    The written orders are the memory of the stream: it survives restarts, and joins with it
+    spill to disk instead of filling the executors. A replayed epoch looks only at those before it.
     """
-    keyed = stream.select(F.col("id").alias("order_id"), "batch_no", "total_price", "created_at")
-    return keyed.groupBy("order_id").applyInPandasWithState(
-        _first_delivery, FIRST_DELIVERY, "first_batch int", "append", GroupStateTimeout.NoTimeout)
+    offered = written(first_deliveries(df), posixpath.join(root, "_offered", f"epoch={epoch_id}"), mode="overwrite")
+    seen = _earlier_epochs(df.sparkSession, posixpath.join(root, "orders"), epoch_id, FIRST_DELIVERY)
+    _write_epoch(new_rows(offered, seen, ["order_id"]), posixpath.join(root, "orders"), epoch_id)
+    remove_own(df.sparkSession, posixpath.join(root, "_offered", f"epoch={epoch_id}"))
+    return df.sparkSession.read.schema(FIRST_DELIVERY).parquet(posixpath.join(root, "orders", f"epoch={epoch_id}"))
 
 
 def start_dedup_orders(stream: DataFrame, out_root: str) -> StreamingQuery:
     """Pass on each order once (first delivery) into a Parquet sink."""
-    return _start(first_deliveries(stream).writeStream.format("parquet")
-                  .option("path", posixpath.join(out_root, "orders")).outputMode("append"),
+    return _start(stream.writeStream.foreachBatch(lambda df, epoch: _write_first_deliveries(df, out_root, epoch)),
                   posixpath.join(out_root, "_checkpoint"))
 
 
 def read_dedup_orders(spark: SparkSession, out_root: str) -> DataFrame:
-    return spark.read.schema(FIRST_DELIVERY).parquet(posixpath.join(out_root, "orders"))
+    return spark.read.schema(FIRST_DELIVERY).option("recursiveFileLookup", "true").parquet(
+        posixpath.join(out_root, "orders"))
 
 
 # --- daily revenue -------------------------------------------------------------------------
 
+DAILY_REVENUE = "date_key int, orders bigint, revenue_usd decimal(38,2)"
+
+
+def _latest_days(updates: DataFrame) -> DataFrame:
+    latest = updates.groupBy("date_key").agg(F.max_by(F.struct("orders", "revenue_usd"), "epoch").alias("v"))
+    return latest.select("date_key", "v.orders", "v.revenue_usd")
+
+
 def start_daily_revenue(stream: DataFrame, out_root: str) -> StreamingQuery:
     """Per order day, orders and USD revenue of first deliveries; updated days per epoch."""
-    firsts = first_deliveries(stream).where(F.col("order_id").isNotNull())
-    daily = firsts.groupBy(date_key(order_time(F.col("created_at"))).alias("date_key")).agg(
-        F.count(F.lit(1)).alias("orders"), F.sum("total_price").alias("revenue_usd"))
     updates = posixpath.join(out_root, "updates")
-    return _start(daily.writeStream.outputMode("update")
-                  .foreachBatch(lambda df, epoch: _write_epoch(df, updates, epoch)),
-                  posixpath.join(out_root, "_checkpoint"))
+
+    def update(df: DataFrame, epoch: int) -> None:
+        firsts = _write_first_deliveries(df, out_root, epoch).where(F.col("order_id").isNotNull())
+        added = firsts.groupBy(date_key(order_time(F.col("created_at"))).alias("date_key")).agg(
+            F.count(F.lit(1)).alias("orders"), F.sum("total_price").alias("revenue_usd"))
+        before = _latest_days(_earlier_epochs(df.sparkSession, updates, epoch, DAILY_REVENUE))
+        days = added.withColumn("updated", F.lit(True)).unionByName(before.withColumn("updated", F.lit(False)))
+        totals = days.groupBy("date_key").agg(
+            F.sum("orders").alias("orders"), F.sum("revenue_usd").cast("decimal(38,2)").alias("revenue_usd"),
+            F.max("updated").alias("updated"))
+        _write_epoch(totals.where("updated").drop("updated"), updates, epoch)
+
+    return _start(stream.writeStream.foreachBatch(update), posixpath.join(out_root, "_checkpoint"))
 
 
 def read_daily_revenue(spark: SparkSession, out_root: str) -> DataFrame:
     """The latest value of every day across all emitted updates."""
-    updates = spark.read.parquet(posixpath.join(out_root, "updates"))
-    latest = updates.groupBy("date_key").agg(
-        F.max_by(F.struct("orders", "revenue_usd"), "epoch").alias("v"))
-    return latest.select(F.col("date_key").cast("int"), F.col("v.orders").cast("bigint").alias("orders"),
-                         F.col("v.revenue_usd").cast("decimal(38,2)").alias("revenue_usd"))
+    return _latest_days(spark.read.schema(f"{DAILY_REVENUE}, epoch int").parquet(posixpath.join(out_root, "updates")))
 
 
 # --- late documents ------------------------------------------------------------------------
