@@ -32,3 +32,12 @@ def test_daily_revenue_counts_first_deliveries_without_stored_state(spark):
     assert sorted(map(tuple, streams.read_daily_revenue(spark, out).collect())) == [
         (20200102, 2, Decimal("11.00")), (20200103, 1, None)]
     assert progress and not any(p.stateOperators for p in progress)
+
+
+def test_first_deliveries_pass_once_without_stored_state(spark):
+    out, progress = _run(spark, streams.start_dedup_orders, "dedup")
+    got = sorted(map(tuple, streams.read_dedup_orders(spark, out).collect()), key=str)
+    assert got == [(1, 1, Decimal("4.00"), "2020-01-02T10:00:00Z"), (2, 2, None, "2020-01-03T10:00:00Z"),
+                   (3, 3, Decimal("7.00"), "2020-01-02T23:30:00-05:00"), (None, 1, Decimal("1.00"), "2020-01-01T10:00:00Z"),
+                   (None, 2, Decimal("1.00"), "2020-01-01T10:00:00Z")]
+    assert progress and not any(p.stateOperators for p in progress)
