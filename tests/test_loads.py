@@ -289,3 +289,12 @@ def test_a_load_leaves_only_tables_and_summaries(spark, warehouse, fails):
         assert fails, error
     assert list_dirs(spark, f"{warehouse.root}/_staging") == []
     assert all(list_dirs(spark, f"{warehouse.root}/{name}") == ([] if fails else ["run-r"]) for name in load_plans.LOAD_ORDER)
+
+
+def test_order_lines_are_shuffled_once_before_copies_are_sought(spark, capsys):
+    from starweave.plans.star import build_fact_order_detail
+    lines = build_fact_order_detail(documents(spark, BATCH_1))
+    lines.explain()
+    above, *below = capsys.readouterr().out.split("Exchange")
+    assert "HashAggregate" in above and len(below) == 1 and "HashAggregate" not in below[0]
+    assert lines.count() == 4
