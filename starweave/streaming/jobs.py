@@ -22,11 +22,9 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from starweave.functions.times import date_key, order_time, order_week
 from starweave.operators.asof import asof_rates
-from starweave.operators.keys import new_rows
-from starweave.operators.sizing import written
 from starweave.plans.load import replay_batches
 from starweave.schemas import ORDER_DOCUMENT
-from starweave.sources.files import list_dirs, remove_own
+from starweave.sources.files import list_dirs
 from starweave.sources.json_documents import classify_json_lines, typed_document
 from starweave.sources.warehouse import Warehouse
 
@@ -87,16 +85,18 @@ def _earlier_epochs(spark: SparkSession, root: str, epoch_id: int, schema: str)
         *[posixpath.join(root, d) for d in earlier])
 
 
-def first_deliveries(docs: DataFrame) -> DataFrame:
-    """The first delivery of each order id in ``docs``; rows without an id all stay.
+def first_deliveries(docs: DataFrame, seen: DataFrame) -> DataFrame:
+    """The first delivery of each order id in ``docs`` that is not among the ``seen`` ones; rows without an id all stay.
 
     That is the lowest batch, then the smallest total (nulls last), then the smallest
-    ``created_at`` text.
+    ``created_at`` text. The orders lie by id when their first delivery is found, so the
+    join with the seen ids needn't move them again.
     """
     rows = docs.select(F.col("id").alias("order_id"), "batch_no", "total_price", "created_at")
     order = [x for c in ("batch_no", "total_price", "created_at") for x in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))]
     best = rows.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(F.min(F.struct(*order)).alias("first"))
-    return best.select("order_id", "first.batch_no", "first.total_price", "first.created_at").unionByName(
+    new = best.join(seen.where(F.col("order_id").isNotNull()).select("order_id"), "order_id", "left_anti")
+    return new.select("order_id", "first.batch_no", "first.total_price", "first.created_at").unionByName(
         rows.where(F.col("order_id").isNull()))
 
 
@@ -106,10 +106,8 @@ def _write_first_deliveries(df: DataFrame, root: str, epoch_id: int) -> DataFram
     The written orders are the memory of the stream: it survives restarts, and joins with it
     spill to disk instead of filling the executors. A replayed epoch looks only at those before it.
     """
-    offered = written(first_deliveries(df), posixpath.join(root, "_offered", f"epoch={epoch_id}"), mode="overwrite")
     seen = _earlier_epochs(df.sparkSession, posixpath.join(root, "orders"), epoch_id, FIRST_DELIVERY)
-    _write_epoch(new_rows(offered, seen, ["order_id"]), posixpath.join(root, "orders"), epoch_id)
-    remove_own(df.sparkSession, posixpath.join(root, "_offered", f"epoch={epoch_id}"))
+    _write_epoch(first_deliveries(df, seen), posixpath.join(root, "orders"), epoch_id)
     return df.sparkSession.read.schema(FIRST_DELIVERY).parquet(posixpath.join(root, "orders", f"epoch={epoch_id}"))
 
 

@@ -41,3 +41,14 @@ def test_first_deliveries_pass_once_without_stored_state(spark):
                    (3, 3, Decimal("7.00"), "2020-01-02T23:30:00-05:00"), (None, 1, Decimal("1.00"), "2020-01-01T10:00:00Z"),
                    (None, 2, Decimal("1.00"), "2020-01-01T10:00:00Z")]
     assert progress and not any(p.stateOperators for p in progress)
+
+
+def test_first_deliveries_are_shuffled_once(spark):
+    docs = spark.createDataFrame([], streams.DOCUMENT_WITH_BATCH).unionByName(
+        spark.range(50).selectExpr("id", "null as customer", "null as total_price", "'2020-01-01' as created_at", "null as line_items", "1 as batch_no"))
+    seen = spark.range(40).selectExpr("id as order_id")
+    new = streams.first_deliveries(docs, seen)
+    # One shuffle brings the orders together, the other one the ids seen before.
+    plan = new._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") <= 2
+    assert sorted(r.order_id for r in new.collect()) == list(range(40, 50))
