@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from starweave.operators.reshape import explode_line_items, flatten_orders
 from starweave.operators.sequence import sequence_within_groups
+from starweave.operators.sizing import written
 from starweave.plans.star import build_fact_order
 
 
@@ -116,13 +117,23 @@ def customer_history_scd2(docs: DataFrame) -> DataFrame:
         F.col("prev_valid_from").isNull().alias("is_current"))
 
 
-def customer_order_sequence(fact_order: DataFrame) -> DataFrame:
-    """Each customer's orders numbered in time, with days since the previous order."""
+def customer_order_sequence(fact_order: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
+    """Each customer's orders numbered in time, with days since the previous order.
+
+    Orders are shuffled once, by customer. Only those of customers with more than ``most_rows``
+    rows are spread over several tasks.
+    """
     rows = (fact_order.where(F.col("customer_id").isNotNull() & F.col("order_id").isNotNull())
-            .select("customer_id", "order_id", "order_datetime").distinct())
-    seq = sequence_within_groups(rows, ["customer_id"],
-                                 [F.col("order_datetime"), F.col("order_id")],
-                                 carry=["order_datetime"], position_col="order_number")
+            .select("customer_id", "order_id", "order_datetime"))
+    # At most one customer per most_rows rows, so this list stays short.
+    large = written(rows.groupBy("customer_id").count().where(F.col("count") > most_rows).select("customer_id"))
+    in_turn = Window.partitionBy("customer_id").orderBy("order_datetime", "order_id")
+    seq = rows.join(F.broadcast(large), "customer_id", "left_anti").repartition("customer_id").distinct().select(
+        "*", F.row_number().over(in_turn).alias("order_number"), F.lag("order_datetime").over(in_turn).alias("prev_order_datetime"))
+    if not large.isEmpty():
+        seq = seq.unionByName(sequence_within_groups(
+            rows.join(F.broadcast(large), "customer_id", "left_semi").distinct(), ["customer_id"],
+            [F.col("order_datetime"), F.col("order_id")], carry=["order_datetime"], position_col="order_number"))
     return seq.select(
         "customer_id", "order_id", "order_datetime", "order_number",
         F.datediff(F.col("order_datetime").cast("date"),

@@ -298,3 +298,10 @@ def test_order_lines_are_shuffled_once_before_copies_are_sought(spark, capsys):
     above, *below = capsys.readouterr().out.split("Exchange")
     assert "HashAggregate" in above and len(below) == 1 and "HashAggregate" not in below[0]
     assert lines.count() == 4
+
+
+def test_orders_are_shuffled_before_their_lines_are_exploded(spark, capsys):
+    from starweave.plans.star import build_fact_order_detail
+    build_fact_order_detail(documents(spark, BATCH_1)).explain()
+    above, below = capsys.readouterr().out.split("Exchange")
+    assert "Generate explode" in above and "Generate" not in below

@@ -25,3 +25,16 @@ def test_descending(spark):
                                  num_partitions=3)
     assert sorted((r.g, r.t, r.position, r.prev_t) for r in got.collect()) == \
         [(1, 1, 3, 2), (1, 2, 2, 3), (1, 3, 1, None), (2, 5, 1, None)]
+
+
+def test_orders_are_shuffled_once_unless_a_customer_has_very_many(spark):
+    from starweave.plans.history import customer_order_sequence
+    orders = spark.range(60).selectExpr(
+        "if(id < 40, 1, id % 5 + 2) as customer_id", "id as order_id",
+        "timestamp_ntz'2020-01-01 00:00:00' + make_dt_interval(cast(id * 7 % 60 as int)) as order_datetime")
+    orders = orders.unionByName(orders)
+    whole, split = customer_order_sequence(orders), customer_order_sequence(orders, most_rows=50)
+    assert whole._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    rows = sorted(map(tuple, whole.collect()))
+    assert rows == sorted(map(tuple, split.collect())) and len(rows) == 60
+    assert [r[3] for r in rows if r[0] == 1] and sorted(r[3] for r in rows if r[0] == 1) == list(range(1, 41))
