@@ -73,3 +73,13 @@ def test_components_of_a_long_chain_and_a_hub(spark):
     links = [(i, i + 1) for i in range(64)] + [(100, 100 + i) for i in range(50)] + [(7, None)]
     found = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert {found[i] for i in range(65)} == {0} and {found[i] for i in range(100, 150)} == {100}
+
+
+def test_products_of_an_order_lie_together(spark):
+    from starweave.plans.graphs import baskets
+    lines = spark.createDataFrame([(1, 7), (1, 7), (1, 8), (2, 7), (None, 7), (2, None)], "order_id long, product_id long")
+    found = baskets(lines)
+    assert sorted(map(tuple, found.collect())) == [(1, 7), (1, 8), (2, 7)]
+    # Grouping by order needs no shuffle of its own.
+    plan = found.groupBy("order_id").count()._jdf.queryExecution().executedPlan().toString()
+    assert plan.split("== Initial Plan ==")[0].count("Exchange hashpartitioning") == 1
