@@ -305,3 +305,22 @@ def test_orders_are_shuffled_before_their_lines_are_exploded(spark, capsys):
     build_fact_order_detail(documents(spark, BATCH_1)).explain()
     above, below = capsys.readouterr().out.split("Exchange")
     assert "Generate explode" in above and "Generate" not in below
+
+
+@pytest.mark.parametrize("table", ["fact_order", "fact_order_detail"])
+def test_a_replay_shuffles_orders_and_lines_once(spark, table):
+    from starweave.operators.keys import first_new_rows
+    from starweave.plans import star
+
+    docs = documents(spark, BATCH_1, 1).unionByName(documents(spark, BATCH_2, 2))
+    # Made up for the test: order 3 is stored, and so is the line of order 4.
+    if table == "fact_order":
+        stored = spark.createDataFrame([(3,), (None,)], "order_id long")
+        new = first_new_rows(star.order_headers(docs, keep=("batch_no",)), stored, ["order_id"], "batch_no")
+        expected = [(1, 1), (2, 1), (4, 2), (5, 2)]
+    else:
+        stored = spark.createDataFrame([(4, 2), (5, None)], "order_id long, product_id long")
+        new = first_new_rows(star.orders_with_lines(docs, keep=("batch_no",)), stored, ["order_id", "product_id"], "batch_no", star.order_lines)
+        expected = [(1, 1), (1, 1), (2, 1), (2, 1), (2, 2), (5, 2)]
+    assert new._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert sorted((r.order_id, r.batch_no) for r in new.collect()) == expected
