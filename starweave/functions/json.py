@@ -71,8 +71,8 @@ def is_string(v: Column) -> Column:
 
 
 def is_object(v: Column) -> Column:
-    """True for a JSON object (a cast, which unlike the type name does not walk the value)."""
-    return F.try_variant_get(v, "$", "map<string,variant>").isNotNull()
+    """True for a JSON object (a cast that reads at most one field, while the type name walks the value)."""
+    return F.try_variant_get(v, "$", "struct<id: variant>").isNotNull()
 
 
 def is_array(v: Column) -> Column:

@@ -25,6 +25,9 @@ from starweave.schemas import CUSTOMER, LINE_ITEM, ORDER_DOCUMENT
 CUSTOMER_TYPE = CUSTOMER.simpleString()
 LINE_TYPE = LINE_ITEM.simpleString()
 
+#: Order lines with fields of any JSON type; a line that is no object becomes null.
+RAW_LINES = f"array<struct<{', '.join(f'{name}: variant' for name in LINE_ITEM.names)}>>"
+
 #: Reasons a non-blank line is quarantined, in order of precedence.
 REASONS = ("not_json", "not_object", "bad_type", "bad_created_at")
 
@@ -39,11 +42,8 @@ def fields_well_typed(v: Column, integer: Callable = is_integer, number: Callabl
     ``integer`` and ``number`` say what counts as one.
     """
     def line_ok(x: Column) -> Column:
-        return is_object(x) & _opt(field(x, "$.id"), integer) \
-            & _opt(field(x, "$.product_id"), integer) \
-            & _opt(field(x, "$.product_sku"), is_string) \
-            & _opt(field(x, "$.product_name"), is_string) \
-            & _opt(field(x, "$.price"), number)
+        return x.isNotNull() & _opt(x["id"], integer) & _opt(x["product_id"], integer) \
+            & _opt(x["product_sku"], is_string) & _opt(x["product_name"], is_string) & _opt(x["price"], number)
 
     customer = field(v, "$.customer")
     customer_ok = is_absent_or_null(customer) | (
@@ -51,7 +51,7 @@ def fields_well_typed(v: Column, integer: Callable = is_integer, number: Callabl
         & _opt(field(customer, "$.name"), is_string) & _opt(field(customer, "$.email"), is_string))
     lines = field(v, "$.line_items")
     lines_ok = is_absent_or_null(lines) | (
-        is_array(lines) & F.forall(F.variant_get(lines, "$", "array<variant>"), line_ok))
+        is_array(lines) & F.forall(F.try_variant_get(lines, "$", RAW_LINES), line_ok))
     return (_opt(field(v, "$.id"), integer) & customer_ok
             & _opt(field(v, "$.total_price"), number)
             & _opt(field(v, "$.created_at"), is_string) & lines_ok)

@@ -116,3 +116,15 @@ def test_text_around_a_value_makes_it_unusable(spark):
 def test_order_time_ends_the_text(spark):
     rows = spark.createDataFrame([("2024-01-02T03:04:05Z",), ("2024-01-02T03:04:05Z\n",)], "t string")
     assert [r[0] is not None for r in rows.select(order_time(F.col("t"))).collect()] == [True, False]
+
+
+def test_order_lines_are_taken_apart_once_to_check_their_types(spark):
+    from starweave.sources.json_documents import classify_json_lines
+
+    # Made up for the test: order lines of which some are broken.
+    lines = {'[{"id": 1, "price": 2.5}]': None, "[]": None, "null": None, "[null]": "bad_type", "[1]": "bad_type", "[[]]": "bad_type",
+             '[{"id": "1"}]': "bad_type", '[{"product_sku": 7}]': "bad_type", '[{"id": 1}, {"price": "2"}]': "bad_type", "{}": "bad_type"}
+    bodies = [(f'{{"created_at": "2020-03-06T09:15:00Z", "line_items": {text}}}',) for text in lines]
+    found = classify_json_lines(spark.createDataFrame(bodies, "body string").coalesce(1))
+    assert [r.reason for r in found.collect()] == list(lines.values())
+    assert "$.product_sku" not in found._jdf.queryExecution().analyzed().toString()
