@@ -324,3 +324,16 @@ def test_a_replay_shuffles_orders_and_lines_once(spark, table):
         expected = [(1, 1), (1, 1), (2, 1), (2, 1), (2, 2), (5, 2)]
     assert new._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
     assert sorted((r.order_id, r.batch_no) for r in new.collect()) == expected
+
+
+def test_a_replay_numbers_lines_by_batch_where_they_lie(spark):
+    from starweave.operators.keys import assign_surrogate_keys, place_rows
+    from starweave.operators.sizing import written
+
+    rows = spark.range(400).repartition(4, "id").selectExpr("id", "nullif(cast(id % 5 as int), 0) as batch_no")
+    placed = place_rows(rows, ("batch_no",))
+    # Sorting over all partitions would find the rows once more for a sample of them.
+    assert "rangepartitioning" not in placed._jdf.queryExecution().executedPlan().toString()
+    numbered = assign_surrogate_keys(written(placed), "n", 7, ("batch_no",)).orderBy("n").collect()
+    assert [r.n for r in numbered] == list(range(7, 407))
+    assert [r.batch_no or 0 for r in numbered] == sorted(r.id % 5 for r in numbered)
