@@ -337,3 +337,26 @@ def test_a_replay_numbers_lines_by_batch_where_they_lie(spark):
     numbered = assign_surrogate_keys(written(placed), "n", 7, ("batch_no",)).orderBy("n").collect()
     assert [r.n for r in numbered] == list(range(7, 407))
     assert [r.batch_no or 0 for r in numbered] == sorted(r.id % 5 for r in numbered)
+
+
+@pytest.mark.parametrize("per_document", [4, -1])
+def test_a_load_finds_the_same_new_rows_by_one_shuffle_or_once_staged(spark, warehouse, monkeypatch, per_document):
+    from starweave.operators.keys import NEW, marked_rows
+    from starweave.plans import star
+
+    monkeypatch.setattr(load_plans, "STORED_PER_DOCUMENT", per_document)
+    rates = load_plans.rates_from_quotes(quotes(spark))
+    # Made up for the test: an order without an id, and one delivered twice.
+    batch = documents(spark, BATCH_2 + [BATCH_2[0], dict(BATCH_2[0], id=None)])
+    load_plans.load_warehouse(spark, documents(spark, BATCH_1), warehouse, "one", rates)
+    marks = load_plans.warehouse_loads(batch, warehouse, rates)[-1].mark_new(warehouse.table("fact_order_detail").read_keys())
+    assert (marks is None) == (per_document < 0)
+    if marks is not None:
+        assert marks._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    got = {r.table_name: (r.offered, r.inserted) for r in load_plans.load_warehouse(spark, batch, warehouse, "two", rates).collect()}
+    lines = star.build_fact_order_detail(batch)
+    stored = warehouse.table("fact_order_detail").read_run("one")
+    new = marked_rows(lines, stored, ["order_id", "product_id"]).where(NEW)
+    assert got["fact_order_detail"] == (lines.count(), new.count())
+    assert got["fact_order"][0] == star.build_fact_order(batch).count()
+    assert warehouse.table("fact_order").read_run("two").where("order_id IS NULL").count() == 1
